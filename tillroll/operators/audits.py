@@ -1,0 +1,105 @@
+"""Tell senders what a load makes of their files: names, missing roles and bad records.
+
+These take the files and records frames of ``Uploads``.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.headers import name_sounds_like_date
+from tillroll.functions.parsing import null_if_token
+from tillroll.operators.roles import MISSING_COLUMNS_MESSAGE, Roles
+from tillroll.sources.fields import ColumnType, field_text, typed_field
+from tillroll.sources.layout import IS_OVER_LONG, Status
+
+TOO_MANY_FIELDS = "too_many_fields"
+TOO_FEW_FIELDS = "too_few_fields"
+
+
+def has_column(name: str) -> Column:
+    """Whether an upload has a normalized column name. One that did not load has none."""
+    return F.coalesce(F.array_contains("columns", name), F.lit(False))
+
+
+def missing_revenue_message(roles: Roles) -> Column:
+    """What to tell the sender of an upload that lacks the revenue column."""
+    available = F.concat_ws(", ", "columns")
+    return F.format_string(MISSING_COLUMNS_MESSAGE, F.lit(roles.revenue), available)
+
+
+def header_mapping(files: DataFrame) -> DataFrame:
+    """One row per header field: as written, its column name, and whether it sounds like a date."""
+    fields = files.select("file_id", "header", F.posexplode("columns").alias("index", "name"))
+    return fields.select(
+        "file_id",
+        (F.col("index") + 1).alias("position"),
+        F.coalesce(F.get("header", "index"), F.lit("")).alias("raw_header"),
+        F.col("name").alias("column_name"),
+        name_sounds_like_date(F.col("name")).alias("date_like"),
+    )
+
+
+def check_roles(files: DataFrame, roles: Roles) -> DataFrame:
+    """Per upload of a supported format: whether it can be reported on, and what it lacks."""
+    roles = roles.normalized()
+
+    def absent(names: Sequence[str]) -> Column:
+        return F.concat_ws(",", *(F.when(~has_column(name), name) for name in names))
+
+    accepted = has_column(roles.revenue)
+    return files.where(F.col("status") != Status.UNSUPPORTED).select(
+        "file_id",
+        "file_path",
+        accepted.alias("accepted"),
+        absent(roles.core).alias("missing_roles"),
+        absent(roles.segments).alias("skipped_segments"),
+        F.concat_ws(",", "columns").alias("available_columns"),
+        F.when(~accepted, missing_revenue_message(roles)).alias("message"),
+    )
+
+
+def record_problems(records: DataFrame, roles: Roles) -> DataFrame:
+    """One row per record and problem, for the uploads that have a revenue column.
+
+    Loading drops a record with ``too_many_fields``, so its values are not judged. It pads one with
+    ``too_few_fields``, and turns a ``bad_date``, ``bad_quantity`` or ``bad_revenue`` into null.
+    """
+    roles = roles.normalized()
+    over_long = F.expr(IS_OVER_LONG)
+
+    def problem(name: str, found: Column, raw_value: Column) -> Column:
+        return F.when(found, F.struct(F.lit(name).alias("problem"), raw_value.alias("raw_value")))
+
+    def bad_value(name: str, column_name: str, column_type: ColumnType) -> Column:
+        text = field_text(column_name)
+        lost = null_if_token(text).isNotNull() & typed_field(column_name, column_type).isNull()
+        return problem(name, ~over_long & lost, text)
+
+    no_value = F.lit(None).cast("string")
+    candidates = F.array(
+        problem(TOO_MANY_FIELDS, over_long, no_value),
+        problem(TOO_FEW_FIELDS, F.size("fields") < F.size("columns"), no_value),
+        bad_value("bad_date", roles.date, ColumnType.TIMESTAMP),
+        bad_value("bad_quantity", roles.quantity, ColumnType.DOUBLE),
+        bad_value("bad_revenue", roles.revenue, ColumnType.DOUBLE),
+    )
+    return (
+        records.where((F.col("record_no") > 0) & has_column(roles.revenue))
+        .select("file_id", "file_path", "record_no", "record", F.inline(candidates))
+        .where(F.col("problem").isNotNull())
+    )
+
+
+def type_drift(column_types: DataFrame) -> DataFrame:
+    """Sum up per-file ``infer_types``: how many files give each column each type.
+
+    A column with several rows has drifted, and ``example_file_id`` says where to look.
+    """
+    return column_types.groupBy("column_name", "inferred_type").agg(
+        F.count("*").alias("file_count"),
+        F.sum("value_count").alias("value_count"),
+        F.sum("null_count").alias("null_count"),
+        F.min("file_id").alias("example_file_id"),
+    )
