@@ -16,14 +16,24 @@ BROADCAST_ROWS = 500_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it if it may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """Refer to a column by its exact name, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """Refer to a column by its exact name."""
+    return F.col(quoted(name))
 
 
-def columns(names: Iterable[str]) -> list[Column]:
+def columns(names: Iterable[str]) -> list[str]:
     """Refer to several columns by their exact names."""
-    return [column(name) for name in names]
+    return [quoted(name) for name in names]
+
+
+def sql_text(text: str) -> str:
+    """Text as a Spark SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -34,7 +44,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join on one or more shared columns, with null matching null."""
     aliases = {key: f"_right_{index}" for index, key in enumerate(keys)}
-    matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches).drop(*aliases.values())
 
 

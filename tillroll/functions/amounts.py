@@ -40,11 +40,6 @@ def null_if_nan(number: Column) -> Column:
     return F.when(~F.isnan(number), number)
 
 
-def null_unless_finite(number: Column) -> Column:
-    """Null for NaN and the infinities, which JSON cannot express."""
-    return F.when(F.abs(number) < math.inf, number)
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Divide without raising: ``x / 0`` is infinite with the sign of x, and ``0 / 0`` is null."""
     by_zero = F.when(denominator == 0, numerator * math.inf)

@@ -1,4 +1,4 @@
-"""Display text for days, months, money and shares."""
+"""Display text for months, periods, money and shares."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,19 +6,13 @@ from pyspark.sql import functions as F
 UNKNOWN_DAY = "N/A"
 
 
-def day_label(moment: Column) -> Column:
-    """``2025-01-31``. Casting, unlike ``date_format``, never passes through a time zone."""
-    return moment.cast("date").cast("string")
-
-
 def month_label(moment: Column) -> Column:
-    """``2025-01``."""
-    day = day_label(moment)
-    return F.left(day, F.length(day) - len("-31"))
+    """``2025-01``. Casting, unlike ``date_format``, never passes through a time zone."""
+    return F.substring_index(moment.cast("date").cast("string"), "-", 2)
 
 
 def period_label(first_day: Column | str, last_day: Column | str) -> Column:
-    """``2025-01-05 to 2025-06-25``, from two day labels."""
+    """``2025-01-05 to 2025-06-25``, from two ISO days."""
     return F.concat_ws(" to ", first_day, last_day)
 
 

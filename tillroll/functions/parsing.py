@@ -18,7 +18,7 @@ NULL_TOKENS = (
 # Java regular expressions. They end in \z because $ also matches before a final line break.
 BOOLEAN_FORM = r"(?i)^(?:true|false)\z"
 INTEGER_FORM = r"^ *[+-]?\d+ *\z"
-NUMBER_FORM = r"^ *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+NUMBER_FORM = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
@@ -42,7 +42,8 @@ _FIRST_SECOND, _END_SECOND = -62_135_596_800, 253_402_300_800
 
 def null_if_token(text: Column) -> Column:
     """Null where the whole value is one of ``NULL_TOKENS``; other text stays as written."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    tokens = F.expr(f"array{NULL_TOKENS!r}")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
 def parse_number(text: Column) -> Column:

@@ -11,18 +11,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.headers import name_sounds_like_date
 from tillroll.functions.parsing import null_if_token
 from tillroll.operators.roles import MISSING_COLUMNS_MESSAGE, Roles
-from tillroll.sources.fields import ColumnType, field_text, typed_field
-from tillroll.sources.layout import IS_OVER_LONG, Status
+from tillroll.sources.fields import ColumnType, field_index, parse_as
+from tillroll.sources.layout import Kind, Status, has_column, has_status, is_kind
 
-TOO_MANY_FIELDS = "too_many_fields"
 TOO_FEW_FIELDS = "too_few_fields"
 
 
-def has_column(name: str) -> Column:
-    """Whether an upload has a normalized column name. One that did not load has none."""
-    return F.coalesce(F.array_contains("columns", name), F.lit(False))
-
-
 def missing_revenue_message(roles: Roles) -> Column:
     """What to tell the sender of an upload that lacks the revenue column."""
     available = F.concat_ws(", ", "columns")
@@ -49,7 +43,7 @@ def check_roles(files: DataFrame, roles: Roles) -> DataFrame:
         return F.concat_ws(",", *(F.when(~has_column(name), name) for name in names))
 
     accepted = has_column(roles.revenue)
-    return files.where(F.col("status") != Status.UNSUPPORTED).select(
+    return files.where(~has_status(Status.UNSUPPORTED)).select(
         "file_id",
         "file_path",
         accepted.alias("accepted"),
@@ -67,27 +61,29 @@ def record_problems(records: DataFrame, roles: Roles) -> DataFrame:
     ``too_few_fields``, and turns a ``bad_date``, ``bad_quantity`` or ``bad_revenue`` into null.
     """
     roles = roles.normalized()
-    over_long = F.expr(IS_OVER_LONG)
+    checked = {
+        "bad_date": (roles.date, ColumnType.TIMESTAMP),
+        "bad_quantity": (roles.quantity, ColumnType.DOUBLE),
+        "bad_revenue": (roles.revenue, ColumnType.DOUBLE),
+    }
 
     def problem(name: str, found: Column, raw_value: Column) -> Column:
         return F.when(found, F.struct(F.lit(name).alias("problem"), raw_value.alias("raw_value")))
 
-    def bad_value(name: str, column_name: str, column_type: ColumnType) -> Column:
-        text = field_text(column_name)
-        lost = null_if_token(text).isNotNull() & typed_field(column_name, column_type).isNull()
-        return problem(name, ~over_long & lost, text)
-
     no_value = F.lit(None).cast("string")
-    candidates = F.array(
-        problem(TOO_MANY_FIELDS, over_long, no_value),
+    texts, problems = {}, [
+        problem(Kind.TOO_MANY_FIELDS, is_kind(Kind.TOO_MANY_FIELDS), no_value),
         problem(TOO_FEW_FIELDS, F.size("fields") < F.size("columns"), no_value),
-        bad_value("bad_date", roles.date, ColumnType.TIMESTAMP),
-        bad_value("bad_quantity", roles.quantity, ColumnType.DOUBLE),
-        bad_value("bad_revenue", roles.revenue, ColumnType.DOUBLE),
-    )
+    ]
+    for name, (column_name, column_type) in checked.items():
+        index, text = field_index(column_name), F.col(name)
+        texts[name] = F.when(is_kind(Kind.DATA), F.get("fields", index))
+        unparsed = parse_as(text, column_type).isNull() & F.get("times", index).isNull()
+        problems.append(problem(name, unparsed & null_if_token(text).isNotNull(), text))
     return (
-        records.where((F.col("record_no") > 0) & has_column(roles.revenue))
-        .select("file_id", "file_path", "record_no", "record", F.inline(candidates))
+        records.where(~is_kind(Kind.FILE) & has_column(roles.revenue))
+        .withColumns(texts)
+        .select("file_id", "file_path", "record_no", "record", F.inline(F.array(*problems)))
         .where(F.col("problem").isNotNull())
     )
 

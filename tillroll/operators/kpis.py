@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.frames import columns, union_all
 from tillroll.functions.amounts import to_cents
-from tillroll.functions.labels import UNKNOWN_DAY, day_label, period_label
+from tillroll.functions.labels import UNKNOWN_DAY, period_label
 from tillroll.operators.breakdowns import Breakdowns
 from tillroll.operators.measures import ROLLUP_MEASURES, coverage_measures, revenue_measures
 from tillroll.operators.roles import RoleColumns, Roles
@@ -52,15 +52,14 @@ def summarize(figures: DataFrame) -> DataFrame:
 
 def _as_kpis(measures: DataFrame, by: Sequence[str]) -> DataFrame:
     median = [name for name in measures.columns if name == "median_order_value"]
-    zero, unknown = F.lit(0), F.lit(UNKNOWN_DAY)
-    return measures.select(
+    return measures.selectExpr(
         *columns(by),
-        F.coalesce("total_revenue", zero).alias("total_revenue"),
-        F.coalesce("total_units", zero).alias("total_units"),
-        F.col("avg_revenue").alias("avg_order_value"),
+        "coalesce(total_revenue, 0) AS total_revenue",
+        "coalesce(total_units, 0) AS total_units",
+        "avg_revenue AS avg_order_value",
         *median,
-        F.coalesce("num_orders", zero).alias("num_transactions"),
+        "coalesce(num_orders, 0) AS num_transactions",
         "revenue_std",
-        F.coalesce(day_label(F.col("first_day")), unknown).alias("period_start"),
-        F.coalesce(day_label(F.col("last_day")), unknown).alias("period_end"),
+        f"coalesce(string(first_day), '{UNKNOWN_DAY}') AS period_start",
+        f"coalesce(string(last_day), '{UNKNOWN_DAY}') AS period_end",
     )

@@ -65,7 +65,7 @@ def median_from_histogram(
     return middles.groupBy(*keys).agg(mean(answer).alias("median_order_value"))
 
 
-def _middle_buckets(histogram: DataFrame, keys: list[Column]) -> DataFrame:
+def _middle_buckets(histogram: DataFrame, keys: list[str]) -> DataFrame:
     """Two rows per group: the buckets of its lower and its upper middle value."""
     in_order = Window.partitionBy(*keys).orderBy(BUCKET)
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -90,7 +90,7 @@ def _narrow(values: DataFrame, unsettled: DataFrame, by: Sequence[str]) -> DataF
     return _holding_rank(slices.withColumn("_through", F.sum("_count").over(in_order)), keys)
 
 
-def _holding_rank(ranges: DataFrame, keys: list[Column]) -> DataFrame:
+def _holding_rank(ranges: DataFrame, keys: list[str]) -> DataFrame:
     """Keep the ranges that hold the wanted rank, and count that rank from their start."""
     rank_within = F.expr("_rank - (_through - _count)").alias("_rank")
     return ranges.select(*keys, BUCKET, "_side", "_count", "_low", "_high", rank_within).where(

@@ -7,13 +7,11 @@ so it continues in further documents of ``PAGE_ROWS`` values each. Only then do
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.frames import column, columns, union_all
-from tillroll.functions.amounts import null_unless_finite
-from tillroll.functions.labels import day_label
+from tillroll.frames import columns, quoted, sql_text, union_all
 from tillroll.operators.metrics import (
     MONTHLY_TREND,
     TOP_PRODUCTS,
@@ -53,34 +51,34 @@ def report_documents(
         for section in map(segment_section, metrics.roles.segments)
         if metrics.key_counts[section] > page_rows
     }
-    page_start = F.expr(f"({POSITION} - 1) DIV {page_rows} * {page_rows}")
+    page_start = f"({POSITION} - 1) DIV {page_rows} * {page_rows}"
     tables = {SUMMARY: metrics.summary.withColumn(POSITION, F.lit(1)), **metrics.sections}
     records = union_all(
-        table.select(
+        table.selectExpr(
             *columns(by),
-            (page_start if name in long_segments else F.lit(0)).alias(SEGMENT_OFFSET),
-            F.struct(POSITION, _as_record(table, by).alias("record")).alias(name),
+            f"{page_start if name in long_segments else 0} AS {SEGMENT_OFFSET}",
+            f"struct({POSITION}, {_as_record(table, by)} AS record) AS {quoted(name)}",
         )
         for name, table in tables.items()
     )
-    nested = {name: F.sort_array(F.collect_list(column(name)))["record"] for name in tables}
-    nested[SUMMARY] = F.get(nested[SUMMARY], 0)
+    nested = {name: f"sort_array(collect_list({quoted(name)})).record" for name in tables}
+    nested[SUMMARY] = f"get({nested[SUMMARY]}, 0)"
     documents = records.groupBy(*columns(by), SEGMENT_OFFSET).agg(
-        *(section.alias(name) for name, section in nested.items()),
+        *(F.expr(f"{section} AS {quoted(name)}") for name, section in nested.items()),
         F.lit(list(charts)).cast("array<string>").alias("charts"),
     )
     return documents if long_segments else documents.drop(SEGMENT_OFFSET)
 
 
-def _as_record(table: DataFrame, by: Sequence[str]) -> Column:
-    def printable(field: T.StructField) -> Column:
+def _as_record(table: DataFrame, by: Sequence[str]) -> str:
+    def printable(field: T.StructField) -> str:
+        name = quoted(field.name)
         if isinstance(field.dataType, T.DoubleType):
-            return null_unless_finite(column(field.name)).alias(field.name)
-        if isinstance(field.dataType, T.DateType):
-            return day_label(column(field.name)).alias(field.name)
-        return column(field.name)
+            return f"if(abs({name}) < double('Infinity'), {name}, NULL) AS {name}"
+        return f"string({name}) AS {name}" if isinstance(field.dataType, T.DateType) else name
 
-    return F.struct(*(printable(f) for f in table.schema if f.name not in (*by, POSITION)))
+    fields = [field for field in table.schema if field.name not in (*by, POSITION)]
+    return f"struct({', '.join(map(printable, fields))})"
 
 
 def report_records(documents: DataFrame, roles: Roles, by: Sequence[str] = ()) -> DataFrame:
@@ -88,32 +86,25 @@ def report_records(documents: DataFrame, roles: Roles, by: Sequence[str] = ()) -
 
     Measures that a section does not show are null.
     """
-    paged = SEGMENT_OFFSET in documents.columns
-    offset = F.coalesce(SEGMENT_OFFSET, F.lit(0)) if paged else F.lit(0)
-    layout = [(SUMMARY, "period", 0), (TOP_PRODUCTS, roles.product, 0), (MONTHLY_TREND, roles.date, 0)]
-    layout += [(segment_section(name), name, offset) for name in roles.segments]
-    documents = documents.withColumn(SUMMARY, F.array_compact(F.array(SUMMARY)))
+    offset = SEGMENT_OFFSET if SEGMENT_OFFSET in documents.columns else "0"
+    labels = {SUMMARY: "period", TOP_PRODUCTS: roles.product, MONTHLY_TREND: roles.date}
+    segment_labels = {segment_section(name): name for name in roles.segments}
+    documents = documents.withColumn(SUMMARY, F.expr(f"array_compact(array({SUMMARY}))"))
     sections = [
-        _flatten_section(documents.schema[name], label, skipped)
-        for name, label, skipped in layout
+        _flatten_section(documents.schema[name], label, offset if name in segment_labels else "0")
+        for name, label in (labels | segment_labels).items()
         if name in documents.columns
     ]
-    return documents.select(*columns(by), F.inline(F.flatten(F.array_compact(F.array(*sections)))))
+    records = f"inline(flatten(array_compact(array({', '.join(sections)}))))"
+    return documents.selectExpr(*columns(by), records)
 
 
-def _flatten_section(section: T.StructField, label: str, skipped: Column | int) -> Column:
+def _flatten_section(section: T.StructField, label: str, offset: str) -> str:
     shown = set(section.dataType.elementType.names) - {label}
-
-    def flatten(record: Column, index: Column) -> Column:
-        measures = []
-        for name, (data_type, sources) in _RECORD_MEASURES.items():
-            source = next((source for source in sources if source in shown), None)
-            measures.append((record[source] if source else F.lit(None).cast(data_type)).alias(name))
-        return F.struct(
-            F.lit(section.name).alias("section"),
-            (index.cast("long") + skipped + 1).alias("position"),
-            record[label].cast("string").alias("label"),
-            *measures,
-        )
-
-    return F.transform(column(section.name), flatten)
+    measures = []
+    for name, (data_type, sources) in _RECORD_MEASURES.items():
+        value = next((f"record.{source}" for source in sources if source in shown), "NULL")
+        measures.append(f"CAST({value} AS {data_type}) AS {name}")
+    return f"""transform({quoted(section.name)}, (record, index) -> struct(
+        {sql_text(section.name)} AS section, {offset} + index + 1L AS position,
+        string(record.{quoted(label)}) AS label, {", ".join(measures)}))"""

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.frames import column, columns
+from tillroll.frames import column, columns, quoted
 from tillroll.functions.amounts import null_if_nan, ratio, total_over
 from tillroll.operators.measures import revenue_by
 from tillroll.operators.ranking import POSITION
@@ -46,15 +46,13 @@ def fill_empty_months(totals: DataFrame, month: str, by: Sequence[str] = ()) ->
             "_elapsed": months_apart(F.first(month_end).over(in_order), month_end),
         }
     )
-    steps = spans.select("*", F.explode(F.sequence(F.lit(0), "_gap")).alias("_step"))
-    has_sales = F.col("_step") == 0
-    return steps.select(
+    return spans.selectExpr("*", "explode(sequence(0, _gap)) AS _step").selectExpr(
         *keys,
-        F.last_day(F.add_months(month_end, "_step")).alias(month),
-        F.when(has_sales, F.col("total_revenue")).otherwise(0.0).alias("total_revenue"),
-        F.when(has_sales, F.col("num_orders")).otherwise(0).alias("num_orders"),
-        F.when(has_sales, F.col("avg_revenue")).alias("avg_revenue"),
-        F.expr("_elapsed + _step + 1").alias(POSITION),
+        f"last_day(add_months({quoted(month)}, _step)) AS {quoted(month)}",
+        "if(_step = 0, total_revenue, 0) AS total_revenue",
+        "if(_step = 0, num_orders, 0) AS num_orders",
+        "if(_step = 0, avg_revenue, NULL) AS avg_revenue",
+        f"_elapsed + _step + 1 AS {POSITION}",
     )
 
 

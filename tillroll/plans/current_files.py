@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tillroll.frames import broadcast_if_small, run_concurrently
 from tillroll.functions.amounts import to_cents, total
 from tillroll.operators.roles import RoleColumns, Roles
-from tillroll.plans.ingest import USUAL_ROLES, transaction_columns, transaction_schema, verdict
+from tillroll.plans.ingest import USUAL_ROLES, transaction_schema, transactions_of, verdict
 from tillroll.sinks.tables import write_table
-from tillroll.sources.layout import IDENTITY, IDENTITY_SCHEMA, IS_LOADABLE, Status
+from tillroll.sources.layout import IDENTITY, IDENTITY_SCHEMA, Status, has_status
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import checkpoint, child, create_marker, matching_paths
 
@@ -89,9 +89,8 @@ class CurrentFilesTable:
             for version in ("new", "old")
         )
         winners = uploads.select(lambda frame: frame.join(new_ids, "file_id", "left_semi"))
-        rows = winners.records().where(IS_LOADABLE).select(*transaction_columns(self._roles))
         steps = [
-            lambda: write_table(rows, self._rows_path, partition),
+            lambda: write_table(transactions_of(winners, self._roles), self._rows_path, partition),
             lambda: self._drop_rows(old_ids, stale_batches),
             arrivals.count,
         ]
@@ -123,7 +122,7 @@ class CurrentFilesTable:
 
 
 def _accepted(register: DataFrame) -> DataFrame:
-    return register.where(F.col("status") == Status.LOADED)
+    return register.where(has_status(Status.LOADED))
 
 
 def _version() -> Column:

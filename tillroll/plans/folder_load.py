@@ -1,17 +1,16 @@
 """Load a drop folder of mixed files into one wide table, keeping every column of every file."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.frames import union_all
 from tillroll.functions.headers import sounds_like_date
 from tillroll.plans.ingest import verdict
 from tillroll.sinks.tables import write_table
-from tillroll.sources.fields import ColumnType, typed_field
-from tillroll.sources.layout import IS_LOADABLE, Status, suffix_of
+from tillroll.sources.fields import ColumnType, typed_fields
+from tillroll.sources.layout import FILE_KEY, Kind, Status, has_status, is_kind, suffix_of
 from tillroll.sources.loader import MAX_COLUMNS
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import checkpoint
@@ -22,7 +21,7 @@ class FolderLoad:
     """Reads what ``load_folder`` wrote.
 
     Attributes:
-        records: The union of all files' columns. ``_source``, ``_file_id``, ``_file_path`` and
+        records: The union of all files' columns. ``_file_source``, ``_file_id``, ``_file_path`` and
             ``_record_no`` trace each row; no normalized header begins with an underscore.
         log: One row per upload, with its ``Status`` and the number of its rows in ``records``.
     """
@@ -32,8 +31,7 @@ class FolderLoad:
 
 
 def load_folder(
-    spark: SparkSession,
-    sources: Mapping[str, Uploads],
+    uploads: Uploads,
     output_dir: str,
     *,
     numbers: Collection[str] = ("quantity", "revenue"),
@@ -47,7 +45,10 @@ def load_folder(
     rest is text. Files without a header bring endless names. Beyond the ``max_columns`` most common
     ones, values are therefore kept as written in the map ``_other_columns``.
     """
-    files = checkpoint(union_all(_describe(name, uploads) for name, uploads in sources.items()))
+    suffix = suffix_of("file_path").alias("suffix")
+    files = checkpoint(
+        uploads.files().select(*FILE_KEY, "file_path", suffix, *verdict(uploads), "columns")
+    )
     found = _most_common_names(files, max_columns + 1)
     names = found[:max_columns]
 
@@ -57,29 +58,15 @@ def load_folder(
         is_date = sounds_like_date(name) and name not in not_dates
         return ColumnType.TIMESTAMP if is_date else ColumnType.STRING
 
-    values = [typed_field(name, type_of(name)).alias(name) for name in names]
+    keep = [F.col(name).alias(f"_{name}") for name in (*FILE_KEY, "file_path", "record_no")]
     if len(found) > max_columns:
-        values.append(_values_outside(names).alias("_other_columns"))
-    loadable = union_all(
-        uploads.records().where(IS_LOADABLE).withColumn("source", F.lit(name))
-        for name, uploads in sources.items()
-    )
-    origin = [F.col(n).alias(f"_{n}") for n in ("source", "file_id", "file_path", "record_no")]
-    records = write_table(loadable.select(*origin, *values), output_dir, "records")
+        keep.append(_values_outside(names).alias("_other_columns"))
+    data = uploads.records().where(is_kind(Kind.DATA))
+    rows = typed_fields(data, {name: type_of(name) for name in names}, keep)
+    records = write_table(rows, output_dir, "records")
     return FolderLoad(records, write_table(_log(files, records), output_dir, "load_log"))
 
 
-def _describe(source: str, uploads: Uploads) -> DataFrame:
-    return uploads.files().select(
-        F.lit(source).alias("source"),
-        "file_id",
-        "file_path",
-        suffix_of("file_path").alias("suffix"),
-        *verdict(uploads),
-        "columns",
-    )
-
-
 def _most_common_names(files: DataFrame, limit: int) -> list[str]:
     counts = files.select(F.explode("columns").alias("name")).groupBy("name").count()
     return [row.name for row in counts.orderBy(F.desc("count"), "name").limit(limit).collect()]
@@ -93,11 +80,10 @@ def _values_outside(names: list[str]) -> Column:
 
 def _log(files: DataFrame, records: DataFrame) -> DataFrame:
     """Rows are counted in the stored table, so the log cannot disagree with it."""
-    origins = records.selectExpr("_source AS source", "_file_id AS file_id")
-    counts = origins.groupBy("source", "file_id").count()
-    row_count = F.when(F.col("status") == Status.LOADED, F.coalesce("count", F.lit(0)))
+    counts = records.groupBy(*(F.col(f"_{name}").alias(name) for name in FILE_KEY)).count()
+    row_count = F.when(has_status(Status.LOADED), F.coalesce("count", F.lit(0)))
     return (
-        files.join(counts, ["source", "file_id"], "left")
+        files.join(counts, list(FILE_KEY), "left")
         .withColumns({"row_count": row_count, "column_count": F.array_size("columns")})
         .drop("count", "columns")
     )

@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.frames import columns
-from tillroll.operators.audits import TOO_MANY_FIELDS, has_column, missing_revenue_message
+from tillroll.operators.audits import missing_revenue_message
 from tillroll.operators.roles import Roles
-from tillroll.sources.fields import ColumnType, typed_field
-from tillroll.sources.layout import IS_FILE_ROW, IS_OVER_LONG, Status, suffix_of
+from tillroll.sources.fields import ColumnType, typed_fields
+from tillroll.sources.layout import (
+    FILE_KEY,
+    Kind,
+    Status,
+    has_column,
+    has_status,
+    is_kind,
+    suffix_of,
+)
 from tillroll.sources.loader import UNSUPPORTED_FORMAT_MESSAGE
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import child
@@ -26,7 +34,8 @@ LOAD_FOLDER = "load"
 TABLE = "_table"
 
 _TRANSACTIONS, _QUARANTINE, _UPLOADS = "transactions", "quarantine", "uploads"
-_KEY_SCHEMA = "file_id bigint, record_no bigint"
+_RECORD_KEY = (*FILE_KEY, "record_no")
+_KEY_SCHEMA = "file_source string, file_id bigint, record_no bigint"
 _DETAIL_SCHEMA = f"""
     _quarantined struct<file_path string, problem string, record string>,
     _upload struct<
@@ -60,20 +69,20 @@ class Load:
     @property
     def quarantine(self) -> DataFrame:
         """The records that have more fields than their header, as written."""
-        return self._table(_QUARANTINE).select("file_id", "record_no", "_quarantined.*")
+        return self._table(_QUARANTINE).select(*_RECORD_KEY, "_quarantined.*")
 
     @property
     def uploads(self) -> DataFrame:
         """Every upload with its ``Status``, its columns and any reason for rejecting it."""
-        return self._table(_UPLOADS).select("file_id", "_upload.*")
+        return self._table(_UPLOADS).select(*FILE_KEY, "_upload.*")
 
     @property
     def accepted(self) -> DataFrame:
-        return self.uploads.where(F.col("status") == Status.LOADED)
+        return self.uploads.where(has_status(Status.LOADED))
 
     @property
     def rejected(self) -> DataFrame:
-        return self.uploads.where(F.col("status") != Status.LOADED)
+        return self.uploads.where(~has_status(Status.LOADED))
 
     def _table(self, name: str) -> DataFrame:
         fields = [*transaction_schema(self.roles), *T.StructType.fromDDL(_DETAIL_SCHEMA)]
@@ -87,7 +96,7 @@ def ingest(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Loa
     Columns are matched by normalized name and are null where a file lacks them. Repeated records
     and re-uploads all stay. No bad file or record stops the job.
     """
-    load = Load(uploads.bodies.sparkSession, output_dir, roles)
+    load = Load(uploads.spark, output_dir, roles)
     writer = tag_rows(uploads, roles).write.option("partitionOverwriteMode", "static")
     writer.parquet(load.path, mode="overwrite", partitionBy=TABLE)
     return load
@@ -95,39 +104,32 @@ def ingest(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Loa
 
 def tag_rows(uploads: Uploads, roles: Roles) -> DataFrame:
     """The rows of all three tables of a ``Load``, told apart by ``TABLE``."""
-    table = (
-        F.when(F.expr(IS_FILE_ROW), _UPLOADS)
-        .when(F.expr(IS_OVER_LONG), _QUARANTINE)
-        .otherwise(_TRANSACTIONS)
-    )
-
-    def only_in(name: str, value: Column) -> Column:
-        return F.when(F.col(TABLE) == name, value)
-
-    wanted = F.expr(IS_FILE_ROW) | has_column(roles.normalized().revenue)
-    tagged = uploads.records().where(wanted).withColumn(TABLE, table)
-    quarantined = F.struct("file_path", F.lit(TOO_MANY_FIELDS).alias("problem"), "record")
+    is_file, is_over_long = is_kind(Kind.FILE), is_kind(Kind.TOO_MANY_FIELDS)
+    table = F.when(is_file, _UPLOADS).when(is_over_long, _QUARANTINE).otherwise(_TRANSACTIONS)
+    quarantined = F.struct("file_path", F.col("kind").alias("problem"), "record")
     upload = F.struct("file_path", "uploaded_at", *verdict(uploads, roles), "columns")
-    return tagged.withColumn("fields", only_in(_TRANSACTIONS, F.col("fields"))).select(
-        *transaction_columns(roles),
-        only_in(_QUARANTINE, quarantined).alias("_quarantined"),
-        only_in(_UPLOADS, upload).alias("_upload"),
-        TABLE,
-    )
+    details = [
+        F.when(is_over_long, quarantined).alias("_quarantined"),
+        F.when(is_file, upload).alias("_upload"),
+        table.alias(TABLE),
+    ]
+    records = uploads.records().where(is_file | has_column(roles.normalized().revenue))
+    only_data = records.withColumn("fields", F.when(is_kind(Kind.DATA), F.col("fields")))
+    return typed_fields(only_data, _column_types(roles), keep=[*_RECORD_KEY, *details])
 
 
 def transaction_schema(roles: Roles) -> T.StructType:
-    """``file_id`` and ``record_no``, then date, product, segments, quantity and revenue."""
+    """The key of each record, then date, product, segments, quantity and revenue."""
     schema = T.StructType.fromDDL(_KEY_SCHEMA)
     for name, column_type in _column_types(roles).items():
         schema.add(name, _SPARK_TYPES[column_type])
     return schema
 
 
-def transaction_columns(roles: Roles) -> list[Column]:
-    """The columns of ``transaction_schema``, computed from a records frame."""
-    values = [typed_field(name, kind).alias(name) for name, kind in _column_types(roles).items()]
-    return [F.col("file_id").cast("long"), F.col("record_no"), *values]
+def transactions_of(uploads: Uploads, roles: Roles) -> DataFrame:
+    """The rows that ``ingest`` would store as transactions, without writing anything."""
+    loadable = is_kind(Kind.DATA) & has_column(roles.normalized().revenue)
+    return typed_fields(uploads.records().where(loadable), _column_types(roles), keep=_RECORD_KEY)
 
 
 def verdict(uploads: Uploads, roles: Roles | None = None) -> list[Column]:
@@ -159,6 +161,6 @@ def _column_types(roles: Roles) -> dict[str, ColumnType]:
     types = dict.fromkeys([roles.date, roles.product, *roles.segments], ColumnType.STRING)
     types[roles.date] = ColumnType.TIMESTAMP
     types[roles.quantity] = types[roles.revenue] = ColumnType.DOUBLE
-    if taken := {"file_id", "record_no"} & set(types):
+    if taken := set(_RECORD_KEY) & set(types):
         raise ValueError(f"These names are reserved and cannot be roles: {sorted(taken)}")
     return types

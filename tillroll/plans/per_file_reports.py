@@ -4,16 +4,13 @@ The uploads are not processed one by one. They are the ``by`` groups of the ordi
 million small files and one enormous file spread over the cluster alike.
 """
 
-from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.frames import column, run_concurrently, union_all
 from tillroll.functions.amounts import to_cents
-from tillroll.functions.headers import normalize_names
 from tillroll.functions.labels import period_label
 from tillroll.operators.audits import has_column
 from tillroll.operators.metrics import TOP_PRODUCTS, SalesMetrics, compute_metrics, segment_section
@@ -21,20 +18,16 @@ from tillroll.operators.ranking import POSITION
 from tillroll.operators.report import report_documents
 from tillroll.operators.roles import Roles
 from tillroll.operators.trends import months_apart
-from tillroll.plans.ingest import USUAL_ROLES, Load, ingest
+from tillroll.plans.ingest import USUAL_ROLES, ingest
 from tillroll.sinks.reports import write_report
 from tillroll.sinks.tables import write_table
+from tillroll.sources.layout import FILE_KEY
 from tillroll.sources.uploads import Uploads
-from tillroll.storage import child
-
-# Normalized headers never begin with an underscore, so a segment may well be called "source".
-_SOURCE = "_source"
-_UPLOAD = [_SOURCE, "file_id"]
 
 
 @dataclass(frozen=True)
 class FileReports:
-    """Reads what ``report_each_upload`` wrote. ``source`` and ``file_id`` name an upload.
+    """Reads what ``report_each_upload`` wrote. ``file_source`` and ``file_id`` name an upload.
 
     Attributes:
         documents: The JSON report of each accepted upload.
@@ -47,62 +40,42 @@ class FileReports:
     skipped: DataFrame
 
 
-def report_each_upload(
-    spark: SparkSession, sources: Mapping[str, Uploads], output_dir: str, roles: Roles = USUAL_ROLES
-) -> FileReports:
+def report_each_upload(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> FileReports:
     """Report on each upload that has the revenue column, even if it has no rows.
 
     An upload without products or dates gets empty lists, and one without a segment column gets no
     key for it. All output is replaced, so a rerun leaves exactly one report per upload.
     """
     roles = roles.normalized()
-    folders = [child(output_dir, "sources", name) for name in normalize_names(sources)]
-    loads = run_concurrently(
-        spark, [partial(ingest, *job, roles) for job in zip(sources.values(), folders)]
-    )
-
-    def from_all(table: Callable[[Load], DataFrame]) -> DataFrame:
-        return union_all(
-            table(load).select(F.lit(name).alias(_SOURCE), "*") for name, load in zip(sources, loads)
-        )
-
-    accepted = from_all(lambda load: load.accepted)
+    load = ingest(uploads, output_dir, roles)
+    accepted = load.accepted
     # A row of nulls changes no figure, but gives an upload without rows its report.
-    rows = union_all([from_all(lambda load: load.transactions), accepted.select(_UPLOAD)])
-    metrics = compute_metrics(rows, roles, by=_UPLOAD)
-    documents, index, skipped = (
-        table.withColumnRenamed(_SOURCE, "source")
-        for table in (
-            _documents(metrics, accepted),
-            _index(metrics),
-            from_all(lambda load: load.rejected),
-        )
-    )
+    rows = union_all([load.transactions, accepted.select(*FILE_KEY)])
+    metrics = compute_metrics(rows, roles, by=FILE_KEY)
     writes = [
-        partial(write_report, documents, output_dir, omit_null_sections=True),
-        partial(write_table, index, output_dir, "report_index"),
-        partial(write_table, skipped, output_dir, "skipped_uploads"),
+        lambda: write_report(_documents(metrics, accepted), output_dir, omit_null_sections=True),
+        lambda: write_table(_index(metrics), output_dir, "report_index"),
     ]
-    return FileReports(*run_concurrently(spark, writes))
+    return FileReports(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
 
 
 def _documents(metrics: SalesMetrics, accepted: DataFrame) -> DataFrame:
-    uploads = accepted.select(*_UPLOAD, "file_path", "columns")
+    uploads = accepted.select(*FILE_KEY, "file_path", "columns")
     only_if_sent = {
         segment_section(name): F.when(has_column(name), column(segment_section(name)))
         for name in metrics.roles.segments
     }
-    documents = uploads.join(report_documents(metrics), _UPLOAD)
+    documents = uploads.join(report_documents(metrics), list(FILE_KEY))
     return documents.withColumns(only_if_sent).drop("columns")
 
 
 def _index(metrics: SalesMetrics) -> DataFrame:
     best_sellers = metrics.sections[TOP_PRODUCTS].where(F.col(POSITION) == 1)
-    best_sellers = best_sellers.select(*_UPLOAD, column(metrics.roles.product).alias("top_product"))
+    best_sellers = best_sellers.select(*FILE_KEY, column(metrics.roles.product).alias("top_product"))
     first_day, last_day = F.col("period_start"), F.col("period_end")
     months = months_apart(first_day.try_cast("date"), last_day.try_cast("date")) + 1
-    return metrics.kpis.join(best_sellers, _UPLOAD, "left").select(
-        *_UPLOAD,
+    return metrics.kpis.join(best_sellers, list(FILE_KEY), "left").select(
+        *FILE_KEY,
         to_cents("total_revenue").alias("total_revenue"),
         "total_units",
         "avg_order_value",

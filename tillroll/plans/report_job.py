@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.audits import has_column
 from tillroll.operators.charts import chart_tables
 from tillroll.operators.cleaning import clear_null_tokens, coerce_dates, normalize_headers
 from tillroll.operators.metrics import compute_metrics
@@ -15,7 +14,7 @@ from tillroll.operators.roles import Roles
 from tillroll.plans.ingest import Load, ingest
 from tillroll.sinks.reports import REPORT_FOLDER, write_report
 from tillroll.sinks.tables import export_charts
-from tillroll.sources.layout import Status
+from tillroll.sources.layout import Status, has_column, has_status
 from tillroll.sources.loader import open_source
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import child
@@ -100,7 +99,7 @@ def run_report(
 
 def _columns_that_were_sent(load: Load, allow_empty: bool) -> DataFrame:
     """The loaded rows, without the segments that no accepted upload has."""
-    accepted, segments = F.col("status") == Status.LOADED, load.roles.segments
+    accepted, segments = has_status(Status.LOADED), load.roles.segments
     used, rejected, reason, *sent = load.uploads.agg(
         F.count_if(accepted),
         F.count_if(~accepted),

@@ -1,5 +1,7 @@
 """Jobs and checks over ``csv_uploads`` and ``workbook_uploads``, the files that outlets send."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,18 @@ from tillroll.storage import new_work_folder
 
 CSV_UPLOADS = "csv_uploads"
 WORKBOOK_UPLOADS = "workbook_uploads"
-SOURCES = {"csv": CSV_UPLOADS, "workbook": WORKBOOK_UPLOADS}
 ROLES = Roles("Revenue", "Quantity", "Date", "Product", segments=("Region", "Channel"))
 RETURNS_SHEET = "Returns"
 
 
 def _csv_uploads(spark: SparkSession, sf_dir: str) -> Uploads:
-    return uploads_in_table(read_table(spark, sf_dir, CSV_UPLOADS))
+    return uploads_in_table(read_table(spark, sf_dir, CSV_UPLOADS), "csv")
+
+
+def _all_uploads(spark: SparkSession, sf_dir: str, formats: Sequence[str] | None = None) -> Uploads:
+    texts = uploads_in_table(read_table(spark, sf_dir, CSV_UPLOADS), "csv", formats)
+    workbooks = uploads_in_table(read_table(spark, sf_dir, WORKBOOK_UPLOADS), "workbook", formats)
+    return texts.union(workbooks)
 
 
 def normalize_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +70,7 @@ def csv_bad_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all CSV files that have a revenue column into one typed table."""
     load = ingest(_csv_uploads(spark, sf_dir), new_work_folder(spark, "csv-ingest"), ROLES)
-    return load.transactions.drop("record_no")
+    return load.transactions.drop("file_source", "record_no")
 
 
 def workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,26 +84,21 @@ def workbook_named_sheet_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _ingest_sheet(spark: SparkSession, sf_dir: str, sheet: str | None) -> DataFrame:
-    uploads = uploads_in_table(read_table(spark, sf_dir, WORKBOOK_UPLOADS), sheet=sheet)
+    uploads = uploads_in_table(read_table(spark, sf_dir, WORKBOOK_UPLOADS), "workbook", sheet=sheet)
     rows = ingest(uploads, new_work_folder(spark, "workbook-ingest"), ROLES).transactions
-    numbered = rows.withColumnRenamed("record_no", "sheet_row")
+    numbered = rows.drop("file_source").withColumnRenamed("record_no", "sheet_row")
     return numbered.withColumn("sheet_row", F.col("sheet_row").cast("int"))
 
 
 def mixed_folder_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load both tables as one drop folder, by suffix, and tell what became of each file."""
-    sources = {
-        name: uploads_in_table(read_table(spark, sf_dir, table), SUPPORTED_FORMATS)
-        for name, table in SOURCES.items()
-    }
     load = load_folder(
-        spark,
-        sources,
+        _all_uploads(spark, sf_dir, SUPPORTED_FORMATS),
         new_work_folder(spark, "folder-load"),
         numbers=("quantity", "revenue", "lifetime_value"),
         not_dates=NOT_DATES,
     )
-    return load.log.select("source", "file_id", "suffix", "status", "row_count", "column_count")
+    return load.log.withColumnRenamed("file_source", "source").drop("file_path", "reason")
 
 
 def replace_reuploaded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,7 +125,6 @@ def _report(spark: SparkSession, path: str, charts: bool) -> DataFrame:
 
 def per_file_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save a report for each CSV file and workbook, and list their headline figures."""
-    sources = {
-        name: uploads_in_table(read_table(spark, sf_dir, table)) for name, table in SOURCES.items()
-    }
-    return report_each_upload(spark, sources, new_work_folder(spark, "file-reports"), ROLES).index
+    output_dir = new_work_folder(spark, "file-reports")
+    reports = report_each_upload(_all_uploads(spark, sf_dir), output_dir, ROLES)
+    return reports.index.withColumnRenamed("file_source", "source")

@@ -17,7 +17,7 @@ def split_by_size(uploads: DataFrame, large_bytes: int) -> tuple[DataFrame, Data
     partitions = 0 if uploads.isStreaming else uploads.rdd.getNumPartitions()
     if partitions >= cores * _BUSY_TASKS_PER_CORE:
         large_bytes *= _BUSY_SIZE_FACTOR
-    small = uploads.where(f"file_size <= {large_bytes}")
+    small = uploads.where(f"file_size <= {large_bytes} OR file_size IS NULL")
     if partitions < cores:
         small = small.repartition(cores, "file_id")
     return small, uploads.where(f"file_size > {large_bytes}")

@@ -8,49 +8,48 @@ A line or a block acts on the quoting state like a function, given by its two ou
 if it begins outside quotes, and ``_ends_1`` if it begins inside. Each is 1 for "ends inside".
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.frames import broadcast_if_small, union_all
 from tillroll.sources.csv_text import ends_inside_quotes, split_fields, with_header
-from tillroll.sources.layout import IDENTITY, Status
-from tillroll.storage import checkpoint, new_work_folder
+from tillroll.sources.layout import IDENTITY, Status, has_status
+from tillroll.storage import checkpoint, stage
 
 _BLOCK = ["file_id", "block"]
 _STATES = (0, 1)
 
 
-class LongCsvFiles:
-    """The ``files`` and ``records`` frames of long CSV files. Creating it runs Spark jobs.
+class LongCsvFiles(NamedTuple):
+    """The files frame and the records frame of some long CSV files."""
+
+    files: DataFrame
+    records: DataFrame
+
+
+def read_long_files(lines: DataFrame) -> LongCsvFiles:
+    """Assemble lines into records. Runs Spark jobs when called.
 
     Args:
-        lines: The identity of each file, its ``line`` values without the LF, the ``block`` in which
-            each was read, and a ``line_id`` that ascends within the block.
+        lines: The ``IDENTITY`` of each file, its ``line`` values without the LF, the ``block`` in
+            which each was read, and a ``line_id`` that ascends within the block.
     """
-
-    def __init__(self, lines: DataFrame):
-        # A written table fixes the block boundaries for the passes that follow.
-        spark = lines.sparkSession
-        staging = new_work_folder(spark, "csv-lines")
-        tracked = _follow_blocks(lines)
-        tracked.write.parquet(staging)
-        tracked = spark.read.schema(tracked.schema).parquet(staging)
-
-        blocks = checkpoint(_resolve_blocks(tracked))
-        starts = blocks.select(*_BLOCK, "_begins", "_records_before")
-        records = _assemble(tracked.join(broadcast_if_small(starts, starts.count()), _BLOCK))
-        self.files = checkpoint(_describe(blocks, records))
-
-        # Joining by block, not by file, keeps a single huge file from becoming a hot key.
-        loaded = self.files.where(F.col("status") == Status.LOADED)
-        headers = blocks.select(_BLOCK).join(loaded, "file_id")
-        data = records.where("record_no > 0").join(headers, _BLOCK).drop("block")
-        self.records = union_all(
-            [
-                self.files.withColumn("record_no", F.lit(0).cast("long")),
-                data.withColumn("fields", split_fields(F.col("record"))),
-            ]
-        )
+    # Storing the lines fixes the block boundaries for the passes that follow.
+    tracked = stage(_follow_blocks(lines.select(*IDENTITY, "block", "line_id", "line")))
+    blocks = checkpoint(_resolve_blocks(tracked))
+    starts = blocks.select(*_BLOCK, "_begins", "_records_before")
+    records = _assemble(tracked.join(broadcast_if_small(starts, starts.count()), _BLOCK))
+    files = checkpoint(_describe(blocks, records))
+
+    # Joining by block, not by file, keeps a single huge file from becoming a hot key. Staging gives
+    # Spark the true size of the headers, from which it decides whether to broadcast them.
+    headers = stage(blocks.select(_BLOCK).join(files.where(has_status(Status.LOADED)), "file_id"))
+    data = records.where("record_no > 0").join(headers, _BLOCK).drop("block")
+    file_rows = files.withColumn("record_no", F.lit(0).cast("long"))
+    data_rows = data.withColumn("fields", split_fields("record"))
+    return LongCsvFiles(files, union_all([file_rows, data_rows]))
 
 
 def _state_before(in_order: WindowSpec, initial: int) -> Column:

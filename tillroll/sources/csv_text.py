@@ -18,29 +18,30 @@ from tillroll.sources.layout import FILE_COLUMNS, IDENTITY, Status, with_column_
 LARGE_FILE_BYTES = 256 * 1024
 RECORDS_PER_CHUNK = 500
 
-# Every quantifier is possessive, so that Java matches in linear time and without recursion.
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+# Repeated groups are possessive, so that Java matches in linear time and without recursion. The
+# character classes inside them stay greedy, for which Java has a much faster loop.
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
 _AT_FIELD_START = r"(?<![^,\n])"
-_RECORD = rf'(?:[^"\r\n]++|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
+_RECORD = rf'(?:[^"\r\n]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"?|"|\r(?!\n))++'
 _CHUNK = rf"(?:{_RECORD}(?:\r?\n)*+){{1,{RECORDS_PER_CHUNK}}}+"
-_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'
+_COMMA_AND_FIELD = rf',((?:"{_INSIDE_QUOTES}"?)?+[^,]*)'
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?(.*)'
-_ALL_QUOTES_CLOSED = rf'^(?:[^"]++|{_AT_FIELD_START}"{_INSIDE_QUOTES}"|(?<=[^,\n])")*+\z'
+_ALL_QUOTES_CLOSED = rf'^(?:[^"]+|{_AT_FIELD_START}"{_INSIDE_QUOTES}"|(?<=[^,\n])")*+\z'
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def split_fields(record: Column) -> Column:
-    """The unquoted, untrimmed fields of one record."""
-
-    def unquote(field: Column) -> Column:
-        inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-        after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-    as_written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1)
-    with_quotes = F.when(record.contains('"'), F.transform(as_written, unquote))
-    return with_quotes.otherwise(F.split(record, ","))
+def split_fields(record: str) -> Column:
+    """The unquoted, untrimmed fields of the record in the named column."""
+    return F.expr(
+        f"""CASE WHEN contains({record}, '"') THEN transform(
+            regexp_extract_all(',' || {record}, r'{_COMMA_AND_FIELD}'),
+            field -> CASE WHEN startswith(field, '"')
+                THEN replace(regexp_extract(field, r'{_QUOTED_FIELD}', 1), '""', '"')
+                     || regexp_extract(field, r'{_QUOTED_FIELD}', 2)
+                ELSE field END)
+        ELSE split({record}, ',') END"""
+    )
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -56,7 +57,7 @@ def with_header(files: DataFrame) -> DataFrame:
         .when(record == "", Status.EMPTY)
         .otherwise(Status.LOADED)
     )
-    header = F.when(record != "", split_fields(record))
+    header = F.when(record != "", split_fields("header_record"))
     described = files.withColumns({"status": status, "header": header}).drop("header_record")
     return with_column_names(described)
 
@@ -82,7 +83,7 @@ def read_records(uploads: DataFrame) -> DataFrame:
         *FILE_COLUMNS,
         F.expr(f"coalesce(chunk_no * {RECORDS_PER_CHUNK}L + index, 0)").alias("record_no"),
         "record",
-        computed_once(split_fields(F.col("record"))).alias("fields"),
+        split_fields("record").alias("fields"),
     )
 
 

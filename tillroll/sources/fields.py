@@ -1,14 +1,15 @@
 """Pick typed values out of a records frame by column name, and work out what those types are."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from enum import IntFlag, StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.frames import sql_text
 from tillroll.functions import parsing
 from tillroll.functions.headers import name_sounds_like_date
-from tillroll.sources.layout import IS_OVER_LONG
+from tillroll.sources.layout import Kind, is_kind
 
 
 class ColumnType(StrEnum):
@@ -47,21 +48,30 @@ def parse_as(text: Column, column_type: str) -> Column:
     return _PARSERS[ColumnType(column_type)](text)
 
 
-def field_text(name: str) -> Column:
-    """A record's text under a column name; null if its file or the record lacks that column."""
-    return F.get("fields", _index_of(name))
-
+def typed_fields(
+    records: DataFrame, types: Mapping[str, str], keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Select ``keep``, then each record's value under each name in ``types``, as that type.
 
-def typed_field(name: str, column_type: str) -> Column:
-    """A record's value under a column name, as a ``ColumnType``."""
-    value = parse_as(field_text(name), column_type)
-    if column_type == ColumnType.TIMESTAMP:
-        return F.coalesce(F.get("times", _index_of(name)), value)
-    return value
+    A value is null if the file or the record lacks the column.
+    """
+    # Parsers mention their input several times. Looking it up in a step of its own keeps the
+    # generated code short enough for the JVM to compile.
+    looked_up, values = {}, []
+    for number, (name, column_type) in enumerate(types.items()):
+        text, time, index = f"_text_{number}", f"_time_{number}", field_index(name)
+        looked_up[text] = F.get("fields", index)
+        value = parse_as(F.col(text), column_type)
+        if column_type == ColumnType.TIMESTAMP:
+            looked_up[time] = F.get("times", index)
+            value = F.coalesce(time, value)
+        values.append(value.alias(name))
+    return records.withColumns(looked_up).select(*keep, *values)
 
 
-def _index_of(name: str) -> Column:
-    return F.array_position("columns", name).cast("int") - 1
+def field_index(name: str) -> Column:
+    """Where a column lies in a record's ``fields``; -1 if the file lacks it."""
+    return F.expr(f"int(array_position(columns, {sql_text(name)})) - 1")
 
 
 def record_cells(records: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def record_cells(records: DataFrame) -> DataFrame:
 
     Each file's own row is kept too, so that a file without data still shows its columns.
     """
-    cells = records.where(f"NOT ({IS_OVER_LONG})").select(
+    cells = records.where(~is_kind(Kind.TOO_MANY_FIELDS)).select(
         "file_id", "record_no", "fields", "times", F.posexplode("columns").alias("index", "name")
     )
     return cells.selectExpr(

@@ -2,17 +2,19 @@
 
 A *files* frame has one row per upload:
 
-    file_id, file_path, uploaded_at
-    status      one of ``Status``
-    header      the header as written, null unless the file loaded
-    columns     the header normalized
+    file_source, file_id    its key: the folder or table it came from, and its id there
+    file_path, uploaded_at
+    status                  one of ``Status``
+    header                  the header as written, null unless the file loaded
+    columns                 the header normalized
 
 A *records* frame repeats those columns for each record of the upload, and adds:
 
-    record_no   1, 2, ... in a CSV file, and the sheet's own row number in a workbook
-    fields      the values as text
-    times       workbooks only: the time in each cell that is formatted as a date
-    record      CSV only: the record as written
+    record_no               1, 2, ... in a CSV file, and the sheet's own row number in a workbook
+    kind                    one of ``Kind``
+    fields                  the values as text
+    times                   workbooks only: the time in each cell that is formatted as a date
+    record                  CSV only: the record as written
 
 Each upload, even a rejected one, also has a row with ``record_no`` 0 that stands for the file
 itself. That lets one pass yield both the data and the log of what happened to each file.
@@ -29,14 +31,18 @@ from tillroll.functions.headers import normalize_name_array
 CSV = ".csv"
 XLSX = ".xlsx"
 
-IDENTITY = ("file_id", "file_path", "uploaded_at")
-IDENTITY_SCHEMA = "file_id bigint, file_path string, uploaded_at timestamp_ntz"
+FILE_KEY = ("file_source", "file_id")
+IDENTITY = (*FILE_KEY, "file_path", "uploaded_at")
+IDENTITY_SCHEMA = "file_source string, file_id bigint, file_path string, uploaded_at timestamp_ntz"
 FILE_COLUMNS = (*IDENTITY, "status", "header", "columns")
 
-# Conditions on a records frame.
-IS_FILE_ROW = "record_no = 0"
-IS_OVER_LONG = "record_no > 0 AND size(fields) > size(columns)"
-IS_LOADABLE = "record_no > 0 AND size(fields) <= size(columns)"
+
+class Kind(StrEnum):
+    """What a row of a records frame stands for."""
+
+    FILE = "file"
+    DATA = "data"
+    TOO_MANY_FIELDS = "too_many_fields"
 
 
 class Status(StrEnum):
@@ -50,6 +56,21 @@ class Status(StrEnum):
     MISSING_REVENUE = "missing_revenue"
 
 
+def is_kind(kind: Kind) -> Column:
+    """Selects one kind of row from a records frame."""
+    return F.col("kind") == kind
+
+
+def has_status(*statuses: Status) -> Column:
+    """Selects uploads by what became of them."""
+    return F.col("status").isin(*statuses)
+
+
+def has_column(name: str) -> Column:
+    """Whether an upload has a normalized column name. One that did not load has none."""
+    return F.coalesce(F.array_contains("columns", name), F.lit(False))
+
+
 def suffix_of(path: Column | str) -> Column:
     """The last segment of a path from its last dot on, in lower case; empty without a dot."""
     return F.lower(F.regexp_extract(path, r"\.[^./]*+\z", 0))

@@ -16,11 +16,11 @@ from tillroll.sources.fields import (
     parse_as,
     record_cells,
     table_cells,
-    typed_field,
+    typed_fields,
 )
-from tillroll.sources.layout import CSV, IS_FILE_ROW, IS_LOADABLE, XLSX, Status
+from tillroll.sources.layout import CSV, XLSX, Kind, Status, has_status, is_kind
 from tillroll.sources.uploads import Uploads, uploads_in_folder, uploads_in_table
-from tillroll.storage import is_file, new_work_folder, require_path
+from tillroll.storage import is_file, require_path, stage
 
 PARQUET = ".parquet"
 UNSUPPORTED_FORMAT_MESSAGE = "Unsupported file format '%s'. Supported formats: %s"
@@ -45,11 +45,19 @@ def open_source(spark: SparkSession, path: str, sheet: str | None = None) -> Dat
     else:
         is_table = _holds_only_parquet(spark, path)
     if not is_table:
-        return uploads_in_folder(spark, path, sheet)
+        return uploads_in_folder(spark, path, sheet=sheet)
     table = spark.read.parquet(str(path))
     return uploads_in_table(table, sheet=sheet) if "file_body" in table.columns else table
 
 
+def open_uploads(spark: SparkSession, path: str, sheet: str | None = None) -> Uploads:
+    """Like ``open_source``, for jobs that work on whole files."""
+    source = open_source(spark, path, sheet)
+    if isinstance(source, DataFrame):
+        raise ValueError(f"{path} is a table of rows, not of uploads: it has no file_body column")
+    return source
+
+
 def load_data(
     spark: SparkSession,
     path: str,
@@ -78,16 +86,12 @@ def load_data(
         return coerce_dates(normalize_headers(source), exclude=not_dates)
 
     # Checking, inferring and reading are three passes, so the files are parsed only once.
-    records, staging = source.records().drop("header", "record"), new_work_folder(spark, "records")
-    records.write.parquet(staging)
-    records = spark.read.schema(records.schema).parquet(staging)
-    failed = F.col("status").isin(Status.UNREADABLE, Status.MISSING_SHEET)
-    if example := records.where(IS_FILE_ROW).where(failed).select("file_path", "status").first():
+    records = stage(source.records().drop("header", "record"))
+    failed = records.where(has_status(Status.UNREADABLE, Status.MISSING_SHEET))
+    if example := failed.select("file_path", "status").first():
         raise ValueError(f"Cannot load {example.file_path}: {example.status}")
     column_types = _inferred(record_cells(records), not_dates) | dict(types or {})
-    return records.where(IS_LOADABLE).select(
-        *(typed_field(name, kind).alias(name) for name, kind in column_types.items())
-    )
+    return typed_fields(records.where(is_kind(Kind.DATA)), column_types)
 
 
 def load_csv(

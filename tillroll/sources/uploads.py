@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.frames import union_all
+from tillroll.frames import computed_once, union_all
 from tillroll.functions.parsing import epoch_to_timestamp
 from tillroll.sources import csv_text, workbooks
-from tillroll.sources.csv_lines import LongCsvFiles
-from tillroll.sources.layout import CSV, IDENTITY, IDENTITY_SCHEMA, XLSX, Status, suffix_of
+from tillroll.sources.csv_lines import LongCsvFiles, read_long_files
+from tillroll.sources.layout import CSV, IDENTITY, XLSX, Kind, Status
 from tillroll.storage import require_path
 
 SUPPORTED_FORMATS = (CSV, XLSX)
-CSV_UPLOAD_SCHEMA = f"{IDENTITY_SCHEMA}, file_body string"
-WORKBOOK_UPLOAD_SCHEMA = f"{IDENTITY_SCHEMA}, file_body binary"
+FOLDER_SOURCE = "folder"
+
+_TABLE_SCHEMA = "file_id bigint, file_path string, uploaded_at timestamp_ntz, file_body {}"
+CSV_UPLOAD_SCHEMA = _TABLE_SCHEMA.format("string")
+WORKBOOK_UPLOAD_SCHEMA = _TABLE_SCHEMA.format("binary")
 
 # A longer CSV file in a folder is read in blocks rather than as one value.
 WHOLE_CSV_BYTES = 64 * 2**20
@@ -28,74 +31,107 @@ class Uploads:
     """A set of files, and how to read them.
 
     Attributes:
-        bodies: ``file_id``, ``file_path``, ``uploaded_at``, ``file_size`` and ``file_body``.
-        formats: The suffixes to read. The suffix alone picks a file's reader.
+        bodies: The ``IDENTITY`` columns, ``file_size``, ``file_body`` and ``file_format``. The
+            format is the file's suffix, or null if its source does not take that suffix.
+        formats: The values of ``file_format`` that can occur.
         sheet: The exact name of the workbook sheet to read, or None for the first tab.
         long_csv: Further CSV files, too long to be held in ``bodies``.
-        selection: Narrows the uploads, given any frame that has their identity columns.
     """
 
     bodies: DataFrame
     formats: Sequence[str] = SUPPORTED_FORMATS
     sheet: str | None = None
-    long_csv: LongCsvFiles | None = None
-    selection: Callable[[DataFrame], DataFrame] = lambda frame: frame
+    long_csv: Sequence[LongCsvFiles] = ()
 
-    def __post_init__(self) -> None:
-        if not self.formats or set(self.formats) - set(SUPPORTED_FORMATS):
-            raise ValueError(f"formats must be among {SUPPORTED_FORMATS}, not {self.formats}")
+    @property
+    def spark(self) -> SparkSession:
+        return self.bodies.sparkSession
 
     def select(self, narrow: Callable[[DataFrame], DataFrame]) -> "Uploads":
-        """The uploads that a filter or semi-join on their identity columns keeps."""
-        return replace(self, selection=lambda frame: narrow(self.selection(frame)))
+        """The uploads that a filter or semi-join on their ``IDENTITY`` columns keeps."""
+        long_csv = [LongCsvFiles(*map(narrow, frames)) for frames in self.long_csv]
+        return replace(self, bodies=narrow(self.bodies), long_csv=long_csv)
+
+    def union(self, other: "Uploads") -> "Uploads":
+        """The uploads of two differently named sources, to be read in one pass."""
+        if other.sheet != self.sheet:
+            raise ValueError("Uploads that are read together must name the same sheet")
+        as_bytes = F.col("file_body").cast("binary")
+        bodies = union_all(part.bodies.withColumn("file_body", as_bytes) for part in (self, other))
+        formats = tuple(dict.fromkeys([*self.formats, *other.formats]))
+        return Uploads(bodies, formats, self.sheet, (*self.long_csv, *other.long_csv))
 
     def files(self) -> DataFrame:
         """One row per upload with its status and header; see ``layout``."""
-        readers = {CSV: csv_text.read_files, XLSX: lambda df: workbooks.read_files(df, self.sheet)}
-        long_csv = [self.selection(self.long_csv.files)] if self.long_csv else []
-        return union_all([*self._read(readers), *long_csv, self._unsupported()])
+        parts = [long.files for long in self.long_csv]
+        if CSV in self.formats:
+            parts.append(csv_text.read_files(self._of_format(CSV)))
+        if XLSX in self.formats:
+            parts.append(workbooks.read_files(self._of_format(XLSX), self.sheet))
+        return union_all([*parts, self._unsupported()])
 
     def records(self) -> DataFrame:
-        """One row per upload and one per data record; see ``layout``."""
-        readers = {
-            CSV: csv_text.read_records,
-            XLSX: lambda df: workbooks.read_records(df, self.sheet),
-        }
-        long_csv = [self.selection(self.long_csv.records)] if self.long_csv else []
+        """One row per upload and one per record below its header; see ``layout``."""
+        parts = [long.records for long in self.long_csv]
+        if XLSX in self.formats:
+            parts.append(workbooks.read_records(self._of_format(XLSX), self.sheet))
+        if CSV in self.formats:
+            parts.append(csv_text.read_records(self._of_format(CSV)))
         unsupported = self._unsupported().selectExpr(
             "*",
             "0L AS record_no",
             "string(NULL) AS record",
             "CAST(NULL AS array<timestamp_ntz>) AS times",
         )
-        return union_all([*self._read(readers), *long_csv, unsupported])
+        kind = (
+            F.when(F.expr("record_no = 0"), Kind.FILE)
+            .when(F.expr("size(fields) > size(columns)"), Kind.TOO_MANY_FIELDS)
+            .otherwise(Kind.DATA)
+        )
+        return union_all([*parts, unsupported]).select("*", computed_once(kind).alias("kind"))
 
-    def _read(self, readers: dict[str, Callable[[DataFrame], DataFrame]]) -> list[DataFrame]:
-        bodies, suffix = self.selection(self.bodies), suffix_of("file_path")
-        return [readers[wanted](bodies.where(suffix == wanted)) for wanted in self.formats]
+    def _of_format(self, suffix: str) -> DataFrame:
+        return self.bodies.where(F.col("file_format") == suffix)
 
     def _unsupported(self) -> DataFrame:
-        others = self.selection(self.bodies).where(~suffix_of("file_path").isin(*self.formats))
+        others = self.bodies.where("file_format IS NULL")
         return others.select(*IDENTITY, F.lit(Status.UNSUPPORTED).alias("status"))
 
 
 def uploads_in_table(
-    table: DataFrame, formats: Sequence[str] | None = None, sheet: str | None = None
+    table: DataFrame,
+    source: str = "table",
+    formats: Sequence[str] | None = None,
+    sheet: str | None = None,
 ) -> Uploads:
-    """Read a batch or streaming table of ``file_id``, ``file_path``, ``uploaded_at``, ``file_body``.
+    """Read a batch or streaming table of ``CSV_UPLOAD_SCHEMA`` or ``WORKBOOK_UPLOAD_SCHEMA``.
 
-    Unless ``formats`` says otherwise, text bodies are CSV files and binary bodies are workbooks.
-    If the table also stores ``file_size``, large files are found without reading the others.
+    Unless ``formats`` says otherwise, a table of text takes only CSV files and a table of bytes
+    only workbooks. If it also stores ``file_size``, large files are found without reading the rest.
     """
     if formats is None:
         formats = [XLSX] if isinstance(table.schema["file_body"].dataType, T.BinaryType) else [CSV]
+    if not formats or not set(formats) <= set(SUPPORTED_FORMATS):
+        raise ValueError(f"formats must be among {SUPPORTED_FORMATS}, not {formats}")
     size = "file_size" if "file_size" in table.columns else "octet_length(file_body)"
-    bodies = table.selectExpr(*IDENTITY, f"coalesce({size}, 0) AS file_size", "file_body")
-    return Uploads(bodies, formats, sheet)
+    bodies = table.select(
+        F.lit(source).alias("file_source"),
+        F.expr("bigint(file_id) AS file_id"),
+        "file_path",
+        F.expr("CAST(uploaded_at AS timestamp_ntz) AS uploaded_at"),
+        F.expr(f"{size} AS file_size"),
+        _format_among(formats, F.col("file_path")),
+        "file_body",
+    )
+    return Uploads(bodies, tuple(formats), sheet)
 
 
 def uploads_in_folder(
-    spark: SparkSession, path: str, sheet: str | None = None, whole_csv_bytes: int = WHOLE_CSV_BYTES
+    spark: SparkSession,
+    path: str,
+    source: str = FOLDER_SOURCE,
+    sheet: str | None = None,
+    whole_csv_bytes: int = WHOLE_CSV_BYTES,
 ) -> Uploads:
     """Read a file, a glob pattern, or a folder with all its subfolders.
 
@@ -105,50 +141,56 @@ def uploads_in_folder(
     """
     require_path(spark, path)
     found = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
-    bodies = file_bodies(found)
-    is_long = (suffix_of("file_path") == CSV) & (F.col("file_size") > whole_csv_bytes)
+    bodies = file_bodies(found, source)
+    is_long = F.col("file_format").eqNullSafe(CSV) & (F.col("file_size") > whole_csv_bytes)
     with_content, long_files = bodies.agg(F.count("*"), F.count_if(is_long)).first()
 
     whole = bodies.where(~is_long)
     if len(listed := found.inputFiles()) > with_content:
-        whole = whole.unionByName(_zero_length_files(listed, bodies))
+        whole = whole.unionByName(_zero_length_files(listed, bodies, source))
     if not long_files:
         return Uploads(whole, sheet=sheet)
     text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
     block = F.col("_metadata.file_block_start").alias("block")
-    lines = text.select(*_identity_from_metadata(), block, F.col("value").alias("line"))
+    lines = text.select(*_described_by_metadata(source), block, F.col("value").alias("line"))
     numbered = lines.where(is_long).withColumn("line_id", F.monotonically_increasing_id())
-    return Uploads(whole, sheet=sheet, long_csv=LongCsvFiles(numbered))
+    return Uploads(whole, sheet=sheet, long_csv=[read_long_files(numbered)])
 
 
-def file_bodies(found: DataFrame) -> DataFrame:
+def file_bodies(found: DataFrame, source: str = FOLDER_SOURCE) -> DataFrame:
     """Shape the rows of Spark's ``binaryFile`` source, batch or streaming, for ``Uploads``."""
-    body = F.col("content").alias("file_body")
-    return found.select(*_identity_from_metadata(), body)
+    return found.select(*_described_by_metadata(source), F.col("content").alias("file_body"))
+
+
+def _format_among(formats: Sequence[str], path: Column) -> Column:
+    matches = (F.when(path.rlike(rf"(?i){re.escape(suffix)}\z"), suffix) for suffix in formats)
+    return F.coalesce(*matches).alias("file_format")
 
 
-def _identity_from_metadata() -> list[Column]:
+def _described_by_metadata(source: str) -> list[Column]:
     """Filters on these columns reach the file listing, so other files are never opened."""
     modified = F.unix_micros(F.col("_metadata.file_modification_time"))
-    return _identity(F.col("_metadata.file_path"), modified, F.col("_metadata.file_size"))
+    return _described(source, F.col("_metadata.file_path"), modified, F.col("_metadata.file_size"))
 
 
-def _identity(url: Column, modified_micros: Column, size: Column) -> list[Column]:
+def _described(source: str, url: Column, modified_micros: Column, size: Column) -> list[Column]:
     # In a path, unlike in a form, a plus sign is not a space.
     path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
     return [
+        F.lit(source).alias("file_source"),
         F.xxhash64(path, modified_micros, size).alias("file_id"),
         path.alias("file_path"),
         epoch_to_timestamp(modified_micros, "us").alias("uploaded_at"),
         size.alias("file_size"),
+        _format_among(SUPPORTED_FORMATS, url),
     ]
 
 
-def _zero_length_files(listed: list[str], with_content: DataFrame) -> DataFrame:
+def _zero_length_files(listed: list[str], with_content: DataFrame, source: str) -> DataFrame:
     """Spark lists files of length zero but never scans them. They still belong in the load log."""
     urls = [(re.sub("^file:/+", "file:/", url),) for url in listed]
     files = with_content.sparkSession.createDataFrame(urls, "url string").select(
-        *_identity(F.col("url"), F.lit(None).cast("long"), F.lit(0).cast("long")),
+        *_described(source, F.col("url"), F.lit(None).cast("long"), F.lit(0).cast("long")),
         F.lit(b"").alias("file_body"),
     )
     return files.join(with_content.select("file_path"), "file_path", "left_anti")

@@ -34,6 +34,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, so that later passes skip what they don't use."""
+    path = new_work_folder(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def child(folder: str, *names: str) -> str:
     """Join path segments with ``/``, which suits URLs as well as local paths."""
     return "/".join([str(folder).rstrip("/"), *names])

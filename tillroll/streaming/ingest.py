@@ -78,14 +78,14 @@ def start_ingest(
         tag_rows(uploads, roles)
         .writeStream.trigger(**trigger)
         .option("checkpointLocation", child(output_dir, PROGRESS_FOLDER))
-        .start(Load(uploads.bodies.sparkSession, output_dir).path, "parquet", partitionBy=TABLE)
+        .start(Load(uploads.spark, output_dir).path, "parquet", partitionBy=TABLE)
     )
 
 
 def drain(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Load:
     """Load all that has arrived since the last run, then stop."""
     start_ingest(uploads, output_dir, roles).awaitTermination()
-    return Load(uploads.bodies.sparkSession, output_dir, roles)
+    return Load(uploads.spark, output_dir, roles)
 
 
 def monthly_intake(load: Load) -> DataFrame:
