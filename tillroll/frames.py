@@ -48,9 +48,9 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(right.withColumnsRenamed(aliases), matches).drop(*aliases.values())
 
 
-def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:
-    """Hint a broadcast for narrow rows whose count allows it; otherwise the join shuffles."""
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def broadcast_if_small(df: DataFrame, rows: int | None) -> DataFrame:
+    """Hint a broadcast for narrow rows whose known count allows it; otherwise the join shuffles."""
+    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
 
 
 def computed_once(value: Column) -> Column:

@@ -12,7 +12,7 @@ from tillroll.functions.headers import name_sounds_like_date
 from tillroll.functions.parsing import null_if_token
 from tillroll.operators.roles import MISSING_COLUMNS_MESSAGE, Roles
 from tillroll.sources.fields import ColumnType, field_index, parse_as
-from tillroll.sources.layout import Kind, Status, has_column, has_status, is_kind
+from tillroll.sources.layout import FILE_KEY, Kind, Status, has_column, has_status, is_kind
 
 TOO_FEW_FIELDS = "too_few_fields"
 
@@ -25,9 +25,9 @@ def missing_revenue_message(roles: Roles) -> Column:
 
 def header_mapping(files: DataFrame) -> DataFrame:
     """One row per header field: as written, its column name, and whether it sounds like a date."""
-    fields = files.select("file_id", "header", F.posexplode("columns").alias("index", "name"))
+    fields = files.select(*FILE_KEY, "header", F.posexplode("columns").alias("index", "name"))
     return fields.select(
-        "file_id",
+        *FILE_KEY,
         (F.col("index") + 1).alias("position"),
         F.coalesce(F.get("header", "index"), F.lit("")).alias("raw_header"),
         F.col("name").alias("column_name"),
@@ -44,7 +44,7 @@ def check_roles(files: DataFrame, roles: Roles) -> DataFrame:
 
     accepted = has_column(roles.revenue)
     return files.where(~has_status(Status.UNSUPPORTED)).select(
-        "file_id",
+        *FILE_KEY,
         "file_path",
         accepted.alias("accepted"),
         absent(roles.core).alias("missing_roles"),
@@ -83,7 +83,7 @@ def record_problems(records: DataFrame, roles: Roles) -> DataFrame:
     return (
         records.where(~is_kind(Kind.FILE) & has_column(roles.revenue))
         .withColumns(texts)
-        .select("file_id", "file_path", "record_no", "record", F.inline(F.array(*problems)))
+        .select(*FILE_KEY, "file_path", "record_no", "record", F.inline(F.array(*problems)))
         .where(F.col("problem").isNotNull())
     )
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.frames import columns, join_on_keys, shared_by_branches
+from tillroll.frames import broadcast_if_small, columns, join_on_keys, shared_by_branches
 from tillroll.functions.amounts import ratio, total, total_over
-from tillroll.operators.measures import revenue_by, revenue_measures
+from tillroll.operators.measures import revenue_by
 from tillroll.operators.ranking import POSITION, by_revenue, fits_one_task, with_position
 from tillroll.operators.roles import RoleColumns, Roles
 
@@ -41,33 +41,29 @@ def multi_segment(df: DataFrame, roles: Roles) -> DataFrame:
     lacks are skipped.
     """
     sales = RoleColumns(df, roles)
-    # With nothing to group by, a null key yields an empty result with the usual columns.
-    dimensions = sales.segments or {"": F.lit(None).cast("string")}
-    keys = [f"_key_{index}" for index in range(len(dimensions))]
-    keyed = df.select(sales.revenue, *dimensions.values()).toDF("_revenue", *keys)
-    groups = keyed.groupingSets([[key] for key in keys], *keys).agg(
-        *revenue_measures(F.col("_revenue"))
-    )
-    # A grouping set nulls all keys but its own.
-    dimension = F.coalesce(
-        *(F.when(F.col(key).isNotNull(), name) for key, name in zip(keys, dimensions))
-    )
-    segment = F.coalesce(*(F.col(key).cast("string") for key in keys))
-    totals = (
-        groups.select(dimension.alias("dimension"), segment.alias("segment"), "*")
-        .drop(*keys)
-        .where(F.col("segment").isNotNull())
-    )
-    return with_share(totals, ["dimension"]).orderBy("dimension", *by_revenue("segment"))
+    # With nothing to group by, a null value yields an empty result with the usual columns.
+    dimensions = sales.segments or {"": F.lit(None)}
+    labels = [
+        F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("segment"))
+        for name, value in dimensions.items()
+    ]
+    stacked = df.select(sales.revenue.alias("revenue"), F.inline(F.array(*labels)))
+    totals = revenue_by(stacked, F.col("revenue"), F.col("segment"), "segment", by=["dimension"])
+    shares = with_share(totals, ["dimension"], group_count=len(dimensions))
+    return shares.orderBy("dimension", *by_revenue("segment"))
 
 
 def with_share(
-    totals: DataFrame, by: Sequence[str] = (), group_rows: int | None = None
+    totals: DataFrame,
+    by: Sequence[str] = (),
+    group_rows: int | None = None,
+    group_count: int | None = None,
 ) -> DataFrame:
     """Turn ``revenue_measures`` into segment rows by adding each one's share of its group.
 
     Unless ``group_rows``, the size of the largest group, shows that a window will do, the group
-    totals are aggregated separately and brought back to the rows.
+    totals are aggregated separately and brought back to the rows; by broadcast if ``group_count``
+    shows that they are few.
     """
     revenue = F.col("total_revenue")
     totals = totals.withColumnRenamed("avg_revenue", "avg_order_value")
@@ -77,9 +73,8 @@ def with_share(
         totals = shared_by_branches(totals)
         group_totals = totals.groupBy(*columns(by)).agg(total(revenue).alias("_whole"))
         if by:
-            totals, whole = join_on_keys(totals, group_totals, by), F.col("_whole")
-        else:
-            whole = group_totals.scalar()
+            totals = join_on_keys(totals, broadcast_if_small(group_totals, group_count), by)
+        whole = F.col("_whole") if by else group_totals.scalar()
     return totals.withColumn("revenue_share_pct", ratio(revenue, whole) * 100).drop("_whole")
 
 

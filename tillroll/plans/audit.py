@@ -12,7 +12,7 @@ from tillroll.operators.roles import Roles
 from tillroll.plans.ingest import USUAL_ROLES
 from tillroll.sinks.tables import write_table
 from tillroll.sources.fields import infer_types, record_cells
-from tillroll.sources.layout import Kind, is_kind
+from tillroll.sources.layout import FILE_KEY, Kind, is_kind
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import stage
 
@@ -31,14 +31,14 @@ class Audit:
 def audit_uploads(
     uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES, not_dates: Collection[str] = ()
 ) -> Audit:
-    """Run every check over one parse of the uploads of one source, replacing earlier findings."""
+    """Run every check over one parse of the uploads, replacing earlier findings."""
     records = stage(uploads.records())
     files = records.where(is_kind(Kind.FILE))
     findings = {
         "headers": header_mapping(files),
         "role_checks": check_roles(files, roles),
         "problems": record_problems(records, roles),
-        "column_types": infer_types(record_cells(records), ["file_id"], not_dates),
+        "column_types": infer_types(record_cells(records), FILE_KEY, not_dates),
     }
     writes = [partial(write_table, table, output_dir, name) for name, table in findings.items()]
     stored = dict(zip(findings, run_concurrently(uploads.spark, writes)))

@@ -1,31 +1,35 @@
-"""An incrementally loaded transaction table in which a file sent again replaces its earlier version.
+"""An incrementally loaded transaction table in which a file sent again replaces its old version.
 
     transactions/_batch=N   the rows of the current versions that batch N brought
     register/_batch=N       every upload that batch N saw, accepted or not
 
 A batch counts once its register folder has a commit marker, which is written last. Until then its
-uploads are still new, and loading them again repeats each step with the same effect.
+uploads are still new, and loading them again repeats each step with the same effect. Plain Parquet
+has no snapshots, so between an interrupted load and its rerun the replaced files may be missing.
 """
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.frames import broadcast_if_small, run_concurrently
 from tillroll.functions.amounts import to_cents, total
 from tillroll.operators.roles import RoleColumns, Roles
 from tillroll.plans.ingest import USUAL_ROLES, transaction_schema, transactions_of, verdict
 from tillroll.sinks.tables import write_table
-from tillroll.sources.layout import IDENTITY, IDENTITY_SCHEMA, Status, has_status
+from tillroll.sources.layout import FILE_KEY, IDENTITY, IDENTITY_SCHEMA, Status, has_status
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import checkpoint, child, create_marker, matching_paths
 
 _BATCH = "_batch"
 _COMMIT_MARKER = "_COMMITTED"
-_REGISTER_SCHEMA = f"{IDENTITY_SCHEMA}, status string, reason string, {_BATCH} int"
+_REGISTER_SCHEMA = f"{IDENTITY_SCHEMA}, status string, reason string"
 
 
 class CurrentFilesTable:
@@ -44,12 +48,12 @@ class CurrentFilesTable:
     @property
     def transactions(self) -> DataFrame:
         """The stored rows."""
-        return self._committed(self._rows_path, transaction_schema(self._roles).add(_BATCH, "integer"))
+        return self._committed(self._rows_path, transaction_schema(self._roles))
 
     @property
     def register(self) -> DataFrame:
         """Every upload seen so far, with its ``Status``."""
-        return self._committed(self._register_path, _REGISTER_SCHEMA)
+        return self._committed(self._register_path, StructType.fromDDL(_REGISTER_SCHEMA))
 
     def load(self, uploads: Uploads, batches: int = 1) -> int:
         """Load the uploads that are not in the register yet, and return how many those were.
@@ -57,99 +61,101 @@ class CurrentFilesTable:
         With several ``batches``, ascending ranges of ``file_id`` are committed one after another,
         so that a long backfill keeps its progress when it is interrupted.
         """
-        return sum(self._load_batch(batch) for batch in _in_id_ranges(uploads, batches))
+        if batches < 1:
+            raise ValueError(f"There must be at least one batch, not {batches}")
+        if self._last_batch():
+            uploads = uploads.only(uploads.keys().join(self.register, list(FILE_KEY), "left_anti"))
+        quantiles = F.percentile_approx("file_id", [n / batches for n in range(1, batches + 1)])
+        new_uploads, range_ends = uploads.keys().agg(F.count("*"), quantiles).first()
+        if new_uploads:
+            for in_range in _id_ranges(sorted(set(range_ends))[:-1]):
+                self._load_batch(uploads.select(methodcaller("where", in_range)))
+        return new_uploads
 
     def summary(self) -> DataFrame:
         """Per file path: its current version, its number of versions, and what is stored for it."""
         rows = self.transactions
         revenue = RoleColumns(rows, self._roles).revenue
-        stored = rows.groupBy("file_id").agg(
-            F.count("*").alias("row_count"),
-            F.count(revenue).alias("num_orders"),
-            to_cents(total(revenue)).alias("total_revenue"),
-        )
-        paths = _accepted(self.register).groupBy("file_path")
-        current = paths.agg(F.max(_version()).file_id.alias("file_id"), F.count("*").alias("versions"))
-        return current.join(stored, "file_id", "left").select(
-            *current.columns, *(F.coalesce(n, F.lit(0)).alias(n) for n in stored.columns[1:])
+        measures = {
+            "row_count": F.count("*"),
+            "num_orders": F.count(revenue),
+            "total_revenue": to_cents(total(revenue)),
+        }
+        stored = rows.groupBy(*FILE_KEY).agg(*(m.alias(name) for name, m in measures.items()))
+        current = (
+            self.register.where(has_status(Status.LOADED))
+            .groupBy("file_path")
+            .agg(F.max(_version()).alias("current"), F.count("*").alias("versions"))
+            .select("file_path", "versions", "current.*")
         )
+        or_zero = [F.coalesce(name, F.lit(0)).alias(name) for name in measures]
+        joined = current.join(stored, list(FILE_KEY), "left")
+        return joined.select("file_path", "file_id", "versions", *or_zero)
 
-    def _load_batch(self, uploads: Uploads) -> int:
+    def _load_batch(self, uploads: Uploads) -> None:
         batch, register = self._last_batch() + 1, self.register
         partition = f"{_BATCH}={batch}"
-        # Only headers go through this join; the bodies of the files are never shuffled for it.
         seen = uploads.files().select(*IDENTITY, *verdict(uploads, self._roles))
-        arrivals = write_table(
-            seen.join(register, "file_id", "left_anti"), self._register_path, partition
-        )
-        changes = checkpoint(_changes(register, arrivals.withColumn(_BATCH, F.lit(batch)), batch))
-        changed, stale_batches = changes.agg(F.count("*"), F.collect_set(f"old.{_BATCH}")).first()
-        new_ids, old_ids = (
-            broadcast_if_small(changes.select(f"{version}.file_id"), changed)
-            for version in ("new", "old")
-        )
-        winners = uploads.select(lambda frame: frame.join(new_ids, "file_id", "left_semi"))
-        steps = [
-            lambda: write_table(transactions_of(winners, self._roles), self._rows_path, partition),
-            lambda: self._drop_rows(old_ids, stale_batches),
-            arrivals.count,
-        ]
-        *_, loaded = run_concurrently(self._spark, steps)
+        arrivals = write_table(seen, self._register_path, partition).withColumn(_BATCH, F.lit(batch))
+
+        # Only superseded versions are tracked. They are few, even when a batch is huge.
+        superseded = checkpoint(_superseded_by(batch, register.unionByName(arrivals)))
+        count, their_batches = superseded.agg(F.count("*"), F.collect_set(_BATCH)).first()
+        their_keys = broadcast_if_small(superseded.select(*FILE_KEY), count)
+
+        def still_current(frame: DataFrame) -> DataFrame:
+            return frame.join(their_keys, list(FILE_KEY), "left_anti")
+
+        new_rows = transactions_of(uploads.select(still_current), self._roles)
+        steps = [partial(write_table, new_rows, self._rows_path, partition)]
+        if stale := set(their_batches) - {batch}:
+            kept = still_current(self.transactions.where(F.col(_BATCH).isin(stale)))
+            steps.append(partial(self._rewrite, stale, kept))
+        run_concurrently(self._spark, steps)
         create_marker(self._spark, child(self._register_path, partition, _COMMIT_MARKER))
-        return loaded
-
-    def _drop_rows(self, file_ids: DataFrame, batches: list[int]) -> None:
-        """Rewrite only the partitions that hold superseded versions."""
-        if not batches:
-            return
-        stale = self.transactions.where(F.col(_BATCH).isin(batches))
-        kept = stale.join(file_ids, "file_id", "left_anti")
-        emptied = set(batches) - set(kept.agg(F.collect_set(_BATCH)).first()[0])
-        writer = kept.write.option("partitionOverwriteMode", "dynamic")
+
+    def _rewrite(self, batches: set[int], rows: DataFrame) -> None:
+        """Replace the partitions of ``batches``, and no others, by ``rows``."""
+        emptied = batches - set(rows.agg(F.collect_set(_BATCH)).first()[0])
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._rows_path, mode="overwrite", partitionBy=_BATCH)
         # A dynamic overwrite leaves a partition alone if it has no rows for it.
         for batch in emptied:
-            write_table(kept.drop(_BATCH).limit(0), self._rows_path, f"{_BATCH}={batch}")
+            write_table(rows.drop(_BATCH).limit(0), self._rows_path, f"{_BATCH}={batch}")
 
     def _last_batch(self) -> int:
         markers = matching_paths(self._spark, child(self._register_path, "*", _COMMIT_MARKER))
         return max((int(re.findall(rf"{_BATCH}=(\d+)", path)[-1]) for path in markers), default=0)
 
-    def _committed(self, path: str, schema) -> DataFrame:
+    def _committed(self, path: str, schema: StructType) -> DataFrame:
+        schema = schema.add(_BATCH, "integer")
         if last := self._last_batch():
             return self._spark.read.schema(schema).parquet(path).where(F.col(_BATCH) <= last)
-        return self._spark.createDataFrame([], schema).limit(0)
-
-
-def _accepted(register: DataFrame) -> DataFrame:
-    return register.where(has_status(Status.LOADED))
+        return self._spark.read.schema(schema).parquet()
 
 
 def _version() -> Column:
     """Orders the versions of a path, and remembers where each is stored."""
-    return F.struct("uploaded_at", "file_id", _BATCH)
-
-
-def _changes(register: DataFrame, arrivals: DataFrame, batch: int) -> DataFrame:
-    """The paths whose current version arrives in ``batch``: the ``new`` one and any ``old`` one."""
-    versions = _accepted(register.unionByName(arrivals)).groupBy("file_path")
-    return versions.agg(
-        F.max(_version()).alias("new"),
-        F.max(F.when(F.col(_BATCH) < batch, _version())).alias("old"),
-    ).where(F.col(f"new.{_BATCH}") == batch)
-
-
-def _in_id_ranges(uploads: Uploads, batches: int) -> Iterator[Uploads]:
-    if batches < 1:
-        raise ValueError(f"There must be at least one batch, not {batches}")
-    cuts = []
-    if batches > 1:
-        quantiles = F.percentile_approx("file_id", [n / batches for n in range(1, batches)])
-        cuts = sorted(set(uploads.bodies.agg(quantiles).first()[0] or []))
+    return F.struct("uploaded_at", "file_id", "file_source", _BATCH)
+
+
+def _superseded_by(batch: int, register: DataFrame) -> DataFrame:
+    """The versions that were current before ``batch``, or arrive in it, and are not current now."""
+    accepted = register.where(has_status(Status.LOADED)).withColumn("version", _version())
+    is_earlier = F.col(_BATCH) < batch
+    latest = accepted.groupBy("file_path").agg(
+        F.max("version").alias("current"),
+        F.max(F.when(is_earlier, F.col("version"))).alias("previous"),
+    )
+    # Grouping by version rather than joining by path copes with a path that is sent very often.
+    candidates = latest.selectExpr("stack(2, current, true, previous, false) AS (version, stays)")
+    arrivals = accepted.where(~is_earlier).selectExpr("version", "false AS stays")
+    outcomes = candidates.union(arrivals).groupBy("version").agg(F.bool_or("stays").alias("stays"))
+    return outcomes.where("version IS NOT NULL AND NOT stays").select("version.*")
+
+
+def _id_ranges(cuts: list[int]) -> Iterator[str]:
+    """Conditions that divide all file ids after each of ``cuts``."""
     for after, through in pairwise([None, *cuts, None]):
-        in_range = F.lit(True)
-        if after is not None:
-            in_range &= F.col("file_id") > after
-        if through is not None:
-            in_range &= F.col("file_id") <= through
-        yield uploads.select(lambda frame, in_range=in_range: frame.where(in_range))
+        lower = "true" if after is None else f"file_id > {after}"
+        yield lower if through is None else f"{lower} AND file_id <= {through}"

@@ -36,7 +36,7 @@ def _all_uploads(spark: SparkSession, sf_dir: str, formats: Sequence[str] | None
 
 def normalize_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The column name that each header field of each CSV file is given."""
-    return audits.header_mapping(_csv_uploads(spark, sf_dir).files())
+    return audits.header_mapping(_csv_uploads(spark, sf_dir).files()).drop("file_source")
 
 
 def validate_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def validate_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     checks = audits.check_roles(_csv_uploads(spark, sf_dir).files(), ROLES)
     stored = write_table(checks, new_work_folder(spark, "audit"), "role_checks")
-    return stored.drop("file_path", "message")
+    return stored.drop("file_source", "file_path", "message")
 
 
 def infer_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:

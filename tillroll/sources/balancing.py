@@ -7,18 +7,24 @@ _BUSY_TASKS_PER_CORE = 4
 _BUSY_SIZE_FACTOR = 64
 
 
-def split_by_size(uploads: DataFrame, large_bytes: int) -> tuple[DataFrame, DataFrame]:
+def count_scan_tasks(scan: DataFrame) -> int:
+    """How many tasks will read a source. A stream counts as none, since its batches may be tiny."""
+    return 0 if scan.isStreaming else scan.rdd.getNumPartitions()
+
+
+def split_by_size(
+    uploads: DataFrame, large_bytes: int, scan_tasks: int
+) -> tuple[DataFrame, DataFrame]:
     """Separate uploads that one task parses whole from those to be cut up and ``spread``.
 
     Small files are parsed where they are read. They are shuffled only when the input is too small
-    to give each core a partition, or is a micro-batch.
+    to give each core a task.
     """
     cores = uploads.sparkSession.sparkContext.defaultParallelism
-    partitions = 0 if uploads.isStreaming else uploads.rdd.getNumPartitions()
-    if partitions >= cores * _BUSY_TASKS_PER_CORE:
+    if scan_tasks >= cores * _BUSY_TASKS_PER_CORE:
         large_bytes *= _BUSY_SIZE_FACTOR
     small = uploads.where(f"file_size <= {large_bytes} OR file_size IS NULL")
-    if partitions < cores:
+    if scan_tasks < cores:
         small = small.repartition(cores, "file_id")
     return small, uploads.where(f"file_size > {large_bytes}")
 

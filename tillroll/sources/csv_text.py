@@ -67,13 +67,13 @@ def read_files(uploads: DataFrame) -> DataFrame:
     return with_header(_texts(uploads).drop("text"))
 
 
-def read_records(uploads: DataFrame) -> DataFrame:
+def read_records(uploads: DataFrame, scan_tasks: int) -> DataFrame:
     """The records frame of CSV uploads.
 
     The task that reads a large file only cuts it between records. Every chunk but the last has the
     same number of them, so other tasks can number their records without a window.
     """
-    small, large = split_by_size(uploads, LARGE_FILE_BYTES)
+    small, large = split_by_size(uploads, LARGE_FILE_BYTES, scan_tasks)
     pieces = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_CHUNK), 0))
     cut = _texts(large).select(*IDENTITY, "header_record", pieces.alias("chunk_no", "text"))
     chunks = with_header(_texts(small).withColumn("chunk_no", F.lit(0)).unionByName(spread(cut)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.frames import sql_text
 from tillroll.functions import parsing
 from tillroll.functions.headers import name_sounds_like_date
-from tillroll.sources.layout import Kind, is_kind
+from tillroll.sources.layout import FILE_KEY, Kind, is_kind
 
 
 class ColumnType(StrEnum):
@@ -80,10 +80,10 @@ def record_cells(records: DataFrame) -> DataFrame:
     Each file's own row is kept too, so that a file without data still shows its columns.
     """
     cells = records.where(~is_kind(Kind.TOO_MANY_FIELDS)).select(
-        "file_id", "record_no", "fields", "times", F.posexplode("columns").alias("index", "name")
+        *FILE_KEY, "record_no", "fields", "times", F.posexplode("columns").alias("index", "name")
     )
     return cells.selectExpr(
-        "file_id",
+        *FILE_KEY,
         "name AS column_name",
         "index + 1 AS position",
         "record_no > 0 AS is_data",

@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.frames import computed_once, union_all
+from tillroll.frames import broadcast_if_small, computed_once, union_all
 from tillroll.functions.parsing import epoch_to_timestamp
 from tillroll.sources import csv_text, workbooks
+from tillroll.sources.balancing import count_scan_tasks
 from tillroll.sources.csv_lines import LongCsvFiles, read_long_files
-from tillroll.sources.layout import CSV, IDENTITY, XLSX, Kind, Status
-from tillroll.storage import require_path
+from tillroll.sources.layout import CSV, FILE_KEY, IDENTITY, XLSX, Kind, Status
+from tillroll.storage import checkpoint, listed_files, require_path
 
 SUPPORTED_FORMATS = (CSV, XLSX)
 FOLDER_SOURCE = "folder"
@@ -24,6 +25,8 @@ WORKBOOK_UPLOAD_SCHEMA = _TABLE_SCHEMA.format("binary")
 
 # A longer CSV file in a folder is read in blocks rather than as one value.
 WHOLE_CSV_BYTES = 64 * 2**20
+# Most file ids to spell out in a filter.
+_LISTED_IDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,12 +36,14 @@ class Uploads:
     Attributes:
         bodies: The ``IDENTITY`` columns, ``file_size``, ``file_body`` and ``file_format``. The
             format is the file's suffix, or null if its source does not take that suffix.
+        scan_tasks: How many tasks read ``bodies``.
         formats: The values of ``file_format`` that can occur.
         sheet: The exact name of the workbook sheet to read, or None for the first tab.
         long_csv: Further CSV files, too long to be held in ``bodies``.
     """
 
     bodies: DataFrame
+    scan_tasks: int
     formats: Sequence[str] = SUPPORTED_FORMATS
     sheet: str | None = None
     long_csv: Sequence[LongCsvFiles] = ()
@@ -52,14 +57,37 @@ class Uploads:
         long_csv = [LongCsvFiles(*map(narrow, frames)) for frames in self.long_csv]
         return replace(self, bodies=narrow(self.bodies), long_csv=long_csv)
 
+    def keys(self) -> DataFrame:
+        """The ``FILE_KEY`` of every upload. No file body is read."""
+        parts = [self.bodies, *(long.files for long in self.long_csv)]
+        return union_all(part.select(*FILE_KEY) for part in parts)
+
+    def only(self, keys: DataFrame) -> "Uploads":
+        """The uploads whose ``FILE_KEY`` is among ``keys``. Runs Spark jobs when called."""
+        keys = checkpoint(keys.select(*FILE_KEY))
+        count, lowest, highest = keys.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
+        # A join discards files after they are read, whereas these conditions reach the scan.
+        if count <= _LISTED_IDS:
+            ids = ", ".join(str(key.file_id) for key in keys.collect())
+            nearby = f"file_id IN ({ids or 'NULL'})"
+        else:
+            nearby = f"file_id BETWEEN {lowest} AND {highest}"
+        keys = broadcast_if_small(keys, count)
+        return self.select(lambda frame: frame.where(nearby).join(keys, list(FILE_KEY), "left_semi"))
+
     def union(self, other: "Uploads") -> "Uploads":
         """The uploads of two differently named sources, to be read in one pass."""
         if other.sheet != self.sheet:
             raise ValueError("Uploads that are read together must name the same sheet")
         as_bytes = F.col("file_body").cast("binary")
         bodies = union_all(part.bodies.withColumn("file_body", as_bytes) for part in (self, other))
-        formats = tuple(dict.fromkeys([*self.formats, *other.formats]))
-        return Uploads(bodies, formats, self.sheet, (*self.long_csv, *other.long_csv))
+        return Uploads(
+            bodies,
+            self.scan_tasks + other.scan_tasks,
+            formats=tuple(dict.fromkeys([*self.formats, *other.formats])),
+            sheet=self.sheet,
+            long_csv=(*self.long_csv, *other.long_csv),
+        )
 
     def files(self) -> DataFrame:
         """One row per upload with its status and header; see ``layout``."""
@@ -67,16 +95,16 @@ class Uploads:
         if CSV in self.formats:
             parts.append(csv_text.read_files(self._of_format(CSV)))
         if XLSX in self.formats:
-            parts.append(workbooks.read_files(self._of_format(XLSX), self.sheet))
+            parts.append(workbooks.read_files(self._of_format(XLSX), self.scan_tasks, self.sheet))
         return union_all([*parts, self._unsupported()])
 
     def records(self) -> DataFrame:
         """One row per upload and one per record below its header; see ``layout``."""
         parts = [long.records for long in self.long_csv]
         if XLSX in self.formats:
-            parts.append(workbooks.read_records(self._of_format(XLSX), self.sheet))
+            parts.append(workbooks.read_records(self._of_format(XLSX), self.scan_tasks, self.sheet))
         if CSV in self.formats:
-            parts.append(csv_text.read_records(self._of_format(CSV)))
+            parts.append(csv_text.read_records(self._of_format(CSV), self.scan_tasks))
         unsupported = self._unsupported().selectExpr(
             "*",
             "0L AS record_no",
@@ -123,7 +151,7 @@ def uploads_in_table(
         _format_among(formats, F.col("file_path")),
         "file_body",
     )
-    return Uploads(bodies, tuple(formats), sheet)
+    return Uploads(bodies, count_scan_tasks(table), tuple(formats), sheet)
 
 
 def uploads_in_folder(
@@ -145,16 +173,17 @@ def uploads_in_folder(
     is_long = F.col("file_format").eqNullSafe(CSV) & (F.col("file_size") > whole_csv_bytes)
     with_content, long_files = bodies.agg(F.count("*"), F.count_if(is_long)).first()
 
-    whole = bodies.where(~is_long)
-    if len(listed := found.inputFiles()) > with_content:
-        whole = whole.unionByName(_zero_length_files(listed, bodies, source))
+    whole, (urls, listed) = bodies.where(~is_long), listed_files(found)
+    if listed > with_content:
+        whole = whole.unionByName(_zero_length_files(urls, bodies, source))
+    uploads = Uploads(whole, count_scan_tasks(found), sheet=sheet)
     if not long_files:
-        return Uploads(whole, sheet=sheet)
+        return uploads
     text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
     block = F.col("_metadata.file_block_start").alias("block")
     lines = text.select(*_described_by_metadata(source), block, F.col("value").alias("line"))
     numbered = lines.where(is_long).withColumn("line_id", F.monotonically_increasing_id())
-    return Uploads(whole, sheet=sheet, long_csv=[read_long_files(numbered)])
+    return replace(uploads, long_csv=[read_long_files(numbered)])
 
 
 def file_bodies(found: DataFrame, source: str = FOLDER_SOURCE) -> DataFrame:
@@ -186,11 +215,9 @@ def _described(source: str, url: Column, modified_micros: Column, size: Column)
     ]
 
 
-def _zero_length_files(listed: list[str], with_content: DataFrame, source: str) -> DataFrame:
+def _zero_length_files(urls: DataFrame, with_content: DataFrame, source: str) -> DataFrame:
     """Spark lists files of length zero but never scans them. They still belong in the load log."""
-    urls = [(re.sub("^file:/+", "file:/", url),) for url in listed]
-    files = with_content.sparkSession.createDataFrame(urls, "url string").select(
-        *_described(source, F.col("url"), F.lit(None).cast("long"), F.lit(0).cast("long")),
-        F.lit(b"").alias("file_body"),
-    )
-    return files.join(with_content.select("file_path"), "file_path", "left_anti")
+    url = F.regexp_replace("url", "^file:/+", "file:/")
+    described = _described(source, url, F.expr("bigint(NULL)"), F.expr("0L"))
+    files = urls.select(*described, F.lit(b"").alias("file_body"))
+    return checkpoint(files.join(with_content.select("file_path"), "file_path", "left_anti"))

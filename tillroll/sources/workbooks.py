@@ -8,7 +8,7 @@ The decoding, which is most of the work, is spread over the cluster.
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import batched, islice
+from itertools import batched, chain, islice
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -44,16 +44,16 @@ for _module in (sys.modules[__name__], layout, xlsx):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def read_files(uploads: DataFrame, sheet: str | None) -> DataFrame:
+def read_files(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
     """The files frame of workbook uploads."""
-    small, large = split_by_size(uploads, LARGE_FILE_BYTES)
+    small, large = split_by_size(uploads, LARGE_FILE_BYTES, scan_tasks)
     files = _flat_map(small.union(large), lambda upload: [_check(upload, sheet)[0]], _FILE_SCHEMA)
     return with_column_names(files)
 
 
-def read_records(uploads: DataFrame, sheet: str | None) -> DataFrame:
+def read_records(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
     """The records frame of workbook uploads. Cells to the right of the header are left out."""
-    small, large = split_by_size(uploads, LARGE_FILE_BYTES)
+    small, large = split_by_size(uploads, LARGE_FILE_BYTES, scan_tasks)
     in_place = _flat_map(small, partial(_decode_whole, sheet=sheet), _DECODED_SCHEMA)
     chunks = spread(_flat_map(large, partial(_cut, sheet=sheet), _CUT_SCHEMA))
     decoded = in_place.union(_flat_map(chunks, _decode_chunk, _DECODED_SCHEMA))
@@ -63,7 +63,7 @@ def read_records(uploads: DataFrame, sheet: str | None) -> DataFrame:
 
 def _decode_whole(upload: dict, sheet: str | None) -> list[dict]:
     try:
-        chunks = xlsx.cut_sheet(upload["file_body"], sheet)
+        chunks = xlsx.Sheet(upload["file_body"], sheet).chunks()
         decoded = [rows for chunk in chunks if (rows := list(xlsx.decode_rows(chunk)))]
     except Exception as error:
         return [{**_failed(upload, error), "rows": [_FILE_ROW]}]
@@ -72,29 +72,26 @@ def _decode_whole(upload: dict, sheet: str | None) -> list[dict]:
     return [{**file, "rows": rows} for rows in [[_FILE_ROW, *first_rows], *other_chunks]]
 
 
-def _check(upload: dict, sheet: str | None) -> tuple[dict, int]:
-    """Describe a file and count the chunks before its header.
+def _check(upload: dict, sheet: str | None) -> tuple[dict, Iterable[xlsx.Chunk | None]]:
+    """Describe a file, and offer its chunks from the one with the header on; or else one None.
 
-    The rest of the sheet is checked but not decoded, so that a damaged file yields no rows at all.
+    The whole sheet is checked, though not decoded, so that a damaged file yields no rows at all.
     """
-    header, blank_chunks = None, 0
     try:
-        for chunk in xlsx.cut_sheet(upload["file_body"], sheet):
-            if header:
-                expat.ParserCreate(namespace_separator=" ").Parse(chunk["xml"], True)
-            elif not (header := next(xlsx.decode_rows(chunk), None)):
-                blank_chunks += 1
+        opened = xlsx.Sheet(upload["file_body"], sheet)
+        for xml in islice(opened.fragments(), 1, None):
+            expat.ParserCreate(namespace_separator=" ").Parse(xml, True)
+        chunks = opened.chunks()
+        for chunk in chunks:
+            if header := next(xlsx.decode_rows(chunk), None):
+                return _opened(upload, header), chain([chunk], chunks)
     except Exception as error:
-        return _failed(upload, error), 0
-    return _opened(upload, header), blank_chunks
+        return _failed(upload, error), [None]
+    return _opened(upload, None), [None]
 
 
 def _cut(upload: dict, sheet: str | None) -> Iterator[dict]:
-    """Yield the chunks of a sheet from the one with the header on; one empty chunk if none."""
-    file, blank_chunks = _check(upload, sheet)
-    chunks = [None]
-    if file["status"] == Status.LOADED:
-        chunks = islice(xlsx.cut_sheet(upload["file_body"], sheet), blank_chunks, None)
+    file, chunks = _check(upload, sheet)
     for chunk_no, chunk in enumerate(chunks):
         yield {**file, "chunk_no": chunk_no, "chunk": chunk}
 

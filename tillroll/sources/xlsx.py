@@ -20,7 +20,8 @@ CHUNK_BYTES = 128 * 1024
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATA_START = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
-_ROW_START = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr\s*=\s*["'](\d+))?""")
+_ROW_START = rb"""<%brow\b(?:[^>]*?\sr\s*=\s*["'](\d+))?"""
+_FEW_STRINGS = 500
 _MAX_COLUMNS = 16_384
 
 
@@ -38,36 +39,75 @@ class Chunk(TypedDict):
     from_1904: bool
 
 
-def cut_sheet(body: bytes, sheet_name: str | None) -> Iterator[Chunk]:
-    """Stream the named sheet, or else the first in tab order, as chunks of whole rows."""
-    archive = zipfile.ZipFile(io.BytesIO(body))
-    book_part = _related_parts(archive, "")["officeDocument"]
-    book, parts = fromstring(archive.read(book_part)), _related_parts(archive, book_part)
-    tabs = [tab for tab in book.findall("{*}sheets/*") if sheet_name in (None, tab.get("name"))]
-    if not tabs:
-        raise MissingSheetError(sheet_name)
-    (link,) = (value for name, value in tabs[0].items() if name.endswith("}id"))
-
-    def optional_part(kind: str) -> Element:
-        present = parts.get(kind) in archive.namelist()
-        return fromstring(archive.read(parts[kind])) if present else Element(kind)
-
-    strings = {str(index): _text(item) for index, item in enumerate(optional_part("sharedStrings"))}
-    date_styles = _date_styles(optional_part("styles"))
-    from_1904 = any(tag.get("date1904") in ("1", "true") for tag in book.findall("{*}workbookPr"))
-    only_chunk = archive.getinfo(parts[link]).file_size <= CHUNK_BYTES
-    previous_row = 0
-    for xml in _cut_between_rows(archive.open(parts[link])):
-        needed = strings if only_chunk or b"\0" in xml else _strings_mentioned(xml, strings)
-        yield Chunk(
-            xml=xml,
-            previous_row=previous_row,
-            strings=list(needed.items()),
-            date_styles=date_styles,
-            from_1904=from_1904,
-        )
-        for number in _ROW_START.findall(xml):
-            previous_row = int(number or previous_row + 1)
+class Sheet:
+    """The named sheet of a workbook, or else the first in tab order."""
+
+    def __init__(self, body: bytes, name: str | None):
+        self._archive = zipfile.ZipFile(io.BytesIO(body))
+        book_part = self._linked_parts("")["officeDocument"]
+        book, parts = self._parse(book_part), self._linked_parts(book_part)
+        tabs = [tab for tab in book.findall("{*}sheets/*") if name in (None, tab.get("name"))]
+        if not tabs:
+            raise MissingSheetError(name)
+        (self._part,) = (parts[link] for key, link in tabs[0].items() if key.endswith("}id"))
+
+        def optional(kind: str) -> Element:
+            present = parts.get(kind) in self._archive.namelist()
+            return self._parse(parts[kind]) if present else Element(kind)
+
+        self._strings = {str(n): _text(item) for n, item in enumerate(optional("sharedStrings"))}
+        self._date_styles = _date_styles(optional("styles"))
+        settings = book.findall("{*}workbookPr")
+        self._from_1904 = any(tag.get("date1904") in ("1", "true") for tag in settings)
+
+    def fragments(self) -> Iterator[bytes]:
+        """Stream the sheet as XML documents of about ``CHUNK_BYTES``, cut between rows."""
+        sheet = self._archive.open(self._part)
+        pending = sheet.read(CHUNK_BYTES)
+        if start := _DATA_START.search(pending):
+            opening, prefix = pending[: start.end()], start[1]
+            row_end = b"</%brow>" % prefix
+            closing = row_end + b"</%bsheetData></%bworksheet>" % (prefix, prefix)
+            while more := sheet.read(CHUNK_BYTES):
+                rows, found, rest = pending.rpartition(row_end)
+                if found:
+                    yield rows + closing
+                    pending = opening + rest
+                pending += more
+        yield pending + sheet.read()
+
+    def chunks(self) -> Iterator[Chunk]:
+        """Stream the ``fragments``, each ready to be decoded on any machine."""
+        row_no, previous_xml = 0, b""
+        for xml in self.fragments():
+            row_no = _last_row_number(previous_xml, row_no)
+            yield Chunk(
+                xml=xml,
+                previous_row=row_no,
+                strings=self._strings_for(xml),
+                date_styles=self._date_styles,
+                from_1904=self._from_1904,
+            )
+            previous_xml = xml
+
+    def _strings_for(self, xml: bytes) -> list[tuple[str, str]]:
+        """A long table of shared strings is narrowed to the numbers that occur in the fragment."""
+        if len(self._strings) <= _FEW_STRINGS or not _DATA_START.search(xml):
+            return list(self._strings.items())
+        numbers = map(bytes.decode, set(re.findall(rb"v>(\d+)<", xml)))
+        return [(number, self._strings[number]) for number in numbers if number in self._strings]
+
+    def _linked_parts(self, part: str) -> dict[str, str]:
+        """The members that a part links to, by link id and by kind."""
+        folder, name = posixpath.split(part)
+        linked = {}
+        for link in self._parse(posixpath.join(folder, "_rels", name + ".rels")):
+            target = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
+            linked[link.get("Id")] = linked[posixpath.basename(link.get("Type"))] = target
+        return linked
+
+    def _parse(self, part: str) -> Element:
+        return fromstring(self._archive.read(part))
 
 
 def decode_rows(chunk: Chunk) -> Iterator[dict]:
@@ -100,33 +140,12 @@ def decode_rows(chunk: Chunk) -> Iterator[dict]:
             yield {"record_no": row_no, "fields": _dense(fields), "times": _dense(times)}
 
 
-def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The members that a part links to, by link id and by kind."""
-    folder, name = posixpath.split(part)
-    related = {}
-    for link in fromstring(archive.read(posixpath.join(folder, "_rels", name + ".rels"))):
-        target = posixpath.normpath(posixpath.join(folder, link.get("Target"))).lstrip("/")
-        related[link.get("Id")] = related[posixpath.basename(link.get("Type"))] = target
-    return related
-
-
-def _cut_between_rows(sheet: io.BufferedIOBase) -> Iterator[bytes]:
-    pending = sheet.read(CHUNK_BYTES)
-    if start := _DATA_START.search(pending):
-        opening, prefix = pending[: start.end()], start[1]
-        row_end, closing = b"</%brow>" % prefix, b"</%bsheetData></%bworksheet>" % (prefix, prefix)
-        while more := sheet.read(CHUNK_BYTES):
-            rows, found, rest = pending.rpartition(row_end)
-            if found:
-                yield rows + row_end + closing
-                pending = opening + rest
-            pending += more
-    yield pending + sheet.read()
-
-
-def _strings_mentioned(xml: bytes, strings: dict[str, str]) -> dict[str, str]:
-    numbers = map(bytes.decode, set(re.findall(rb">(\d+)<", xml)))
-    return {number: strings[number] for number in numbers if number in strings}
+def _last_row_number(xml: bytes, row_no: int) -> int:
+    """A row that does not state its number follows the one before, here ``row_no``."""
+    if start := _DATA_START.search(xml):
+        for stated in re.findall(_ROW_START % start[1], xml):
+            row_no = int(stated or row_no + 1)
+    return row_no
 
 
 def _text(item: Element) -> str:

@@ -35,10 +35,16 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table, so that later passes skip what they don't use."""
-    path = new_work_folder(df.sparkSession, "staged")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Like ``checkpoint``, but as a Parquet table, of which later passes read only what they use.
+
+    The table is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    location = new_work_folder(spark, "staged")
+    df.write.parquet(location)
+    file_system, path = _resolve(spark, location)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)
 
 
 def child(folder: str, *names: str) -> str:
@@ -65,6 +71,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
+    """The ``url`` of every file that Spark has listed for a scan, and their number.
+
+    ``DataFrame.inputFiles`` would fetch the names into Python one call at a time.
+    """
+    spark, urls = scan.sparkSession, scan._jdf.inputFiles()
+    dataset = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(urls),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    return DataFrame(dataset.toDF(), spark).toDF("url"), len(urls)
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, path = _resolve(spark, location)

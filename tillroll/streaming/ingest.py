@@ -13,6 +13,7 @@ from tillroll.functions.amounts import to_cents, total
 from tillroll.functions.labels import month_label
 from tillroll.operators.roles import RoleColumns, Roles
 from tillroll.plans.ingest import TABLE, USUAL_ROLES, Load, tag_rows
+from tillroll.sources.balancing import count_scan_tasks
 from tillroll.sources.uploads import CSV_UPLOAD_SCHEMA, Uploads, file_bodies, uploads_in_table
 from tillroll.storage import child, require_path
 
@@ -47,7 +48,7 @@ def watch_folder(
     Each path is read once, so a file that is sent again needs a new name.
     """
     found = _watch(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
-    return Uploads(file_bodies(found), sheet=sheet)
+    return Uploads(file_bodies(found), count_scan_tasks(found), sheet=sheet)
 
 
 def _watch(
