@@ -62,6 +62,16 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def compiled_piecewise(values: Sequence[Column]) -> list[Column]:
+    """Have Spark compile a projection of many long expressions into many short methods.
+
+    Whole-stage code generation would put them all in one, and the JVM only interprets a method of
+    more than 8,000 bytes. A single higher-order function is enough to opt a projection out.
+    """
+    always = F.expr("exists(array(true), flag -> flag)")
+    return [F.when(always, value) for value in values[:1]] + list(values[1:])
+
+
 def shared_by_branches(aggregate: DataFrame) -> DataFrame:
     """Let several branches of one query read an aggregate without scanning its input again.
 

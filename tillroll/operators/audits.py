@@ -12,20 +12,28 @@ from tillroll.functions.headers import name_sounds_like_date
 from tillroll.functions.parsing import null_if_token
 from tillroll.operators.roles import MISSING_COLUMNS_MESSAGE, Roles
 from tillroll.sources.fields import ColumnType, field_index, parse_as
-from tillroll.sources.layout import FILE_KEY, Kind, Status, has_column, has_status, is_kind
+from tillroll.sources.layout import (
+    FILE_KEY,
+    Kind,
+    Status,
+    column_names,
+    has_column,
+    has_status,
+    is_kind,
+)
 
 TOO_FEW_FIELDS = "too_few_fields"
 
 
 def missing_revenue_message(roles: Roles) -> Column:
     """What to tell the sender of an upload that lacks the revenue column."""
-    available = F.concat_ws(", ", "columns")
+    available = F.concat_ws(", ", column_names())
     return F.format_string(MISSING_COLUMNS_MESSAGE, F.lit(roles.revenue), available)
 
 
 def header_mapping(files: DataFrame) -> DataFrame:
     """One row per header field: as written, its column name, and whether it sounds like a date."""
-    fields = files.select(*FILE_KEY, "header", F.posexplode("columns").alias("index", "name"))
+    fields = files.select(*FILE_KEY, "header", F.posexplode(column_names()).alias("index", "name"))
     return fields.select(
         *FILE_KEY,
         (F.col("index") + 1).alias("position"),
@@ -49,7 +57,7 @@ def check_roles(files: DataFrame, roles: Roles) -> DataFrame:
         accepted.alias("accepted"),
         absent(roles.core).alias("missing_roles"),
         absent(roles.segments).alias("skipped_segments"),
-        F.concat_ws(",", "columns").alias("available_columns"),
+        F.coalesce("columns", F.lit("")).alias("available_columns"),
         F.when(~accepted, missing_revenue_message(roles)).alias("message"),
     )
 
@@ -73,7 +81,7 @@ def record_problems(records: DataFrame, roles: Roles) -> DataFrame:
     no_value = F.lit(None).cast("string")
     texts, problems = {}, [
         problem(Kind.TOO_MANY_FIELDS, is_kind(Kind.TOO_MANY_FIELDS), no_value),
-        problem(TOO_FEW_FIELDS, F.size("fields") < F.size("columns"), no_value),
+        problem(TOO_FEW_FIELDS, F.expr("size(fields) < column_count"), no_value),
     ]
     for name, (column_name, column_type) in checked.items():
         index, text = field_index(column_name), F.col(name)

@@ -10,7 +10,15 @@ from tillroll.functions.headers import sounds_like_date
 from tillroll.plans.ingest import verdict
 from tillroll.sinks.tables import write_table
 from tillroll.sources.fields import ColumnType, typed_fields
-from tillroll.sources.layout import FILE_KEY, Kind, Status, has_status, is_kind, suffix_of
+from tillroll.sources.layout import (
+    FILE_KEY,
+    Kind,
+    Status,
+    column_names,
+    has_status,
+    is_kind,
+    suffix_of,
+)
 from tillroll.sources.loader import MAX_COLUMNS
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import checkpoint
@@ -46,9 +54,8 @@ def load_folder(
     ones, values are therefore kept as written in the map ``_other_columns``.
     """
     suffix = suffix_of("file_path").alias("suffix")
-    files = checkpoint(
-        uploads.files().select(*FILE_KEY, "file_path", suffix, *verdict(uploads), "columns")
-    )
+    facts = [*FILE_KEY, "file_path", suffix, *verdict(uploads), "columns", "column_count"]
+    files = checkpoint(uploads.files().select(*facts))
     found = _most_common_names(files, max_columns + 1)
     names = found[:max_columns]
 
@@ -68,13 +75,13 @@ def load_folder(
 
 
 def _most_common_names(files: DataFrame, limit: int) -> list[str]:
-    counts = files.select(F.explode("columns").alias("name")).groupBy("name").count()
+    counts = files.select(F.explode(column_names()).alias("name")).groupBy("name").count()
     return [row.name for row in counts.orderBy(F.desc("count"), "name").limit(limit).collect()]
 
 
 def _values_outside(names: list[str]) -> Column:
     known = F.lit(names).cast("array<string>")
-    by_name = F.map_from_entries(F.arrays_zip("columns", "fields"))
+    by_name = F.map_from_entries(F.arrays_zip(column_names(), "fields"))
     return F.map_filter(by_name, lambda name, _: ~F.array_contains(known, name))
 
 
@@ -82,8 +89,12 @@ def _log(files: DataFrame, records: DataFrame) -> DataFrame:
     """Rows are counted in the stored table, so the log cannot disagree with it."""
     counts = records.groupBy(*(F.col(f"_{name}").alias(name) for name in FILE_KEY)).count()
     row_count = F.when(has_status(Status.LOADED), F.coalesce("count", F.lit(0)))
-    return (
-        files.join(counts, list(FILE_KEY), "left")
-        .withColumns({"row_count": row_count, "column_count": F.array_size("columns")})
-        .drop("count", "columns")
+    return files.join(counts, list(FILE_KEY), "left").select(
+        *FILE_KEY,
+        "file_path",
+        "suffix",
+        "status",
+        "reason",
+        row_count.alias("row_count"),
+        "column_count",
     )

@@ -39,8 +39,7 @@ _KEY_SCHEMA = "file_source string, file_id bigint, record_no bigint"
 _DETAIL_SCHEMA = f"""
     _quarantined struct<file_path string, problem string, record string>,
     _upload struct<
-        file_path string, uploaded_at timestamp_ntz, status string, reason string,
-        columns array<string>>,
+        file_path string, uploaded_at timestamp_ntz, status string, reason string, columns string>,
     {TABLE} string"""
 _SPARK_TYPES = {
     ColumnType.TIMESTAMP: T.TimestampNTZType(),

@@ -6,10 +6,10 @@ from enum import IntFlag, StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.frames import sql_text
+from tillroll.frames import compiled_piecewise, sql_text
 from tillroll.functions import parsing
 from tillroll.functions.headers import name_sounds_like_date
-from tillroll.sources.layout import FILE_KEY, Kind, is_kind
+from tillroll.sources.layout import FILE_KEY, Kind, column_names, is_kind
 
 
 class ColumnType(StrEnum):
@@ -55,8 +55,7 @@ def typed_fields(
 
     A value is null if the file or the record lacks the column.
     """
-    # Parsers mention their input several times. Looking it up in a step of its own keeps the
-    # generated code short enough for the JVM to compile.
+    # Parsers mention their input several times, so it is looked up in a step of its own.
     looked_up, values = {}, []
     for number, (name, column_type) in enumerate(types.items()):
         text, time, index = f"_text_{number}", f"_time_{number}", field_index(name)
@@ -65,13 +64,14 @@ def typed_fields(
         if column_type == ColumnType.TIMESTAMP:
             looked_up[time] = F.get("times", index)
             value = F.coalesce(time, value)
-        values.append(value.alias(name))
-    return records.withColumns(looked_up).select(*keep, *values)
+        values.append(value)
+    named = [value.alias(name) for name, value in zip(types, compiled_piecewise(values))]
+    return records.withColumns(looked_up).select(*keep, *named)
 
 
 def field_index(name: str) -> Column:
     """Where a column lies in a record's ``fields``; -1 if the file lacks it."""
-    return F.expr(f"int(array_position(columns, {sql_text(name)})) - 1")
+    return F.expr(f"find_in_set({sql_text(name)}, columns) - 1")
 
 
 def record_cells(records: DataFrame) -> DataFrame:
@@ -79,9 +79,8 @@ def record_cells(records: DataFrame) -> DataFrame:
 
     Each file's own row is kept too, so that a file without data still shows its columns.
     """
-    cells = records.where(~is_kind(Kind.TOO_MANY_FIELDS)).select(
-        *FILE_KEY, "record_no", "fields", "times", F.posexplode("columns").alias("index", "name")
-    )
+    names = F.posexplode(column_names()).alias("index", "name")
+    cells = records.where(~is_kind(Kind.TOO_MANY_FIELDS)).select("*", names)
     return cells.selectExpr(
         *FILE_KEY,
         "name AS column_name",

@@ -6,7 +6,8 @@ A *files* frame has one row per upload:
     file_path, uploaded_at
     status                  one of ``Status``
     header                  the header as written, null unless the file loaded
-    columns                 the header normalized
+    columns                 the normalized names, joined by commas
+    column_count            how many those are
 
 A *records* frame repeats those columns for each record of the upload, and adds:
 
@@ -25,7 +26,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.frames import computed_once
+from tillroll.frames import computed_once, sql_text
 from tillroll.functions.headers import normalize_name_array
 
 CSV = ".csv"
@@ -34,7 +35,7 @@ XLSX = ".xlsx"
 FILE_KEY = ("file_source", "file_id")
 IDENTITY = (*FILE_KEY, "file_path", "uploaded_at")
 IDENTITY_SCHEMA = "file_source string, file_id bigint, file_path string, uploaded_at timestamp_ntz"
-FILE_COLUMNS = (*IDENTITY, "status", "header", "columns")
+FILE_COLUMNS = (*IDENTITY, "status", "header", "columns", "column_count")
 
 
 class Kind(StrEnum):
@@ -68,7 +69,12 @@ def has_status(*statuses: Status) -> Column:
 
 def has_column(name: str) -> Column:
     """Whether an upload has a normalized column name. One that did not load has none."""
-    return F.coalesce(F.array_contains("columns", name), F.lit(False))
+    return F.expr(f"coalesce(find_in_set({sql_text(name)}, columns), 0) > 0")
+
+
+def column_names() -> Column:
+    """An upload's normalized names as an array."""
+    return F.split("columns", ",")
 
 
 def suffix_of(path: Column | str) -> Column:
@@ -77,5 +83,11 @@ def suffix_of(path: Column | str) -> Column:
 
 
 def with_column_names(files: DataFrame) -> DataFrame:
-    """Add ``columns`` to rows that have a ``header``."""
-    return files.select("*", computed_once(normalize_name_array(F.col("header"))).alias("columns"))
+    """Add ``columns`` and ``column_count`` to rows that have a ``header``.
+
+    Every record carries the names and searches them, which costs far less for one string than for
+    an array. No normalized name holds a comma.
+    """
+    names = F.array_join(normalize_name_array(F.col("header")), ",")
+    count = F.array_size("header").alias("column_count")
+    return files.select("*", computed_once(names).alias("columns"), count)

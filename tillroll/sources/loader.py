@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.frames import column
+from tillroll.frames import column, compiled_piecewise
 from tillroll.functions.headers import normalize_names
 from tillroll.operators.cleaning import coerce_dates, normalize_headers
 from tillroll.sources.fields import (
@@ -119,9 +119,8 @@ def load_csv(
     column_types = dict(types or {})
     if undeclared := [name for name in names if name not in column_types]:
         column_types |= _inferred(table_cells(text.select(undeclared)), not_dates)
-    return text.select(
-        *(parse_as(column(n), column_types.get(n, ColumnType.EMPTY)).alias(n) for n in names)
-    )
+    values = [parse_as(column(name), column_types.get(name, ColumnType.EMPTY)) for name in names]
+    return text.select(*compiled_piecewise(values)).toDF(*names)
 
 
 def _holds_only_parquet(spark: SparkSession, path: str) -> bool:

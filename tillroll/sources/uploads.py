@@ -113,7 +113,7 @@ class Uploads:
         )
         kind = (
             F.when(F.expr("record_no = 0"), Kind.FILE)
-            .when(F.expr("size(fields) > size(columns)"), Kind.TOO_MANY_FIELDS)
+            .when(F.expr("size(fields) > column_count"), Kind.TOO_MANY_FIELDS)
             .otherwise(Kind.DATA)
         )
         return union_all([*parts, unsupported]).select("*", computed_once(kind).alias("kind"))

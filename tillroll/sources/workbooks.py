@@ -58,7 +58,7 @@ def read_records(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> Data
     chunks = spread(_flat_map(large, partial(_cut, sheet=sheet), _CUT_SCHEMA))
     decoded = in_place.union(_flat_map(chunks, _decode_chunk, _DECODED_SCHEMA))
     records = with_column_names(decoded).select(*FILE_COLUMNS, F.inline("rows"))
-    return records.withColumn("fields", F.expr("slice(fields, 1, array_size(columns))"))
+    return records.withColumn("fields", F.expr("slice(fields, 1, column_count)"))
 
 
 def _decode_whole(upload: dict, sheet: str | None) -> list[dict]:
