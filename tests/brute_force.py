@@ -83,7 +83,8 @@ def sheet_records(body: bytes, sheet: str | None) -> list[tuple[int, list]]:
         return minidom.parse(archive.open(member)).getElementsByTagName(name) if present else []
 
     def text(node, name: str) -> str:
-        return "".join(part.data for tag in node.getElementsByTagName(name) for part in tag.childNodes)
+        found = node.getElementsByTagName(name)
+        return "".join(part.data for tag in found for part in tag.childNodes)
 
     tabs = [t for t in tags("workbook.xml", "sheet") if sheet in (None, t.getAttribute("name"))]
     if not tabs:
@@ -101,7 +102,8 @@ def sheet_records(body: bytes, sheet: str | None) -> list[tuple[int, list]]:
         if kind == "s":
             return strings[int(stored)]
         if kind:
-            return {"inlineStr": text(cell, "t"), "e": None, "b": str(stored == "1")}.get(kind, stored)
+            by_kind = {"inlineStr": text(cell, "t"), "e": None, "b": str(stored == "1")}
+            return by_kind.get(kind, stored)
         if styles[int(cell.getAttribute("s") or 0)].getAttribute("numFmtId") in date_formats:
             stored = DateCell(stored)
             stored.time = origin + timedelta(seconds=round(Fraction(stored) * 86400))

@@ -40,7 +40,9 @@ def awkward_sales(spark: SparkSession, missing: float | None = None) -> DataFram
     return table(spark, SALES_SCHEMA, rows)
 
 
-def upload_table(spark: SparkSession, files: Mapping[str, str | bytes], first_id: int = 1) -> DataFrame:
+def upload_table(
+    spark: SparkSession, files: Mapping[str, str | bytes], first_id: int = 1
+) -> DataFrame:
     """An upload table whose ids count up in the order of ``files``."""
     binary = any(isinstance(body, bytes) for body in files.values())
     rows = [

@@ -28,7 +28,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     assert_rows_in_order(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key))
 
 
-def assert_rows_in_order(actual: DataFrame | Sequence[Sequence], expected: Sequence[Sequence]) -> None:
+def assert_rows_in_order(actual: DataFrame | list[Sequence], expected: list[Sequence]) -> None:
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), f"{found} != {wanted}"

@@ -48,9 +48,10 @@ def test_header_mapping(audit):
 def test_role_checks(audit):
     checks = {row.file_path: tuple(row)[3:] for row in audit.role_checks.collect()}
     assert "notes.txt" not in checks
-    assert checks["header_only.csv"] == (True, "quantity,date", "channel", "product,revenue,region", None)
+    available = "product,revenue,region"
+    assert checks["header_only.csv"] == (True, "quantity,date", "channel", available, None)
     assert checks["empty.csv"][:4] == (False, "revenue,quantity,date,product", "region,channel", "")
-    assert checks["types.csv"][-1].startswith("Missing required columns: revenue. Available columns: a, b,")
+    assert "Missing required columns: revenue. Available columns: a, b," in checks["types.csv"][-1]
 
 
 def test_problems_come_with_their_records(audit):

@@ -23,7 +23,7 @@ def run(spark, tmp_path, capsys):
 
 
 def test_report(run, tmp_path):
-    outcome = run("report", "--revenue", "Net", "--date", "Day", "--segments", "Area", "--no-charts")
+    outcome = run(*"report --revenue Net --date Day --segments Area --no-charts".split())
     assert outcome["report"] == str(tmp_path / "out/sales_report")
     assert outcome["summary"]["period"] == "2025-01-02 to 2025-01-03"
     assert outcome["charts"] == []

@@ -26,7 +26,8 @@ def scrambled_files(count: int, longest: int) -> dict[str, str]:
     """Random runs of the characters that matter to CSV, made up for these tests."""
     rng, pieces = random.Random(5), ['"', '"', '""', ",", ",", "\n", "\r\n", "a", "é", " ", "\\"]
     return {
-        f"{n}.csv": "".join(rng.choices(pieces, k=rng.randrange(longest))) + "z" for n in range(count)
+        f"{n}.csv": "".join(rng.choices(pieces, k=rng.randrange(longest))) + "z"
+        for n in range(count)
     }
 
 

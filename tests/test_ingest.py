@@ -66,7 +66,9 @@ def test_folder_load_keeps_every_column_and_logs_every_file(drop_folder, tmp_pat
         load = load_folder(drop_folder, str(tmp_path / "out"), not_dates=["updated_by"])
     name = "substring_index({}, '/', -1)"
     assert_rows(
-        load.records.selectExpr(name.format("_file_path"), "date", "revenue", "status", "updated_by"),
+        load.records.selectExpr(
+            name.format("_file_path"), "date", "revenue", "status", "updated_by"
+        ),
         [
             ("a.csv", at("2025-01-02"), 5.0, None, "kim"),
             ("a.csv", None, None, None, None),
@@ -74,7 +76,9 @@ def test_folder_load_keeps_every_column_and_logs_every_file(drop_folder, tmp_pat
         ],
     )
     assert_rows(
-        load.log.selectExpr(name.format("file_path"), "suffix", "status", "row_count", "column_count"),
+        load.log.selectExpr(
+            name.format("file_path"), "suffix", "status", "row_count", "column_count"
+        ),
         [
             ("a.csv", ".csv", "loaded", 2, 3),
             ("b.XLSX", ".xlsx", "loaded", 1, 2),

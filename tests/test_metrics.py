@@ -28,7 +28,12 @@ from tillroll.operators.roles import count_exclusions
 from tillroll.operators.trends import latest_per_month
 
 SUMMARY = [(185.0, 6, 37.0, 50.0, 5, 47.12, "2025-01-10 to 2025-05-02")]
-PRODUCTS = [("A", 100.0, 1, 100.0), ("B", 100.0, 2, 50.0), ("D", 10.0, 1, 10.0), ("C", 0.0, 0, None)]
+PRODUCTS = [
+    ("A", 100.0, 1, 100.0),
+    ("B", 100.0, 2, 50.0),
+    ("D", 10.0, 1, 10.0),
+    ("C", 0.0, 0, None),
+]
 TREND = [
     (date(2025, 1, 31), 150.0, 2, 75.0),
     (date(2025, 2, 28), 0.0, 0, None),
@@ -78,7 +83,8 @@ def test_growth_through_empty_months(sales):
 def test_shares_leave_out_rows_without_a_segment(sales):
     result = segment_analysis(sales, "region")
     assert result.columns == [
-        "region", "total_revenue", "num_orders", "avg_order_value", "revenue_std", "revenue_share_pct",
+        "region", "total_revenue", "num_orders", "avg_order_value", "revenue_std",
+        "revenue_share_pct",
     ]
     assert_rows_in_order(result, REGIONS)
     assert_rows(rank_segments(sales, "region"), [(*row, n) for n, row in enumerate(REGIONS, 1)])
@@ -123,7 +129,9 @@ def test_empty_table(spark):
     assert all(section.isEmpty() for section in metrics.sections.values())
 
 
-@pytest.mark.parametrize("operator", [bind_roles, compute_metrics, kpis, monthly_trend, top_products])
+@pytest.mark.parametrize(
+    "operator", [bind_roles, compute_metrics, kpis, monthly_trend, top_products]
+)
 def test_missing_revenue_names_the_available_columns(spark, operator):
     message = "Missing required columns: revenue. Available columns: cost, item"
     with pytest.raises(ValueError, match=message):
@@ -147,14 +155,16 @@ def test_roles_may_have_any_name_and_numeric_type(spark):
     df = table(spark, schema, rows)
     metrics = compute_metrics(df, roles)
     assert metrics.top_products.columns[0] == "item.no"
-    assert rows_of(metrics.top_products) == rows_of(top_products(df, roles)) == [(7, 0.3001, 2, 0.15005)]
+    assert rows_of(metrics.top_products) == [(7, 0.3001, 2, 0.15005)]
+    assert rows_of(top_products(df, roles)) == [(7, 0.3001, 2, 0.15005)]
     assert rows_of(monthly_trend(df, roles)) == [(date(2024, 2, 29), 0.3001, 2, 0.15005)]
     assert_rows(metrics.segment("item.no"), rows_of(segment_analysis(df, "item.no", roles)))
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_sums_are_exact_however_the_rows_are_partitioned(spark, partitions):
-    df = spark.range(1000, numPartitions=partitions).selectExpr("0.1D AS quantity", "0.07D AS revenue")
+    rows = spark.range(1000, numPartitions=partitions)
+    df = rows.selectExpr("0.1D AS quantity", "0.07D AS revenue")
     assert basic_kpis(df).first()[:3] == (70.0, 100, 0.07)
 
 
@@ -165,7 +175,8 @@ def test_amounts_finer_than_the_exact_grid_are_not_rounded(spark):
 
 def test_half_cents_round_away_from_zero(spark):
     df = table(spark, "sign int, revenue double", [(1, 1.0), (1, 1.01), (-1, -1.0), (-1, -1.01)])
-    summary = summarize(kpis(df, by=["sign"])).select("sign", "avg_order_value", "median_order_value")
+    figures = kpis(df, by=["sign"])
+    summary = summarize(figures).select("sign", "avg_order_value", "median_order_value")
     assert sorted(rows_of(summary)) == [(-1, -1.01, -1.01), (1, 1.01, 1.01)]
 
 
@@ -175,13 +186,15 @@ def test_units_are_truncated_toward_zero(spark):
 
 
 def test_totals_tie_to_the_cent_and_labels_order_by_code_point(spark):
-    rows = [("😀", 5.004), ("\N{FULLWIDTH LATIN SMALL LETTER A}", 5.003), ("a", 5.002), ("Z", 5.001), ("", 5.0)]
+    wide_a = "\N{FULLWIDTH LATIN SMALL LETTER A}"
+    rows = [("😀", 5.004), (wide_a, 5.003), ("a", 5.002), ("Z", 5.001), ("", 5.0)]
     best = top_products(table(spark, "product string, revenue double", rows))
     assert [row.product for row in best.collect()] == sorted(product for product, _ in rows)
 
 
 def test_shares_of_a_zero_total(spark):
-    df = table(spark, "tier double, revenue double", [(1.0, 5.0), (2.0, 0.0), (3.0, -5.0), (math.nan, 1.0)])
+    rows = [(1.0, 5.0), (2.0, 0.0), (3.0, -5.0), (math.nan, 1.0)]
+    df = table(spark, "tier double, revenue double", rows)
     shares = segment_analysis(df, "tier").select("tier", "revenue_share_pct")
     assert rows_of(shares) == [(1, math.inf), (2, None), (3, -math.inf)]
 
@@ -205,7 +218,8 @@ def test_growth_of_a_supplied_series_fills_nulls_only_for_the_rate(spark):
 
 def test_the_latest_entry_of_a_month_wins_even_if_null(spark):
     rows = [(2, date(2025, 1, 3), None), (1, date(2025, 1, 31), 5.0), (3, date(2025, 3, 1), 7.0)]
-    plan = latest_per_month(table(spark, "id long, day date, plan double", rows), "plan", "day", "id")
+    entries = table(spark, "id long, day date, plan double", rows)
+    plan = latest_per_month(entries, "plan", "day", "id")
     assert_rows(plan, [(date(2025, 1, 31), None), (date(2025, 3, 31), 7.0)])
 
 

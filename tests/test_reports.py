@@ -37,7 +37,8 @@ def output_dir(spark, tmp_path_factory):
 
 def test_report_document(output_dir):
     (report,) = saved_documents(output_dir)
-    assert list(report) == ["summary", "top_products", "monthly_trend", "segment_sales_region", "charts"]
+    sections = ["summary", "top_products", "monthly_trend", "segment_sales_region", "charts"]
+    assert list(report) == sections
     assert report["summary"] == {
         "total_revenue": 185.0,
         "total_units": 6,
@@ -65,7 +66,10 @@ def test_chart_tables(spark, output_dir):
     def chart(name: str, *columns: str) -> list[tuple]:
         return rows_of(spark.read.parquet(str(output_dir / name)).select(*columns or "*"))
 
-    assert chart("revenue_trend")[-2:] == [(date(2025, 4, 30), 50, "$50"), (date(2025, 5, 31), -25, "$-25")]
+    assert chart("revenue_trend")[-2:] == [
+        (date(2025, 4, 30), 50, "$50"),
+        (date(2025, 5, 31), -25, "$-25"),
+    ]
     assert chart("growth_rates") == [
         ("2025-02", -100, "down"),
         ("2025-04", math.inf, "up"),
@@ -92,11 +96,13 @@ def test_folder_with_own_column_names_and_no_charts(spark, tmp_path, caplog):
     }
     roles = Roles("Net Sales", date="Day", product="Item", segments=["Area", "Tier"])
     (tmp_path / "keep.txt").write_text("not the job's")
-    saved = run_report(spark, write_files(tmp_path / "in", files), str(tmp_path), roles, charts=False)
+    folder = write_files(tmp_path / "in", files)
+    saved = run_report(spark, folder, str(tmp_path), roles, charts=False)
 
     (report,) = saved_documents(tmp_path)
     assert saved.summary() == report["summary"] and report["summary"]["total_revenue"] == 40
-    assert [month["day"] for month in report["monthly_trend"]] == ["2025-01-31", "2025-02-28", "2025-03-31"]
+    months = [month["day"] for month in report["monthly_trend"]]
+    assert months == ["2025-01-31", "2025-02-28", "2025-03-31"]
     assert report["top_products"][0]["item"] == "pan"
     assert "segment_area" in report and "segment_tier" not in report
     assert report["charts"] == []
@@ -107,7 +113,8 @@ def test_folder_with_own_column_names_and_no_charts(spark, tmp_path, caplog):
 
 
 def test_null_tokens_apply_to_exported_text_only_and_a_rerun_replaces_the_report(spark, tmp_path):
-    export = table(spark, "revenue string, area string, tier int", [(" 5 ", "NA", 2), ("free", "EU", 2)])
+    lines = [(" 5 ", "NA", 2), ("free", "EU", 2)]
+    export = table(spark, "revenue string, area string, tier int", lines)
     for exported_text, areas in [(False, ["NA", "EU"]), (True, ["EU"])]:
         roles = Roles(segments=["area", "tier"])
         saved = run_report(spark, export, str(tmp_path), roles, exported_text=exported_text)
@@ -154,7 +161,8 @@ def test_a_long_segment_continues_in_further_documents(spark, tmp_path, monkeypa
     ]
     sales = table(spark, SALES_SCHEMA, [as_floats(tuple(row.values())) for row in rows])
     roles = Roles(segments=["region"])
-    stored = write_report(report_documents(compute_metrics(sales, roles), page_rows=100), str(tmp_path))
+    pages = report_documents(compute_metrics(sales, roles), page_rows=100)
+    stored = write_report(pages, str(tmp_path))
 
     assert_rows(report_records(stored, roles), Figures(rows).report(("region",)))
     documents = sorted(saved_documents(tmp_path), key=lambda document: document["segment_offset"])
@@ -169,7 +177,10 @@ def test_each_upload_gets_exactly_one_report(spark, tmp_path):
         "header_only.csv": "revenue,channel\n",
         "no_revenue.csv": "takings\n1\n",
     }
-    books = {"bare.xlsx": workbook({"S": [["Revenue", "Quantity"], [1.005, 2.9]]}), "cut.xlsx": b"PK"}
+    books = {
+        "bare.xlsx": workbook({"S": [["Revenue", "Quantity"], [1.005, 2.9]]}),
+        "cut.xlsx": b"PK",
+    }
     source = uploads(spark, texts, source="csv").union(uploads(spark, books, source="workbook"))
     for _ in range(2):
         reports = report_each_upload(source, str(tmp_path))

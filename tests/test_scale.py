@@ -50,7 +50,8 @@ def test_one_scan_of_only_the_needed_columns(spark, sf_dir, explain, static_plan
 
 def test_top_products_are_cut_before_the_shuffle(spark, sf_dir, explain):
     assert "TakeOrderedAndProject" in explain(ledger.top_products(spark, sf_dir))
-    assert re.search("WindowGroupLimit .* Partial", explain(ledger.store_top_products(spark, sf_dir)))
+    per_store = explain(ledger.store_top_products(spark, sf_dir))
+    assert re.search("WindowGroupLimit .* Partial", per_store)
 
 
 def test_the_report_is_built_without_rereading_or_joining(spark, sf_dir, explain):

@@ -96,10 +96,11 @@ class CurrentFilesTable:
         batch, register = self._last_batch() + 1, self.register
         partition = f"{_BATCH}={batch}"
         seen = uploads.files().select(*IDENTITY, *verdict(uploads, self._roles))
-        arrivals = write_table(seen, self._register_path, partition).withColumn(_BATCH, F.lit(batch))
+        arrivals = write_table(seen, self._register_path, partition)
+        register = register.unionByName(arrivals.withColumn(_BATCH, F.lit(batch)))
 
         # Only superseded versions are tracked. They are few, even when a batch is huge.
-        superseded = checkpoint(_superseded_by(batch, register.unionByName(arrivals)))
+        superseded = checkpoint(_superseded_by(batch, register))
         count, their_batches = superseded.agg(F.count("*"), F.collect_set(_BATCH)).first()
         their_keys = broadcast_if_small(superseded.select(*FILE_KEY), count)
 

@@ -40,7 +40,9 @@ class FileReports:
     skipped: DataFrame
 
 
-def report_each_upload(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> FileReports:
+def report_each_upload(
+    uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES
+) -> FileReports:
     """Report on each upload that has the revenue column, even if it has no rows.
 
     An upload without products or dates gets empty lists, and one without a segment column gets no
@@ -71,7 +73,8 @@ def _documents(metrics: SalesMetrics, accepted: DataFrame) -> DataFrame:
 
 def _index(metrics: SalesMetrics) -> DataFrame:
     best_sellers = metrics.sections[TOP_PRODUCTS].where(F.col(POSITION) == 1)
-    best_sellers = best_sellers.select(*FILE_KEY, column(metrics.roles.product).alias("top_product"))
+    top_product = column(metrics.roles.product).alias("top_product")
+    best_sellers = best_sellers.select(*FILE_KEY, top_product)
     first_day, last_day = F.col("period_start"), F.col("period_end")
     months = months_apart(first_day.try_cast("date"), last_day.try_cast("date")) + 1
     return metrics.kpis.join(best_sellers, list(FILE_KEY), "left").select(

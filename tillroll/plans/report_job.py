@@ -94,7 +94,8 @@ def run_report(
         log.warning("Skipping segments that the input lacks: %s", ", ".join(skipped))
     chart_paths = export_charts(chart_tables(metrics), output_dir) if charts else []
     documents = write_report(report_documents(metrics, chart_paths), output_dir)
-    return SavedReport(child(output_dir, REPORT_FOLDER), documents, metrics.roles, chart_paths, load)
+    path = child(output_dir, REPORT_FOLDER)
+    return SavedReport(path, documents, metrics.roles, chart_paths, load)
 
 
 def _columns_that_were_sent(load: Load, allow_empty: bool) -> DataFrame:

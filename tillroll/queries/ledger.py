@@ -195,12 +195,13 @@ def chart_export(spark: SparkSession, sf_dir: str) -> DataFrame:
 def metrics_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unrounded totals, top products and trend of one scan, stacked as labelled rows."""
     metrics = compute_metrics(_ledger(spark, sf_dir), Roles(date=ROLES.date))
+    month_as_text = F.col(ROLES.date).cast("string")
     parts = {
         "kpis": metrics.kpis.select(
             F.lit("all"), "total_revenue", "num_transactions", "avg_order_value"
         ),
         TOP_PRODUCTS: metrics.top_products,
-        MONTHLY_TREND: metrics.monthly_trend.withColumn(ROLES.date, F.col(ROLES.date).cast("string")),
+        MONTHLY_TREND: metrics.monthly_trend.withColumn(ROLES.date, month_as_text),
     }
     names = ("part", "label", "total_revenue", "num_orders", "avg_revenue")
     return union_all(table.select(F.lit(part), "*").toDF(*names) for part, table in parts.items())

@@ -30,7 +30,8 @@ def _exclusions(name: str) -> str:
 
 _ALL, _PER_STORE, _PER_PRODUCT = _sales(), _sales("store_id"), _sales("product")
 _ROLLUP = "total_revenue, num_orders, avg_revenue"
-_SEGMENT = "total_revenue, num_orders, avg_revenue AS avg_order_value, revenue_std, revenue_share_pct"
+_SEGMENT = """
+    total_revenue, num_orders, avg_revenue AS avg_order_value, revenue_std, revenue_share_pct"""
 _DOLLARS = "format('${:,}', round_even(total_revenue, 0)::BIGINT) AS revenue_label"
 _GROWTH = f"""
     SELECT *, {growth_percent("total_revenue", "lag(total_revenue) OVER months")} AS mom_growth_pct,
@@ -120,7 +121,8 @@ CHART_SIZES = f"""{_ALL}
 STACKED_METRICS = f"""{_ALL}
     SELECT 'top_products' AS part, label, {_ROLLUP} FROM ({groups("product")}) WHERE position <= 10
     UNION ALL SELECT 'monthly_trend', month_end::VARCHAR, {_ROLLUP} FROM ({MONTHS})
-    UNION ALL SELECT 'kpis', 'all', total_revenue, num_transactions, avg_order_value FROM ({KPIS})"""
+    UNION ALL SELECT 'kpis', 'all', total_revenue, num_transactions, avg_order_value
+    FROM ({KPIS})"""
 
 REPORT = _ALL + report_records(["region", "channel"], position_type="BIGINT")
 REPORT_WITH_CUSTOMERS = _ALL + report_records(["region", "channel", "customer_id"])

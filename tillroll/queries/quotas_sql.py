@@ -9,7 +9,8 @@ PLAN_GROWTH = f"""
         FROM rep_quotas
         QUALIFY row_number() OVER (PARTITION BY rep_id, month_end ORDER BY quota_id DESC) = 1
     ), filled AS (
-        SELECT *, last_value(amount IGNORE NULLS) OVER (PARTITION BY rep_id ORDER BY month_end) AS known
+        SELECT *, last_value(amount IGNORE NULLS) OVER (PARTITION BY rep_id ORDER BY month_end)
+               AS known
         FROM plan
     )
     SELECT rep_id, month_end, amount AS quota_revenue,

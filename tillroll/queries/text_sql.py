@@ -6,7 +6,8 @@ NUMBER_FORM = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
 
 _HOUR, _SIXTY = r"([01]\d|2[0-3])", r"[0-5]\d"
 _ISO_FORM = (
-    rf" *\d{{4}}-\d\d-\d\d([ T]{_HOUR}:{_SIXTY}(:{_SIXTY}(\.\d{{1,6}})?)?(Z|[+-]{_HOUR}:{_SIXTY})?)? *"
+    rf" *\d{{4}}-\d\d-\d\d([ T]{_HOUR}:{_SIXTY}(:{_SIXTY}(\.\d{{1,6}})?)?"
+    rf"(Z|[+-]{_HOUR}:{_SIXTY})?)? *"
 )
 _MONTH_FIRST_FORM = rf" *\d\d?/\d\d?/(\d\d|\d{{4}})( (\d|{_HOUR}):{_SIXTY}(:{_SIXTY})?)? *"
 

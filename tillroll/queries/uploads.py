@@ -61,7 +61,7 @@ def column_type_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def csv_bad_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quarantine the CSV records that loading drops, pads or partly nulls, and list their problems."""
+    """Quarantine the CSV records that loading drops, pads or partly nulls, and say why."""
     problems = audits.record_problems(_csv_uploads(spark, sf_dir).records(), ROLES)
     stored = write_table(problems, new_work_folder(spark, "audit"), "quarantine")
     return stored.select("file_id", "record_no", "problem", "raw_value")
@@ -120,7 +120,8 @@ def workbook_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _report(spark: SparkSession, path: str, charts: bool) -> DataFrame:
     output_dir = new_work_folder(spark, "upload-report")
-    return report_listing(run_report(spark, path, output_dir, ROLES, charts=charts, allow_empty=True))
+    report = run_report(spark, path, output_dir, ROLES, charts=charts, allow_empty=True)
+    return report_listing(report)
 
 
 def per_file_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -40,7 +40,9 @@ _PARSED = rf"""
                    || regexp_replace(field, '^"(?:[^"]|"")*"?', ''),
                field)
             FOR field IN regexp_extract_all(',' || line, ',({_FIELD})', 1)] AS fields
-        FROM (SELECT file_id, unnest(lines) AS line, unnest(range(len(lines))) AS record_no FROM files)
+        FROM (
+            SELECT file_id, unnest(lines) AS line, unnest(range(len(lines))) AS record_no FROM files
+        )
     ), stems AS (
         SELECT file_id, fields AS header, list_transform(fields, lambda field, position: [coalesce(
             nullif(trim(regexp_replace(lower(field), '[^\pL\pN_]+', '_', 'g'), '_'), ''),

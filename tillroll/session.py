@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report generates more classes than the default cache of 100 holds, and an isolated class
+    # loader would have each of them compiled again for every session that a stream clones.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Header names need no ICU case tables, which take each JVM seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -3,9 +3,9 @@
 Spark's CSV source applies one schema by position to all files and does not number records, so it
 cannot serve independent senders. The splitting here is done by built-in expressions in the JVM.
 
-The dialect: commas, LF or CRLF, and no meaning for backslashes. A field that opens with a quote runs
-to its closing quote and may hold commas, line breaks and doubled quotes. A quote anywhere else is
-plain text. A byte-order mark and empty lines are ignored.
+The dialect: commas, LF or CRLF, and no meaning for backslashes. A field that opens with a quote
+runs to its closing quote and may hold commas, line breaks and doubled quotes. A quote anywhere else
+is plain text. A byte-order mark and empty lines are ignored.
 """
 
 from pyspark.sql import Column, DataFrame

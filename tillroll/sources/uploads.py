@@ -73,7 +73,7 @@ class Uploads:
         else:
             nearby = f"file_id BETWEEN {lowest} AND {highest}"
         keys = broadcast_if_small(keys, count)
-        return self.select(lambda frame: frame.where(nearby).join(keys, list(FILE_KEY), "left_semi"))
+        return self.select(lambda rows: rows.where(nearby).join(keys, list(FILE_KEY), "left_semi"))
 
     def union(self, other: "Uploads") -> "Uploads":
         """The uploads of two differently named sources, to be read in one pass."""
