@@ -35,6 +35,22 @@ def test_one_pass_fills_transactions_quarantine_and_log(spark, tmp_path):
     }
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
+    inbox = write_files(tmp_path / "load", {"a.csv": "revenue\n1\n"})
+    with pytest.raises(FileExistsError, match="Refusing to replace"):
+        ingest(uploads_in_folder(spark, inbox), str(tmp_path))
+    assert (tmp_path / "load/a.csv").exists()
+
+
+def test_an_oversized_workbook_is_logged_but_a_csv_file_is_still_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.uploads.MAX_BODY_BYTES", 5)
+    files = {"a.csv": "revenue\n1\n", "b.xlsx": workbook({"S": [["revenue"], [2]]})}
+    source = uploads_in_folder(spark, write_files(tmp_path / "in", files), whole_csv_bytes=5)
+    load = ingest(source, str(tmp_path))
+    assert_rows(load.uploads.select("status"), [("loaded",), ("too_large",)])
+    assert rows_of(load.transactions.select("revenue")) == [(1.0,)]
+
+
 def test_nothing_to_ingest(spark, tmp_path):
     load = ingest(uploads(spark, {}), str(tmp_path))
     assert load.transactions.isEmpty() and load.quarantine.isEmpty() and load.uploads.isEmpty()

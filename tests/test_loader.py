@@ -45,6 +45,23 @@ def test_reader_options_are_forwarded(spark, tmp_path):
     assert rows_of(df) == [("café\nnoir", 2)]
 
 
+def test_files_with_other_headers_are_not_read_by_position(spark, tmp_path):
+    files = {
+        "a.csv": "\N{BYTE ORDER MARK}Units,Net.Sales\n1,2\n",
+        "b.csv": "units,net.sales\n3,4\n",
+    }
+    assert_rows(load_csv(spark, write_files(tmp_path, files)).select("net_sales"), [(2,), (4,)])
+    write_files(tmp_path, {"c.csv": "Net.Sales,Units\n5,6\n"})
+    with pytest.raises(Exception, match="header does not conform"):
+        load_csv(spark, tmp_path).collect()
+
+
+@pytest.mark.parametrize("load", [load_data, load_csv])
+def test_empty_file_is_refused(spark, tmp_path, load):
+    with pytest.raises(ValueError, match="no file with a header"):
+        load(spark, write_files(tmp_path, {"a.csv": ""}))
+
+
 def test_workbook_sheet(spark, tmp_path):
     returns = [["Sold On", "Revenue", "Gift"], [at("2025-01-02 03:04:05"), -2.5, True]]
     write_files(tmp_path, {"a.xlsx": workbook({"Sales": [["Revenue"], [1]], "Returns": returns})})

@@ -163,10 +163,9 @@ def test_names_are_distinct_and_stable(headers):
     assert normalize_names(names) == names
 
 
-@pytest.mark.parametrize("icu", [True, False])
-def test_both_forms_of_the_header_rule_agree(spark, set_conf, icu):
-    set_conf("spark.sql.icu.caseMappings.enabled", icu)
-    rng, alphabet = random.Random(2), "aA_2 .É\N{COMBINING ACUTE ACCENT}İß²½備👍\N{NO-BREAK SPACE}\n"
+def test_both_forms_of_the_header_rule_agree(spark):
+    rng = random.Random(2)
+    alphabet = "aA_2 .É\N{COMBINING ACUTE ACCENT}İßΣǅⅧⒶ²½備👍\N{NO-BREAK SPACE}\n"
     rows = [
         (["".join(rng.choices(alphabet, k=rng.randint(0, 3))) for _ in range(rng.randint(0, 12))],)
         for _ in range(500)

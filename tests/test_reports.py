@@ -100,13 +100,14 @@ def test_folder_with_own_column_names_and_no_charts(spark, tmp_path, caplog):
     saved = run_report(spark, folder, str(tmp_path), roles, charts=False)
 
     (report,) = saved_documents(tmp_path)
-    assert saved.summary() == report["summary"] and report["summary"]["total_revenue"] == 40
+    assert saved.as_dict() == report and report["summary"]["total_revenue"] == 40
     months = [month["day"] for month in report["monthly_trend"]]
     assert months == ["2025-01-31", "2025-02-28", "2025-03-31"]
     assert report["top_products"][0]["item"] == "pan"
     assert "segment_area" in report and "segment_tier" not in report
     assert report["charts"] == []
-    assert {path.name for path in tmp_path.iterdir()} == {"in", "keep.txt", "load", "sales_report"}
+    visible = {path.name for path in tmp_path.glob("[!.]*")}
+    assert visible == {"in", "keep.txt", "load", "sales_report"}
     assert saved.load.quarantine.count() == saved.load.rejected.count() == 1
     assert "Skipping segments that the input lacks: tier" in caplog.text
     assert "Skipped 1 of 3 uploads" in caplog.text
@@ -137,6 +138,8 @@ def test_input_without_revenue_is_refused(spark, tmp_path):
     folder, output = write_files(tmp_path / "in", {"a.csv": "Takings\n1\n"}), str(tmp_path / "out")
     with pytest.raises(FileNotFoundError):
         run_report(spark, f"{folder}/absent.csv", output)
+    with pytest.raises(ValueError, match="lies inside the input"):
+        run_report(spark, folder, f"{folder}/out")
     for source in (folder, table(spark, "Takings double", [])):
         with pytest.raises(ValueError, match="columns: revenue. Available columns: takings"):
             run_report(spark, source, output)

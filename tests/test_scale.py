@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import uploads, workbook
-from tillroll import compute_metrics, uploads_in_table
+from tillroll import Roles, compute_metrics, uploads_in_table
 from tillroll.operators.report import report_documents
-from tillroll.plans.ingest import USUAL_ROLES, tag_rows
+from tillroll.plans.ingest import tag_rows
 from tillroll.queries import ledger
 from tillroll.queries.tables import read_table
 from tillroll.storage import new_work_folder, shared_folder
@@ -59,8 +59,9 @@ def test_the_report_is_built_without_rereading_or_joining(spark, sf_dir, explain
     assert not re.search("FileScan|Join|Cartesian", explain(report_documents(metrics)))
 
 
-def test_csv_is_parsed_in_compiled_jvm_code(spark, sf_dir, explain, static_plans):
-    rows = tag_rows(uploads_in_table(read_table(spark, sf_dir, "csv_uploads")), USUAL_ROLES)
+def test_even_wide_csv_is_parsed_in_compiled_jvm_code(spark, sf_dir, explain, static_plans):
+    wide = Roles(segments=[f"segment_{number}" for number in range(40)])
+    rows = tag_rows(uploads_in_table(read_table(spark, sf_dir, "csv_uploads")), wide)
     assert not re.search("Python|Arrow|Window", explain(rows))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
     assert max(map(int, sizes)) < JIT_LIMIT_BYTES

@@ -17,6 +17,7 @@ from tillroll.plans.report_job import DEFAULT_OUTPUT_DIR, run_report
 from tillroll.session import get_session
 from tillroll.sources.loader import open_uploads
 from tillroll.sources.uploads import Uploads
+from tillroll.storage import require_outside
 from tillroll.streaming.ingest import start_ingest, watch_folder, watch_table
 
 Job = Callable[[SparkSession, argparse.Namespace], dict]
@@ -27,9 +28,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = SparkSession.getActiveSession() or get_session()
     try:
-        outcome = options.job(SparkSession.getActiveSession() or get_session(), options)
-    except (FileNotFoundError, ValueError) as error:
+        require_outside(spark, options.output, options.input)
+        outcome = options.job(spark, options)
+    except (FileNotFoundError, FileExistsError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     print(json.dumps(outcome, indent=2, ensure_ascii=False))
 
@@ -45,7 +48,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> dict:
         sheet=options.sheet,
         exported_text=options.exported_text,
     )
-    return {"report": report.path, "summary": report.summary(), "charts": report.charts}
+    return {"report": report.path, "summary": report.as_dict()["summary"], "charts": report.charts}
 
 
 def _report_each(spark: SparkSession, options: argparse.Namespace) -> dict:

@@ -1,6 +1,6 @@
 """Small DataFrame helpers that the operators, readers and jobs share."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
@@ -62,14 +62,17 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def compiled_piecewise(values: Sequence[Column]) -> list[Column]:
-    """Have Spark compile a projection of many long expressions into many short methods.
+def compiled_piecewise(values: Mapping[str, Column]) -> list[Column]:
+    """Name many long expressions, and have Spark compile their projection into short methods.
 
     Whole-stage code generation would put them all in one, and the JVM only interprets a method of
     more than 8,000 bytes. A single higher-order function is enough to opt a projection out.
     """
     always = F.expr("exists(array(true), flag -> flag)")
-    return [F.when(always, value) for value in values[:1]] + list(values[1:])
+    return [
+        (value if index else F.when(always, value)).alias(name)
+        for index, (name, value) in enumerate(values.items())
+    ]
 
 
 def shared_by_branches(aggregate: DataFrame) -> DataFrame:

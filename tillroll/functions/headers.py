@@ -5,6 +5,7 @@ many files at once.
 """
 
 import re
+import string
 from collections.abc import Iterable
 from itertools import count
 
@@ -36,11 +37,17 @@ def normalize_names(headers: Iterable[str]) -> list[str]:
     return list(names)
 
 
+def lower_case(text: Column) -> Column:
+    """``lower``, but called only for non-ASCII capitals: its first use costs each JVM seconds."""
+    plain = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(plain.rlike(r"[\p{IsUppercase}\p{IsTitlecase}]"), F.lower(text)).otherwise(plain)
+
+
 def normalize_name_array(headers: Column) -> Column:
     """Apply ``normalize_names`` to a column of string arrays."""
 
     def stem(header: Column, index: Column) -> Column:
-        words = F.regexp_replace(F.lower(header), r"[^\p{L}\p{N}_]+", "_")
+        words = F.regexp_replace(lower_case(header), r"[^\p{L}\p{N}_]+", "_")
         name = F.btrim(words, F.lit("_"))
         return F.when(name != "", name).otherwise(F.format_string("column_%s", index + 1))
 

@@ -25,7 +25,7 @@ from tillroll.sources.layout import (
 )
 from tillroll.sources.loader import UNSUPPORTED_FORMAT_MESSAGE
 from tillroll.sources.uploads import Uploads
-from tillroll.storage import child
+from tillroll.storage import child, claim
 
 # The columns that outlets usually send.
 USUAL_ROLES = Roles(segments=("region", "channel"))
@@ -95,10 +95,10 @@ def ingest(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Loa
     Columns are matched by normalized name and are null where a file lacks them. Repeated records
     and re-uploads all stay. No bad file or record stops the job.
     """
-    load = Load(uploads.spark, output_dir, roles)
     writer = tag_rows(uploads, roles).write.option("partitionOverwriteMode", "static")
-    writer.parquet(load.path, mode="overwrite", partitionBy=TABLE)
-    return load
+    path = claim(uploads.spark, output_dir, LOAD_FOLDER)
+    writer.parquet(path, mode="overwrite", partitionBy=TABLE)
+    return Load(uploads.spark, output_dir, roles)
 
 
 def tag_rows(uploads: Uploads, roles: Roles) -> DataFrame:
@@ -143,6 +143,7 @@ def verdict(uploads: Uploads, roles: Roles | None = None) -> list[Column]:
             UNSUPPORTED_FORMAT_MESSAGE, suffix_of("file_path"), supported
         ),
         Status.UNREADABLE: "The content is damaged or is not of the format that the suffix names",
+        Status.TOO_LARGE: "The file is too large to be read whole; load it as CSV in a batch job",
         Status.EMPTY: "The file has no header",
         Status.MISSING_SHEET: f"The workbook has no sheet named {uploads.sheet!r}",
     }

@@ -17,7 +17,7 @@ from tillroll.sinks.tables import export_charts
 from tillroll.sources.layout import Status, has_column, has_status
 from tillroll.sources.loader import open_source
 from tillroll.sources.uploads import Uploads
-from tillroll.storage import child
+from tillroll.storage import child, require_outside
 
 DEFAULT_OUTPUT_DIR = "output"
 
@@ -42,9 +42,9 @@ class SavedReport:
     charts: list[str]
     load: Load | None
 
-    def summary(self) -> dict:
-        """The headline figures as saved."""
-        return self.documents.where(F.col(SUMMARY).isNotNull()).select(SUMMARY).first()[0].asDict()
+    def as_dict(self) -> dict:
+        """The saved report, without the continuations of very long segments."""
+        return self.documents.where(F.col(SUMMARY).isNotNull()).first().asDict(recursive=True)
 
     def records(self) -> DataFrame:
         """The saved report as one row per record."""
@@ -80,6 +80,7 @@ def run_report(
     """
     roles = roles.normalized()
     if not isinstance(source, (Uploads, DataFrame)):
+        require_outside(spark, output_dir, source)
         source = open_source(spark, source, sheet)
     if isinstance(source, Uploads):
         load = ingest(source, output_dir, roles)

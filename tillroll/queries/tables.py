@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.report_job import SavedReport
-from tillroll.storage import child
+from tillroll.storage import child, require_path
 
 # A user name in the exports, although it sounds like a date.
 NOT_DATES = ("updated_by",)
@@ -16,8 +16,10 @@ def table_path(sf_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """Read a table of the data folder."""
-    return spark.read.parquet(table_path(sf_dir, name))
+    """Read a table of the data folder. Raises ``FileNotFoundError`` if it is not there."""
+    path = table_path(sf_dir, name)
+    require_path(spark, path)
+    return spark.read.parquet(path)
 
 
 def report_listing(report: SavedReport) -> DataFrame:

@@ -19,8 +19,6 @@ SETTINGS = {
     # loader would have each of them compiled again for every session that a stream clones.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Header names need no ICU case tables, which take each JVM seconds to load.
-    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

@@ -1 +1 @@
-"""Writers. Each replaces only a subfolder that it names itself, never the folder it is given."""
+"""Writers. Each replaces only its own earlier output, in a subfolder of the folder it is given."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.frames import column
-from tillroll.storage import child
+from tillroll.storage import claim
 
 REPORT_FOLDER = "sales_report"
 
@@ -16,7 +16,7 @@ def write_report(documents: DataFrame, folder: str, omit_null_sections: bool = F
     Nulls are spelled out. With ``omit_null_sections``, a document has no key for a section that is
     null as a whole, which tells "this file has no such column" from "no values".
     """
-    path, schema = child(folder, REPORT_FOLDER), documents.schema
+    path, schema = claim(documents.sparkSession, folder, REPORT_FOLDER), documents.schema
     if omit_null_sections:
         # The writer's option to omit nulls applies at every depth, but not inside a variant.
         nested = [f.name for f in schema if isinstance(f.dataType, (T.ArrayType, T.StructType))]

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from tillroll.frames import run_concurrently
 from tillroll.functions.headers import normalize_names
-from tillroll.storage import child
+from tillroll.storage import child, claim
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Replace the table ``name`` in ``folder`` and return a reader of what was stored."""
-    path = child(folder, name)
+    path = claim(df.sparkSession, folder, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

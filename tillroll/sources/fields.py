@@ -56,7 +56,7 @@ def typed_fields(
     A value is null if the file or the record lacks the column.
     """
     # Parsers mention their input several times, so it is looked up in a step of its own.
-    looked_up, values = {}, []
+    looked_up, values = {}, {}
     for number, (name, column_type) in enumerate(types.items()):
         text, time, index = f"_text_{number}", f"_time_{number}", field_index(name)
         looked_up[text] = F.get("fields", index)
@@ -64,9 +64,9 @@ def typed_fields(
         if column_type == ColumnType.TIMESTAMP:
             looked_up[time] = F.get("times", index)
             value = F.coalesce(time, value)
-        values.append(value)
-    named = [value.alias(name) for name, value in zip(types, compiled_piecewise(values))]
-    return records.withColumns(looked_up).select(*keep, *named)
+        values[name] = value
+    texts = records.select("*", *compiled_piecewise(looked_up))
+    return texts.select(*keep, *compiled_piecewise(values))
 
 
 def field_index(name: str) -> Column:

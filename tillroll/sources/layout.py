@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.frames import computed_once, sql_text
-from tillroll.functions.headers import normalize_name_array
+from tillroll.functions.headers import lower_case, normalize_name_array
 
 CSV = ".csv"
 XLSX = ".xlsx"
@@ -53,6 +53,7 @@ class Status(StrEnum):
     EMPTY = "empty"
     UNREADABLE = "unreadable"
     UNSUPPORTED = "unsupported"
+    TOO_LARGE = "too_large"
     MISSING_SHEET = "missing_sheet"
     MISSING_REVENUE = "missing_revenue"
 
@@ -79,7 +80,7 @@ def column_names() -> Column:
 
 def suffix_of(path: Column | str) -> Column:
     """The last segment of a path from its last dot on, in lower case; empty without a dot."""
-    return F.lower(F.regexp_extract(path, r"\.[^./]*+\z", 0))
+    return lower_case(F.regexp_extract(path, r"\.[^./]*+\z", 0))
 
 
 def with_column_names(files: DataFrame) -> DataFrame:

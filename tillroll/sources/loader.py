@@ -24,6 +24,7 @@ from tillroll.storage import is_file, require_path, stage
 
 PARQUET = ".parquet"
 UNSUPPORTED_FORMAT_MESSAGE = "Unsupported file format '%s'. Supported formats: %s"
+_NO_HEADER_MESSAGE = "Found no file with a header at %s"
 
 # More distinct names than this mean that files lack a header, not that the table is so wide.
 MAX_COLUMNS = 1_000
@@ -87,11 +88,12 @@ def load_data(
 
     # Checking, inferring and reading are three passes, so the files are parsed only once.
     records = stage(source.records().drop("header", "record"))
-    failed = records.where(has_status(Status.UNREADABLE, Status.MISSING_SHEET))
+    failed = records.where(has_status(Status.UNREADABLE, Status.TOO_LARGE, Status.MISSING_SHEET))
     if example := failed.select("file_path", "status").first():
         raise ValueError(f"Cannot load {example.file_path}: {example.status}")
-    column_types = _inferred(record_cells(records), not_dates) | dict(types or {})
-    return typed_fields(records.where(is_kind(Kind.DATA)), column_types)
+    if not (inferred := _inferred(record_cells(records), not_dates)):
+        raise ValueError(_NO_HEADER_MESSAGE % path)
+    return typed_fields(records.where(is_kind(Kind.DATA)), inferred | dict(types or {}))
 
 
 def load_csv(
@@ -104,23 +106,29 @@ def load_csv(
 ) -> DataFrame:
     """Load CSV files that share one header through Spark's own CSV source.
 
-    This is the cheapest way to read a very large export: files split without a shuffle, unused
-    columns are skipped, and naming every column in ``types`` saves the inference scan. In return,
-    columns are matched by position, surplus fields are cut off, and line breaks inside quotes need
-    ``multiLine=True``, which makes one task read each file.
+    This is the cheapest way to read a very large export: files split without a shuffle, and naming
+    every column in ``types`` saves the inference scan. In return, columns are matched by position,
+    surplus fields are cut off, and line breaks inside quotes need ``multiLine=True``, which makes
+    one task read each file.
     """
     require_path(spark, path)
     options = {"escape": '"', **options}
-    header = spark.read.options(**options).csv(str(path), header=False).first() or []
-    names = normalize_names(cell or "" for cell in header)
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    text = spark.read.options(**options).csv(str(path), schema, header=True)
+    first_record = spark.read.options(**options).csv(str(path), header=False).first()
+    if first_record is None:
+        raise ValueError(_NO_HEADER_MESSAGE % path)
+    header = [cell or "" for cell in first_record]
+    names = normalize_names(header)
+    # Spark refuses a file whose header differs, provided that the header can serve as a schema.
+    checkable = all(header) and len({cell.lower() for cell in header}) == len(header)
+    fields = [T.StructField(name, T.StringType()) for name in (header if checkable else names)]
+    reader = spark.read.option("enforceSchema", not checkable).options(**options)
+    text = reader.csv(str(path), T.StructType(fields), header=True).toDF(*names)
 
     column_types = dict(types or {})
     if undeclared := [name for name in names if name not in column_types]:
         column_types |= _inferred(table_cells(text.select(undeclared)), not_dates)
-    values = [parse_as(column(name), column_types.get(name, ColumnType.EMPTY)) for name in names]
-    return text.select(*compiled_piecewise(values)).toDF(*names)
+    values = {n: parse_as(column(n), column_types.get(n, ColumnType.EMPTY)) for n in names}
+    return text.select(*compiled_piecewise(values))
 
 
 def _holds_only_parquet(spark: SparkSession, path: str) -> bool:

@@ -25,6 +25,8 @@ WORKBOOK_UPLOAD_SCHEMA = _TABLE_SCHEMA.format("binary")
 
 # A longer CSV file in a folder is read in blocks rather than as one value.
 WHOLE_CSV_BYTES = 64 * 2**20
+# Spark cannot hold more in one value. Only a workbook or a streamed file has to fit in one.
+MAX_BODY_BYTES = 2_000_000_000
 # Most file ids to spell out in a filter.
 _LISTED_IDS = 10_000
 
@@ -35,9 +37,9 @@ class Uploads:
 
     Attributes:
         bodies: The ``IDENTITY`` columns, ``file_size``, ``file_body`` and ``file_format``. The
-            format is the file's suffix, or null if its source does not take that suffix.
+            format is the file's suffix, or else the ``Status`` that keeps it from being read.
         scan_tasks: How many tasks read ``bodies``.
-        formats: The values of ``file_format`` that can occur.
+        formats: The suffixes that are read.
         sheet: The exact name of the workbook sheet to read, or None for the first tab.
         long_csv: Further CSV files, too long to be held in ``bodies``.
     """
@@ -96,7 +98,7 @@ class Uploads:
             parts.append(csv_text.read_files(self._of_format(CSV)))
         if XLSX in self.formats:
             parts.append(workbooks.read_files(self._of_format(XLSX), self.scan_tasks, self.sheet))
-        return union_all([*parts, self._unsupported()])
+        return union_all([*parts, self._unread()])
 
     def records(self) -> DataFrame:
         """One row per upload and one per record below its header; see ``layout``."""
@@ -105,7 +107,7 @@ class Uploads:
             parts.append(workbooks.read_records(self._of_format(XLSX), self.scan_tasks, self.sheet))
         if CSV in self.formats:
             parts.append(csv_text.read_records(self._of_format(CSV), self.scan_tasks))
-        unsupported = self._unsupported().selectExpr(
+        unread = self._unread().selectExpr(
             "*",
             "0L AS record_no",
             "string(NULL) AS record",
@@ -116,14 +118,14 @@ class Uploads:
             .when(F.expr("size(fields) > column_count"), Kind.TOO_MANY_FIELDS)
             .otherwise(Kind.DATA)
         )
-        return union_all([*parts, unsupported]).select("*", computed_once(kind).alias("kind"))
+        return union_all([*parts, unread]).select("*", computed_once(kind).alias("kind"))
 
     def _of_format(self, suffix: str) -> DataFrame:
         return self.bodies.where(F.col("file_format") == suffix)
 
-    def _unsupported(self) -> DataFrame:
-        others = self.bodies.where("file_format IS NULL")
-        return others.select(*IDENTITY, F.lit(Status.UNSUPPORTED).alias("status"))
+    def _unread(self) -> DataFrame:
+        others = self.bodies.where(~F.col("file_format").isin(*self.formats))
+        return others.selectExpr(*IDENTITY, "file_format AS status")
 
 
 def uploads_in_table(
@@ -170,7 +172,7 @@ def uploads_in_folder(
     require_path(spark, path)
     found = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
     bodies = file_bodies(found, source)
-    is_long = F.col("file_format").eqNullSafe(CSV) & (F.col("file_size") > whole_csv_bytes)
+    is_long = _has_suffix(F.col("file_path"), CSV) & (F.col("file_size") > whole_csv_bytes)
     with_content, long_files = bodies.agg(F.count("*"), F.count_if(is_long)).first()
 
     whole, (urls, listed) = bodies.where(~is_long), listed_files(found)
@@ -188,12 +190,18 @@ def uploads_in_folder(
 
 def file_bodies(found: DataFrame, source: str = FOLDER_SOURCE) -> DataFrame:
     """Shape the rows of Spark's ``binaryFile`` source, batch or streaming, for ``Uploads``."""
-    return found.select(*_described_by_metadata(source), F.col("content").alias("file_body"))
+    files = found.select(*_described_by_metadata(source), F.col("content").alias("file_body"))
+    too_large = F.when(F.col("file_size") > MAX_BODY_BYTES, Status.TOO_LARGE)
+    return files.withColumn("file_format", F.coalesce(too_large, "file_format"))
+
+
+def _has_suffix(path: Column, suffix: str) -> Column:
+    return path.rlike(rf"(?i){re.escape(suffix)}\z")
 
 
 def _format_among(formats: Sequence[str], path: Column) -> Column:
-    matches = (F.when(path.rlike(rf"(?i){re.escape(suffix)}\z"), suffix) for suffix in formats)
-    return F.coalesce(*matches).alias("file_format")
+    matches = (F.when(_has_suffix(path, suffix), suffix) for suffix in formats)
+    return F.coalesce(*matches, F.lit(Status.UNSUPPORTED)).alias("file_format")
 
 
 def _described_by_metadata(source: str) -> list[Column]:

@@ -52,6 +52,32 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """Return the path of an output that a job may replace.
+
+    The first claim leaves a hidden marker beside it. Anything of that name without the marker is
+    someone else's, and raises ``FileExistsError`` rather than being overwritten.
+    """
+    location, marker = child(folder, name), child(folder, f".{name}.tillroll")
+    if not is_file(spark, marker):
+        file_system, path = _resolve(spark, location)
+        if file_system.exists(path):
+            raise FileExistsError(f"Refusing to replace {location}, which tillroll did not write")
+        create_marker(spark, marker)
+    return location
+
+
+def require_outside(spark: SparkSession, output_dir: str, input_path: str) -> None:
+    """Raise ``ValueError`` if a job would find its own output among its input."""
+
+    def qualified(location: str) -> str:
+        file_system, path = _resolve(spark, location)
+        return child(file_system.makeQualified(path).toString(), "")
+
+    if qualified(output_dir).startswith(qualified(input_path)):
+        raise ValueError(f"The output folder {output_dir} lies inside the input {input_path}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Return the fully qualified paths that a path or glob pattern names."""
     file_system, path = _resolve(spark, pattern)
@@ -91,5 +117,5 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
