@@ -60,7 +60,10 @@ def test_batches_and_a_rerun(spark, tmp_path, delivery, batches):
     [[[10, 9, 8, 7, 6, 5], [4, 3, 2, 1]], [[1, 3, 4, 6], [2, 5, 7, 8], [8, 9, 10]]],
     ids=["newest first", "a whole batch is superseded"],
 )
-def test_order_of_arrival_does_not_matter(spark, tmp_path, delivery, deliveries):
+def test_order_of_arrival_does_not_matter(spark, tmp_path, delivery, deliveries, monkeypatch):
+    # Behave as if the batches were too large to list or to broadcast.
+    monkeypatch.setattr("tillroll.sources.selection.LISTED_IDS", 0)
+    monkeypatch.setattr("tillroll.frames.BROADCAST_ROWS", 0)
     for file_ids in deliveries:
         CurrentFilesTable(spark, str(tmp_path)).load(delivery(file_ids))
     assert_complete(spark, tmp_path)

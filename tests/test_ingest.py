@@ -43,7 +43,7 @@ def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
 
 
 def test_an_oversized_workbook_is_logged_but_a_csv_file_is_still_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillroll.sources.uploads.MAX_BODY_BYTES", 5)
+    monkeypatch.setattr("tillroll.sources.folders.MAX_BODY_BYTES", 5)
     files = {"a.csv": "revenue\n1\n", "b.xlsx": workbook({"S": [["revenue"], [2]]})}
     source = uploads_in_folder(spark, write_files(tmp_path / "in", files), whole_csv_bytes=5)
     load = ingest(source, str(tmp_path))
@@ -51,6 +51,11 @@ def test_an_oversized_workbook_is_logged_but_a_csv_file_is_still_read(spark, tmp
     assert rows_of(load.transactions.select("revenue")) == [(1.0,)]
 
 
+def test_sources_that_are_read_together_need_different_names(spark):
+    with pytest.raises(ValueError, match="different names"):
+        uploads(spark, {}).union(uploads(spark, {}))
+
+
 def test_nothing_to_ingest(spark, tmp_path):
     load = ingest(uploads(spark, {}), str(tmp_path))
     assert load.transactions.isEmpty() and load.quarantine.isEmpty() and load.uploads.isEmpty()

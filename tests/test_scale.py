@@ -6,12 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import uploads, workbook
-from tillroll import Roles, compute_metrics, uploads_in_table
+from tests.builders import uploads, workbook, write_files
+from tillroll import Roles, compute_metrics, uploads_in_folder, uploads_in_table
 from tillroll.operators.report import report_documents
 from tillroll.plans.ingest import tag_rows
 from tillroll.queries import ledger
 from tillroll.queries.tables import read_table
+from tillroll.sources.layout import SUPPORTED_FORMATS
 from tillroll.storage import new_work_folder, shared_folder
 
 # The JVM never compiles a method with more bytecode than this, and runs it several times slower.
@@ -67,6 +68,25 @@ def test_even_wide_csv_is_parsed_in_compiled_jvm_code(spark, sf_dir, explain, st
     assert max(map(int, sizes)) < JIT_LIMIT_BYTES
 
 
+@pytest.mark.parametrize("formats", [None, SUPPORTED_FORMATS])
+def test_a_reader_skips_tables_without_its_format(spark, sf_dir, explain, static_plans, formats):
+    texts, books = (
+        uploads_in_table(read_table(spark, sf_dir, name), name, formats)
+        for name in ("csv_uploads", "workbook_uploads")
+    )
+    scans = re.findall(r"FileScan parquet \[[^\]]*file_body", explain(texts.union(books).records()))
+    assert len(scans) == 4, "each table is read once for its small files and once for its large"
+
+
+def test_unselected_files_of_a_folder_are_never_opened(spark, tmp_path):
+    files = {f"{name}.csv": "revenue\n" + "1\n" * len(name) for name in ("a", "b", "long", "other")}
+    found = uploads_in_folder(spark, write_files(tmp_path, files), whole_csv_bytes=12)
+    selected = found.only(found.where("file_path RLIKE '/(a|long).csv'").keys())
+    (tmp_path / "b.csv").unlink()
+    (tmp_path / "other.csv").unlink()
+    assert selected.records().where("record_no > 0").count() == 5
+
+
 @pytest.mark.parametrize("suffix", ["csv", "xlsx"])
 def test_one_dominant_file_is_spread_over_many_tasks(spark, suffix):
     amounts = range(1_000_000, 1_060_000)

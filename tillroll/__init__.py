@@ -14,8 +14,9 @@ from tillroll.plans.ingest import Load, ingest
 from tillroll.plans.per_file_reports import report_each_upload
 from tillroll.plans.report_job import SavedReport, run_report
 from tillroll.session import get_session
+from tillroll.sources.folders import uploads_in_folder
 from tillroll.sources.loader import load_csv, load_data
-from tillroll.sources.uploads import Uploads, uploads_in_folder, uploads_in_table
+from tillroll.sources.uploads import Uploads, uploads_in_table
 
 __version__ = "0.1.0"
 

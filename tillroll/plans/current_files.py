@@ -12,7 +12,6 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +68,7 @@ class CurrentFilesTable:
         new_uploads, range_ends = uploads.keys().agg(F.count("*"), quantiles).first()
         if new_uploads:
             for in_range in _id_ranges(sorted(set(range_ends))[:-1]):
-                self._load_batch(uploads.select(methodcaller("where", in_range)))
+                self._load_batch(uploads.where(in_range))
         return new_uploads
 
     def summary(self) -> DataFrame:
@@ -107,7 +106,7 @@ class CurrentFilesTable:
         def still_current(frame: DataFrame) -> DataFrame:
             return frame.join(their_keys, list(FILE_KEY), "left_anti")
 
-        new_rows = transactions_of(uploads.select(still_current), self._roles)
+        new_rows = still_current(transactions_of(uploads, self._roles))
         steps = [partial(write_table, new_rows, self._rows_path, partition)]
         if stale := set(their_batches) - {batch}:
             kept = still_current(self.transactions.where(F.col(_BATCH).isin(stale)))

@@ -15,7 +15,8 @@ from tillroll.plans.report_job import run_report
 from tillroll.queries.tables import NOT_DATES, read_table, report_listing, table_path
 from tillroll.sinks.tables import write_table
 from tillroll.sources.fields import infer_types, record_cells
-from tillroll.sources.uploads import SUPPORTED_FORMATS, Uploads, uploads_in_table
+from tillroll.sources.layout import SUPPORTED_FORMATS
+from tillroll.sources.uploads import Uploads, uploads_in_table
 from tillroll.storage import new_work_folder
 
 CSV_UPLOADS = "csv_uploads"

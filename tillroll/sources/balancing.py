@@ -12,21 +12,20 @@ def count_scan_tasks(scan: DataFrame) -> int:
     return 0 if scan.isStreaming else scan.rdd.getNumPartitions()
 
 
+def widen(uploads: DataFrame, scan_tasks: int) -> DataFrame:
+    """Leave files where they are read, unless the input is too small to give each core a task."""
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    return uploads.repartition(cores, "file_id") if scan_tasks < cores else uploads
+
+
 def split_by_size(
     uploads: DataFrame, large_bytes: int, scan_tasks: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Separate uploads that one task parses whole from those to be cut up and ``spread``.
-
-    Small files are parsed where they are read. They are shuffled only when the input is too small
-    to give each core a task.
-    """
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    if scan_tasks >= cores * _BUSY_TASKS_PER_CORE:
+    """Separate uploads that one task parses whole from those to be cut up and ``spread``."""
+    if scan_tasks >= uploads.sparkSession.sparkContext.defaultParallelism * _BUSY_TASKS_PER_CORE:
         large_bytes *= _BUSY_SIZE_FACTOR
     small = uploads.where(f"file_size <= {large_bytes} OR file_size IS NULL")
-    if scan_tasks < cores:
-        small = small.repartition(cores, "file_id")
-    return small, uploads.where(f"file_size > {large_bytes}")
+    return widen(small, scan_tasks), uploads.where(f"file_size > {large_bytes}")
 
 
 def spread(chunks: DataFrame) -> DataFrame:

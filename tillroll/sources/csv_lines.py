@@ -8,7 +8,8 @@ A line or a block acts on the quoting state like a function, given by its two ou
 if it begins outside quotes, and ``_ends_1`` if it begins inside. Each is 1 for "ends inside".
 """
 
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,26 +17,40 @@ from pyspark.sql import functions as F
 from tillroll.frames import broadcast_if_small, union_all
 from tillroll.sources.csv_text import ends_inside_quotes, split_fields, with_header
 from tillroll.sources.layout import IDENTITY, Status, has_status
+from tillroll.sources.selection import FileSelection
 from tillroll.storage import checkpoint, stage
 
 _BLOCK = ["file_id", "block"]
 _STATES = (0, 1)
 
 
-class LongCsvFiles(NamedTuple):
-    """The files frame and the records frame of some long CSV files."""
+@dataclass(frozen=True)
+class LongCsvFiles:
+    """Long CSV files of one source. The first call of either method runs Spark jobs.
 
-    files: DataFrame
-    records: DataFrame
+    Attributes:
+        listing: The ``IDENTITY`` of the files to read.
+        lines: A scan that covers them: ``IDENTITY``, each ``line`` without its LF, and the
+            ``block`` of the file in which it is read.
+    """
 
+    listing: DataFrame
+    lines: DataFrame
 
-def read_long_files(lines: DataFrame) -> LongCsvFiles:
-    """Assemble lines into records. Runs Spark jobs when called.
+    def files(self) -> DataFrame:
+        return self._files_and_records[0]
 
-    Args:
-        lines: The ``IDENTITY`` of each file, its ``line`` values without the LF, the ``block`` in
-            which each was read, and a ``line_id`` that ascends within the block.
-    """
+    def records(self) -> DataFrame:
+        return self._files_and_records[1]
+
+    @cached_property
+    def _files_and_records(self) -> tuple[DataFrame, DataFrame]:
+        wanted = FileSelection(self.listing)
+        in_order = wanted.prune(self.lines).withColumn("line_id", F.monotonically_increasing_id())
+        return _read(wanted.match(in_order))
+
+
+def _read(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Storing the lines fixes the block boundaries for the passes that follow.
     tracked = stage(_follow_blocks(lines.select(*IDENTITY, "block", "line_id", "line")))
     blocks = checkpoint(_resolve_blocks(tracked))
@@ -49,7 +64,7 @@ def read_long_files(lines: DataFrame) -> LongCsvFiles:
     data = records.where("record_no > 0").join(headers, _BLOCK).drop("block")
     file_rows = files.withColumn("record_no", F.lit(0).cast("long"))
     data_rows = data.withColumn("fields", split_fields("record"))
-    return LongCsvFiles(files, union_all([file_rows, data_rows]))
+    return files, union_all([file_rows, data_rows])
 
 
 def _state_before(in_order: WindowSpec, initial: int) -> Column:

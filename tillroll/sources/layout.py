@@ -21,6 +21,8 @@ Each upload, even a rejected one, also has a row with ``record_no`` 0 that stand
 itself. That lets one pass yield both the data and the log of what happened to each file.
 """
 
+import re
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,7 @@ from tillroll.functions.headers import lower_case, normalize_name_array
 
 CSV = ".csv"
 XLSX = ".xlsx"
+SUPPORTED_FORMATS = (CSV, XLSX)
 
 FILE_KEY = ("file_source", "file_id")
 IDENTITY = (*FILE_KEY, "file_path", "uploaded_at")
@@ -83,6 +86,15 @@ def suffix_of(path: Column | str) -> Column:
     return lower_case(F.regexp_extract(path, r"\.[^./]*+\z", 0))
 
 
+def format_among(formats: Sequence[str], path: Column) -> Column:
+    """The one of ``formats`` that a path ends in, in any case, or else ``Status.UNSUPPORTED``."""
+    # Through CASE, unlike coalesce, the optimizer can tell that a reader has nothing to scan.
+    chosen = F.lit(Status.UNSUPPORTED)
+    for suffix in formats:
+        chosen = F.when(path.rlike(rf"(?i){re.escape(suffix)}\z"), suffix).otherwise(chosen)
+    return chosen
+
+
 def with_column_names(files: DataFrame) -> DataFrame:
     """Add ``columns`` and ``column_count`` to rows that have a ``header``.
 

@@ -18,8 +18,9 @@ from tillroll.sources.fields import (
     table_cells,
     typed_fields,
 )
+from tillroll.sources.folders import uploads_in_folder
 from tillroll.sources.layout import CSV, XLSX, Kind, Status, has_status, is_kind
-from tillroll.sources.uploads import Uploads, uploads_in_folder, uploads_in_table
+from tillroll.sources.uploads import Uploads, uploads_in_table
 from tillroll.storage import is_file, require_path, stage
 
 PARQUET = ".parquet"

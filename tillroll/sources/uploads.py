@@ -1,35 +1,31 @@
-"""Uploads: whole files from many senders, found in a drop folder or stored in a table."""
+"""Uploads: whole files from many senders, each with a header of its own."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.frames import broadcast_if_small, computed_once, union_all
-from tillroll.functions.parsing import epoch_to_timestamp
+from tillroll.frames import computed_once, union_all
 from tillroll.sources import csv_text, workbooks
 from tillroll.sources.balancing import count_scan_tasks
-from tillroll.sources.csv_lines import LongCsvFiles, read_long_files
-from tillroll.sources.layout import CSV, FILE_KEY, IDENTITY, XLSX, Kind, Status
-from tillroll.storage import checkpoint, listed_files, require_path
-
-SUPPORTED_FORMATS = (CSV, XLSX)
-FOLDER_SOURCE = "folder"
+from tillroll.sources.csv_lines import LongCsvFiles
+from tillroll.sources.layout import (
+    CSV,
+    FILE_KEY,
+    IDENTITY,
+    SUPPORTED_FORMATS,
+    XLSX,
+    Kind,
+    format_among,
+)
+from tillroll.sources.selection import FileSelection
 
 _TABLE_SCHEMA = "file_id bigint, file_path string, uploaded_at timestamp_ntz, file_body {}"
 CSV_UPLOAD_SCHEMA = _TABLE_SCHEMA.format("string")
 WORKBOOK_UPLOAD_SCHEMA = _TABLE_SCHEMA.format("binary")
 
-# A longer CSV file in a folder is read in blocks rather than as one value.
-WHOLE_CSV_BYTES = 64 * 2**20
-# Spark cannot hold more in one value. Only a workbook or a streamed file has to fit in one.
-MAX_BODY_BYTES = 2_000_000_000
-# Most file ids to spell out in a filter.
-_LISTED_IDS = 10_000
-
 
 @dataclass(frozen=True)
 class Uploads:
@@ -38,13 +34,15 @@ class Uploads:
     Attributes:
         bodies: The ``IDENTITY`` columns, ``file_size``, ``file_body`` and ``file_format``. The
             format is the file's suffix, or else the ``Status`` that keeps it from being read.
-        scan_tasks: How many tasks read ``bodies``.
+        sources: The values of ``file_source``.
+        scan_tasks: How many tasks read ``bodies``; of several sources, the smallest.
         formats: The suffixes that are read.
         sheet: The exact name of the workbook sheet to read, or None for the first tab.
         long_csv: Further CSV files, too long to be held in ``bodies``.
     """
 
     bodies: DataFrame
+    sources: Sequence[str]
     scan_tasks: int
     formats: Sequence[str] = SUPPORTED_FORMATS
     sheet: str | None = None
@@ -54,55 +52,18 @@ class Uploads:
     def spark(self) -> SparkSession:
         return self.bodies.sparkSession
 
-    def select(self, narrow: Callable[[DataFrame], DataFrame]) -> "Uploads":
-        """The uploads that a filter or semi-join on their ``IDENTITY`` columns keeps."""
-        long_csv = [LongCsvFiles(*map(narrow, frames)) for frames in self.long_csv]
-        return replace(self, bodies=narrow(self.bodies), long_csv=long_csv)
-
-    def keys(self) -> DataFrame:
-        """The ``FILE_KEY`` of every upload. No file body is read."""
-        parts = [self.bodies, *(long.files for long in self.long_csv)]
-        return union_all(part.select(*FILE_KEY) for part in parts)
-
-    def only(self, keys: DataFrame) -> "Uploads":
-        """The uploads whose ``FILE_KEY`` is among ``keys``. Runs Spark jobs when called."""
-        keys = checkpoint(keys.select(*FILE_KEY))
-        count, lowest, highest = keys.selectExpr("count(*)", "min(file_id)", "max(file_id)").first()
-        # A join discards files after they are read, whereas these conditions reach the scan.
-        if count <= _LISTED_IDS:
-            ids = ", ".join(str(key.file_id) for key in keys.collect())
-            nearby = f"file_id IN ({ids or 'NULL'})"
-        else:
-            nearby = f"file_id BETWEEN {lowest} AND {highest}"
-        keys = broadcast_if_small(keys, count)
-        return self.select(lambda rows: rows.where(nearby).join(keys, list(FILE_KEY), "left_semi"))
-
-    def union(self, other: "Uploads") -> "Uploads":
-        """The uploads of two differently named sources, to be read in one pass."""
-        if other.sheet != self.sheet:
-            raise ValueError("Uploads that are read together must name the same sheet")
-        as_bytes = F.col("file_body").cast("binary")
-        bodies = union_all(part.bodies.withColumn("file_body", as_bytes) for part in (self, other))
-        return Uploads(
-            bodies,
-            self.scan_tasks + other.scan_tasks,
-            formats=tuple(dict.fromkeys([*self.formats, *other.formats])),
-            sheet=self.sheet,
-            long_csv=(*self.long_csv, *other.long_csv),
-        )
-
     def files(self) -> DataFrame:
         """One row per upload with its status and header; see ``layout``."""
-        parts = [long.files for long in self.long_csv]
-        if CSV in self.formats:
-            parts.append(csv_text.read_files(self._of_format(CSV)))
+        parts = [long.files() for long in self.long_csv]
         if XLSX in self.formats:
             parts.append(workbooks.read_files(self._of_format(XLSX), self.scan_tasks, self.sheet))
+        if CSV in self.formats:
+            parts.append(csv_text.read_files(self._of_format(CSV)))
         return union_all([*parts, self._unread()])
 
     def records(self) -> DataFrame:
         """One row per upload and one per record below its header; see ``layout``."""
-        parts = [long.records for long in self.long_csv]
+        parts = [long.records() for long in self.long_csv]
         if XLSX in self.formats:
             parts.append(workbooks.read_records(self._of_format(XLSX), self.scan_tasks, self.sheet))
         if CSV in self.formats:
@@ -120,6 +81,40 @@ class Uploads:
         )
         return union_all([*parts, unread]).select("*", computed_once(kind).alias("kind"))
 
+    def keys(self) -> DataFrame:
+        """The ``FILE_KEY`` of every upload. No file is opened."""
+        parts = [self.bodies, *(long.listing for long in self.long_csv)]
+        return union_all(part.select(*FILE_KEY) for part in parts)
+
+    def where(self, condition: str) -> "Uploads":
+        """The uploads whose ``IDENTITY`` columns meet a SQL condition."""
+        return self._narrowed(lambda files: files.where(condition))
+
+    def only(self, keys: DataFrame) -> "Uploads":
+        """The uploads whose ``FILE_KEY`` is among ``keys``. Runs Spark jobs when called."""
+        wanted = FileSelection(keys)
+        return self._narrowed(lambda files: wanted.match(wanted.prune(files)))
+
+    def union(self, other: "Uploads") -> "Uploads":
+        """The uploads of two sources, to be read in one pass."""
+        if set(self.sources) & set(other.sources):
+            raise ValueError("Sources need different names, because their file ids may overlap")
+        if self.sheet != other.sheet:
+            raise ValueError("Uploads that are read together must name the same sheet")
+        as_bytes = F.col("file_body").cast("binary")
+        return Uploads(
+            union_all(part.bodies.withColumn("file_body", as_bytes) for part in (self, other)),
+            sources=(*self.sources, *other.sources),
+            scan_tasks=min(self.scan_tasks, other.scan_tasks),
+            formats=tuple(dict.fromkeys([*self.formats, *other.formats])),
+            sheet=self.sheet,
+            long_csv=(*self.long_csv, *other.long_csv),
+        )
+
+    def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Uploads":
+        long_csv = [replace(long, listing=narrow(long.listing)) for long in self.long_csv]
+        return replace(self, bodies=narrow(self.bodies), long_csv=long_csv)
+
     def _of_format(self, suffix: str) -> DataFrame:
         return self.bodies.where(F.col("file_format") == suffix)
 
@@ -137,95 +132,27 @@ def uploads_in_table(
     """Read a batch or streaming table of ``CSV_UPLOAD_SCHEMA`` or ``WORKBOOK_UPLOAD_SCHEMA``.
 
     Unless ``formats`` says otherwise, a table of text takes only CSV files and a table of bytes
-    only workbooks. If it also stores ``file_size``, large files are found without reading the rest.
+    only workbooks. Finding the large files takes a second scan of the bodies, which a ``file_size``
+    column in the table lets Parquet skip.
     """
     if formats is None:
         formats = [XLSX] if isinstance(table.schema["file_body"].dataType, T.BinaryType) else [CSV]
     if not formats or not set(formats) <= set(SUPPORTED_FORMATS):
         raise ValueError(f"formats must be among {SUPPORTED_FORMATS}, not {formats}")
+    path = F.col("file_path")
+    file_format = format_among(formats, path)
+    if len(formats) > 1 and not table.isStreaming:
+        # A look at the paths spares the bodies a scan for each format that does not occur.
+        (found,) = table.agg(F.collect_set(file_format)).first()
+        file_format = format_among([suffix for suffix in formats if suffix in found], path)
     size = "file_size" if "file_size" in table.columns else "octet_length(file_body)"
     bodies = table.select(
         F.lit(source).alias("file_source"),
         F.expr("bigint(file_id) AS file_id"),
-        "file_path",
+        path,
         F.expr("CAST(uploaded_at AS timestamp_ntz) AS uploaded_at"),
         F.expr(f"{size} AS file_size"),
-        _format_among(formats, F.col("file_path")),
+        file_format.alias("file_format"),
         "file_body",
     )
-    return Uploads(bodies, count_scan_tasks(table), tuple(formats), sheet)
-
-
-def uploads_in_folder(
-    spark: SparkSession,
-    path: str,
-    source: str = FOLDER_SOURCE,
-    sheet: str | None = None,
-    whole_csv_bytes: int = WHOLE_CSV_BYTES,
-) -> Uploads:
-    """Read a file, a glob pattern, or a folder with all its subfolders.
-
-    A file's ``file_id`` is a hash of its path, size and modification time, so a file that is
-    overwritten becomes a new upload. As everywhere in Spark, names that begin with ``_`` or ``.``
-    are hidden. Raises ``FileNotFoundError`` if the path names nothing.
-    """
-    require_path(spark, path)
-    found = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
-    bodies = file_bodies(found, source)
-    is_long = _has_suffix(F.col("file_path"), CSV) & (F.col("file_size") > whole_csv_bytes)
-    with_content, long_files = bodies.agg(F.count("*"), F.count_if(is_long)).first()
-
-    whole, (urls, listed) = bodies.where(~is_long), listed_files(found)
-    if listed > with_content:
-        whole = whole.unionByName(_zero_length_files(urls, bodies, source))
-    uploads = Uploads(whole, count_scan_tasks(found), sheet=sheet)
-    if not long_files:
-        return uploads
-    text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-    block = F.col("_metadata.file_block_start").alias("block")
-    lines = text.select(*_described_by_metadata(source), block, F.col("value").alias("line"))
-    numbered = lines.where(is_long).withColumn("line_id", F.monotonically_increasing_id())
-    return replace(uploads, long_csv=[read_long_files(numbered)])
-
-
-def file_bodies(found: DataFrame, source: str = FOLDER_SOURCE) -> DataFrame:
-    """Shape the rows of Spark's ``binaryFile`` source, batch or streaming, for ``Uploads``."""
-    files = found.select(*_described_by_metadata(source), F.col("content").alias("file_body"))
-    too_large = F.when(F.col("file_size") > MAX_BODY_BYTES, Status.TOO_LARGE)
-    return files.withColumn("file_format", F.coalesce(too_large, "file_format"))
-
-
-def _has_suffix(path: Column, suffix: str) -> Column:
-    return path.rlike(rf"(?i){re.escape(suffix)}\z")
-
-
-def _format_among(formats: Sequence[str], path: Column) -> Column:
-    matches = (F.when(_has_suffix(path, suffix), suffix) for suffix in formats)
-    return F.coalesce(*matches, F.lit(Status.UNSUPPORTED)).alias("file_format")
-
-
-def _described_by_metadata(source: str) -> list[Column]:
-    """Filters on these columns reach the file listing, so other files are never opened."""
-    modified = F.unix_micros(F.col("_metadata.file_modification_time"))
-    return _described(source, F.col("_metadata.file_path"), modified, F.col("_metadata.file_size"))
-
-
-def _described(source: str, url: Column, modified_micros: Column, size: Column) -> list[Column]:
-    # In a path, unlike in a form, a plus sign is not a space.
-    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-    return [
-        F.lit(source).alias("file_source"),
-        F.xxhash64(path, modified_micros, size).alias("file_id"),
-        path.alias("file_path"),
-        epoch_to_timestamp(modified_micros, "us").alias("uploaded_at"),
-        size.alias("file_size"),
-        _format_among(SUPPORTED_FORMATS, url),
-    ]
-
-
-def _zero_length_files(urls: DataFrame, with_content: DataFrame, source: str) -> DataFrame:
-    """Spark lists files of length zero but never scans them. They still belong in the load log."""
-    url = F.regexp_replace("url", "^file:/+", "file:/")
-    described = _described(source, url, F.expr("bigint(NULL)"), F.expr("0L"))
-    files = urls.select(*described, F.lit(b"").alias("file_body"))
-    return checkpoint(files.join(with_content.select("file_path"), "file_path", "left_anti"))
+    return Uploads(bodies, (source,), count_scan_tasks(table), tuple(formats), sheet)

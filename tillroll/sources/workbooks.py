@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.sources import layout, xlsx
-from tillroll.sources.balancing import split_by_size, spread
+from tillroll.sources.balancing import split_by_size, spread, widen
 from tillroll.sources.layout import (
     FILE_COLUMNS,
     IDENTITY,
@@ -46,9 +46,8 @@ for _module in (sys.modules[__name__], layout, xlsx):
 
 def read_files(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
     """The files frame of workbook uploads."""
-    small, large = split_by_size(uploads, LARGE_FILE_BYTES, scan_tasks)
-    files = _flat_map(small.union(large), lambda upload: [_check(upload, sheet)[0]], _FILE_SCHEMA)
-    return with_column_names(files)
+    describe = partial(_describe, sheet=sheet)
+    return with_column_names(_flat_map(widen(uploads, scan_tasks), describe, _FILE_SCHEMA))
 
 
 def read_records(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
@@ -90,6 +89,11 @@ def _check(upload: dict, sheet: str | None) -> tuple[dict, Iterable[xlsx.Chunk |
     return _opened(upload, None), [None]
 
 
+def _describe(upload: dict, sheet: str | None) -> list[dict]:
+    file, _ = _check(upload, sheet)
+    return [file]
+
+
 def _cut(upload: dict, sheet: str | None) -> Iterator[dict]:
     file, chunks = _check(upload, sheet)
     for chunk_no, chunk in enumerate(chunks):

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.amounts import to_cents, total
 from tillroll.functions.labels import month_label
 from tillroll.operators.roles import RoleColumns, Roles
-from tillroll.plans.ingest import TABLE, USUAL_ROLES, Load, tag_rows
-from tillroll.sources.balancing import count_scan_tasks
-from tillroll.sources.uploads import CSV_UPLOAD_SCHEMA, Uploads, file_bodies, uploads_in_table
-from tillroll.storage import child, require_path
+from tillroll.plans.ingest import LOAD_FOLDER, TABLE, USUAL_ROLES, Load, tag_rows
+from tillroll.sources.folders import uploads_in_files
+from tillroll.sources.uploads import CSV_UPLOAD_SCHEMA, Uploads, uploads_in_table
+from tillroll.storage import child, matching_paths, require_path
 
 FILES_PER_BATCH = 1_000
 PROGRESS_FOLDER = "stream_progress"
@@ -48,7 +48,7 @@ def watch_folder(
     Each path is read once, so a file that is sent again needs a new name.
     """
     found = _watch(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
-    return Uploads(file_bodies(found), count_scan_tasks(found), sheet=sheet)
+    return uploads_in_files(found, sheet=sheet)
 
 
 def _watch(
@@ -74,13 +74,13 @@ def start_ingest(
     With ``every``, such as ``"1 minute"``, the stream keeps running. Without, it ends once it has
     loaded what is there now.
     """
+    table, progress = child(output_dir, LOAD_FOLDER), child(output_dir, PROGRESS_FOLDER)
+    if matching_paths(uploads.spark, table) and not matching_paths(uploads.spark, progress):
+        # The sink would take the new batches for ones that it already has, and skip them.
+        raise FileExistsError(f"Refusing to append to {table} without its saved progress")
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        tag_rows(uploads, roles)
-        .writeStream.trigger(**trigger)
-        .option("checkpointLocation", child(output_dir, PROGRESS_FOLDER))
-        .start(Load(uploads.spark, output_dir).path, "parquet", partitionBy=TABLE)
-    )
+    writer = tag_rows(uploads, roles).writeStream.trigger(**trigger)
+    return writer.start(table, "parquet", partitionBy=TABLE, checkpointLocation=progress)
 
 
 def drain(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Load:
