@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Delete a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A load writes three tables in one pass. Keeping their files open spares each task a sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One report generates more classes than the default cache of 100 holds, and an isolated class

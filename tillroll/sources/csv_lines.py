@@ -8,6 +8,7 @@ A line or a block acts on the quoting state like a function, given by its two ou
 if it begins outside quotes, and ``_ends_1`` if it begins inside. Each is 1 for "ends inside".
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.frames import broadcast_if_small, union_all
 from tillroll.sources.csv_text import ends_inside_quotes, split_fields, with_header
-from tillroll.sources.layout import IDENTITY, Status, has_status
+from tillroll.sources.layout import FILE_COLUMNS, IDENTITY, Status, has_status
 from tillroll.sources.selection import FileSelection
 from tillroll.storage import checkpoint, stage
 
@@ -30,7 +31,7 @@ class LongCsvFiles:
 
     Attributes:
         listing: The ``IDENTITY`` of the files to read.
-        lines: A scan that covers them: ``IDENTITY``, each ``line`` without its LF, and the
+        lines: A scan that covers them: ``file_id``, each ``line`` without its LF, and the
             ``block`` of the file in which it is read.
     """
 
@@ -45,26 +46,18 @@ class LongCsvFiles:
 
     @cached_property
     def _files_and_records(self) -> tuple[DataFrame, DataFrame]:
-        wanted = FileSelection(self.listing)
-        in_order = wanted.prune(self.lines).withColumn("line_id", F.monotonically_increasing_id())
-        return _read(wanted.match(in_order))
+        lines = FileSelection(self.listing).prune(self.lines)
+        # Storing the lines fixes the block boundaries for the passes that follow.
+        tracked = stage(_follow_blocks(lines))
+        blocks = checkpoint(_resolve_blocks(tracked))
+        files = checkpoint(_describe(self.listing, blocks, tracked))
 
-
-def _read(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # Storing the lines fixes the block boundaries for the passes that follow.
-    tracked = stage(_follow_blocks(lines.select(*IDENTITY, "block", "line_id", "line")))
-    blocks = checkpoint(_resolve_blocks(tracked))
-    starts = blocks.select(*_BLOCK, "_begins", "_records_before")
-    records = _assemble(tracked.join(broadcast_if_small(starts, starts.count()), _BLOCK))
-    files = checkpoint(_describe(blocks, records))
-
-    # Joining by block, not by file, keeps a single huge file from becoming a hot key. Staging gives
-    # Spark the true size of the headers, from which it decides whether to broadcast them.
-    headers = stage(blocks.select(_BLOCK).join(files.where(has_status(Status.LOADED)), "file_id"))
-    data = records.where("record_no > 0").join(headers, _BLOCK).drop("block")
-    file_rows = files.withColumn("record_no", F.lit(0).cast("long"))
-    data_rows = data.withColumn("fields", split_fields("record"))
-    return files, union_all([file_rows, data_rows])
+        # Headers reach the lines by block, not by file, so a huge file is no hot key. Staging gives
+        # Spark their true size, from which it decides whether to broadcast them.
+        headed_blocks = stage(blocks.join(files.where(has_status(Status.LOADED)), "file_id"))
+        data = _assemble(tracked, headed_blocks, FILE_COLUMNS).where("record_no > 0")
+        file_rows = files.withColumn("record_no", F.lit(0).cast("long"))
+        return files, union_all([file_rows, data.withColumn("fields", split_fields("record"))])
 
 
 def _state_before(in_order: WindowSpec, initial: int) -> Column:
@@ -94,7 +87,8 @@ def _follow_blocks(lines: DataFrame) -> DataFrame:
         f"_records_{state}": F.count_if(has_text & (F.col(f"_begins_{state}") == 0)).over(in_order)
         for state in _STATES
     }
-    return lines.withColumns(outcomes).withColumns(begins).withColumns(begun)
+    as_read = lines.withColumn("line_id", F.monotonically_increasing_id())
+    return as_read.withColumns(outcomes).withColumns(begins).withColumns(begun)
 
 
 def _resolve_blocks(tracked: DataFrame) -> DataFrame:
@@ -103,22 +97,26 @@ def _resolve_blocks(tracked: DataFrame) -> DataFrame:
         F.expr(f"max_by(if(_begins_{state} = 0, _ends_0, _ends_1), line_id) AS _ends_{state}")
         for state in _STATES
     ]
-    blocks = tracked.groupBy(*IDENTITY, "block").agg(
+    blocks = tracked.groupBy(_BLOCK).agg(
         *outcomes,
         *(F.max(f"_records_{state}").alias(f"_records_{state}") for state in _STATES),
         F.bool_and(F.is_valid_utf8("line")).alias("_readable"),
     )
     in_order = Window.partitionBy("file_id").orderBy("block")
     own_records = F.expr("if(_begins = 0, _records_0, _records_1)")
-    return blocks.withColumn("_begins", _state_before(in_order, 0)).withColumn(
-        "_records_before", F.sum(own_records).over(in_order) - own_records
-    )
+    records_before = (F.sum(own_records).over(in_order) - own_records).alias("_records_before")
+    resolved = blocks.withColumn("_begins", _state_before(in_order, 0))
+    return resolved.select(*_BLOCK, "_readable", "_begins", records_before)
 
 
-def _assemble(lines: DataFrame) -> DataFrame:
-    """Turn lines into numbered records. Only lines that share a record are shuffled."""
-    numbered = lines.selectExpr(
-        *_BLOCK,
+def _assemble(tracked: DataFrame, blocks: DataFrame, per_file: Sequence[str]) -> DataFrame:
+    """Turn the lines of ``blocks`` into numbered records, beside the ``per_file`` columns.
+
+    Only lines that share a record are grouped.
+    """
+    numbered = tracked.join(blocks, _BLOCK).selectExpr(
+        *per_file,
+        "block",
         "line_id",
         "_records_before + if(_begins = 0, _records_0, _records_1) - 1 AS record_no",
         "if(_begins = 0, _begins_0, _begins_1) = 1 AS continues",
@@ -129,14 +127,18 @@ def _assemble(lines: DataFrame) -> DataFrame:
     parts = F.sort_array(F.collect_list(F.struct("block", "line_id", "record")))
     joined = (
         numbered.where("continues OR breaks_off")
-        .groupBy("file_id", "record_no")
-        .agg(F.min("block").alias("block"), F.array_join(parts["record"], "\n").alias("record"))
+        .groupBy(*per_file, "record_no")
+        .agg(F.array_join(parts["record"], "\n").alias("record"))
     )
     return whole.select(joined.columns).union(joined)
 
 
-def _describe(blocks: DataFrame, records: DataFrame) -> DataFrame:
-    files = blocks.groupBy(*IDENTITY).agg(F.bool_and("_readable").alias("_readable"))
-    headers = records.where("record_no = 0").select("file_id", "record")
+def _describe(listing: DataFrame, blocks: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The files frame. A file that changed after it was listed has no blocks and is unreadable."""
+    readable = blocks.groupBy("file_id").agg(F.bool_and("_readable").alias("_readable"))
+    files = listing.join(readable, "file_id", "left")
+    first_blocks = blocks.where("_records_before <= 1")
+    first_blocks = broadcast_if_small(first_blocks, first_blocks.count())
+    headers = _assemble(tracked, first_blocks, ["file_id"]).where("record_no = 0")
     header_record = "if(_readable, coalesce(record, ''), NULL) AS header_record"
     return with_header(files.join(headers, "file_id", "left").selectExpr(*IDENTITY, header_record))

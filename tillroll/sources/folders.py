@@ -23,6 +23,10 @@ WHOLE_CSV_BYTES = 64 * 2**20
 # Spark cannot hold more in one value. Only a workbook or a streamed file has to fit in one.
 MAX_BODY_BYTES = 2_000_000_000
 
+_FILE_ID = """
+    xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)
+    AS file_id"""
+
 
 def uploads_in_folder(
     spark: SparkSession,
@@ -50,10 +54,8 @@ def uploads_in_folder(
     if listed > with_content:
         whole = whole.unionByName(_zero_length_files(urls, bodies, source))
     if long_files:
-        text = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
-        block = F.col("_metadata.file_block_start").alias("block")
-        lines = text.select(*_described_by_metadata(source), block, F.col("value").alias("line"))
-        long_csv.append(LongCsvFiles(bodies.where(is_long).select(*IDENTITY), lines.where(is_long)))
+        lines = _lines(spark, path, longer_than=whole_csv_bytes)
+        long_csv.append(LongCsvFiles(bodies.where(is_long).select(*IDENTITY), lines))
     return replace(uploads, bodies=whole, long_csv=long_csv)
 
 
@@ -61,33 +63,40 @@ def uploads_in_files(
     found: DataFrame, source: str = FOLDER_SOURCE, sheet: str | None = None
 ) -> Uploads:
     """Read the rows of Spark's ``binaryFile`` source, batch or streaming, each as a whole file."""
-    files = found.select(*_described_by_metadata(source), F.col("content").alias("file_body"))
+    files = found.select(*_described(source), F.col("content").alias("file_body"))
     too_large = F.when(F.col("file_size") > MAX_BODY_BYTES, Status.TOO_LARGE)
     bodies = files.withColumn("file_format", too_large.otherwise(F.col("file_format")))
     return Uploads(bodies, (source,), count_scan_tasks(found), sheet=sheet)
 
 
-def _described_by_metadata(source: str) -> list[Column]:
-    modified = F.unix_micros(F.col("_metadata.file_modification_time"))
-    return _described(source, F.col("_metadata.file_path"), modified, F.col("_metadata.file_size"))
+def _lines(spark: SparkSession, path: str, longer_than: int) -> DataFrame:
+    text = spark.read.text(
+        str(path), lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]"
+    )
+    return text.where(f"_metadata.file_size > {longer_than}").selectExpr(
+        _FILE_ID, "_metadata.file_block_start AS block", "value AS line"
+    )
 
 
-def _described(source: str, url: Column, modified_micros: Column, size: Column) -> list[Column]:
+def _described(source: str) -> list[Column]:
+    url, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
     # In a path, unlike in a form, a plus sign is not a space.
     path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
     return [
         F.lit(source).alias("file_source"),
-        F.xxhash64(path, modified_micros, size).alias("file_id"),
+        F.expr(_FILE_ID),
         path.alias("file_path"),
-        epoch_to_timestamp(modified_micros, "us").alias("uploaded_at"),
-        size.alias("file_size"),
+        epoch_to_timestamp(F.unix_micros(modified), "us").alias("uploaded_at"),
+        F.col("_metadata.file_size"),
         format_among(SUPPORTED_FORMATS, url).alias("file_format"),
     ]
 
 
 def _zero_length_files(urls: DataFrame, with_content: DataFrame, source: str) -> DataFrame:
     """Spark lists files of length zero but never scans them. They still belong in the load log."""
-    url = F.regexp_replace("url", "^file:/+", "file:/")
-    described = _described(source, url, F.expr("bigint(NULL)"), F.expr("0L"))
-    files = urls.select(*described, F.lit(b"").alias("file_body"))
+    listing = urls.selectExpr(
+        """struct(regexp_replace(url, '^file:/+', 'file:/') AS file_path, 0L AS file_size,
+                  timestamp(NULL) AS file_modification_time) AS _metadata"""
+    )
+    files = listing.select(*_described(source), F.lit(b"").alias("file_body"))
     return checkpoint(files.join(with_content.select("file_path"), "file_path", "left_anti"))
