@@ -23,10 +23,15 @@ def run(spark, tmp_path, capsys):
 
 
 def test_report(run, tmp_path):
-    outcome = run(*"report --revenue Net --date Day --segments Area --no-charts".split())
+    roles = "--revenue Net --date Day --segments Area".split()
+    outcome = run("report", *roles, "--no-charts")
     assert outcome["report"] == str(tmp_path / "out/sales_report")
     assert outcome["summary"]["period"] == "2025-01-02 to 2025-01-03"
     assert outcome["charts"] == []
+    day_first = run("report", *roles, "--date-formats", "d/M/yy")
+    assert day_first["summary"]["period"] == "2025-02-01 to 2025-03-01"
+    charts = ["revenue_trend", "growth_rates", "segment_area"]
+    assert day_first["charts"] == [str(tmp_path / "out" / name) for name in charts]
 
 
 @pytest.mark.parametrize(

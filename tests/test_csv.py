@@ -73,6 +73,14 @@ def test_long_files_split_into_blocks_anywhere(spark, tmp_path, set_conf):
     assert read(source) == {name: brute_force.csv_records(text) for name, text in files.items()}
 
 
+def test_a_runaway_quote_makes_a_long_file_unreadable(spark, tmp_path, set_conf, monkeypatch):
+    set_conf("spark.sql.files.maxPartitionBytes", 100)
+    monkeypatch.setattr("tillroll.sources.csv_lines.MAX_RECORD_BYTES", 300)
+    files = {"closed.csv": 'a\n"x\ny"\n' + "1234\n" * 200, "open.csv": 'a\n"x\n' + "1234\n" * 200}
+    source = uploads_in_folder(spark, write_files(tmp_path, files), whole_csv_bytes=0)
+    assert_rows(source.records().groupBy("status").count(), [("loaded", 202), ("unreadable", 1)])
+
+
 def test_huge_fields_and_wide_records_do_not_overflow_the_stack(spark):
     note = 'a "quoted" word,\n' * 50_000
     text = 'note\n"' + note.replace('"', '""') + '"\n' + '"x",' * 50_000 + "\n"

@@ -168,8 +168,8 @@ def test_a_long_segment_continues_in_further_documents(spark, tmp_path, monkeypa
     stored = write_report(pages, str(tmp_path))
 
     assert_rows(report_records(stored, roles), Figures(rows).report(("region",)))
-    documents = sorted(saved_documents(tmp_path), key=lambda document: document["segment_offset"])
-    assert [document["segment_offset"] for document in documents] == [0, 100, 200]
+    documents = sorted(saved_documents(tmp_path), key=lambda document: document["page_offset"])
+    assert [document["page_offset"] for document in documents] == [0, 100, 200]
     assert [document["summary"] is None for document in documents] == [False, True, True]
     assert max(len(document["segment_region"]) for document in documents) == 100
 

@@ -95,7 +95,8 @@ def _uploads(spark: SparkSession, options: argparse.Namespace) -> Uploads:
 
 
 def _roles(options: argparse.Namespace) -> Roles:
-    return Roles(options.revenue, options.quantity, options.date, options.product, options.segments)
+    names = options.revenue, options.quantity, options.date, options.product
+    return Roles(*names, options.segments, options.date_formats)
 
 
 def _count_by(table: DataFrame, category: str) -> dict[str, int]:
@@ -117,6 +118,9 @@ def _parser() -> argparse.ArgumentParser:
             for role in ("revenue", "quantity", "date", "product"):
                 sub.add_argument(f"--{role}", default=getattr(roles, role), metavar="COLUMN")
             sub.add_argument("--segments", nargs="*", default=roles.segments, metavar="COLUMN")
+            sub.add_argument(
+                "--date-formats", nargs="*", default=(), metavar="PATTERN", help="such as d/M/yyyy"
+            )
         return sub
 
     report = command("report", _report, Roles())

@@ -4,7 +4,9 @@ Spark's own ``median`` merges every distinct value of a group into one task. Her
 counted into a histogram instead, which combines on the map side and has a bounded size. Running
 counts show which buckets hold the two middle ranks. A bucket settles its rank if it holds a single
 distinct value or if the rank is its first or last; otherwise another pass slices it more finely.
-Buckets are 0.01% wide, so amounts in cents take one pass below $99 and two below about $400,000.
+
+Buckets are 0.01% wide. Amounts up to a billion fill about 200,000 of them at most, whatever the
+number of rows. A median in cents takes one pass below $99, and two below about $400,000.
 """
 
 from collections.abc import Sequence

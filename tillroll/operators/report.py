@@ -2,7 +2,7 @@
 
 A report is normally one document. A segment can have more values than one row should hold, though,
 so it continues in further documents of ``PAGE_ROWS`` values each. Only then do documents carry
-``segment_offset``, the number of values that precede theirs.
+``page_offset``, the number of values that precede theirs.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ from tillroll.operators.ranking import POSITION
 from tillroll.operators.roles import Roles
 
 SUMMARY = "summary"
-SEGMENT_OFFSET = "segment_offset"
+PAGE_OFFSET = "page_offset"
 PAGE_ROWS = 10_000
 
 # Each measure of a flattened report, with its type and the names that it has in the sections.
@@ -56,18 +56,18 @@ def report_documents(
     records = union_all(
         table.selectExpr(
             *columns(by),
-            f"{page_start if name in long_segments else 0} AS {SEGMENT_OFFSET}",
+            f"{page_start if name in long_segments else 0} AS {PAGE_OFFSET}",
             f"struct({POSITION}, {_as_record(table, by)} AS record) AS {quoted(name)}",
         )
         for name, table in tables.items()
     )
     nested = {name: f"sort_array(collect_list({quoted(name)})).record" for name in tables}
     nested[SUMMARY] = f"get({nested[SUMMARY]}, 0)"
-    documents = records.groupBy(*columns(by), SEGMENT_OFFSET).agg(
+    documents = records.groupBy(*columns(by), PAGE_OFFSET).agg(
         *(F.expr(f"{section} AS {quoted(name)}") for name, section in nested.items()),
         F.lit(list(charts)).cast("array<string>").alias("charts"),
     )
-    return documents if long_segments else documents.drop(SEGMENT_OFFSET)
+    return documents if long_segments else documents.drop(PAGE_OFFSET)
 
 
 def _as_record(table: DataFrame, by: Sequence[str]) -> str:
@@ -86,7 +86,7 @@ def report_records(documents: DataFrame, roles: Roles, by: Sequence[str] = ()) -
 
     Measures that a section does not show are null.
     """
-    offset = SEGMENT_OFFSET if SEGMENT_OFFSET in documents.columns else "0"
+    offset = PAGE_OFFSET if PAGE_OFFSET in documents.columns else "0"
     labels = {SUMMARY: "period", TOP_PRODUCTS: roles.product, MONTHLY_TREND: roles.date}
     segment_labels = {segment_section(name): name for name in roles.segments}
     documents = documents.withColumn(SUMMARY, F.expr(f"array_compact(array({SUMMARY}))"))

@@ -20,18 +20,25 @@ _FLOATING_TYPES = (T.FloatType, T.DoubleType)
 
 @dataclass(frozen=True)
 class Roles:
-    """Column names by meaning. Only ``revenue`` has to exist in the data."""
+    """Column names by meaning. Only ``revenue`` has to exist in the data.
+
+    ``date_formats`` are Spark datetime patterns, such as ``d/M/yyyy``, that jobs try on the text of
+    the date column before the built-in ISO and month-first forms.
+    """
 
     revenue: str = "revenue"
     quantity: str = "quantity"
     date: str = "date"
     product: str = "product"
     segments: Sequence[str] = ()
+    date_formats: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if isinstance(self.segments, str):
-            raise TypeError("segments takes a list of column names, not a single name")
-        object.__setattr__(self, "segments", tuple(dict.fromkeys(self.segments)))
+        for name in ("segments", "date_formats"):
+            values = getattr(self, name)
+            if isinstance(values, str):
+                raise TypeError(f"{name} takes a list, not a single string")
+            object.__setattr__(self, name, tuple(dict.fromkeys(values)))
 
     @property
     def core(self) -> tuple[str, str, str, str]:
@@ -41,7 +48,7 @@ class Roles:
     def normalized(self) -> "Roles":
         """Clean the names as headers are cleaned, so that ``Net Sales`` finds ``net_sales``."""
         segments = [normalize_name(name) for name in self.segments]
-        return Roles(*map(normalize_name, self.core), segments=segments)
+        return Roles(*map(normalize_name, self.core), segments, self.date_formats)
 
 
 class RoleColumns:

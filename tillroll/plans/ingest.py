@@ -114,7 +114,8 @@ def tag_rows(uploads: Uploads, roles: Roles) -> DataFrame:
     ]
     records = uploads.records().where(is_file | has_column(roles.normalized().revenue))
     only_data = records.withColumn("fields", F.when(is_kind(Kind.DATA), F.col("fields")))
-    return typed_fields(only_data, _column_types(roles), keep=[*_RECORD_KEY, *details])
+    keep = [*_RECORD_KEY, *details]
+    return typed_fields(only_data, _column_types(roles), keep, roles.date_formats)
 
 
 def transaction_schema(roles: Roles) -> T.StructType:
@@ -127,8 +128,8 @@ def transaction_schema(roles: Roles) -> T.StructType:
 
 def transactions_of(uploads: Uploads, roles: Roles) -> DataFrame:
     """The rows that ``ingest`` would store as transactions, without writing anything."""
-    loadable = is_kind(Kind.DATA) & has_column(roles.normalized().revenue)
-    return typed_fields(uploads.records().where(loadable), _column_types(roles), keep=_RECORD_KEY)
+    data = uploads.records().where(is_kind(Kind.DATA) & has_column(roles.normalized().revenue))
+    return typed_fields(data, _column_types(roles), _RECORD_KEY, roles.date_formats)
 
 
 def verdict(uploads: Uploads, roles: Roles | None = None) -> list[Column]:

@@ -86,9 +86,7 @@ def run_report(
         load = ingest(source, output_dir, roles)
         sales = _columns_that_were_sent(load, allow_empty)
     else:
-        load, sales = None, normalize_headers(source)
-        sales = coerce_dates(sales, include=[roles.date], exclude=sales.columns)
-        sales = clear_null_tokens(sales) if exported_text else sales
+        load, sales = None, _cleaned(source, roles, exported_text)
 
     metrics = compute_metrics(sales, roles)
     if skipped := [name for name in roles.segments if name not in metrics.roles.segments]:
@@ -99,6 +97,14 @@ def run_report(
     return SavedReport(path, documents, metrics.roles, chart_paths, load)
 
 
+def _cleaned(table: DataFrame, roles: Roles, exported_text: bool) -> DataFrame:
+    """Only the date role is converted: a segment such as ``time_of_day`` has to stay text."""
+    sales = normalize_headers(table)
+    others = set(sales.columns) - {roles.date}
+    sales = coerce_dates(sales, include=[roles.date], exclude=others, formats=roles.date_formats)
+    return clear_null_tokens(sales) if exported_text else sales
+
+
 def _columns_that_were_sent(load: Load, allow_empty: bool) -> DataFrame:
     """The loaded rows, without the segments that no accepted upload has."""
     accepted, segments = has_status(Status.LOADED), load.roles.segments

@@ -21,6 +21,9 @@ from tillroll.sources.layout import FILE_COLUMNS, IDENTITY, Status, has_status
 from tillroll.sources.selection import FileSelection
 from tillroll.storage import checkpoint, stage
 
+# A quote that is never closed makes the rest of a file one record, which no task could hold.
+MAX_RECORD_BYTES = 256 * 2**20
+
 _BLOCK = ["file_id", "block"]
 _STATES = (0, 1)
 
@@ -100,13 +103,16 @@ def _resolve_blocks(tracked: DataFrame) -> DataFrame:
     blocks = tracked.groupBy(_BLOCK).agg(
         *outcomes,
         *(F.max(f"_records_{state}").alias(f"_records_{state}") for state in _STATES),
-        F.bool_and(F.is_valid_utf8("line")).alias("_readable"),
+        F.bool_and(F.is_valid_utf8("line")).alias("_is_text"),
+        F.sum(F.octet_length("line")).alias("_bytes"),
     )
     in_order = Window.partitionBy("file_id").orderBy("block")
     own_records = F.expr("if(_begins = 0, _records_0, _records_1)")
     records_before = (F.sum(own_records).over(in_order) - own_records).alias("_records_before")
-    resolved = blocks.withColumn("_begins", _state_before(in_order, 0))
-    return resolved.select(*_BLOCK, "_readable", "_begins", records_before)
+    inside_one_record = F.when(own_records == 0, F.col("_bytes")).otherwise(0)
+    return blocks.withColumn("_begins", _state_before(in_order, 0)).select(
+        *_BLOCK, "_begins", records_before, "_is_text", inside_one_record.alias("_spanned_bytes")
+    )
 
 
 def _assemble(tracked: DataFrame, blocks: DataFrame, per_file: Sequence[str]) -> DataFrame:
@@ -134,8 +140,17 @@ def _assemble(tracked: DataFrame, blocks: DataFrame, per_file: Sequence[str]) ->
 
 
 def _describe(listing: DataFrame, blocks: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The files frame. A file that changed after it was listed has no blocks and is unreadable."""
-    readable = blocks.groupBy("file_id").agg(F.bool_and("_readable").alias("_readable"))
+    """The files frame.
+
+    A file is unreadable if it is not UTF-8, if one record swallows whole blocks of more than
+    ``MAX_RECORD_BYTES``, or if it changed after it was listed and so has no blocks.
+    """
+    readable = (
+        blocks.groupBy("file_id", "_records_before")
+        .agg(F.expr(f"bool_and(_is_text) AND sum(_spanned_bytes) <= {MAX_RECORD_BYTES} AS sound"))
+        .groupBy("file_id")
+        .agg(F.bool_and("sound").alias("_readable"))
+    )
     files = listing.join(readable, "file_id", "left")
     first_blocks = blocks.where("_records_before <= 1")
     first_blocks = broadcast_if_small(first_blocks, first_blocks.count())

@@ -49,7 +49,10 @@ def parse_as(text: Column, column_type: str) -> Column:
 
 
 def typed_fields(
-    records: DataFrame, types: Mapping[str, str], keep: Sequence[Column | str] = ()
+    records: DataFrame,
+    types: Mapping[str, str],
+    keep: Sequence[Column | str] = (),
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Select ``keep``, then each record's value under each name in ``types``, as that type.
 
@@ -60,11 +63,11 @@ def typed_fields(
     for number, (name, column_type) in enumerate(types.items()):
         text, time, index = f"_text_{number}", f"_time_{number}", field_index(name)
         looked_up[text] = F.get("fields", index)
-        value = parse_as(F.col(text), column_type)
         if column_type == ColumnType.TIMESTAMP:
             looked_up[time] = F.get("times", index)
-            value = F.coalesce(time, value)
-        values[name] = value
+            values[name] = F.coalesce(time, parsing.parse_timestamp(F.col(text), date_formats))
+        else:
+            values[name] = parse_as(F.col(text), column_type)
     texts = records.select("*", *compiled_piecewise(looked_up))
     return texts.select(*keep, *compiled_piecewise(values))
 
