@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
@@ -56,6 +56,11 @@ def uploads(spark: SparkSession, files: Mapping[str, str | bytes], **options) ->
     return uploads_in_table(upload_table(spark, files), **options)
 
 
+def as_if_huge(source: Uploads) -> Uploads:
+    """Have uploads read as they would be if they filled a cluster."""
+    return replace(source, scan_tasks=1_000_000)
+
+
 def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:
     for name, body in files.items():
         path = folder / name

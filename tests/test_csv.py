@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests import brute_force
-from tests.builders import uploads, write_files
+from tests.builders import as_if_huge, uploads, write_files
 from tests.compare import assert_rows
 from tillroll import Uploads, uploads_in_folder
 from tillroll.sources import csv_text
@@ -52,13 +52,15 @@ def test_dialect(spark):
     ]
 
 
-@pytest.mark.parametrize("large_bytes", [csv_text.LARGE_FILE_BYTES, 0], ids=["whole", "chunks"])
-def test_scrambled_text_splits_as_in_plain_python(spark, monkeypatch, large_bytes):
-    monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", large_bytes)
+@pytest.mark.parametrize("cut_bytes", [2**30, 30, 0], ids=["whole", "mixed", "chunks"])
+def test_scrambled_text_splits_as_in_plain_python(spark, monkeypatch, cut_bytes):
+    monkeypatch.setattr(csv_text, "CUT_BYTES", cut_bytes)
+    monkeypatch.setattr(csv_text, "STRAGGLER_BYTES", cut_bytes)
     files = scrambled_files(300, 60) | scrambled_files(3, 40_000) | {"blank.csv": "\n\r\n"}
     expected = {name: brute_force.csv_records(text) for name, text in files.items()}
     assert max(map(len, expected.values())) > 2 * csv_text.RECORDS_PER_CHUNK
     assert read(uploads(spark, files)) == expected
+    assert read(as_if_huge(uploads(spark, files))) == expected
 
 
 def test_long_files_split_into_blocks_anywhere(spark, tmp_path, set_conf):

@@ -41,7 +41,8 @@ def test_declared_types_override_inference(spark, tmp_path, load):
 
 def test_reader_options_are_forwarded(spark, tmp_path):
     folder = write_files(tmp_path, {"a.csv": 'Note;Revenue\n"café\nnoir";2\n'.encode("latin-1")})
-    df = load_data(spark, folder, sep=";", encoding="ISO-8859-1", multiLine=True)
+    options = {"sep": ";", "encoding": "ISO-8859-1", "multiLine": True}
+    df = load_data(spark, folder, csv_options=options)
     assert rows_of(df) == [("café\nnoir", 2)]
 
 

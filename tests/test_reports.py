@@ -1,4 +1,4 @@
-"""The report jobs, judged by the files that they leave behind."""
+"""The report jobs and the files that they leave behind."""
 
 import json
 import math

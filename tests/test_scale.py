@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import uploads, workbook, write_files
+from tests.builders import as_if_huge, uploads, workbook, write_files
 from tillroll import Roles, compute_metrics, uploads_in_folder, uploads_in_table
 from tillroll.operators.report import report_documents
 from tillroll.plans.ingest import tag_rows
@@ -75,7 +75,15 @@ def test_a_reader_skips_tables_without_its_format(spark, sf_dir, explain, static
         for name in ("csv_uploads", "workbook_uploads")
     )
     scans = re.findall(r"FileScan parquet \[[^\]]*file_body", explain(texts.union(books).records()))
-    assert len(scans) == 4, "each table is read once for its small files and once for its large"
+    assert len(scans) == 2
+
+
+@pytest.mark.parametrize("name", ["csv_uploads", "workbook_uploads"])
+def test_a_huge_input_shuffles_only_its_outsized_files(spark, sf_dir, explain, static_plans, name):
+    plan = explain(as_if_huge(uploads_in_table(read_table(spark, sf_dir, name))).records())
+    in_place, shuffled = plan.split("Exchange")
+    assert re.search(r"octet_length\(file_body#\d+\) <=", in_place)
+    assert re.search(r"octet_length\(file_body#\d+\) >", shuffled)
 
 
 def test_unselected_files_of_a_folder_are_never_opened(spark, tmp_path):

@@ -11,6 +11,7 @@ from tests.builders import (
     MONEY_STYLE,
     Cell,
     archive,
+    as_if_huge,
     at,
     members_of,
     uploads,
@@ -27,7 +28,7 @@ SHEET = "xl/worksheets/sheet1.xml"
 
 @pytest.fixture(params=["whole", "chunks"], autouse=True)
 def both_paths(request, monkeypatch):
-    monkeypatch.setattr(workbooks, "LARGE_FILE_BYTES", 0 if request.param == "chunks" else 2**24)
+    monkeypatch.setattr(workbooks, "CUT_BYTES", 0 if request.param == "chunks" else 2**24)
 
 
 def load(spark, *bodies: bytes, sheet: str | None = None) -> list[tuple]:
@@ -63,7 +64,7 @@ def test_round_trip_across_chunks_string_storage_and_date_systems(spark):
         lambda xml: xml.replace("><", ">\n  <"),
         lambda xml: xml.encode("utf-16"),
     ],
-    ids=["no references", "prefixed tags", "indented", "utf-16"],
+    ids=["no cell addresses", "prefixed tags", "indented", "utf-16"],
 )
 def test_other_ways_to_write_the_same_sheet(spark, edit):
     rows = many_rows(3000)
@@ -71,6 +72,15 @@ def test_other_ways_to_write_the_same_sheet(spark, edit):
     assert load(spark, body) == [(n, *row) for n, row in enumerate(rows, start=2)]
 
 
+def test_a_huge_input_gives_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "STRAGGLER_BYTES", 10_000)
+    files = {f"{count}.xlsx": workbook({"S": [HEADER, *many_rows(count)]}) for count in (3, 3000)}
+    source = uploads(spark, files)
+    expected = rows_of(transactions_of(source, Roles()))
+    assert len(expected) == 3003
+    assert_rows(transactions_of(as_if_huge(source), Roles()), expected)
+
+
 def test_cell_kinds(spark):
     def styled(style: int, number: object) -> Cell:
         return Cell(f's="{style}"', f"<v>{number}</v>")

@@ -1,6 +1,6 @@
 """Read missing values, numbers and wall-clock times from text.
 
-Each value is judged on its own, so neither row order nor partitioning changes a result. Bad text
+Each value is read on its own, so neither row order nor partitioning changes a result. Bad text
 gives null and never raises, whether or not the session runs in ANSI mode.
 """
 

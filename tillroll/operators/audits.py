@@ -65,7 +65,7 @@ def check_roles(files: DataFrame, roles: Roles) -> DataFrame:
 def record_problems(records: DataFrame, roles: Roles) -> DataFrame:
     """One row per record and problem, for the uploads that have a revenue column.
 
-    Loading drops a record with ``too_many_fields``, so its values are not judged. It pads one with
+    Loading drops a record with ``too_many_fields``, so its values are not checked. It pads one with
     ``too_few_fields``, and turns a ``bad_date``, ``bad_quantity`` or ``bad_revenue`` into null.
     """
     roles = roles.normalized()

@@ -51,7 +51,7 @@ def validate_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def infer_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The type of each column of each CSV file, judged from all of its values."""
+    """The type of each column of each CSV file, inferred from all of its values."""
     cells = record_cells(_csv_uploads(spark, sf_dir).records())
     return infer_types(cells, by=["file_id"], not_dates=NOT_DATES).drop("position")
 

@@ -68,10 +68,6 @@ _PARSED = rf"""
         FROM accepted_records WHERE len(fields) <= len(names)
     )"""
 
-_TOTALS = f"""
-    count(loaded.file_id) AS row_count, count(revenue) AS num_orders,
-    {cents(f"coalesce(sum({exact('revenue')}), 0)")} AS total_revenue"""
-
 LOADED_ROWS = f"{_PARSED} SELECT * FROM loaded"
 
 HEADER_MAPPING = f"""{_PARSED}
@@ -129,14 +125,11 @@ CURRENT_FILES = f"""{_PARSED}, current_versions AS (
                count(*) AS versions
         FROM headers WHERE list_contains(names, 'revenue') GROUP BY file_path
     )
-    SELECT file_path, file_id, versions, {_TOTALS}
+    SELECT file_path, file_id, versions, count(loaded.file_id) AS row_count,
+           count(revenue) AS num_orders,
+           {cents(f"coalesce(sum({exact('revenue')}), 0)")} AS total_revenue
     FROM current_versions LEFT JOIN loaded USING (file_id) GROUP BY ALL"""
 
-MONTHLY_INTAKE = f"""{_PARSED}
-    SELECT coalesce(strftime(date, '%Y-%m'), 'undated') AS sale_month,
-           count(DISTINCT file_id) AS file_count, {_TOTALS}
-    FROM loaded GROUP BY ALL"""
-
 CSV_REPORT = f"""{_PARSED}, sales AS (
         SELECT 0 AS report_key, date AS sold_at, product, region, channel,
                {exact("quantity")} AS quantity, {exact("revenue")} AS revenue

@@ -1,10 +1,17 @@
 """Share the work of parsing evenly, although one file may hold a third of all records."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
 
-# Once the input gives every core this many tasks, a file has to be far larger to hold up a stage.
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.frames import union_all
+
+# With this many tasks for every core, uneven tasks even out by themselves.
 _BUSY_TASKS_PER_CORE = 4
-_BUSY_SIZE_FACTOR = 64
+# Keeps a small input on a large cluster from turning into thousands of tiny output files.
+_MAX_FAN_OUT = 16
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def count_scan_tasks(scan: DataFrame) -> int:
@@ -12,25 +19,37 @@ def count_scan_tasks(scan: DataFrame) -> int:
     return 0 if scan.isStreaming else scan.rdd.getNumPartitions()
 
 
-def widen(uploads: DataFrame, scan_tasks: int) -> DataFrame:
-    """Leave files where they are read, unless the input is too small to give each core a task."""
-    cores = uploads.sparkSession.sparkContext.defaultParallelism
-    return uploads.repartition(cores, "file_id") if scan_tasks < cores else uploads
+def balanced_pieces(
+    uploads: DataFrame, scan_tasks: int, cut: Transform, whole: Transform, straggler_bytes: int
+) -> DataFrame:
+    """Turn uploads into pieces of work, each with a ``chunk_no``, that load all tasks alike.
+
+    An input that is small for the cluster is ``cut`` and shuffled in full, which costs little next
+    to parsing it unevenly. In a larger one, files stay ``whole`` where they are read; a second scan
+    picks out those that would hold up a task, and only their chunks are shuffled.
+    """
+    tasks, keys = _task_count(uploads.sparkSession, scan_tasks), ("file_id", "chunk_no")
+    if not _fills_cluster(uploads.sparkSession, scan_tasks):
+        return cut(uploads).repartition(tasks, *keys)
+    stragglers = uploads.where(f"file_size > {straggler_bytes}")
+    others = uploads.where(f"file_size <= {straggler_bytes} OR file_size IS NULL")
+    return union_all([whole(others), cut(stragglers).repartition(tasks, *keys)])
+
+
+def balanced_files(uploads: DataFrame, scan_tasks: int) -> DataFrame:
+    """Like ``balanced_pieces``, for work that needs each file whole."""
+    if _fills_cluster(uploads.sparkSession, scan_tasks):
+        return uploads
+    return uploads.repartition(_task_count(uploads.sparkSession, scan_tasks), "file_id")
 
 
-def split_by_size(
-    uploads: DataFrame, large_bytes: int, scan_tasks: int
-) -> tuple[DataFrame, DataFrame]:
-    """Separate uploads that one task parses whole from those to be cut up and ``spread``."""
-    if scan_tasks >= uploads.sparkSession.sparkContext.defaultParallelism * _BUSY_TASKS_PER_CORE:
-        large_bytes *= _BUSY_SIZE_FACTOR
-    small = uploads.where(f"file_size <= {large_bytes} OR file_size IS NULL")
-    return widen(small, scan_tasks), uploads.where(f"file_size > {large_bytes}")
+def _fills_cluster(spark: SparkSession, scan_tasks: int) -> bool:
+    return scan_tasks >= spark.sparkContext.defaultParallelism * _BUSY_TASKS_PER_CORE
 
 
-def spread(chunks: DataFrame) -> DataFrame:
-    """Deal the chunks of large files out to all tasks, the same way on every retry."""
-    spark = chunks.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions)
-    return chunks.repartition(tasks, "file_id", "chunk_no")
+def _task_count(spark: SparkSession, scan_tasks: int) -> int:
+    """Stated outright, since adaptive execution would merge tasks by their compressed size."""
+    cores = spark.sparkContext.defaultParallelism
+    if scan_tasks > cores:
+        return min(scan_tasks, cores * _BUSY_TASKS_PER_CORE)
+    return min(cores, scan_tasks * _MAX_FAN_OUT) or cores

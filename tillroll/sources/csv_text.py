@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.frames import computed_once
-from tillroll.sources.balancing import split_by_size, spread
+from tillroll.sources.balancing import balanced_pieces
 from tillroll.sources.layout import FILE_COLUMNS, IDENTITY, Status, with_column_names
 
-LARGE_FILE_BYTES = 256 * 1024
+# The sizes from which a file is worth cutting, and from which it would hold up a busy cluster.
+CUT_BYTES = 64 * 2**10
+STRAGGLER_BYTES = 16 * 2**20
 RECORDS_PER_CHUNK = 500
 
 # Repeated groups are possessive, so that Java matches in linear time and without recursion. The
@@ -73,11 +75,7 @@ def read_records(uploads: DataFrame, scan_tasks: int) -> DataFrame:
     The task that reads a large file only cuts it between records. Every chunk but the last has the
     same number of them, so other tasks can number their records without a window.
     """
-    small, large = split_by_size(uploads, LARGE_FILE_BYTES, scan_tasks)
-    pieces = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_CHUNK), 0))
-    cut = _texts(large).select(*IDENTITY, "header_record", pieces.alias("chunk_no", "text"))
-    chunks = with_header(_texts(small).withColumn("chunk_no", F.lit(0)).unionByName(spread(cut)))
-
+    chunks = with_header(balanced_pieces(uploads, scan_tasks, _cut, _whole, STRAGGLER_BYTES))
     records = F.posexplode_outer(F.regexp_extract_all("text", F.lit(_RECORD), 0))
     return chunks.select(*FILE_COLUMNS, "chunk_no", records.alias("index", "record")).select(
         *FILE_COLUMNS,
@@ -87,6 +85,17 @@ def read_records(uploads: DataFrame, scan_tasks: int) -> DataFrame:
     )
 
 
+def _cut(uploads: DataFrame) -> DataFrame:
+    chunks = F.regexp_extract_all("text", F.lit(_CHUNK), 0)
+    pieces = F.when(F.octet_length("text") > CUT_BYTES, chunks).otherwise(F.array("text"))
+    numbered = F.posexplode_outer(pieces).alias("chunk_no", "text")
+    return _texts(uploads).select(*IDENTITY, "header_record", numbered)
+
+
+def _whole(uploads: DataFrame) -> DataFrame:
+    return _texts(uploads).withColumn("chunk_no", F.lit(0))
+
+
 def _texts(uploads: DataFrame) -> DataFrame:
     decoded = uploads.selectExpr(*IDENTITY, "try_validate_utf8(string(file_body)) AS text")
     text = F.col("text")

@@ -67,7 +67,7 @@ def load_data(
     sheet: str | None = None,
     types: Mapping[str, str] | None = None,
     not_dates: Collection[str] = (),
-    **csv_options: object,
+    csv_options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Load CSV files, workbooks or Parquet, with normalized names and converted dates.
 

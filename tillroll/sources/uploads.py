@@ -132,8 +132,8 @@ def uploads_in_table(
     """Read a batch or streaming table of ``CSV_UPLOAD_SCHEMA`` or ``WORKBOOK_UPLOAD_SCHEMA``.
 
     Unless ``formats`` says otherwise, a table of text takes only CSV files and a table of bytes
-    only workbooks. Finding the large files takes a second scan of the bodies, which a ``file_size``
-    column in the table lets Parquet skip.
+    only workbooks. In a very large table, finding the outsized files takes a second scan, most of
+    which Parquet can skip if the table also has a ``file_size`` column.
     """
     if formats is None:
         formats = [XLSX] if isinstance(table.schema["file_body"].dataType, T.BinaryType) else [CSV]

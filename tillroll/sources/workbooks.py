@@ -1,8 +1,8 @@
 """Read one sheet of each of many workbooks.
 
-A small workbook is decoded by the task that reads it. A zip member cannot be read from the middle,
-so one task also has to inflate a large workbook, but it only cuts the sheet into chunks of rows.
-The decoding, which is most of the work, is spread over the cluster.
+A zip member cannot be read from the middle, so one task has to inflate a large workbook. But it
+only cuts the sheet into chunks of rows; the decoding, which is most of the work, is spread over the
+cluster. A small workbook is a single piece of work.
 """
 
 import sys
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.sources import layout, xlsx
-from tillroll.sources.balancing import split_by_size, spread, widen
+from tillroll.sources.balancing import balanced_files, balanced_pieces
 from tillroll.sources.layout import (
     FILE_COLUMNS,
     IDENTITY,
@@ -28,12 +28,14 @@ from tillroll.sources.layout import (
     with_column_names,
 )
 
-LARGE_FILE_BYTES = 32 * 1024
+# The sizes from which a file is worth cutting, and from which it would hold up a busy cluster.
+CUT_BYTES = 16 * 2**10
+STRAGGLER_BYTES = 2 * 2**20
 
 _CHUNKS_PER_BATCH = 64
 _FILE_ROW = {"record_no": 0}
 _FILE_SCHEMA = f"{IDENTITY_SCHEMA}, status string, header array<string>"
-_CUT_SCHEMA = f"""{_FILE_SCHEMA}, chunk_no int, chunk struct<
+_PIECE_SCHEMA = f"""{_FILE_SCHEMA}, file_body binary, chunk_no int, chunk struct<
     xml binary, previous_row bigint, strings map<string, string>, date_styles array<string>,
     from_1904 boolean>"""
 _DECODED_SCHEMA = f"""{_FILE_SCHEMA}, rows array<struct<
@@ -46,20 +48,44 @@ for _module in (sys.modules[__name__], layout, xlsx):
 
 def read_files(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
     """The files frame of workbook uploads."""
-    describe = partial(_describe, sheet=sheet)
-    return with_column_names(_flat_map(widen(uploads, scan_tasks), describe, _FILE_SCHEMA))
+    balanced = balanced_files(uploads, scan_tasks)
+    return with_column_names(_flat_map(balanced, partial(_describe, sheet=sheet), _FILE_SCHEMA))
 
 
 def read_records(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
     """The records frame of workbook uploads. Cells to the right of the header are left out."""
-    small, large = split_by_size(uploads, LARGE_FILE_BYTES, scan_tasks)
-    in_place = _flat_map(small, partial(_decode_whole, sheet=sheet), _DECODED_SCHEMA)
-    chunks = spread(_flat_map(large, partial(_cut, sheet=sheet), _CUT_SCHEMA))
-    decoded = in_place.union(_flat_map(chunks, _decode_chunk, _DECODED_SCHEMA))
+    cut = partial(_flat_map, expand=partial(_cut, sheet=sheet), ddl=_PIECE_SCHEMA)
+    pieces = balanced_pieces(uploads, scan_tasks, cut, _whole, STRAGGLER_BYTES)
+    decoded = _flat_map(pieces, partial(_decode, sheet=sheet), _DECODED_SCHEMA)
     records = with_column_names(decoded).select(*FILE_COLUMNS, F.inline("rows"))
     return records.withColumn("fields", F.expr("slice(fields, 1, column_count)"))
 
 
+def _whole(uploads: DataFrame) -> DataFrame:
+    return uploads.selectExpr(*IDENTITY, "file_body", "0 AS chunk_no")
+
+
+def _describe(upload: dict, sheet: str | None) -> list[dict]:
+    file, _ = _check(upload, sheet)
+    return [file]
+
+
+def _cut(upload: dict, sheet: str | None) -> Iterable[dict]:
+    """Cut a large workbook into chunks. A small one passes unopened, and so without a status."""
+    if len(upload["file_body"] or b"") <= CUT_BYTES:
+        return [{**upload, "chunk_no": 0}]
+    file, chunks = _check(upload, sheet)
+    return ({**file, "chunk_no": number, "chunk": chunk} for number, chunk in enumerate(chunks))
+
+
+def _decode(piece: dict, sheet: str | None) -> list[dict]:
+    """Decode the rows of a piece, with the file's own row in place of the header."""
+    if piece["status"] is None:
+        return _decode_whole(piece, sheet)
+    rows = list(xlsx.decode_rows(piece["chunk"])) if piece["chunk"] else []
+    return [{**piece, "rows": [_FILE_ROW, *rows[1:]] if piece["chunk_no"] == 0 else rows}]
+
+
 def _decode_whole(upload: dict, sheet: str | None) -> list[dict]:
     try:
         chunks = xlsx.Sheet(upload["file_body"], sheet).chunks()
@@ -89,22 +115,6 @@ def _check(upload: dict, sheet: str | None) -> tuple[dict, Iterable[xlsx.Chunk |
     return _opened(upload, None), [None]
 
 
-def _describe(upload: dict, sheet: str | None) -> list[dict]:
-    file, _ = _check(upload, sheet)
-    return [file]
-
-
-def _cut(upload: dict, sheet: str | None) -> Iterator[dict]:
-    file, chunks = _check(upload, sheet)
-    for chunk_no, chunk in enumerate(chunks):
-        yield {**file, "chunk_no": chunk_no, "chunk": chunk}
-
-
-def _decode_chunk(piece: dict) -> list[dict]:
-    rows = list(xlsx.decode_rows(piece["chunk"])) if piece["chunk"] else []
-    return [{**piece, "rows": [_FILE_ROW, *rows[1:]] if piece["chunk_no"] == 0 else rows}]
-
-
 def _opened(upload: dict, header: dict | None) -> dict:
     if header is None:
         return _identified(upload, status=Status.EMPTY)
