@@ -2,9 +2,9 @@
 
 import pytest
 
-from tests.builders import at, table
+from tests.builders import at, table, write_files
 from tests.compare import assert_rows
-from tillroll import CurrentFilesTable, uploads_in_table
+from tillroll import CurrentFilesTable, uploads_in_folder, uploads_in_table
 from tillroll.plans import current_files
 from tillroll.sources.uploads import CSV_UPLOAD_SCHEMA
 
@@ -81,3 +81,13 @@ def test_restart_after_a_failure_just_before_the_commit(spark, tmp_path, deliver
     assert current.register.count() == 4
     assert current.load(delivery(VERSIONS)) == 6
     assert_complete(spark, tmp_path)
+
+
+@pytest.mark.parametrize("whole_csv_bytes", [1000, 0], ids=["whole", "blocks"])
+def test_a_file_overwritten_in_a_drop_folder_replaces_its_rows(spark, tmp_path, whole_csv_bytes):
+    current = CurrentFilesTable(spark, str(tmp_path / "table"))
+    for files in ({"a.csv": "revenue\n1\n", "b.csv": "revenue\n2\n"}, {"a.csv": "revenue\n3\n"}):
+        inbox = write_files(tmp_path / "inbox", files)
+        found = uploads_in_folder(spark, inbox, whole_csv_bytes=whole_csv_bytes)
+        assert current.load(found) == len(files)
+    assert_rows(current.transactions.select("revenue"), [(2.0,), (3.0,)])

@@ -1,9 +1,12 @@
 """Properties of the query plans that decide whether a job holds up on a large cluster."""
 
 import re
+import subprocess
+import sys
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.builders import as_if_huge, uploads, workbook, write_files
@@ -12,6 +15,7 @@ from tillroll.operators.report import report_documents
 from tillroll.plans.ingest import tag_rows
 from tillroll.queries import ledger
 from tillroll.queries.tables import read_table
+from tillroll.sources import xlsx
 from tillroll.sources.layout import SUPPORTED_FORMATS
 from tillroll.storage import new_work_folder, shared_folder
 
@@ -108,6 +112,19 @@ def test_one_dominant_file_is_spread_over_many_tasks(spark, suffix):
     assert max(sizes) < len(amounts) / 3
 
 
+def test_executors_decode_workbooks_without_the_package():
+    body = workbook({"S": [["revenue"]]})
+
+    def task():
+        return [row["fields"] for row in xlsx.decode_rows(next(xlsx.Sheet(body, None).chunks()))]
+
+    worker = (
+        "import pickle, sys; sys.modules['tillroll'] = None; print(pickle.load(sys.stdin.buffer)())"
+    )
+    output = subprocess.check_output([sys.executable, "-c", worker], input=cloudpickle.dumps(task))
+    assert output.strip() == b"[['revenue']]"
+
+
 def test_work_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_work_folder(spark, "test")
 
