@@ -4,7 +4,9 @@ import pytest
 
 from tests.builders import uploads
 from tests.compare import assert_rows
+from tillroll import Roles
 from tillroll.plans.audit import audit_uploads
+from tillroll.sources.audits import record_problems
 
 FILES = {
     "problems.csv": (
@@ -70,6 +72,12 @@ def test_problems_come_with_their_records(audit):
     )
 
 
+def test_dates_in_a_declared_format_are_no_problem(spark):
+    records = uploads(spark, {"a.csv": "date,revenue\n31.1.2025,1\n32.1.2025,1\n"}).records()
+    problems = record_problems(records, Roles(date_formats=["d.M.yyyy"]))
+    assert_rows(problems.select("raw_value"), [("32.1.2025",)])
+
+
 def test_column_types(audit):
     assert_rows(
         audit.column_types.where("file_id = 2").drop("file_source", "file_id", "position"),

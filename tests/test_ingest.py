@@ -118,6 +118,8 @@ def test_rare_columns_overflow_into_a_map(drop_folder, tmp_path):
         at("2025-03-04"): {"status": "paid"},
         None: {"revenue": None, "updated_by": None},
     }
+    records = load_folder(drop_folder, str(tmp_path / "out"), max_columns=3).records
+    assert rows_of(records.where("status = 'paid'").select("_other_columns")) == [(None,)]
 
 
 def test_missing_folder_is_refused(spark, tmp_path):

@@ -114,6 +114,11 @@ def test_unreadable_file_is_not_passed_over(spark, tmp_path):
         load_data(spark, folder)
 
 
+def test_over_long_records_are_left_out_with_a_warning(spark, tmp_path, caplog):
+    assert rows_of(load_data(spark, write_files(tmp_path, {"a.csv": "a\n1\n2,3\n"}))) == [(1,)]
+    assert "Left out 1 records" in caplog.text
+
+
 def test_endless_column_names_are_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(loader, "MAX_COLUMNS", 2)
     with pytest.raises(ValueError, match="More than 2 different columns"):

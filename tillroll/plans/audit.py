@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillroll.frames import run_concurrently
-from tillroll.operators.audits import check_roles, header_mapping, record_problems, type_drift
 from tillroll.operators.roles import Roles
 from tillroll.plans.ingest import USUAL_ROLES
 from tillroll.sinks.tables import write_table
+from tillroll.sources.audits import check_roles, header_mapping, record_problems, type_drift
 from tillroll.sources.fields import infer_types, record_cells
 from tillroll.sources.layout import FILE_KEY, Kind, is_kind
 from tillroll.sources.uploads import Uploads
@@ -19,7 +19,7 @@ from tillroll.storage import stage
 
 @dataclass(frozen=True)
 class Audit:
-    """Reads the tables that ``audit_uploads`` wrote; see ``operators.audits`` for each."""
+    """Reads the tables that ``audit_uploads`` wrote; see ``sources.audits`` for each."""
 
     headers: DataFrame
     role_checks: DataFrame

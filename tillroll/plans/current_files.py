@@ -20,8 +20,9 @@ from pyspark.sql.types import StructType
 from tillroll.frames import broadcast_if_small, run_concurrently
 from tillroll.functions.amounts import to_cents, total
 from tillroll.operators.roles import RoleColumns, Roles
-from tillroll.plans.ingest import USUAL_ROLES, transaction_schema, transactions_of, verdict
+from tillroll.plans.ingest import USUAL_ROLES, transaction_schema, transactions_of
 from tillroll.sinks.tables import write_table
+from tillroll.sources.audits import verdict
 from tillroll.sources.layout import FILE_KEY, IDENTITY, IDENTITY_SCHEMA, Status, has_status
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import checkpoint, child, create_marker, matching_paths

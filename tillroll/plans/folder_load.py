@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.headers import sounds_like_date
-from tillroll.plans.ingest import verdict
 from tillroll.sinks.tables import write_table
+from tillroll.sources.audits import verdict
 from tillroll.sources.fields import ColumnType, typed_fields
 from tillroll.sources.layout import (
     FILE_KEY,
@@ -19,10 +19,12 @@ from tillroll.sources.layout import (
     is_kind,
     suffix_of,
 )
-from tillroll.sources.loader import MAX_COLUMNS
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import checkpoint
 
+# Every column costs time on every row, even where it is null.
+MAX_COLUMNS = 100
+
 
 @dataclass(frozen=True)
 class FolderLoad:
@@ -80,9 +82,11 @@ def _most_common_names(files: DataFrame, limit: int) -> list[str]:
 
 
 def _values_outside(names: list[str]) -> Column:
-    known = F.lit(names).cast("array<string>")
+    """A map of the values under other names; null, at little cost, for a file that has none."""
+    known = "|".join(names)
     by_name = F.map_from_entries(F.arrays_zip(column_names(), "fields"))
-    return F.map_filter(by_name, lambda name, _: ~F.array_contains(known, name))
+    others = F.map_filter(by_name, lambda name, _: ~name.rlike(rf"^(?:{known})\z"))
+    return F.when(~F.col("columns").rlike(rf"^(?:(?:{known})(?:,|\z))*+\z"), others)
 
 
 def _log(files: DataFrame, records: DataFrame) -> DataFrame:

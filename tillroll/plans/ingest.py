@@ -6,24 +6,15 @@ and a single write, partitioned by that tag, fills all three tables together.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.frames import columns
-from tillroll.operators.audits import missing_revenue_message
 from tillroll.operators.roles import Roles
+from tillroll.sources.audits import verdict
 from tillroll.sources.fields import ColumnType, typed_fields
-from tillroll.sources.layout import (
-    FILE_KEY,
-    Kind,
-    Status,
-    has_column,
-    has_status,
-    is_kind,
-    suffix_of,
-)
-from tillroll.sources.loader import UNSUPPORTED_FORMAT_MESSAGE
+from tillroll.sources.layout import FILE_KEY, Kind, Status, has_column, has_status, is_kind
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import child, claim
 
@@ -132,31 +123,6 @@ def transactions_of(uploads: Uploads, roles: Roles) -> DataFrame:
     return typed_fields(data, _column_types(roles), _RECORD_KEY, roles.date_formats)
 
 
-def verdict(uploads: Uploads, roles: Roles | None = None) -> list[Column]:
-    """An upload's ``status`` and, unless it is loaded, the ``reason`` in words.
-
-    With ``roles``, an upload also needs the revenue column.
-    """
-    status = F.col("status")
-    supported = F.lit(", ".join(uploads.formats))
-    reasons = {
-        Status.UNSUPPORTED: F.format_string(
-            UNSUPPORTED_FORMAT_MESSAGE, suffix_of("file_path"), supported
-        ),
-        Status.UNREADABLE: "The content is damaged or is not of the format that the suffix names",
-        Status.TOO_LARGE: "The file is too large to be read whole; load it as CSV in a batch job",
-        Status.EMPTY: "The file has no header",
-        Status.MISSING_SHEET: f"The workbook has no sheet named {uploads.sheet!r}",
-    }
-    if roles:
-        roles = roles.normalized()
-        lacks_revenue = (status == Status.LOADED) & ~has_column(roles.revenue)
-        status = F.when(lacks_revenue, Status.MISSING_REVENUE).otherwise(status)
-        reasons[Status.MISSING_REVENUE] = missing_revenue_message(roles)
-    reason = F.coalesce(*(F.when(status == case, text) for case, text in reasons.items()))
-    return [status.alias("status"), reason.alias("reason")]
-
-
 def _column_types(roles: Roles) -> dict[str, ColumnType]:
     roles = roles.normalized()
     types = dict.fromkeys([roles.date, roles.product, *roles.segments], ColumnType.STRING)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillroll.frames import column, run_concurrently, union_all
 from tillroll.functions.amounts import to_cents
 from tillroll.functions.labels import period_label
-from tillroll.operators.audits import has_column
 from tillroll.operators.metrics import TOP_PRODUCTS, SalesMetrics, compute_metrics, segment_section
 from tillroll.operators.ranking import POSITION
 from tillroll.operators.report import report_documents
@@ -21,7 +20,7 @@ from tillroll.operators.trends import months_apart
 from tillroll.plans.ingest import USUAL_ROLES, ingest
 from tillroll.sinks.reports import write_report
 from tillroll.sinks.tables import write_table
-from tillroll.sources.layout import FILE_KEY
+from tillroll.sources.layout import FILE_KEY, has_column
 from tillroll.sources.uploads import Uploads
 
 

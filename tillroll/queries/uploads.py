@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audits
 from tillroll.operators.roles import Roles
 from tillroll.plans.current_files import CurrentFilesTable
 from tillroll.plans.folder_load import load_folder
@@ -14,6 +13,7 @@ from tillroll.plans.per_file_reports import report_each_upload
 from tillroll.plans.report_job import run_report
 from tillroll.queries.tables import NOT_DATES, read_table, report_listing, table_path
 from tillroll.sinks.tables import write_table
+from tillroll.sources import audits
 from tillroll.sources.fields import infer_types, record_cells
 from tillroll.sources.layout import SUPPORTED_FORMATS
 from tillroll.sources.uploads import Uploads, uploads_in_table

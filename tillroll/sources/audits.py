@@ -1,32 +1,60 @@
-"""Tell senders what a load makes of their files: names, missing roles and bad records.
+"""Tell senders what a load makes of their files: verdicts, names, missing roles and bad records.
 
 These take the files and records frames of ``Uploads``.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.headers import name_sounds_like_date
-from tillroll.functions.parsing import null_if_token
+from tillroll.functions.parsing import null_if_token, parse_number, parse_timestamp
 from tillroll.operators.roles import MISSING_COLUMNS_MESSAGE, Roles
-from tillroll.sources.fields import ColumnType, field_index, parse_as
+from tillroll.sources.fields import field_index
 from tillroll.sources.layout import (
     FILE_KEY,
+    UNSUPPORTED_FORMAT_MESSAGE,
     Kind,
     Status,
     column_names,
     has_column,
     has_status,
     is_kind,
+    suffix_of,
 )
+from tillroll.sources.uploads import Uploads
 
 TOO_FEW_FIELDS = "too_few_fields"
 
 
-def missing_revenue_message(roles: Roles) -> Column:
-    """What to tell the sender of an upload that lacks the revenue column."""
+def verdict(uploads: Uploads, roles: Roles | None = None) -> list[Column]:
+    """An upload's ``status`` and, unless it is loaded, the ``reason`` in words.
+
+    With ``roles``, an upload also needs the revenue column.
+    """
+    status = F.col("status")
+    supported = F.lit(", ".join(uploads.formats))
+    reasons = {
+        Status.UNSUPPORTED: F.format_string(
+            UNSUPPORTED_FORMAT_MESSAGE, suffix_of("file_path"), supported
+        ),
+        Status.UNREADABLE: "The content is damaged or is not of the format that the suffix names",
+        Status.TOO_LARGE: "The file is too large to be read whole; load it as CSV in a batch job",
+        Status.EMPTY: "The file has no header",
+        Status.MISSING_SHEET: f"The workbook has no sheet named {uploads.sheet!r}",
+    }
+    if roles:
+        roles = roles.normalized()
+        lacks_revenue = (status == Status.LOADED) & ~has_column(roles.revenue)
+        status = F.when(lacks_revenue, Status.MISSING_REVENUE).otherwise(status)
+        reasons[Status.MISSING_REVENUE] = _missing_revenue_message(roles)
+    reason = F.coalesce(*(F.when(status == case, text) for case, text in reasons.items()))
+    return [status.alias("status"), reason.alias("reason")]
+
+
+def _missing_revenue_message(roles: Roles) -> Column:
     available = F.concat_ws(", ", column_names())
     return F.format_string(MISSING_COLUMNS_MESSAGE, F.lit(roles.revenue), available)
 
@@ -58,7 +86,7 @@ def check_roles(files: DataFrame, roles: Roles) -> DataFrame:
         absent(roles.core).alias("missing_roles"),
         absent(roles.segments).alias("skipped_segments"),
         F.coalesce("columns", F.lit("")).alias("available_columns"),
-        F.when(~accepted, missing_revenue_message(roles)).alias("message"),
+        F.when(~accepted, _missing_revenue_message(roles)).alias("message"),
     )
 
 
@@ -70,23 +98,24 @@ def record_problems(records: DataFrame, roles: Roles) -> DataFrame:
     """
     roles = roles.normalized()
     checked = {
-        "bad_date": (roles.date, ColumnType.TIMESTAMP),
-        "bad_quantity": (roles.quantity, ColumnType.DOUBLE),
-        "bad_revenue": (roles.revenue, ColumnType.DOUBLE),
+        "bad_date": (roles.date, partial(parse_timestamp, formats=roles.date_formats)),
+        "bad_quantity": (roles.quantity, parse_number),
+        "bad_revenue": (roles.revenue, parse_number),
     }
 
     def problem(name: str, found: Column, raw_value: Column) -> Column:
         return F.when(found, F.struct(F.lit(name).alias("problem"), raw_value.alias("raw_value")))
 
     no_value = F.lit(None).cast("string")
-    texts, problems = {}, [
+    texts = {}
+    problems = [
         problem(Kind.TOO_MANY_FIELDS, is_kind(Kind.TOO_MANY_FIELDS), no_value),
         problem(TOO_FEW_FIELDS, F.expr("size(fields) < column_count"), no_value),
     ]
-    for name, (column_name, column_type) in checked.items():
+    for name, (column_name, parse) in checked.items():
         index, text = field_index(column_name), F.col(name)
         texts[name] = F.when(is_kind(Kind.DATA), F.get("fields", index))
-        unparsed = parse_as(text, column_type).isNull() & F.get("times", index).isNull()
+        unparsed = parse(text).isNull() & F.get("times", index).isNull()
         problems.append(problem(name, unparsed & null_if_token(text).isNotNull(), text))
     return (
         records.where(~is_kind(Kind.FILE) & has_column(roles.revenue))

@@ -1,5 +1,6 @@
 """Load a file, a glob pattern or a folder as one typed table with clean column names."""
 
+import logging
 from collections.abc import Collection, Mapping
 from pathlib import PurePosixPath
 
@@ -19,17 +20,25 @@ from tillroll.sources.fields import (
     typed_fields,
 )
 from tillroll.sources.folders import uploads_in_folder
-from tillroll.sources.layout import CSV, XLSX, Kind, Status, has_status, is_kind
+from tillroll.sources.layout import (
+    SUPPORTED_FORMATS,
+    UNSUPPORTED_FORMAT_MESSAGE,
+    Kind,
+    Status,
+    has_status,
+    is_kind,
+)
 from tillroll.sources.uploads import Uploads, uploads_in_table
 from tillroll.storage import is_file, require_path, stage
 
 PARQUET = ".parquet"
-UNSUPPORTED_FORMAT_MESSAGE = "Unsupported file format '%s'. Supported formats: %s"
 _NO_HEADER_MESSAGE = "Found no file with a header at %s"
 
 # More distinct names than this mean that files lack a header, not that the table is so wide.
 MAX_COLUMNS = 1_000
 
+log = logging.getLogger(__name__)
+
 
 def open_source(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame | Uploads:
     """Open a path as what it holds: a Parquet table of rows, or uploads.
@@ -40,7 +49,7 @@ def open_source(spark: SparkSession, path: str, sheet: str | None = None) -> Dat
     """
     require_path(spark, path)
     if is_file(spark, path):
-        suffix, known = PurePosixPath(path).suffix.lower(), (CSV, XLSX, PARQUET)
+        suffix, known = PurePosixPath(path).suffix.lower(), (*SUPPORTED_FORMATS, PARQUET)
         if suffix not in known:
             raise ValueError(UNSUPPORTED_FORMAT_MESSAGE % (suffix, ", ".join(known)))
         is_table = suffix == PARQUET
@@ -77,7 +86,7 @@ def load_data(
 
     Args:
         sheet: The workbook sheet to read, instead of the first.
-        types: A ``ColumnType`` for the normalized names whose type should not be inferred.
+        types: A ``ColumnType`` by normalized name, instead of the one inferred from CSV or cells.
         not_dates: Columns that only sound like dates.
         csv_options: Options of Spark's CSV source, such as ``sep``. They select ``load_csv``.
     """
@@ -89,9 +98,7 @@ def load_data(
 
     # Checking, inferring and reading are three passes, so the files are parsed only once.
     records = stage(source.records().drop("header", "record"))
-    failed = records.where(has_status(Status.UNREADABLE, Status.TOO_LARGE, Status.MISSING_SHEET))
-    if example := failed.select("file_path", "status").first():
-        raise ValueError(f"Cannot load {example.file_path}: {example.status}")
+    _check_losses(records)
     if not (inferred := _inferred(record_cells(records), not_dates)):
         raise ValueError(_NO_HEADER_MESSAGE % path)
     return typed_fields(records.where(is_kind(Kind.DATA)), inferred | dict(types or {}))
@@ -137,6 +144,20 @@ def _holds_only_parquet(spark: SparkSession, path: str) -> bool:
     return bool(files.agg(F.bool_and(F.col("path").endswith(PARQUET))).first()[0])
 
 
+def _check_losses(records: DataFrame) -> None:
+    failed = has_status(Status.UNREADABLE, Status.TOO_LARGE, Status.MISSING_SHEET)
+    failure = F.when(failed, F.concat_ws(": ", "file_path", "status"))
+    example, over_long = (
+        records.where(~is_kind(Kind.DATA))
+        .agg(F.min(failure), F.count_if(is_kind(Kind.TOO_MANY_FIELDS)))
+        .first()
+    )
+    if example:
+        raise ValueError(f"Cannot load {example}")
+    if over_long:
+        log.warning("Left out %d records that have more fields than their header", over_long)
+
+
 def _inferred(cells: DataFrame, not_dates: Collection[str]) -> dict[str, str]:
     profile = infer_types(cells, not_dates=not_dates)
     found = profile.orderBy("position", "column_name").limit(MAX_COLUMNS + 1).collect()
