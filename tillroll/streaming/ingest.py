@@ -45,7 +45,8 @@ def watch_folder(
 ) -> Uploads:
     """Stream the CSV files and workbooks that are moved into a drop folder.
 
-    Each path is read once, so a file that is sent again needs a new name.
+    Each path is read once, so a file that is sent again needs a new name. Spark never delivers a
+    file of length zero, and one above ``MAX_BODY_BYTES`` is only logged.
     """
     found = _watch(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
     return uploads_in_files(found, sheet=sheet)
