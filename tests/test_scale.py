@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -129,6 +130,16 @@ def test_work_goes_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in new_work_folder(spark, "test")
 
 
+@pytest.mark.parametrize("configured", [None, "hdfs:///shared"])
+def test_only_a_local_session_without_the_setting_gets_a_temporary_folder(configured):
+    chosen = [None]
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
+    assert shared_folder(session).startswith(configured or tempfile.gettempdir())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

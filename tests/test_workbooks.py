@@ -117,6 +117,12 @@ def test_header_may_have_gaps_and_follow_many_blank_rows(spark):
     assert load(spark, body) == [(8002, None, None, None, 5.0)]
 
 
+def test_an_impossible_row_number_counts_on_from_the_row_before(spark):
+    body = workbook({"S": [["Revenue"], [1], [2]]})
+    body = edited(body, lambda xml: xml.replace('r="2"', 'r="0"').replace('r="3"', f'r="{2**70}"'))
+    assert load(spark, body) == [(2, None, None, None, 1.0), (3, None, None, None, 2.0)]
+
+
 def test_sheets_are_chosen_by_tab_order_or_exact_name(spark):
     amounts = {"Sales": 1, "returns": 2, "Returns ": 3, "Returns": 4}
     body = workbook({name: [["Revenue"], [amount]] for name, amount in amounts.items()})

@@ -58,7 +58,13 @@ def normalize_name_array(headers: Column) -> Column:
         chosen = F.when(F.array_contains(taken, name), first_free).otherwise(name)
         return F.concat(taken, F.array(chosen))
 
-    return F.aggregate(F.transform(headers, stem), F.array().cast("array<string>"), append_free)
+    def made_distinct(stems: Column) -> Column:
+        # Adding suffixes takes quadratic time, and few headers need any.
+        suffixed = F.aggregate(stems, F.array().cast("array<string>"), append_free)
+        return F.when(F.array_distinct(stems) == stems, stems).otherwise(suffixed)
+
+    # As the argument of a lambda, the stems are computed only once.
+    return F.get(F.transform(F.array(F.transform(headers, stem)), made_distinct), 0)
 
 
 def sounds_like_date(name: str) -> bool:

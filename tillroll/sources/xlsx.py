@@ -20,7 +20,8 @@ CHUNK_BYTES = 128 * 1024
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATA_START = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
-_ROW_START = rb"""<%brow\b(?:[^>]*?\sr\s*=\s*["'](\d{1,9})\b)?"""
+_ROW_START = rb"""<%brow\b(?:[^>]*?\sr\s*=\s*["']([1-9]\d{0,8})["'])?"""
+_ROW_NUMBER = re.compile("[1-9][0-9]{0,8}")
 _FEW_STRINGS = 500
 _MAX_COLUMNS = 16_384
 
@@ -119,7 +120,7 @@ def decode_rows(chunk: Chunk) -> Iterator[dict]:
     row_no = chunk["previous_row"]
     for row in root.iterfind("{*}sheetData/*"):
         stated = row.get("r", "")
-        row_no = int(stated) if stated.isdecimal() and len(stated) < 10 else row_no + 1
+        row_no = int(stated) if _ROW_NUMBER.fullmatch(stated) else row_no + 1
         fields, times, index = {}, {}, -1
         for cell in row.findall(cell_tag):
             stated_index = _column_index(cell.get("r", "").rstrip("0123456789"))
