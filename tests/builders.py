@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillroll import Uploads, uploads_in_table
 from tillroll.sources.uploads import CSV_UPLOAD_SCHEMA, WORKBOOK_UPLOAD_SCHEMA
 
-SALES_SCHEMA = "date timestamp_ntz, product string, region string, quantity double, revenue double"
+ROW_SCHEMA = "date timestamp_ntz, product string, region string, quantity double, revenue double"
 
 at = datetime.fromisoformat
 
@@ -27,7 +27,7 @@ def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def awkward_sales(spark: SparkSession, missing: float | None = None) -> DataFrame:
+def awkward_rows(spark: SparkSession, missing: float | None = None) -> DataFrame:
     """Nulls in every column, empty months, a tie, a refund and a month's last second."""
     rows = [
         (at("2025-01-31 23:59:59"), "A", "North", 1.5, 100.0),
@@ -37,7 +37,7 @@ def awkward_sales(spark: SparkSession, missing: float | None = None) -> DataFram
         (at("2025-05-02"), None, "North", 1.0, -25.0),
         (None, "D", "South", 1.0, 10.0),
     ]
-    return table(spark, SALES_SCHEMA, rows)
+    return table(spark, ROW_SCHEMA, rows)
 
 
 def upload_table(

@@ -65,7 +65,7 @@ def test_empty_file_is_refused(spark, tmp_path, load):
 
 def test_workbook_sheet(spark, tmp_path):
     returns = [["Sold On", "Revenue", "Gift"], [at("2025-01-02 03:04:05"), -2.5, True]]
-    write_files(tmp_path, {"a.xlsx": workbook({"Sales": [["Revenue"], [1]], "Returns": returns})})
+    write_files(tmp_path, {"a.xlsx": workbook({"Orders": [["Revenue"], [1]], "Returns": returns})})
     assert rows_of(load_data(spark, tmp_path / "a.xlsx")) == [(1,)]
     assert rows_of(load_data(spark, tmp_path / "a.xlsx", sheet="Returns")) == [tuple(returns[1])]
     with pytest.raises(ValueError, match="missing_sheet"):
@@ -88,8 +88,8 @@ def test_folder_is_matched_by_column_name(spark, tmp_path):
 
 def test_parquet_folder(spark, tmp_path):
     stored = table(spark, "`Order Date` string, Region string, shop int", [("1/2/25", "NA", 7)])
-    stored.write.partitionBy("shop").parquet(str(tmp_path / "sales"))
-    df = load_data(spark, tmp_path / "sales")
+    stored.write.partitionBy("shop").parquet(str(tmp_path / "orders"))
+    df = load_data(spark, tmp_path / "orders")
     assert df.columns == ["order_date", "region", "shop"]
     assert rows_of(df) == [(at("2025-01-02"), "NA", 7)]
 
@@ -101,7 +101,7 @@ def test_missing_path(spark, tmp_path, load, name):
         load(spark, tmp_path / name)
 
 
-@pytest.mark.parametrize("name", ["sales.txt", "sales.xls", "sales"])
+@pytest.mark.parametrize("name", ["orders.txt", "orders.xls", "orders"])
 def test_unsupported_file_names_the_supported_formats(spark, tmp_path, name):
     write_files(tmp_path, {name: "revenue\n1\n"})
     with pytest.raises(ValueError, match=r"Unsupported file format.*\.csv, \.xlsx, \.parquet"):

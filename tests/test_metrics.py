@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import SALES_SCHEMA, at, awkward_sales, table
+from tests.builders import ROW_SCHEMA, at, awkward_rows, table
 from tests.compare import assert_rows, assert_rows_in_order, rows_of
 from tillroll import (
     Roles,
@@ -49,12 +49,12 @@ REGIONS = [
 
 
 @pytest.fixture(params=[None, math.nan], ids=["null", "nan"])
-def sales(spark, request):
-    return awkward_sales(spark, missing=request.param)
+def orders(spark, request):
+    return awkward_rows(spark, missing=request.param)
 
 
-def test_summary(sales):
-    summary = summarize(kpis(sales))
+def test_summary(orders):
+    summary = summarize(kpis(orders))
     assert summary.columns == [
         "total_revenue", "total_units", "avg_order_value", "median_order_value",
         "num_transactions", "revenue_std", "period",
@@ -62,36 +62,36 @@ def test_summary(sales):
     assert rows_of(summary) == SUMMARY
 
 
-def test_top_products_break_ties_by_name_and_keep_products_without_revenue(sales):
-    assert top_products(sales).columns == ["product", "total_revenue", "num_orders", "avg_revenue"]
-    assert rows_of(top_products(sales)) == PRODUCTS
-    assert rows_of(top_products(sales, top_n=1)) == PRODUCTS[:1]
-    assert rows_of(top_products(sales, top_n=0)) == []
+def test_top_products_break_ties_by_name_and_keep_products_without_revenue(orders):
+    assert top_products(orders).columns == ["product", "total_revenue", "num_orders", "avg_revenue"]
+    assert rows_of(top_products(orders)) == PRODUCTS
+    assert rows_of(top_products(orders, top_n=1)) == PRODUCTS[:1]
+    assert rows_of(top_products(orders, top_n=0)) == []
     with pytest.raises(ValueError, match="negative"):
-        top_products(sales, top_n=-1)
+        top_products(orders, top_n=-1)
 
 
-def test_trend_includes_empty_months(sales):
-    assert rows_of(monthly_trend(sales)) == TREND
+def test_trend_includes_empty_months(orders):
+    assert rows_of(monthly_trend(orders)) == TREND
 
 
-def test_growth_through_empty_months(sales):
-    growth = growth_rates(monthly_trend(sales)).select("mom_growth_pct", "cumulative_revenue")
+def test_growth_through_empty_months(orders):
+    growth = growth_rates(monthly_trend(orders)).select("mom_growth_pct", "cumulative_revenue")
     assert rows_of(growth) == [(None, 150), (-100, 150), (None, 150), (math.inf, 200), (-150, 175)]
 
 
-def test_shares_leave_out_rows_without_a_segment(sales):
-    result = segment_analysis(sales, "region")
+def test_shares_leave_out_rows_without_a_segment(orders):
+    result = segment_analysis(orders, "region")
     assert result.columns == [
         "region", "total_revenue", "num_orders", "avg_order_value", "revenue_std",
         "revenue_share_pct",
     ]
     assert_rows_in_order(result, REGIONS)
-    assert_rows(rank_segments(sales, "region"), [(*row, n) for n, row in enumerate(REGIONS, 1)])
+    assert_rows(rank_segments(orders, "region"), [(*row, n) for n, row in enumerate(REGIONS, 1)])
 
 
-def test_one_scan_gives_the_same_tables_as_the_single_operators(sales):
-    metrics = compute_metrics(sales, Roles(segments=["region", "absent"]))
+def test_one_scan_gives_the_same_tables_as_the_single_operators(orders):
+    metrics = compute_metrics(orders, Roles(segments=["region", "absent"]))
     assert metrics.roles.segments == ("region",)
     assert rows_of(metrics.summary) == SUMMARY
     assert rows_of(metrics.top_products) == PRODUCTS
@@ -100,8 +100,8 @@ def test_one_scan_gives_the_same_tables_as_the_single_operators(sales):
 
 
 def test_each_group_gets_the_result_it_would_get_alone(spark):
-    sales, shops = awkward_sales(spark), [None, 1, 2]
-    chain = sales.withColumn("shop.no", F.explode(F.lit(shops))).repartition(5)
+    orders, shops = awkward_rows(spark), [None, 1, 2]
+    chain = orders.withColumn("shop.no", F.explode(F.lit(shops))).repartition(5)
     by = ["shop.no"]
     metrics = compute_metrics(chain, Roles(segments=["region"]), by, top_n=3)
     results = [
@@ -124,7 +124,7 @@ def test_revenue_is_the_only_required_role(spark):
 
 
 def test_empty_table(spark):
-    metrics = compute_metrics(table(spark, SALES_SCHEMA, []), Roles(segments=["region"]))
+    metrics = compute_metrics(table(spark, ROW_SCHEMA, []), Roles(segments=["region"]))
     assert rows_of(metrics.summary) == [(0.0, 0, None, None, 0, None, "N/A to N/A")]
     assert all(section.isEmpty() for section in metrics.sections.values())
 
@@ -140,7 +140,7 @@ def test_missing_revenue_names_the_available_columns(spark, operator):
 
 def test_unknown_segment_is_refused(spark):
     with pytest.raises(ValueError, match="Segment column 'planet'"):
-        segment_analysis(awkward_sales(spark), "planet")
+        segment_analysis(awkward_rows(spark), "planet")
 
 
 def test_segments_must_be_a_list():
@@ -199,11 +199,11 @@ def test_shares_of_a_zero_total(spark):
     assert rows_of(shares) == [(1, math.inf), (2, None), (3, -math.inf)]
 
 
-def test_several_segments_are_broken_down_separately(sales):
-    result = multi_segment(sales, Roles(segments=["region", "absent", "product"]))
-    products = [("product", *row) for row in rows_of(segment_analysis(sales, "product"))]
+def test_several_segments_are_broken_down_separately(orders):
+    result = multi_segment(orders, Roles(segments=["region", "absent", "product"]))
+    products = [("product", *row) for row in rows_of(segment_analysis(orders, "product"))]
     assert_rows_in_order(result, products + [("region", *row) for row in REGIONS])
-    nothing = multi_segment(sales, Roles(segments=["absent"]))
+    nothing = multi_segment(orders, Roles(segments=["absent"]))
     assert nothing.dtypes == result.dtypes and nothing.isEmpty()
 
 
@@ -233,8 +233,8 @@ def test_months_follow_the_wall_clock(spark, set_conf, zone):
     assert metrics.monthly_trend.count() == 17 * 12 + 1
 
 
-def test_exclusions_explain_what_each_result_leaves_out(sales):
-    assert rows_of(count_exclusions(sales, Roles(segments=["region"]))) == [
+def test_exclusions_explain_what_each_result_leaves_out(orders):
+    assert rows_of(count_exclusions(orders, Roles(segments=["region"]))) == [
         ("date", 5, 1, 10.0),
         ("product", 5, 1, -25.0),
         ("region", 5, 1, 50.0),

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from tests.brute_force import Figures, as_floats
-from tests.builders import SALES_SCHEMA, at, awkward_sales, table, uploads, workbook, write_files
+from tests.builders import ROW_SCHEMA, at, awkward_rows, table, uploads, workbook, write_files
 from tests.compare import assert_rows, rows_of
 from tillroll import Roles, compute_metrics, report_each_upload, run_report
 from tillroll.operators import ranking
@@ -30,14 +30,14 @@ def saved_documents(output_dir: Path) -> list[dict]:
 @pytest.fixture(scope="module")
 def output_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("report")
-    sales = awkward_sales(spark).withColumnRenamed("region", "Sales Region")
-    run_report(spark, sales, str(folder), Roles(segments=["sales region", "Channel"]))
+    orders = awkward_rows(spark).withColumnRenamed("region", "Home Region")
+    run_report(spark, orders, str(folder), Roles(segments=["home region", "Channel"]))
     return folder
 
 
 def test_report_document(output_dir):
     (report,) = saved_documents(output_dir)
-    sections = ["summary", "top_products", "monthly_trend", "segment_sales_region", "charts"]
+    sections = ["summary", "top_products", "monthly_trend", "segment_home_region", "charts"]
     assert list(report) == sections
     assert report["summary"] == {
         "total_revenue": 185.0,
@@ -51,14 +51,14 @@ def test_report_document(output_dir):
     nothing_sold = {"total_revenue": 0.0, "num_orders": 0}
     assert [record["product"] for record in report["top_products"]] == ["A", "B", "D", "C"]
     assert report["monthly_trend"][1] == {"date": "2025-02-28", **nothing_sold, "avg_revenue": None}
-    assert report["segment_sales_region"][2] == {
-        "sales_region": "West",
+    assert report["segment_home_region"][2] == {
+        "home_region": "West",
         **nothing_sold,
         "avg_order_value": None,
         "revenue_std": None,
         "revenue_share_pct": 0.0,
     }
-    charts = ["revenue_trend", "growth_rates", "top_products", "segment_sales_region"]
+    charts = ["revenue_trend", "growth_rates", "top_products", "segment_home_region"]
     assert report["charts"] == [str(output_dir / name) for name in charts]
 
 
@@ -76,10 +76,10 @@ def test_chart_tables(spark, output_dir):
         ("2025-05", -150, "down"),
     ]
     assert chart("top_products", "position", "product") == [(1, "C"), (2, "D"), (3, "B"), (4, "A")]
-    assert chart("segment_sales_region", "segment", "share_label", "title") == [
-        ("North", "55.6%", "Revenue by Sales Region"),
-        ("South", "44.4%", "Revenue by Sales Region"),
-        ("West", "0.0%", "Revenue by Sales Region"),
+    assert chart("segment_home_region", "segment", "share_label", "title") == [
+        ("North", "55.6%", "Revenue by Home Region"),
+        ("South", "44.4%", "Revenue by Home Region"),
+        ("West", "0.0%", "Revenue by Home Region"),
     ]
 
 
@@ -127,8 +127,8 @@ def test_null_tokens_apply_to_exported_text_only_and_a_rerun_replaces_the_report
 
 
 def test_infinite_figures_are_saved_as_null(spark, tmp_path):
-    sales = table(spark, "area string, revenue double", [("a", 5.0), ("b", -5.0), (None, math.inf)])
-    run_report(spark, sales, str(tmp_path), Roles(segments=["area"]), charts=False)
+    orders = table(spark, "area string, revenue double", [("a", 5.0), ("b", -5.0), (None, math.inf)])
+    run_report(spark, orders, str(tmp_path), Roles(segments=["area"]), charts=False)
     (report,) = saved_documents(tmp_path)
     assert report["summary"]["total_revenue"] is report["summary"]["revenue_std"] is None
     assert [record["revenue_share_pct"] for record in report["segment_area"]] == [None, None]
@@ -162,9 +162,9 @@ def test_a_long_segment_continues_in_further_documents(spark, tmp_path, monkeypa
         }
         for _ in range(2000)
     ]
-    sales = table(spark, SALES_SCHEMA, [as_floats(tuple(row.values())) for row in rows])
+    orders = table(spark, ROW_SCHEMA, [as_floats(tuple(row.values())) for row in rows])
     roles = Roles(segments=["region"])
-    pages = report_documents(compute_metrics(sales, roles), page_rows=100)
+    pages = report_documents(compute_metrics(orders, roles), page_rows=100)
     stored = write_report(pages, str(tmp_path))
 
     assert_rows(report_records(stored, roles), Figures(rows).report(("region",)))

@@ -124,7 +124,7 @@ def test_an_impossible_row_number_counts_on_from_the_row_before(spark):
 
 
 def test_sheets_are_chosen_by_tab_order_or_exact_name(spark):
-    amounts = {"Sales": 1, "returns": 2, "Returns ": 3, "Returns": 4}
+    amounts = {"Orders": 1, "returns": 2, "Returns ": 3, "Returns": 4}
     body = workbook({name: [["Revenue"], [amount]] for name, amount in amounts.items()})
     assert load(spark, body)[0][-1] == 1
     assert load(spark, body, sheet="Returns")[0][-1] == 4

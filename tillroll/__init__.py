@@ -1,9 +1,9 @@
-"""Sales reporting on Apache Spark, from messy CSV files and workbooks to KPIs and reports."""
+"""Revenue reporting on Apache Spark, from messy CSV files and workbooks to KPIs and reports."""
 
 from tillroll.operators.cleaning import clear_null_tokens, coerce_dates, normalize_headers
 from tillroll.operators.kpis import basic_kpis, kpis, summarize
 from tillroll.operators.median import median_order_value
-from tillroll.operators.metrics import SalesMetrics, compute_metrics
+from tillroll.operators.metrics import Metrics, compute_metrics
 from tillroll.operators.products import product_rollup, top_products
 from tillroll.operators.roles import Roles, bind_roles
 from tillroll.operators.segments import multi_segment, rank_segments, segment_analysis
@@ -23,8 +23,8 @@ __version__ = "0.1.0"
 __all__ = [
     "CurrentFilesTable",
     "Load",
+    "Metrics",
     "Roles",
-    "SalesMetrics",
     "SavedReport",
     "Uploads",
     "basic_kpis",

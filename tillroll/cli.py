@@ -105,7 +105,7 @@ def _count_by(table: DataFrame, category: str) -> dict[str, int]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillroll", description="Sales reporting on Spark.")
+    parser = argparse.ArgumentParser(prog="tillroll", description="Revenue reporting on Spark.")
     commands = parser.add_subparsers(title="jobs", required=True)
 
     def command(name: str, job: Job, roles: Roles | None = USUAL_ROLES) -> argparse.ArgumentParser:

@@ -1,4 +1,4 @@
-"""Aggregate sales by several keys in one scan, and keep the result for all that is built on it."""
+"""Aggregate transactions by several keys in one scan, and keep the result for all that is built on it."""
 
 from collections.abc import Mapping, Sequence
 
@@ -13,23 +13,23 @@ from tillroll.storage import checkpoint
 
 
 class Breakdowns:
-    """The measures of a sales table overall, per revenue bucket, and per value of each key.
+    """The measures of a transaction table overall, per revenue bucket, and per value of each key.
 
     Creating it runs one grouping-sets aggregation and checkpoints the result. Rows combine before
     the shuffle, so a key that holds most of them costs no more than any other.
     """
 
     def __init__(
-        self, df: DataFrame, sales: RoleColumns, keys: Mapping[str, Column], by: Sequence[str] = ()
+        self, df: DataFrame, bound: RoleColumns, keys: Mapping[str, Column], by: Sequence[str] = ()
     ):
         self._by = by
         self._key_names = {name: f"_key_{index}" for index, name in enumerate(keys)}
         revenue, groups = F.col("_revenue"), columns(by)
         self._rows = df.select(
             *groups,
-            sales.revenue.alias("_revenue"),
-            sales.quantity.alias("_quantity"),
-            sales.day.alias("_day"),
+            bound.revenue.alias("_revenue"),
+            bound.quantity.alias("_quantity"),
+            bound.day.alias("_day"),
             *(key.alias(self._key_names[name]) for name, key in keys.items()),
         )
         grains = columns([BUCKET, *self._key_names.values()])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.frames import column
 from tillroll.functions.amounts import to_cents
 from tillroll.functions.labels import dollar_label, month_label, percent_label
-from tillroll.operators.metrics import MONTHLY_TREND, TOP_PRODUCTS, SalesMetrics, segment_section
+from tillroll.operators.metrics import MONTHLY_TREND, TOP_PRODUCTS, Metrics, segment_section
 from tillroll.operators.trends import growth_rates
 
 
@@ -56,7 +56,7 @@ def segment_slices(segments: DataFrame, segment: str) -> DataFrame:
     )
 
 
-def chart_tables(metrics: SalesMetrics) -> dict[str, DataFrame]:
+def chart_tables(metrics: Metrics) -> dict[str, DataFrame]:
     """The charts that one report has data for, by name and in the order in which it lists them."""
     if metrics.by:
         raise ValueError("Charts show a single report; compute the metrics without `by`.")

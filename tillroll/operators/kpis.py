@@ -18,9 +18,9 @@ _OVERALL_MEASURES = (*ROLLUP_MEASURES, "revenue_std", "total_units", "first_day"
 
 def basic_kpis(df: DataFrame, roles: Roles = Roles(), by: Sequence[str] = ()) -> DataFrame:
     """All of ``kpis`` but the median, as one lazy aggregation that reads only what is selected."""
-    sales = RoleColumns(df, roles)
+    bound = RoleColumns(df, roles)
     measures = df.groupBy(*columns(by)).agg(
-        *revenue_measures(sales.revenue), *coverage_measures(sales.quantity, sales.day)
+        *revenue_measures(bound.revenue), *coverage_measures(bound.quantity, bound.day)
     )
     return _as_kpis(measures, by)
 

@@ -1,4 +1,4 @@
-"""Everything that a sales report shows, from a single scan of the transactions."""
+"""Everything that a report shows, from a single scan of the transactions."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -25,7 +25,7 @@ def segment_section(segment: str) -> str:
 
 
 @dataclass(frozen=True)
-class SalesMetrics:
+class Metrics:
     """Lazy result tables over one checkpointed aggregate; none reads the transactions again.
 
     Attributes:
@@ -63,17 +63,17 @@ class SalesMetrics:
 
 def compute_metrics(
     df: DataFrame, roles: Roles = Roles(), by: Sequence[str] = (), top_n: int = TOP_N
-) -> SalesMetrics:
+) -> Metrics:
     """Compute KPIs, top products, the monthly trend and all segments together.
 
     Runs Spark jobs when called. Raises ``ValueError`` if the revenue column is missing; other
     missing roles give empty tables, and missing segments are left out.
     """
-    sales = RoleColumns(df, roles)
-    segments = sales.segments
-    keys = {TOP_PRODUCTS: sales.product, MONTHLY_TREND: F.last_day(sales.day)}
+    bound = RoleColumns(df, roles)
+    segments = bound.segments
+    keys = {TOP_PRODUCTS: bound.product, MONTHLY_TREND: F.last_day(bound.day)}
     keys.update({segment_section(name): key for name, key in segments.items()})
-    breakdowns = Breakdowns(df, sales, keys, by)
+    breakdowns = Breakdowns(df, bound, keys, by)
     figures, key_counts = run_concurrently(
         df.sparkSession, [lambda: kpis_from_breakdowns(breakdowns, by), breakdowns.most_values]
     )
@@ -88,4 +88,4 @@ def compute_metrics(
         shares = with_share(breakdowns.per(section, name), by, key_counts[section])
         sections[section] = with_position(shares, by_revenue(name), by, key_counts[section])
     present = replace(roles, segments=tuple(segments))
-    return SalesMetrics(present, tuple(by), figures, sections, key_counts)
+    return Metrics(present, tuple(by), figures, sections, key_counts)

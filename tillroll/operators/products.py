@@ -18,8 +18,8 @@ def product_rollup(df: DataFrame, roles: Roles = Roles(), by: Sequence[str] = ()
     A product that has no revenue stays, with a total of 0. Without a product column the result
     is empty.
     """
-    sales = RoleColumns(df, roles)
-    return revenue_by(df, sales.revenue, sales.product, roles.product, by).drop("revenue_std")
+    bound = RoleColumns(df, roles)
+    return revenue_by(df, bound.revenue, bound.product, roles.product, by).drop("revenue_std")
 
 
 def top_products(

@@ -15,7 +15,7 @@ from tillroll.frames import columns, quoted, sql_text, union_all
 from tillroll.operators.metrics import (
     MONTHLY_TREND,
     TOP_PRODUCTS,
-    SalesMetrics,
+    Metrics,
     segment_section,
 )
 from tillroll.operators.ranking import POSITION
@@ -38,7 +38,7 @@ _RECORD_MEASURES = {
 
 
 def report_documents(
-    metrics: SalesMetrics, charts: Sequence[str] = (), page_rows: int = PAGE_ROWS
+    metrics: Metrics, charts: Sequence[str] = (), page_rows: int = PAGE_ROWS
 ) -> DataFrame:
     """One row per document: a ``summary``, a sorted array per section, and the ``charts`` paths.
 

@@ -1,4 +1,4 @@
-"""Say which columns of a sales table hold revenue, quantity, date, product and segments."""
+"""Say which columns of a transaction table hold revenue, quantity, date, product and segments."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -114,9 +114,9 @@ def bind_roles(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
 
     Measures become doubles with NaN as null. No row is dropped and no Spark job starts.
     """
-    sales = RoleColumns(df, roles)
-    bound = {roles.date: sales.moment, roles.product: sales.product, **sales.segments}
-    bound.update({roles.quantity: sales.quantity, roles.revenue: sales.revenue})
+    bound = RoleColumns(df, roles)
+    bound = {roles.date: bound.moment, roles.product: bound.product, **bound.segments}
+    bound.update({roles.quantity: bound.quantity, roles.revenue: bound.revenue})
     return df.select(*(value.alias(name) for name, value in bound.items()))
 
 
@@ -125,7 +125,7 @@ def count_exclusions(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
 
     This explains why products, months or segments add up to less than the headline total.
     """
-    sales = bind_roles(df, roles)
+    transactions = bind_roles(df, roles)
     revenue = column(roles.revenue)
     per_column = [
         F.struct(
@@ -134,6 +134,6 @@ def count_exclusions(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
             F.count_if(column(name).isNull()).alias("excluded_rows"),
             total(F.when(column(name).isNull(), revenue)).alias("excluded_revenue"),
         )
-        for name in sales.columns
+        for name in transactions.columns
     ]
-    return sales.agg(F.array(*per_column).alias("counts")).select(F.inline("counts"))
+    return transactions.agg(F.array(*per_column).alias("counts")).select(F.inline("counts"))

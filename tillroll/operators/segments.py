@@ -40,14 +40,14 @@ def multi_segment(df: DataFrame, roles: Roles) -> DataFrame:
     ``dimension`` names the column and ``segment`` holds its value as text. Columns that the table
     lacks are skipped.
     """
-    sales = RoleColumns(df, roles)
+    bound = RoleColumns(df, roles)
     # With nothing to group by, a null value yields an empty result with the usual columns.
-    dimensions = sales.segments or {"": F.lit(None)}
+    dimensions = bound.segments or {"": F.lit(None)}
     labels = [
         F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("segment"))
         for name, value in dimensions.items()
     ]
-    stacked = df.select(sales.revenue.alias("revenue"), F.inline(F.array(*labels)))
+    stacked = df.select(bound.revenue.alias("revenue"), F.inline(F.array(*labels)))
     totals = revenue_by(stacked, F.col("revenue"), F.col("segment"), "segment", by=["dimension"])
     shares = with_share(totals, ["dimension"], group_count=len(dimensions))
     return shares.orderBy("dimension", *by_revenue("segment"))
@@ -79,5 +79,5 @@ def with_share(
 
 
 def _shares(df: DataFrame, segment: str, roles: Roles, by: Sequence[str]) -> DataFrame:
-    sales = RoleColumns(df, roles)
-    return with_share(revenue_by(df, sales.revenue, sales.segment(segment), segment, by), by)
+    bound = RoleColumns(df, roles)
+    return with_share(revenue_by(df, bound.revenue, bound.segment(segment), segment, by), by)

@@ -25,14 +25,14 @@ def monthly_trend(df: DataFrame, roles: Roles = Roles(), by: Sequence[str] = ())
 
     Months are named by their last day. Without dates the result is empty.
     """
-    sales = RoleColumns(df, roles)
-    totals = revenue_by(df, sales.revenue, F.last_day(sales.day), roles.date, by)
+    bound = RoleColumns(df, roles)
+    totals = revenue_by(df, bound.revenue, F.last_day(bound.day), roles.date, by)
     trend = fill_empty_months(totals, roles.date, by)
     return trend.drop(POSITION).orderBy(*columns([*by, roles.date]))
 
 
 def fill_empty_months(totals: DataFrame, month: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add a zero row for each month between two months with sales, and number all months.
+    """Add a zero row for each month between two months with transactions, and number all months.
 
     Every month expands into itself and the gap that follows it. Joining to a calendar would do the
     same, but finding that calendar's ends would cost a second scan.

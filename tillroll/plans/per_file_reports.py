@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.frames import column, run_concurrently, union_all
 from tillroll.functions.amounts import to_cents
 from tillroll.functions.labels import period_label
-from tillroll.operators.metrics import TOP_PRODUCTS, SalesMetrics, compute_metrics, segment_section
+from tillroll.operators.metrics import TOP_PRODUCTS, Metrics, compute_metrics, segment_section
 from tillroll.operators.ranking import POSITION
 from tillroll.operators.report import report_documents
 from tillroll.operators.roles import Roles
@@ -60,7 +60,7 @@ def report_each_upload(
     return FileReports(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
 
 
-def _documents(metrics: SalesMetrics, accepted: DataFrame) -> DataFrame:
+def _documents(metrics: Metrics, accepted: DataFrame) -> DataFrame:
     uploads = accepted.select(*FILE_KEY, "file_path", "columns")
     only_if_sent = {
         segment_section(name): F.when(has_column(name), column(segment_section(name)))
@@ -70,7 +70,7 @@ def _documents(metrics: SalesMetrics, accepted: DataFrame) -> DataFrame:
     return documents.withColumns(only_if_sent).drop("columns")
 
 
-def _index(metrics: SalesMetrics) -> DataFrame:
+def _index(metrics: Metrics) -> DataFrame:
     best_sellers = metrics.sections[TOP_PRODUCTS].where(F.col(POSITION) == 1)
     top_product = column(metrics.roles.product).alias("top_product")
     best_sellers = best_sellers.select(*FILE_KEY, top_product)

@@ -1,4 +1,4 @@
-"""The main job: load sales, compute the metrics, export the chart tables and save the report."""
+"""The main job: load transactions, compute the metrics, export the chart tables and save the report."""
 
 import logging
 from dataclasses import dataclass
@@ -62,7 +62,7 @@ def run_report(
     exported_text: bool = False,
     allow_empty: bool = False,
 ) -> SavedReport:
-    """Report on sales and save the result below ``output_dir``, replacing an earlier report.
+    """Report on transactions and save the result below ``output_dir``, replacing an earlier report.
 
     Headers and role names are normalized alike, and the date column is converted whatever its
     name. Uploads that cannot be used are logged and skipped, as are missing segments.
@@ -84,11 +84,11 @@ def run_report(
         source = open_source(spark, source, sheet)
     if isinstance(source, Uploads):
         load = ingest(source, output_dir, roles)
-        sales = _columns_that_were_sent(load, allow_empty)
+        transactions = _columns_that_were_sent(load, allow_empty)
     else:
-        load, sales = None, _cleaned(source, roles, exported_text)
+        load, transactions = None, _cleaned(source, roles, exported_text)
 
-    metrics = compute_metrics(sales, roles)
+    metrics = compute_metrics(transactions, roles)
     if skipped := [name for name in roles.segments if name not in metrics.roles.segments]:
         log.warning("Skipping segments that the input lacks: %s", ", ".join(skipped))
     chart_paths = export_charts(chart_tables(metrics), output_dir) if charts else []
@@ -99,10 +99,10 @@ def run_report(
 
 def _cleaned(table: DataFrame, roles: Roles, exported_text: bool) -> DataFrame:
     """Only the date role is converted: a segment such as ``time_of_day`` has to stay text."""
-    sales = normalize_headers(table)
-    others = set(sales.columns) - {roles.date}
-    sales = coerce_dates(sales, include=[roles.date], exclude=others, formats=roles.date_formats)
-    return clear_null_tokens(sales) if exported_text else sales
+    rows = normalize_headers(table)
+    others = set(rows.columns) - {roles.date}
+    rows = coerce_dates(rows, include=[roles.date], exclude=others, formats=roles.date_formats)
+    return clear_null_tokens(rows) if exported_text else rows
 
 
 def _columns_that_were_sent(load: Load, allow_empty: bool) -> DataFrame:

@@ -34,7 +34,7 @@ def repeated_rows_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def custom_roles_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A saved report under the export's own column names, by sales area and seller tier."""
+    """A saved report under the export's own column names, by area and seller tier."""
     path, output_dir = table_path(sf_dir, EXPORT), new_work_folder(spark, "export-report")
     report = run_report(spark, path, output_dir, ROLES, charts=False, exported_text=True)
     return report_listing(report)

@@ -18,7 +18,7 @@ REPEATED_LINES = f"""
     HAVING count(*) > 1"""
 
 EXPORT_REPORT = f"""
-    WITH sales AS (
+    WITH transactions AS (
         SELECT 0 AS report_key, {timestamp("sold_on")} AS sold_at,
                {null_if_token("item_name")} AS product, {null_if_token("sales_area")} AS sales_area,
                seller_tier, NULL::DECIMAL AS quantity, {exact(number("net_sales"))} AS revenue

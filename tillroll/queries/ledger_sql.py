@@ -11,9 +11,9 @@ from tillroll.queries.report_sql import (
 )
 
 
-def _sales(report_key: str = "0") -> str:
+def _transactions(report_key: str = "0") -> str:
     return f"""
-    WITH sales AS (
+    WITH transactions AS (
         SELECT {report_key} AS report_key, order_date AS sold_at,
                * REPLACE ({exact("quantity")} AS quantity, {exact("revenue")} AS revenue)
         FROM sales_ledger
@@ -25,10 +25,10 @@ def _exclusions(name: str) -> str:
     SELECT '{name}' AS column_name, count({name}) AS used_rows,
            count(*) - count({name}) AS excluded_rows,
            coalesce(sum(revenue) FILTER ({name} IS NULL), 0)::DOUBLE AS excluded_revenue
-    FROM sales"""
+    FROM transactions"""
 
 
-_ALL, _PER_STORE, _PER_PRODUCT = _sales(), _sales("store_id"), _sales("product")
+_ALL, _PER_STORE, _PER_PRODUCT = _transactions(), _transactions("store_id"), _transactions("product")
 _ROLLUP = "total_revenue, num_orders, avg_revenue"
 _SEGMENT = """
     total_revenue, num_orders, avg_revenue AS avg_order_value, revenue_std, revenue_share_pct"""
@@ -41,7 +41,7 @@ _GROWTH = f"""
 ROLE_COLUMNS = f"""{_ALL}
     SELECT order_date, product, region, channel, quantity::DOUBLE AS quantity,
            revenue::DOUBLE AS revenue
-    FROM sales"""
+    FROM transactions"""
 
 EXCLUSIONS = _ALL + " UNION ALL ".join(
     map(_exclusions, ["order_date", "product", "region", "channel", "quantity", "revenue"])
@@ -114,9 +114,9 @@ REGION_SLICES = f"""{_ALL}
 CHART_SIZES = f"""{_ALL}
     SELECT 1 AS position, 'revenue_trend' AS chart, count(*) AS row_count FROM ({MONTHS})
     UNION ALL SELECT 2, 'growth_rates', count(mom_growth_pct) FROM ({_GROWTH})
-    UNION ALL SELECT 3, 'top_products', least(10, count(DISTINCT product)) FROM sales
-    UNION ALL SELECT 4, 'segment_region', count(DISTINCT region) FROM sales
-    UNION ALL SELECT 5, 'segment_channel', count(DISTINCT channel) FROM sales"""
+    UNION ALL SELECT 3, 'top_products', least(10, count(DISTINCT product)) FROM transactions
+    UNION ALL SELECT 4, 'segment_region', count(DISTINCT region) FROM transactions
+    UNION ALL SELECT 5, 'segment_channel', count(DISTINCT channel) FROM transactions"""
 
 STACKED_METRICS = f"""{_ALL}
     SELECT 'top_products' AS part, label, {_ROLLUP} FROM ({groups("product")}) WHERE position <= 10

@@ -1,6 +1,6 @@
 """DuckDB SQL for the parts of a report.
 
-Each expects a relation ``sales`` with ``sold_at``, ``product``, and decimal ``quantity`` and
+Each expects a relation ``transactions`` with ``sold_at``, ``product``, and decimal ``quantity`` and
 ``revenue``. ``report_key`` in it tells independent reports apart.
 """
 
@@ -15,7 +15,7 @@ KPIS = """
            count(revenue) AS num_transactions, stddev_samp(revenue) AS revenue_std,
            coalesce(min(sold_at)::DATE::VARCHAR, 'N/A') AS period_start,
            coalesce(max(sold_at)::DATE::VARCHAR, 'N/A') AS period_end
-    FROM sales GROUP BY report_key"""
+    FROM transactions GROUP BY report_key"""
 
 MONTHS = """
     SELECT report_key, month_end, coalesce(sum(revenue), 0)::DOUBLE AS total_revenue,
@@ -23,9 +23,9 @@ MONTHS = """
     FROM (
         SELECT report_key, last_day(unnest(generate_series(
             date_trunc('month', min(sold_at)), max(sold_at), INTERVAL 1 MONTH))) AS month_end
-        FROM sales GROUP BY report_key
+        FROM transactions GROUP BY report_key
         UNION ALL BY NAME
-        SELECT report_key, last_day(sold_at) AS month_end, revenue FROM sales
+        SELECT report_key, last_day(sold_at) AS month_end, revenue FROM transactions
     )
     WHERE month_end IS NOT NULL GROUP BY ALL"""
 
@@ -59,7 +59,7 @@ def groups(key: str) -> str:
         SELECT report_key, {key} AS label, coalesce(sum(revenue), 0) AS total,
                count(revenue) AS num_orders, avg(revenue) AS avg_revenue,
                stddev_samp(revenue) AS revenue_std
-        FROM sales WHERE {key} IS NOT NULL GROUP BY ALL
+        FROM transactions WHERE {key} IS NOT NULL GROUP BY ALL
     ) WINDOW whole AS (PARTITION BY report_key)"""
 
 

@@ -130,7 +130,7 @@ CURRENT_FILES = f"""{_PARSED}, current_versions AS (
            {cents(f"coalesce(sum({exact('revenue')}), 0)")} AS total_revenue
     FROM current_versions LEFT JOIN loaded USING (file_id) GROUP BY ALL"""
 
-CSV_REPORT = f"""{_PARSED}, sales AS (
+CSV_REPORT = f"""{_PARSED}, transactions AS (
         SELECT 0 AS report_key, date AS sold_at, product, region, channel,
                {exact("quantity")} AS quantity, {exact("revenue")} AS revenue
         FROM loaded

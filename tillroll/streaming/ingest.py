@@ -93,11 +93,11 @@ def drain(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Load
 def monthly_intake(load: Load) -> DataFrame:
     """Per month of sale, or ``undated``: the files, rows, orders and revenue loaded so far."""
     rows = load.transactions
-    sales = RoleColumns(rows, load.roles.normalized())
-    per_file = rows.groupBy(F.last_day(sales.day).alias("month_end"), "file_id").agg(
+    bound = RoleColumns(rows, load.roles.normalized())
+    per_file = rows.groupBy(F.last_day(bound.day).alias("month_end"), "file_id").agg(
         F.count("*").alias("row_count"),
-        F.count(sales.revenue).alias("num_orders"),
-        total(sales.revenue).alias("total_revenue"),
+        F.count(bound.revenue).alias("num_orders"),
+        total(bound.revenue).alias("total_revenue"),
     )
     sale_month = F.coalesce(month_label(F.col("month_end")), F.lit(UNDATED))
     return per_file.groupBy(sale_month.alias("sale_month")).agg(
