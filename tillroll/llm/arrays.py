@@ -1,30 +1,20 @@
-"""Array expressions whose cost stays near linear in a row with very many elements."""
+"""SQL over arrays whose cost stays near linear in a row with very many elements."""
 
-from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once, however often ``body`` and the lambdas inside it mention ``name``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` and the lambdas inside it refer to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def running(values: str, combine: str) -> str:
+    """Each element combined with all before it, in logarithmically many passes.
 
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, in logarithmically many passes."""
-
-    def widen(partial: Column, level: Column) -> Column:
-        step = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            partial,
-            lambda value, at: F.when(at < step, value).otherwise(
-                combine(F.get(partial, at - step), value)
-            ),
-        )
-
-    def scan(bound: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1)
-        return F.aggregate(levels, bound, widen)
-
-    return let(values, scan)
+    ``combine`` is a template with two places, such as ``{} + {}``.
+    """
+    combined = combine.format("partial[place - shiftleft(1, level)]", "own")
+    scan = f"""aggregate(
+        sequence(0, length(bin(size(scanned))) - 1),
+        scanned,
+        (partial, level) -> transform(
+            partial, (own, place) -> IF(place < shiftleft(1, level), own, {combined})))"""
+    return let("scanned", values, scan)

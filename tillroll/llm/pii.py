@@ -9,16 +9,32 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillroll.llm.arrays import let, running
 from tillroll.llm.boosting import BoostedTrees, fit_trees
-from tillroll.llm.pii_candidates import KINDS, candidates, described
+from tillroll.llm.pii_candidates import KINDS, candidates
 
 # Above every probability: the threshold of a kind whose precision cannot be shown.
 _NEVER = 2.0
 
+# For each of the ordered ``spans``, and once more after the last, the furthest end before it.
+_REACHED = running("concat(array(0), spans.end)", "greatest({}, {})")
+_ORDERED = """sort_array(transform(spans, span -> named_struct(
+    'order', array(span.start, -span.end, -span.probability), 'span', span))).span"""
+_OUTERMOST = let(
+    "reached", _REACHED, "filter(spans, (span, at) -> span.certain OR span.end > reached[at])"
+)
+_REDACTED = let(
+    "reached",
+    _REACHED,
+    """array_join(transform(spans, (span, at) -> IF(
+        span.start < reached[at],
+        '',
+        substr(text, reached[at] + 1, span.start - reached[at]) || '[' || upper(span.kind) || ']'
+    )), '') || substr(text, element_at(reached, -1) + 1)""",
+)
+
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -41,11 +57,10 @@ def fit_span_model(
     kept from the trees, to calibrate them and to find each kind's lowest threshold, from 0.5 up,
     that reaches ``precision``. Without examples of a kind, only its certain spans are ever found.
     """
-    text = F.coalesce("text", F.lit(""))
-    proposed = annotated.select(
-        F.xxhash64(text).alias("draw"), "spans", F.inline(described(candidates(text)))
+    proposed = annotated.where("text IS NOT NULL").selectExpr(
+        "xxhash64(text) AS draw", "spans", f"inline({candidates('text')})"
     )
-    is_true = "exists(spans, span -> (span.kind, span.start, span.end) = (kind, start, end))"
+    is_true = "exists(spans, span -> span.kind = kind AND span.start = start AND span.end = end)"
     sample = (
         proposed.where("NOT certain")
         .orderBy("draw", "start", "end", "kind")
@@ -70,24 +85,20 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Return each ``doc_id`` with its ``spans`` and the ``redacted`` text.
 
     A span has a ``kind``, ``start`` and exclusive ``end`` in code points, whether it is ``certain``
-    and its ``probability``. Spans are ordered by start, longest first. Certain ones always stay; any
-    other is left out if an earlier one contains it. In the redacted text, a tag such as ``[EMAIL]``
-    stands for each run of overlapping spans. A null text has no spans and becomes empty.
+    and its ``probability``. Spans are ordered by start, longest first. Certain ones always stay,
+    and any other is left out if an earlier one contains it. In the redacted text, a tag such as
+    ``[EMAIL]`` stands for each run of overlapping spans. A null text becomes empty.
     """
-    text = F.coalesce("text", F.lit(""))
     probability = f"IF(span.certain, 1d, {model.trees.probability_sql('span.features')})"
-    thresholds = ", ".join(f"'{kind}', {value!r}d" for kind, value in model.thresholds.items())
-    accepted = f"""filter(
-        transform(proposed, span -> struct(
-            span.kind, span.start, span.end, span.certain, {probability} AS probability
-        )),
-        span -> span.certain OR span.probability >= map({thresholds})[span.kind]
-    )"""
-    return (
-        docs.select("doc_id", text.alias("text"), described(candidates(text)).alias("proposed"))
-        .select("doc_id", "text", _outermost(F.expr(accepted)).alias("spans"))
-        .select("doc_id", "spans", _redacted(F.col("text"), F.col("spans")).alias("redacted"))
-    )
+    scored = f"""transform(spans, span -> named_struct(
+        'kind', span.kind, 'start', span.start, 'end', span.end, 'certain', span.certain,
+        'probability', {probability}))"""
+    limits = ", ".join(f"'{kind}', {value!r}d" for kind, value in model.thresholds.items())
+    accepted = f"filter(spans, span -> span.certain OR span.probability >= map({limits})[span.kind])"
+    found = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
+    for step in (candidates("text"), scored, accepted, _ORDERED, _OUTERMOST):
+        found = found.selectExpr("doc_id", "text", f"{step} AS spans")
+    return found.selectExpr("doc_id", "spans", f"{_REDACTED} AS redacted")
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> float:
@@ -96,38 +107,3 @@ def _threshold(scores: np.ndarray, labels: np.ndarray, precision: float) -> floa
         if len(chosen) and chosen.mean() >= precision:
             return threshold
     return _NEVER
-
-
-def _covered_before(spans: Column) -> Column:
-    """For each of the ordered spans and for the end, the furthest end of the spans before it."""
-    return running(F.array_prepend(spans["end"], 0), F.greatest)
-
-
-def _outermost(spans: Column) -> Column:
-    def drop_contained(ordered: Column) -> Column:
-        return let(
-            _covered_before(ordered),
-            lambda reached: F.filter(
-                ordered, lambda span, at: span["certain"] | (span["end"] > F.get(reached, at))
-            ),
-        )
-
-    def ranked(span: Column) -> Column:
-        order = [span["start"], -span["end"], ~span["certain"], -span["probability"]]
-        return F.struct(*(key.alias(f"key{at}") for at, key in enumerate(order)), span.alias("span"))
-
-    return let(F.sort_array(F.transform(spans, ranked))["span"], drop_contained)
-
-
-def _redacted(text: Column, spans: Column) -> Column:
-    def rewrite(reached: Column) -> Column:
-        def gap_and_tag(span: Column, at: Column) -> Column:
-            resume = F.get(reached, at)
-            gap = F.substring(text, resume + 1, span["start"] - resume)
-            tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= resume, F.concat(gap, tag))
-
-        rest = F.substr(text, F.element_at(reached, -1) + 1)
-        return F.concat(F.array_join(F.transform(spans, gap_and_tag), ""), rest)
-
-    return let(_covered_before(spans), rewrite)

@@ -3,13 +3,9 @@
 Patterns are anchored and possessive, so a text of any length is scanned in linear time.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from operator import add
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+from tillroll.frames import sql_text
 from tillroll.llm.arrays import let, running
 
 KINDS = ("email", "ip", "card", "phone")
@@ -30,52 +26,40 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]"
 _AT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[(](?:dot|\.)[\])] ?| dot |\.)"
-_DATE = r"^((19|20)[0-9]{2}[ ./-][01]?[0-9][ ./-][0-3]?[0-9]|[0-3]?[0-9][./-][0-3]?[0-9][./-](19|20))"
+_DATE = r"^((19|20)\d\d[ ./-][01]?\d[ ./-][0-3]?\d|[0-3]?\d[./-][0-3]?\d[./-](19|20))"
+
+
+_DIGITS = "regexp_replace(span.value, '[^0-9]+', '')"
+# The Luhn check doubles every second digit from the right and takes that product's digit sum.
+_IS_CARD_NUMBER = let(
+    "digits",
+    _DIGITS,
+    """length(digits) >= 13 AND length(digits) <= 19 AND aggregate(
+        sequence(1, length(digits)), 0, (total, place) -> total + int(substr(
+            IF(place % 2 = 1, digits, translate(digits, '0123456789', '0246813579')), -place, 1))
+    ) % 10 = 0""",
+)
+_HAS_ONLY_OCTETS = "NOT span.value RLIKE '[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]'"
+_HAS_PHONE_LENGTH = f"{_DIGITS} RLIKE '^[0-9]{{9,15}}$'"
 
 
 @dataclass(frozen=True)
 class Generator:
-    """A pattern for one kind. Matches of one with a ``check`` are certain if they pass it and are
-    dropped if they fail; matches of any other are left to the model."""
+    """A pattern that proposes spans of one kind.
+
+    With a ``check``, a SQL condition on ``span.value``, the matches that meet it are certain and
+    the others are dropped. Without one, all matches are left to the model.
+    """
 
     kind: str
     pattern: str
-    check: Callable[[Column], Column] | None = None
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]+", "")
-
-
-def _is_card_number(value: Column) -> Column:
-    def passes_luhn(digits: Column) -> Column:
-        def weighted(place: Column) -> Column:
-            digit = F.substring(digits, -place, 1).cast("int")
-            return F.when(place % 2 == 1, digit).otherwise(digit * 2 - (digit > 4).cast("int") * 9)
-
-        places = F.sequence(F.lit(1), F.length(digits))
-        total = F.aggregate(places, F.lit(0), lambda partial, place: partial + weighted(place))
-        return F.when(F.length(digits).between(13, 19), total % 10 == 0).otherwise(False)
-
-    return let(_digits(value), passes_luhn)
-
-
-def _has_only_octets(value: Column) -> Column:
-    return ~value.rlike("[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9]")
-
-
-def _has_phone_length(value: Column) -> Column:
-    return F.length(_digits(value)).between(9, 15)
+    check: str | None = None
 
 
 # Generators, under a cheap pattern without which a text cannot match any of them.
 GENERATORS = {
     "@": [
-        Generator(
-            "email",
-            rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++)++",
-            lambda value: F.lit(True),
-        )
+        Generator("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++)++", "true")
     ],
     r"(?i)[ \[(](?:at[\])]|dot[ \])]|\.[\])]|@ )": [
         Generator(
@@ -83,9 +67,9 @@ GENERATORS = {
         )
     ],
     "[0-9]": [
-        Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_only_octets),
-        Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card_number),
-        Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _has_phone_length),
+        Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _HAS_ONLY_OCTETS),
+        Generator("card", r"[0-9](?:[ -]?[0-9])++", _IS_CARD_NUMBER),
+        Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", _HAS_PHONE_LENGTH),
         Generator("ip", rf"(?<![\w.])[0-9]{{1,3}}+(?:{_DOT}[0-9]{{1,3}}+){{3}}(?!\w|\.[0-9])"),
         Generator("ip", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?[0-9a-f]{1,4}+){2,7}+(?![\w:])"),
         Generator("card", r"(?<!\w)(?:[0-9]{4}(?:[ ./_-]{1,3}[0-9]{4}){3}|[0-9]{13,19}+)(?!\w)"),
@@ -98,80 +82,61 @@ GENERATORS = {
 }
 
 
-def candidates(text: Column) -> Column:
-    """An array of ``kind``, ``start``, ``end``, ``certain``, ``value``, ``before`` and ``after``.
+def candidates(text: str) -> str:
+    """SQL for an array of ``kind``, ``start``, ``end``, ``certain`` and, if not so, ``features``.
 
-    Offsets count code points from 0, and ends are exclusive. ``text`` must not be null.
+    ``text`` names a column without nulls. Offsets count code points from 0; ends are exclusive.
     """
-    proposals = [
-        F.when(text.rlike(guard), F.concat(*(_proposed(text, each) for each in generators)))
+    proposals = ", ".join(
+        f"""IF({text} RLIKE {sql_text(guard)},
+            concat({", ".join(_proposed(text, generator) for generator in generators)}), NULL)"""
         for guard, generators in GENERATORS.items()
-    ]
-    return F.flatten(F.array_compact(F.array(*proposals)))
-
-
-def described(found: Column) -> Column:
-    """Replace the text and context of ``candidates`` by their ``features``, null if certain."""
-    return F.transform(
-        found,
-        lambda span: F.struct(
-            *(span[name].alias(name) for name in ("kind", "start", "end", "certain")),
-            F.when(~span["certain"], _features(span)).alias("features"),
-        ),
     )
+    return f"""transform(
+        flatten(filter(array({proposals}), proposed -> proposed IS NOT NULL)),
+        span -> named_struct(
+            'kind', span.kind, 'start', span.start, 'end', span.end, 'certain', span.certain,
+            'features', IF(span.certain, NULL, {_features()})))"""
 
 
-def _proposed(text: Column, generator: Generator) -> Column:
+def _proposed(text: str, generator: Generator) -> str:
     """The leftmost matches that do not overlap. The gaps between them give offsets and context."""
-
-    def locate(values: Column, gaps: Column) -> Column:
-        steps = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
-        return F.transform(
-            running(steps, add),
-            lambda end, at: F.struct(
-                F.lit(generator.kind).alias("kind"),
-                (end - F.length(F.get(values, at))).alias("start"),
-                end.alias("end"),
-                F.lit(generator.check is not None).alias("certain"),
-                F.get(values, at).alias("value"),
-                F.lower(F.right(F.get(gaps, at), F.lit(CONTEXT_CHARS))).alias("before"),
-                F.lower(F.left(F.get(gaps, at + 1), F.lit(CONTEXT_CHARS))).alias("after"),
-            ),
-        )
-
-    def with_gaps(values: Column) -> Column:
-        gaps = F.when(F.size(values) > 0, F.split(text, generator.pattern))
-        return let(gaps, lambda bound: locate(values, bound))
-
-    spans = let(F.regexp_extract_all(text, F.lit(generator.pattern), F.lit(0)), with_gaps)
-    if generator.check is None:
-        return spans
-    return F.filter(spans, lambda span: generator.check(span["value"]))
-
-
-def _features(span: Column) -> Column:
-    value, before, after = span["value"], span["before"], span["after"]
-
+    pattern = sql_text(generator.pattern)
+    ends = running("transform(found, (value, at) -> length(gaps[at]) + length(value))", "{} + {}")
+    located = f"""transform({ends}, (stop, at) -> named_struct(
+        'kind', '{generator.kind}', 'start', stop - length(found[at]), 'end', stop,
+        'certain', {generator.check is not None}, 'value', found[at],
+        'before', lower(substr(gaps[at], -{CONTEXT_CHARS})),
+        'after', lower(substr(gaps[at + 1], 1, {CONTEXT_CHARS}))))"""
+    with_gaps = let("gaps", f"IF(size(found) > 0, split({text}, {pattern}), NULL)", located)
+    spans = let("found", f"regexp_extract_all({text}, {pattern}, 0)", with_gaps)
+    return f"filter({spans}, span -> {generator.check})" if generator.check else spans
+
+
+def _features() -> str:
     def any_of(words: tuple[str, ...]) -> str:
         return rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})"
 
+    def matches(field: str, pattern: str) -> str:
+        return f"span.{field} RLIKE {sql_text(pattern)}"
+
     counted = ["[0-9]", "[0-9]+", "[0-9]{4,}", "[A-Za-z]", r"\.", "-", " ", ":", "/", r"[\[(]"]
     tested = [r"^\(?0", r"^\(?\+", "^[3-6]", "::", _DATE, f"(?i){any_of(COMMON_DOMAINS)}$"]
     form = [
-        *(span["kind"] == kind for kind in KINDS),
-        *(F.least(F.regexp_count(value, F.lit(pattern)), F.lit(64)) for pattern in counted),
-        *(value.rlike(pattern) for pattern in tested),
-        _is_card_number(value),
-        _has_only_octets(value),
+        *(f"span.kind = '{kind}'" for kind in KINDS),
+        *(f"least(regexp_count(span.value, {sql_text(pattern)}), 64)" for pattern in counted),
+        *(matches("value", pattern) for pattern in tested),
+        _IS_CARD_NUMBER,
+        _HAS_ONLY_OCTETS,
     ]
     context = [
-        F.coalesce(
-            *(F.when(span["kind"] == kind, before.rlike(any_of(CUES[kind]))) for kind in KINDS)
+        " OR ".join(
+            f"span.kind = '{kind}' AND {matches('before', any_of(CUES[kind]))}" for kind in KINDS
         ),
-        before.rlike(any_of(OTHER_CUES)),
-        before.rlike("[$€£#=] ?$"),
-        before.rlike(r"[\w./:-]$"),
-        after.rlike(f"^ ?{any_of(UNITS)}"),
-        after.rlike(r"^[ ./:-]?[0-9]"),
+        matches("before", any_of(OTHER_CUES)),
+        matches("before", "[$€£#=] ?$"),
+        matches("before", r"[\w./:-]$"),
+        matches("after", f"^ ?{any_of(UNITS)}"),
+        matches("after", r"^[ ./:-]?[0-9]"),
     ]
-    return F.array(*(feature.cast("int") for feature in form + context))
+    return f"array({', '.join(f'int({feature})' for feature in form + context)})"

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import literal
 from tillroll.llm.pii_candidates import COMMON_DOMAINS, CUES, OTHER_CUES, UNITS
+from tillroll.storage import stage
 
 ANNOTATED_SCHEMA = "text string, spans array<struct<kind string, start int, end int>>"
 
@@ -78,7 +79,8 @@ def annotated_examples(spark: SparkSession, n_examples: int = 4000, seed: int =
     chance = random.Random(seed)
     examples = [_example(chance) for _ in range(n_examples)]
     rows = literal(examples, f"array<struct<{ANNOTATED_SCHEMA}>>")
-    return spark.range(1, numPartitions=1).select(F.inline(rows))
+    # Stored, so that the plans built on the examples do not carry them along as a constant.
+    return stage(spark.range(1, numPartitions=1).select(F.inline(rows)))
 
 
 def _example(chance: random.Random) -> dict:

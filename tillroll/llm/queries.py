@@ -9,8 +9,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, mixing, outliers, pii, quality, sharding, simhash
-from tillroll.llm import substrings, tokens, toxicity
+from tillroll.llm import (
+    decontamination,
+    mixing,
+    outliers,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    tokens,
+    toxicity,
+)
 from tillroll.llm.pii_candidates import KINDS
 from tillroll.llm.pii_examples import annotated_examples
 from tillroll.operators.ranking import POSITION, with_position
@@ -44,22 +54,17 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and a digest of each document's certain spans, and the list of all its spans."""
 
-    def listed(spans: Column) -> Column:
-        by_kind = F.concat(*(of_kind(spans, kind) for kind in KINDS))
-        return F.array_join(
-            F.transform(by_kind, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
-        )
-
-    def of_kind(spans: Column, kind: str) -> Column:
-        return F.filter(spans, lambda span: span["kind"] == kind)
+    def listed(spans: str) -> str:
+        by_kind = f"flatten(transform(array{KINDS}, kind -> filter({spans}, s -> s.kind = kind)))"
+        return f"array_join(transform({by_kind}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     model = pii.fit_span_model(annotated_examples(spark))
-    certain = F.filter("spans", lambda span: span["certain"])
-    return pii.find_personal_data(read_table(spark, sf_dir, "documents"), model).select(
+    certain = "filter(spans, s -> s.certain)"
+    return pii.find_personal_data(read_table(spark, sf_dir, "documents"), model).selectExpr(
         "doc_id",
-        *(F.size(of_kind(certain, kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(certain), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        *(f"bigint(size(filter({certain}, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed(certain)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
     )
 
 
