@@ -13,9 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.llm.corpus import labelled_sample
 from tillroll.llm.text import offsets_of, score_texts, slices
@@ -55,8 +56,8 @@ def fit_toxicity_model(
     label: str = "toxic",
     max_examples: int = 50_000,
     max_features: int = 20_000,
-    min_evidence: float = 15.0,
-    penalty: float = 10.0,
+    min_evidence: float = 20.0,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Fit on the distinct texts behind at most ``max_examples`` of the labels (1: toxic, 0: not).
 
@@ -80,7 +81,7 @@ def fit_toxicity_model(
 
     buckets, scale = (np.array(values) for values in zip(*ratios))
     regression = LogisticRegression(
-        regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=50, tol=1e-4
+        regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=30, tol=1e-4
     )
     fitted = regression.fit(stage(_scaled_features(examples, buckets, scale)))
     return ToxicityModel(buckets, scale * fitted.coefficients.toArray(), fitted.intercept)
@@ -111,19 +112,22 @@ def _ngram_evidence(examples: DataFrame, n_clean: int, n_toxic: int) -> DataFram
 
 
 def _scaled_features(examples: DataFrame, buckets: np.ndarray, scale: np.ndarray) -> DataFrame:
-    def list_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             owner, feature = _present_features(batch["text"], buckets)
             offsets = offsets_of(np.bincount(owner, minlength=len(batch)))
-            present = pa.ListArray.from_arrays(offsets, feature)
-            yield pa.record_batch({"label": batch["label"], "present": present})
-
-    @F.udf(VectorUDT())
-    def as_vector(present: list[int]) -> SparseVector:
-        return SparseVector(len(scale), present, scale[present])
-
-    listed = examples.mapInArrow(list_features, "label int, present array<long>")
-    return listed.select("label", as_vector("present").alias("features"))
+            # The fields in which Spark stores a sparse vector.
+            fields = {
+                "type": np.zeros(len(batch), np.int8),
+                "size": np.full(len(batch), len(buckets), np.int32),
+                "indices": pa.ListArray.from_arrays(offsets, feature.astype(np.int32)),
+                "values": pa.ListArray.from_arrays(offsets, scale[feature]),
+            }
+            vectors = pa.record_batch(fields).to_struct_array()
+            yield pa.record_batch({"label": batch["label"], "features": vectors})
+
+    schema = T.StructType().add("label", "integer").add("features", VectorUDT())
+    return examples.mapInArrow(vectorize, schema)
 
 
 def _present_features(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
