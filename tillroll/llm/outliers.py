@@ -28,7 +28,8 @@ RESOLUTION = 0.05
 
 _SIZE = len(VECTOR)
 _BINS_PER_LOG = 32
-_SETTLED_GAIN = 0.01
+# A step that shrinks no determinant by 5%, which is under 0.5% of a deviation, is the last.
+_SETTLED_GAIN = 0.05
 _ESTIMATE_SCHEMA = (
     "peers string, start string, center array<double>, whitening array<double>, "
     "log_det double, gain double"
@@ -141,7 +142,7 @@ def _starting_points(vectors: DataFrame, min_peers: int) -> DataFrame:
             for row in VECTOR
             for column in VECTOR
         )
-        return f"struct('{name}' AS start, array({centers}) AS center, array({diagonal}) AS whitening)"
+        return f"struct('{name}' start, array({centers}) center, array({diagonal}) whitening)"
 
     # Rounding bounds the number of distinct values that the exact percentile has to hold.
     quartiles = "percentile(round({0}, 2), array(0.25, 0.5, 0.75))"
