@@ -48,9 +48,14 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(right.withColumnsRenamed(aliases), matches).drop(*aliases.values())
 
 
+def is_small(rows: int | None) -> bool:
+    """Whether that many narrow rows are known to be few enough to broadcast."""
+    return rows is not None and rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, rows: int | None) -> DataFrame:
     """Hint a broadcast for narrow rows whose known count allows it; otherwise the join shuffles."""
-    return F.broadcast(df) if rows is not None and rows <= BROADCAST_ROWS else df
+    return F.broadcast(df) if is_small(rows) else df
 
 
 def computed_once(value: Column) -> Column:

@@ -5,16 +5,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillroll.frames import run_concurrently
+from tillroll.frames import columns, run_concurrently
 from tillroll.functions.headers import normalize_names
 from tillroll.storage import child, claim
 
 
-def write_table(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace the table ``name`` in ``folder`` and return a reader of what was stored."""
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: str | None = None
+) -> DataFrame:
+    """Replace the whole table ``name`` in ``folder`` and return a reader of what was stored."""
     path = claim(df.sparkSession, folder, name)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer = df.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns(df.columns))
 
 
 def export_charts(charts: Mapping[str, DataFrame], folder: str) -> list[str]:

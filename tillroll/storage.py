@@ -1,12 +1,16 @@
 """Shared work folders, checkpoints and path checks on any file system that Spark can reach."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_HIDDEN_NAME = re.compile(r"/(?!_SUCCESS$|_temporary$|[^/]*\.crc$)[_.][^/]*$")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``.
@@ -34,17 +38,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table, of which later passes read only what they use.
 
     The table is deleted when the application ends.
     """
-    spark = df.sparkSession
-    location = new_work_folder(spark, "staged")
-    df.write.parquet(location)
+    location = scratch_folder(df.sparkSession, "staged")
+    df.write.parquet(location, mode="append", partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a ``new_work_folder`` that is deleted when the application ends."""
+    location = new_work_folder(spark, purpose)
     file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(location)
+    return location
 
 
 def child(folder: str, *names: str) -> str:
@@ -110,6 +120,26 @@ def listed_files(scan: DataFrame) -> tuple[DataFrame, int]:
     return DataFrame(dataset.toDF(), spark).toDF("url"), len(urls)
 
 
+def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
+    """URLs of the files and folders that Spark skips because they begin with ``_`` or ``.``.
+
+    The markers that Spark's own writers leave are not among them.
+    """
+    file_system, root = _resolve(spark, pattern)
+
+    def matches(glob: str) -> Sequence:
+        return file_system.globStatus(root.suffix(glob)) or []
+
+    # A folder that the caller names is read whatever its name.
+    found = [status for status in matches("") if status.isFile()]
+    level = ""
+    while len(matches(f"{level}/*")):
+        found += matches(f"{level}/[_.]*")
+        level += "/[!_.]*"
+    urls = (status.getPath().toUri().toString() for status in found)
+    return [url for url in urls if _HIDDEN_NAME.search(url)]
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it is already there."""
     file_system, path = _resolve(spark, location)
