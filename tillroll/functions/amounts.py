@@ -2,37 +2,49 @@
 
 Adding doubles rounds at every step, so a plain ``sum`` changes with the partitioning. That is
 enough to move a rounded cent, swap two tied products or truncate 3 units to 2. The sums here count
-whole ten-thousandths instead, which doubles add without error up to about 900 billion, at the speed
-of a primitive sum. Finer amounts and larger totals get ordinary floating-point accuracy.
+whole units and whole ten-thousandths apart, which doubles add without error up to 9 quadrillion
+units and 900 billion rows, at the speed of primitive sums. A decimal is split before it becomes a
+double, so it loses nothing. Only digits beyond the fourth place get floating-point accuracy.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _PARTS_PER_UNIT = 10_000.0
+# Below this many units, a total counted in parts is still a whole number that a double can hold.
+_SMALL_TOTAL = 2**53 // _PARTS_PER_UNIT // 2
 
 
-def _in_parts(amount: Column) -> Column:
-    scaled = amount * _PARTS_PER_UNIT
-    whole = F.rint(scaled)
-    return F.when(whole / _PARTS_PER_UNIT == amount, whole).otherwise(scaled)
+def _divided_sum(amount: Column, add: Callable[[Column], Column], divisor: Column) -> Column:
+    units = F.coalesce(amount.try_cast("long"), F.lit(0))
+    scaled_rest = (amount - units).cast("double") * _PARTS_PER_UNIT
+    whole = F.rint(scaled_rest)
+    # A double stands for a four-place amount if no more than its last bit separates them.
+    last_bit = F.abs(amount.cast("double")) * (_PARTS_PER_UNIT / 2**52)
+    is_whole = F.abs(scaled_rest - whole) <= last_bit
+    all_units = add(units.cast("double"))
+    all_parts = add(F.when(is_whole, whole).otherwise(scaled_rest))
+    small = F.try_divide(all_units * _PARTS_PER_UNIT + all_parts, divisor * _PARTS_PER_UNIT)
+    large = F.try_divide(all_units + all_parts / _PARTS_PER_UNIT, divisor)
+    return F.when(F.abs(all_units) < _SMALL_TOTAL, small).otherwise(large)
 
 
 def total(amount: Column) -> Column:
     """Aggregate: the sum of the non-null amounts, and 0 if there are none."""
-    return F.coalesce(F.sum(_in_parts(amount)), F.lit(0.0)) / _PARTS_PER_UNIT
+    return F.coalesce(_divided_sum(amount, F.sum, F.lit(1)), F.lit(0.0))
 
 
 def mean(amount: Column) -> Column:
     """Aggregate: the mean of the non-null amounts, and null if there are none."""
-    return F.try_divide(F.sum(_in_parts(amount)), F.count(amount) * _PARTS_PER_UNIT)
+    return _divided_sum(amount, F.sum, F.count(amount))
 
 
 def total_over(amount: Column, window: WindowSpec) -> Column:
     """The sum of the non-null amounts in a window frame."""
-    return F.sum(_in_parts(amount)).over(window) / _PARTS_PER_UNIT
+    return _divided_sum(amount, lambda values: F.sum(values).over(window), F.lit(1))
 
 
 def null_if_nan(number: Column) -> Column:

@@ -9,14 +9,17 @@ from tillroll.frames import columns
 from tillroll.operators.measures import ROLLUP_MEASURES, coverage_measures, revenue_measures
 from tillroll.operators.median import BUCKET, bucket_measures, bucket_of, median_from_histogram
 from tillroll.operators.roles import RoleColumns
-from tillroll.storage import checkpoint
+from tillroll.storage import stage
+
+_GRAIN, _OVERALL = "_grain", "overall"
 
 
 class Breakdowns:
     """The measures of a transaction table overall, per revenue bucket, and per value of each key.
 
-    Creating it runs one grouping-sets aggregation and checkpoints the result. Rows combine before
-    the shuffle, so a key that holds most of them costs no more than any other.
+    Creating it runs one grouping-sets aggregation and stores each set in a partition of its own,
+    so that a result reads only the set and the columns that it needs. Rows combine before the
+    shuffle, so a key that holds most of them costs no more than any other.
     """
 
     def __init__(
@@ -32,37 +35,45 @@ class Breakdowns:
             bound.day.alias("_day"),
             *(key.alias(self._key_names[name]) for name, key in keys.items()),
         )
-        grains = columns([BUCKET, *self._key_names.values()])
+        grains = [BUCKET, *self._key_names.values()]
         grouping_sets = [groups, *([*groups, grain] for grain in grains)]
-        self._totals = checkpoint(
-            self._rows.withColumn(BUCKET, bucket_of(revenue))
+        named = (F.when(F.grouping(grain) == 0, grain) for grain in grains)
+        totals = (
+            self._rows.withColumn(BUCKET, bucket_of(revenue.cast("double")))
             .groupingSets(grouping_sets, *groups, *grains)
             .agg(
-                (F.grouping_id() == 2 ** len(grains) - 1).alias("_overall"),
                 *revenue_measures(revenue),
                 *coverage_measures(F.col("_quantity"), F.col("_day")),
-                *bucket_measures(revenue),
+                *bucket_measures(revenue.cast("double")),
+                F.coalesce(*named, F.lit(_OVERALL)).alias(_GRAIN),
             )
         )
+        self._totals = stage(totals, partition_by=_GRAIN)
 
     def overall(self) -> DataFrame:
         """One row of measures per ``by`` group, and none for an empty table."""
-        return self._totals.where("_overall")
+        return self._of_grain(_OVERALL)
 
     def per(self, key: str, column_name: str) -> DataFrame:
         """The revenue measures for each non-null value of a key."""
         value = F.col(self._key_names[key])
-        return self._totals.where(value.isNotNull()).select(
+        rows = self._of_grain(self._key_names[key]).where(value.isNotNull())
+        return rows.select(
             *columns(self._by), value.alias(column_name), *ROLLUP_MEASURES, "revenue_std"
         )
 
     def medians(self) -> DataFrame:
         """The exact median revenue per ``by`` group. Runs Spark jobs."""
-        return median_from_histogram(self._totals, self._rows, F.col("_revenue"), self._by)
+        revenue = F.col("_revenue").cast("double")
+        return median_from_histogram(self._of_grain(BUCKET), self._rows, revenue, self._by)
 
     def most_values(self) -> dict[str, int]:
         """For each key, the largest number of values in any ``by`` group. Runs a Spark job."""
         names = self._key_names.values()
-        counts = self._totals.groupBy(*columns(self._by)).agg(*(F.count(n).alias(n) for n in names))
+        groups = self._of_grain(*names).groupBy(*columns(self._by))
+        counts = groups.agg(*(F.count(name).alias(name) for name in names))
         largest = counts.agg(*(F.max(name) for name in names)).first()
         return {key: count or 0 for key, count in zip(self._key_names, largest)}
+
+    def _of_grain(self, *grains: str) -> DataFrame:
+        return self._totals.where(F.col(_GRAIN).isin(*grains))

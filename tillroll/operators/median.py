@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.frames import broadcast_if_small, columns, join_on_keys
+from tillroll.frames import columns, is_small, join_on_keys
 from tillroll.functions.amounts import mean
 from tillroll.operators.roles import RoleColumns, Roles
 from tillroll.storage import checkpoint
@@ -38,9 +38,9 @@ def bucket_measures(value: Column) -> list[Column]:
 def median_order_value(df: DataFrame, roles: Roles = Roles(), by: Sequence[str] = ()) -> DataFrame:
     """The middle revenue, or the mean of the middle two. Runs Spark jobs when called.
 
-    With ``by``, a group that has no revenue gets no row.
+    It is null for a table or a ``by`` group that has no revenue.
     """
-    revenue = RoleColumns(df, roles).revenue
+    revenue = RoleColumns(df, roles).revenue.cast("double")
     histogram = df.groupBy(*columns(by), bucket_of(revenue).alias(BUCKET)).agg(
         *bucket_measures(revenue)
     )
@@ -60,10 +60,16 @@ def median_from_histogram(
     answer = F.expr(
         "CASE WHEN _rank = 1 OR _low = _high THEN _low WHEN _rank = _count THEN _high END"
     )
-    middles = checkpoint(_middle_buckets(histogram.where(F.col(BUCKET).isNotNull()), keys))
-    while pending := (unsettled := middles.where(answer.isNull())).count():
-        narrowed = _narrow(values, broadcast_if_small(unsettled, pending), by)
-        middles = checkpoint(middles.where(answer.isNotNull()).unionByName(narrowed))
+    is_open = answer.isNull() & (F.col("_count") > 0)
+    middles = checkpoint(_middle_buckets(histogram, keys))
+    while pending := (unsettled := middles.where(is_open)).count():
+        if is_small(pending):
+            narrowed = _narrow(values.withColumn("_rows", F.lit(1)), F.broadcast(unsettled), by)
+        else:
+            # Equal values are counted before the shuffle, so a dominant price is no hot key.
+            counted = values.groupBy(*columns(values.columns)).agg(F.count("*").alias("_rows"))
+            narrowed = _narrow(counted, unsettled, by)
+        middles = checkpoint(middles.where(~is_open).unionByName(narrowed))
     return middles.groupBy(*keys).agg(mean(answer).alias("median_order_value"))
 
 
@@ -86,15 +92,18 @@ def _narrow(values: DataFrame, unsettled: DataFrame, by: Sequence[str]) -> DataF
         join_on_keys(values, unsettled, [*by, BUCKET])
         .where("_value BETWEEN _low AND _high")
         .groupBy(*keys, BUCKET, "_side", "_rank", slice_no.alias("_slice"))
-        .agg(*bucket_measures(F.col("_value")))
+        .agg(F.sum("_rows").alias("_count"), *bucket_measures(F.col("_value"))[1:])
     )
     in_order = Window.partitionBy(*keys, "_side").orderBy("_slice")
     return _holding_rank(slices.withColumn("_through", F.sum("_count").over(in_order)), keys)
 
 
 def _holding_rank(ranges: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep the ranges that hold the wanted rank, and count that rank from their start."""
+    """Keep the ranges that hold the wanted rank, and count that rank from their start.
+
+    The bucket of null values may stay as well, so that a group without revenue keeps a row.
+    """
     rank_within = F.expr("_rank - (_through - _count)").alias("_rank")
     return ranges.select(*keys, BUCKET, "_side", "_count", "_low", "_high", rank_within).where(
-        "_rank BETWEEN 1 AND _count"
+        "_rank BETWEEN 1 AND greatest(_count, 1)"
     )

@@ -1,4 +1,7 @@
-"""Everything that a report shows, from a single scan of the transactions."""
+"""Everything that a report shows, from one aggregation of the transactions.
+
+Only a median that this does not settle reads their revenue once more.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -26,7 +29,7 @@ def segment_section(segment: str) -> str:
 
 @dataclass(frozen=True)
 class Metrics:
-    """Lazy result tables over one checkpointed aggregate; none reads the transactions again.
+    """Lazy result tables over one stored aggregate; none reads the transactions again.
 
     Attributes:
         roles: The roles, with only the segments that the table has.

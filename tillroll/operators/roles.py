@@ -106,18 +106,21 @@ class RoleColumns:
             return F.lit(None).cast("double")
         if isinstance(self._types[name], T.StringType):
             return parse_number(column(name))
+        if isinstance(self._types[name], T.DecimalType):
+            return column(name)
         return null_if_nan(column(name).cast("double"))
 
 
 def bind_roles(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Check that revenue exists and keep only the role columns, as the metrics will see them.
 
-    Measures become doubles with NaN as null. No row is dropped and no Spark job starts.
+    Measures other than decimals become doubles with NaN as null. No row is dropped and no Spark
+    job starts.
     """
     bound = RoleColumns(df, roles)
-    bound = {roles.date: bound.moment, roles.product: bound.product, **bound.segments}
-    bound.update({roles.quantity: bound.quantity, roles.revenue: bound.revenue})
-    return df.select(*(value.alias(name) for name, value in bound.items()))
+    values = {roles.date: bound.moment, roles.product: bound.product, **bound.segments}
+    values.update({roles.quantity: bound.quantity, roles.revenue: bound.revenue})
+    return df.select(*(value.alias(name) for name, value in values.items()))
 
 
 def count_exclusions(df: DataFrame, roles: Roles = Roles()) -> DataFrame:
