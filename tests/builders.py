@@ -58,7 +58,7 @@ def uploads(spark: SparkSession, files: Mapping[str, str | bytes], **options) ->
 
 def as_if_huge(source: Uploads) -> Uploads:
     """Have uploads read as they would be if they filled a cluster."""
-    return replace(source, scan_tasks=1_000_000)
+    return replace(source, scans=[replace(scan, tasks=1_000_000) for scan in source.scans])
 
 
 def write_files(folder: Path, files: Mapping[str, str | bytes]) -> str:

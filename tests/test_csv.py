@@ -7,7 +7,7 @@ import pytest
 from tests import brute_force
 from tests.builders import as_if_huge, uploads, write_files
 from tests.compare import assert_rows
-from tillroll import Uploads, uploads_in_folder
+from tillroll import Roles, Uploads, ingest, uploads_in_folder
 from tillroll.sources import csv_text
 from tillroll.sources.layout import Kind
 
@@ -65,22 +65,29 @@ def test_scrambled_text_splits_as_in_plain_python(spark, monkeypatch, cut_bytes)
 
 def test_long_files_split_into_blocks_anywhere(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 97)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     files = scrambled_files(12, 1200) | {
         "spans_blocks.csv": 'a,"b\nc"\n1,"' + "no quotes, many lines\n\n" * 40 + '"\n2,x\n',
         "late_header.csv": "\N{BYTE ORDER MARK}" + "\r\n" * 200 + "a,b\r\n1,2\r\n",
         "blank.csv": "\n" * 300,
     }
     source = uploads_in_folder(spark, write_files(tmp_path, files), whole_csv_bytes=0)
-    assert source.bodies.isEmpty()
+    assert source.scans[0].bodies.isEmpty()
     assert read(source) == {name: brute_force.csv_records(text) for name, text in files.items()}
 
 
-def test_a_runaway_quote_makes_a_long_file_unreadable(spark, tmp_path, set_conf, monkeypatch):
+def test_a_runaway_quote_costs_only_its_own_record(spark, tmp_path, set_conf, monkeypatch):
     set_conf("spark.sql.files.maxPartitionBytes", 100)
     monkeypatch.setattr("tillroll.sources.csv_lines.MAX_RECORD_BYTES", 300)
-    files = {"closed.csv": 'a\n"x\ny"\n' + "1234\n" * 200, "open.csv": 'a\n"x\n' + "1234\n" * 200}
-    source = uploads_in_folder(spark, write_files(tmp_path, files), whole_csv_bytes=0)
-    assert_rows(source.records().groupBy("status").count(), [("loaded", 202), ("unreadable", 1)])
+    good, runaway = "1234\n" * 50, '"x\n' + "1234\n" * 200
+    files = {"open.csv": f"a\n{good}{runaway}", "closed.csv": f'a\n{runaway}"\n"y\nz"\n{good}'}
+    source = uploads_in_folder(spark, write_files(tmp_path / "in", files), whole_csv_bytes=0)
+    load = ingest(source, str(tmp_path), Roles(revenue="a"))
+    assert_rows(load.transactions.groupBy("a").count(), [(1234.0, 100), (None, 1)])
+    assert_rows(
+        load.quarantine.select("record_no", "problem", "record"),
+        [(51, "runaway_quote", '"x'), (1, "runaway_quote", '"x')],
+    )
 
 
 def test_huge_fields_and_wide_records_do_not_overflow_the_stack(spark):
@@ -98,6 +105,8 @@ def test_statuses_in_a_folder(spark, tmp_path, whole_csv_bytes):
         "mark_only.csv": ("\N{BYTE ORDER MARK}\n".encode(), "empty"),
         "latin1.csv": ("revenue\n1\ncafé\n".encode("latin-1"), "unreadable"),
         "zero.xlsx": (b"", "unreadable"),
+        "_jan.csv": (b"revenue\n1\n", "hidden"),
+        "a b+c/.feb 100%.csv": (b"revenue\n1\n", "hidden"),
         "old.csv.bak": (b"revenue\n", "unsupported"),
         "folder.csv/plain": (b"revenue\n", "unsupported"),
     }

@@ -4,7 +4,8 @@ import pytest
 
 from tests.builders import at, uploads, workbook, write_files
 from tests.compare import assert_rows, rows_of
-from tillroll import Roles, ingest, load_folder, uploads_in_folder
+from tillroll import ALL_SHEETS, Roles, ingest, load_folder, uploads_in_folder
+from tillroll.plans.folder_load import describe_contents
 
 
 def test_one_pass_fills_transactions_quarantine_and_log(spark, tmp_path):
@@ -42,13 +43,12 @@ def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "load/a.csv").exists()
 
 
-def test_an_oversized_workbook_is_logged_but_a_csv_file_is_still_read(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tillroll.sources.folders.MAX_BODY_BYTES", 5)
-    files = {"a.csv": "revenue\n1\n", "b.xlsx": workbook({"S": [["revenue"], [2]]})}
+def test_files_too_large_for_one_value_are_still_loaded(spark, tmp_path, monkeypatch, set_conf):
+    set_conf("spark.sql.sources.binaryFile.maxLength", 5)
+    monkeypatch.setattr("tillroll.sources.folders.WHOLE_WORKBOOK_BYTES", 5)
+    files = {"a.csv": "revenue\n1\n", "b 100%.xlsx": workbook({"S": [["revenue"], [2]]})}
     source = uploads_in_folder(spark, write_files(tmp_path / "in", files), whole_csv_bytes=5)
-    load = ingest(source, str(tmp_path))
-    assert_rows(load.uploads.select("status"), [("loaded",), ("too_large",)])
-    assert rows_of(load.transactions.select("revenue")) == [(1.0,)]
+    assert_rows(ingest(source, str(tmp_path)).transactions.select("revenue"), [(1.0,), (2.0,)])
 
 
 def test_sources_that_are_read_together_need_different_names(spark):
@@ -111,15 +111,34 @@ def test_folder_load_keeps_every_column_and_logs_every_file(drop_folder, tmp_pat
     assert ".csv, .xlsx" in load.log.where("status = 'unsupported'").first().reason
 
 
-def test_rare_columns_overflow_into_a_map(drop_folder, tmp_path):
-    records = load_folder(drop_folder, str(tmp_path / "out"), max_columns=1).records
-    assert dict(rows_of(records.select("date", "_other_columns"))) == {
-        at("2025-01-02"): {"revenue": "5", "updated_by": "kim"},
-        at("2025-03-04"): {"status": "paid"},
-        None: {"revenue": None, "updated_by": None},
-    }
-    records = load_folder(drop_folder, str(tmp_path / "out"), max_columns=3).records
-    assert rows_of(records.where("status = 'paid'").select("_other_columns")) == [(None,)]
+def test_every_name_gets_a_typed_column(spark, tmp_path):
+    common = ",".join(f"c{number}" for number in range(148)) + "\nx\n"
+    rare = workbook({"S": [["Ship Date", "Revenue"], [at("2025-03-04"), 5]]}, from_1904=True)
+    folder = write_files(tmp_path / "in", {"a.csv": common, "b.csv": common, "c.xlsx": rare})
+    records = load_folder(uploads_in_folder(spark, folder), str(tmp_path)).records
+    assert len([name for name in records.columns if not name.startswith("_")]) == 150
+    assert_rows(
+        records.select("c0", "ship_date", "revenue"),
+        [("x", None, None), ("x", None, None), (None, at("2025-03-04"), 5.0)],
+    )
+
+
+def test_all_sheets_are_loaded_and_described(spark, tmp_path):
+    data = [["Date", "Revenue"], [at("2025-03-04"), 1.5], ["1/2/25", "NA"]]
+    body = workbook({"Cover": [["Note"], ["hello"]], " Blank": [], "Data": data})
+    source = uploads(spark, {"a.xlsx": body, "b.xls": b"", "c.xlsx": b"PK"}, sheet=ALL_SHEETS)
+    load = load_folder(source, str(tmp_path))
+    shown = "sheet_position sheet_name columns row_count num_orders total_revenue first_date"
+    assert_rows(
+        describe_contents(load).select(shown.split()),
+        [
+            (0, "Cover", "note", 1, 0, 0.0, None),
+            (1, " Blank", None, 0, 0, 0.0, None),
+            (2, "Data", "date,revenue", 2, 1, 1.5, at("2025-01-02")),
+        ],
+    )
+    others = load.log.where("sheet_position IS NULL").select("file_path", "status")
+    assert_rows(others, [("b.xls", "unsupported"), ("c.xlsx", "unreadable")])
 
 
 def test_missing_folder_is_refused(spark, tmp_path):

@@ -5,7 +5,6 @@ import pytest
 from tests.builders import at, table, workbook, write_files
 from tests.compare import assert_rows, rows_of
 from tillroll import load_csv, load_data
-from tillroll.sources import loader
 
 EXPORT = (
     "Sale Date,Item Name,Units,Net ($),Gift?,Lifetime Value,Updated By,,net\n"
@@ -114,12 +113,27 @@ def test_unreadable_file_is_not_passed_over(spark, tmp_path):
         load_data(spark, folder)
 
 
-def test_over_long_records_are_left_out_with_a_warning(spark, tmp_path, caplog):
-    assert rows_of(load_data(spark, write_files(tmp_path, {"a.csv": "a\n1\n2,3\n"}))) == [(1,)]
-    assert "Left out 1 records" in caplog.text
-
-
-def test_endless_column_names_are_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(loader, "MAX_COLUMNS", 2)
-    with pytest.raises(ValueError, match="More than 2 different columns"):
-        load_data(spark, write_files(tmp_path, {"a.csv": "a,b,c\n"}))
+@pytest.mark.parametrize("load", [load_data, load_csv])
+@pytest.mark.parametrize("name", ["A", "two\nlines"])
+def test_amounts_are_never_altered_by_odd_records(spark, tmp_path, caplog, load, name):
+    text = f'product,quantity,revenue\n"{name}",1,5\nB,2,1,204.50\nC,3\nD,4,,9\nE,5,6,\n'
+    folder = write_files(tmp_path / "in", {"a.csv": text})
+    df = load(spark, folder, quarantine_dir=str(tmp_path))
+    assert_rows(df, [(name, 1, 5), ("C", 3, None)])
+    assert df.count() == 2 and df.selectExpr("sum(revenue)").first()[0] == 5
+    assert "Left out 3 records" in caplog.text
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    assert {row.record.strip() for row in quarantine} == {"B,2,1,204.50", "D,4,,9", "E,5,6,"}
+
+
+def test_files_that_are_passed_over_are_named(spark, tmp_path, caplog):
+    files = {"a.csv": "a\n1\n", "_jan.csv": "a\n2\n", "old.xls": "legacy", "_SUCCESS": ""}
+    assert rows_of(load_data(spark, write_files(tmp_path, files))) == [(1,)]
+    assert f"1 hidden files, such as file:{tmp_path}/_jan.csv" in caplog.text
+    assert f"1 unsupported files, such as file:{tmp_path}/old.xls" in caplog.text
+
+
+def test_a_very_wide_file(spark, tmp_path):
+    numbers = range(1001)
+    text = ",".join(f"c{n}" for n in numbers) + "\n" + ",".join(map(str, numbers))
+    assert rows_of(load_data(spark, write_files(tmp_path, {"a.csv": text}))) == [tuple(numbers)]

@@ -1,5 +1,6 @@
 """Properties of the query plans that decide whether a job holds up on a large cluster."""
 
+import io
 import re
 import subprocess
 import sys
@@ -11,12 +12,12 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.builders import as_if_huge, uploads, workbook, write_files
-from tillroll import Roles, compute_metrics, uploads_in_folder, uploads_in_table
+from tillroll import Roles, compute_metrics, load_folder, uploads_in_folder, uploads_in_table
 from tillroll.operators.report import report_documents
 from tillroll.plans.ingest import tag_rows
 from tillroll.queries import ledger
 from tillroll.queries.tables import read_table
-from tillroll.sources import xlsx
+from tillroll.sources import csv_lines, workbooks, xlsx
 from tillroll.sources.layout import SUPPORTED_FORMATS
 from tillroll.storage import new_work_folder, shared_folder
 
@@ -60,9 +61,12 @@ def test_top_products_are_cut_before_the_shuffle(spark, sf_dir, explain):
     assert re.search("WindowGroupLimit .* Partial", per_store)
 
 
-def test_the_report_is_built_without_rereading_or_joining(spark, sf_dir, explain):
+def test_each_report_section_reads_only_its_own_grouping_set(spark, sf_dir, explain):
     metrics = compute_metrics(read_table(spark, sf_dir, "sales_ledger"), ledger.ROLES)
-    assert not re.search("FileScan|Join|Cartesian", explain(report_documents(metrics)))
+    plan = explain(report_documents(metrics), "formatted")
+    assert not re.search("sales_ledger|Join|Cartesian", plan)
+    grains = re.findall(r"PartitionFilters: .*_grain#\d+ = (\w+)", plan)
+    assert len(set(grains)) == len(grains) == plan.count("PartitionFilters") == 5
 
 
 def test_even_wide_csv_is_parsed_in_compiled_jvm_code(spark, sf_dir, explain, static_plans):
@@ -91,6 +95,36 @@ def test_a_huge_input_shuffles_only_its_outsized_files(spark, sf_dir, explain, s
     assert re.search(r"octet_length\(file_body#\d+\) >", shuffled)
 
 
+def test_a_tiny_source_does_not_narrow_a_huge_one(spark, sf_dir, explain, static_plans):
+    texts, books = (
+        uploads_in_table(read_table(spark, sf_dir, name), name)
+        for name in ("csv_uploads", "workbook_uploads")
+    )
+    plan = explain(as_if_huge(texts).union(books).records())
+    _, tiny_and_in_place, outsized = plan.split("Exchange")
+    assert re.search(r"octet_length\(file_body#\d+\) <=", tiny_and_in_place)
+    assert re.search(r"octet_length\(file_body#\d+\) >", outsized)
+    assert f", {4 * spark.sparkContext.defaultParallelism})" in outsized.splitlines()[0]
+
+
+def test_a_folder_load_decodes_each_workbook_once(spark, tmp_path, monkeypatch):
+    opened, original = spark.sparkContext.accumulator(0), workbooks._content
+
+    def counted(upload):
+        opened.add(1)
+        return original(upload)
+
+    monkeypatch.setattr(workbooks, "_content", counted)
+    files = {f"{number}.xlsx": workbook({"S": [["revenue"], [number]]}) for number in range(3)}
+    load_folder(uploads(spark, files), str(tmp_path))
+    assert opened.value == 3
+
+
+def test_the_lines_of_long_files_are_not_shuffled(spark, explain):
+    lines = spark.range(9).selectExpr("id AS file_id", "id AS block", "string(id) AS line")
+    assert not re.search("Exchange|Sort", explain(csv_lines._follow_blocks(lines)))
+
+
 def test_unselected_files_of_a_folder_are_never_opened(spark, tmp_path):
     files = {f"{name}.csv": "revenue\n" + "1\n" * len(name) for name in ("a", "b", "long", "other")}
     found = uploads_in_folder(spark, write_files(tmp_path, files), whole_csv_bytes=12)
@@ -117,7 +151,8 @@ def test_executors_decode_workbooks_without_the_package():
     body = workbook({"S": [["revenue"]]})
 
     def task():
-        return [row["fields"] for row in xlsx.decode_rows(next(xlsx.Sheet(body, None).chunks()))]
+        (chunk,) = xlsx.Workbook(io.BytesIO(body)).chunks(0)
+        return [row["fields"] for row in xlsx.decode_rows(chunk)]
 
     worker = (
         "import pickle, sys; sys.modules['tillroll'] = None; print(pickle.load(sys.stdin.buffer)())"

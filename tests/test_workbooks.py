@@ -1,5 +1,6 @@
 """Workbooks that the tests build, read back through the ingest."""
 
+import io
 import re
 from datetime import timedelta
 
@@ -31,7 +32,7 @@ def both_paths(request, monkeypatch):
     monkeypatch.setattr(workbooks, "CUT_BYTES", 0 if request.param == "chunks" else 2**24)
 
 
-def load(spark, *bodies: bytes, sheet: str | None = None) -> list[tuple]:
+def load(spark, *bodies: bytes, sheet: str | int = 0) -> list[tuple]:
     """Sheet row, date, product, quantity and revenue, file after file."""
     source = uploads(spark, {f"{n}.xlsx": body for n, body in enumerate(bodies)}, sheet=sheet)
     rows = transactions_of(source, Roles()).orderBy("file_id", "record_no")
@@ -52,7 +53,7 @@ def test_round_trip_across_chunks_string_storage_and_date_systems(spark):
     rows = many_rows(3000)
     shared = workbook({"S": [HEADER, *rows]})
     inline = workbook({"S": [HEADER, *rows]}, shared=False, from_1904=True)
-    assert len(list(xlsx.Sheet(shared, None).chunks())) > 2
+    assert len(list(xlsx.Workbook(io.BytesIO(shared)).chunks(0))) > 2
     assert load(spark, shared, inline) == [(n, *row) for n, row in enumerate(rows, start=2)] * 2
 
 
@@ -130,6 +131,20 @@ def test_sheets_are_chosen_by_tab_order_or_exact_name(spark):
     assert load(spark, body, sheet="Returns")[0][-1] == 4
 
 
+def test_a_sheet_is_chosen_by_position(spark):
+    one, two = workbook({"S": [HEADER]}), workbook({"1": [["Note"]], "S": [["Revenue"], [7]]})
+    assert load(spark, one, two, sheet=1) == [(2, None, None, None, 7.0)]
+    files = uploads(spark, {"one.xlsx": one, "two.xlsx": two}, sheet=1).files()
+    assert_rows(files.select("sheet_name", "status"), [(None, "missing_sheet"), ("S", "loaded")])
+
+
+def test_a_stray_cell_is_dropped_while_decoding():
+    body = workbook({"S": [["Revenue"], [1, *[None] * 16_382, at("2025-01-02")]]})
+    (chunk,) = xlsx.Workbook(io.BytesIO(body)).chunks(0)
+    _, row = xlsx.decode_rows(chunk)
+    assert row == {"record_no": 2, "fields": ["1"], "times": [None]}
+
+
 def test_a_bad_workbook_gets_a_status_and_no_rows(spark):
     # The damage is made up for this test.
     good = workbook({"S": [HEADER, *many_rows(3000)]})

@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.amounts import to_cents, total
 from tillroll.functions.headers import sounds_like_date
+from tillroll.operators.roles import RoleColumns, Roles
 from tillroll.sinks.tables import write_table
 from tillroll.sources.audits import verdict
 from tillroll.sources.fields import ColumnType, typed_fields
 from tillroll.sources.layout import (
     FILE_KEY,
+    SHEET_COLUMNS,
     Kind,
     Status,
     column_names,
@@ -20,10 +23,9 @@ from tillroll.sources.layout import (
     suffix_of,
 )
 from tillroll.sources.uploads import Uploads
-from tillroll.storage import checkpoint
+from tillroll.storage import stage
 
-# Every column costs time on every row, even where it is null.
-MAX_COLUMNS = 100
+_SHEET_KEY = (*FILE_KEY, "sheet_position")
 
 
 @dataclass(frozen=True)
@@ -31,9 +33,10 @@ class FolderLoad:
     """Reads what ``load_folder`` wrote.
 
     Attributes:
-        records: The union of all files' columns. ``_file_source``, ``_file_id``, ``_file_path`` and
-            ``_record_no`` trace each row; no normalized header begins with an underscore.
-        log: One row per upload, with its ``Status`` and the number of its rows in ``records``.
+        records: The union of all files' columns. ``_file_source``, ``_file_id``, ``_file_path``,
+            ``_sheet_position`` and ``_record_no`` trace each row; no header begins with ``_``.
+        log: One row per upload, or per sheet if all are read, with its ``Status``, its columns and
+            the number of its rows in ``records``.
     """
 
     records: DataFrame
@@ -46,20 +49,16 @@ def load_folder(
     *,
     numbers: Collection[str] = ("quantity", "revenue"),
     not_dates: Collection[str] = (),
-    max_columns: int = MAX_COLUMNS,
 ) -> FolderLoad:
     """Load every readable upload, with or without revenue, replacing any earlier load.
 
     Types follow from names, so that one odd file cannot change the table's schema: ``numbers`` are
     doubles, names that sound like dates and are not among ``not_dates`` are timestamps, and the
-    rest is text. Files without a header bring endless names. Beyond the ``max_columns`` most common
-    ones, values are therefore kept as written in the map ``_other_columns``.
+    rest is text. Every name gets a column, the most common first.
     """
-    suffix = suffix_of("file_path").alias("suffix")
-    facts = [*FILE_KEY, "file_path", suffix, *verdict(uploads), "columns", "column_count"]
-    files = checkpoint(uploads.files().select(*facts))
-    found = _most_common_names(files, max_columns + 1)
-    names = found[:max_columns]
+    # The files are parsed once. Names and log then read only the partition of the files' own rows.
+    parsed = stage(uploads.records().drop("header", "record"), partition_by="kind")
+    files = parsed.where(is_kind(Kind.FILE))
 
     def type_of(name: str) -> ColumnType:
         if name in numbers:
@@ -67,38 +66,53 @@ def load_folder(
         is_date = sounds_like_date(name) and name not in not_dates
         return ColumnType.TIMESTAMP if is_date else ColumnType.STRING
 
-    keep = [F.col(name).alias(f"_{name}") for name in (*FILE_KEY, "file_path", "record_no")]
-    if len(found) > max_columns:
-        keep.append(_values_outside(names).alias("_other_columns"))
-    data = uploads.records().where(is_kind(Kind.DATA))
-    rows = typed_fields(data, {name: type_of(name) for name in names}, keep)
+    types = {name: type_of(name) for name in _names_by_frequency(files)}
+    keep = [F.col(name).alias(f"_{name}") for name in (*_SHEET_KEY, "file_path", "record_no")]
+    rows = typed_fields(parsed.where(is_kind(Kind.DATA)), types, keep)
     records = write_table(rows, output_dir, "records")
-    return FolderLoad(records, write_table(_log(files, records), output_dir, "load_log"))
-
-
-def _most_common_names(files: DataFrame, limit: int) -> list[str]:
+    return FolderLoad(records, write_table(_log(uploads, files, records), output_dir, "load_log"))
+
+
+def describe_contents(load: FolderLoad, roles: Roles = Roles()) -> DataFrame:
+    """The log of each file or sheet that could be read, with its orders, revenue and dates."""
+    records = load.records
+    if roles.revenue not in records.columns:
+        records = records.withColumn(roles.revenue, F.lit(None).cast("double"))
+    bound = RoleColumns(records, roles)
+    measures = [
+        F.count(bound.revenue).alias("num_orders"),
+        to_cents(total(bound.revenue)).alias("total_revenue"),
+        F.min(bound.moment).alias("first_date"),
+        F.max(bound.moment).alias("last_date"),
+    ]
+    readable = load.log.where(has_status(Status.LOADED, Status.EMPTY))
+    contents = _with_measures(readable, records, *measures)
+    return contents.fillna(0, ["row_count", "num_orders", "total_revenue"])
+
+
+def _names_by_frequency(files: DataFrame) -> list[str]:
     counts = files.select(F.explode(column_names()).alias("name")).groupBy("name").count()
-    return [row.name for row in counts.orderBy(F.desc("count"), "name").limit(limit).collect()]
+    return [name for name, _ in sorted(counts.collect(), key=lambda row: (-row[1], row[0]))]
 
 
-def _values_outside(names: list[str]) -> Column:
-    """A map of the values under other names; null, at little cost, for a file that has none."""
-    known = "|".join(names)
-    by_name = F.map_from_entries(F.arrays_zip(column_names(), "fields"))
-    others = F.map_filter(by_name, lambda name, _: ~name.rlike(rf"^(?:{known})\z"))
-    return F.when(~F.col("columns").rlike(rf"^(?:(?:{known})(?:,|\z))*+\z"), others)
+def _with_measures(files: DataFrame, records: DataFrame, *measures: Column) -> DataFrame:
+    """Join aggregates of the stored rows to each file or sheet; null if it has no rows."""
+    stored_key = [f"_{name}" for name in _SHEET_KEY]
+    same_sheet = F.expr(" AND ".join(f"{name} <=> _{name}" for name in _SHEET_KEY))
+    measured = records.groupBy(stored_key).agg(*measures)
+    return files.join(measured, same_sheet, "left").drop(*stored_key)
 
 
-def _log(files: DataFrame, records: DataFrame) -> DataFrame:
+def _log(uploads: Uploads, files: DataFrame, records: DataFrame) -> DataFrame:
     """Rows are counted in the stored table, so the log cannot disagree with it."""
-    counts = records.groupBy(*(F.col(f"_{name}").alias(name) for name in FILE_KEY)).count()
-    row_count = F.when(has_status(Status.LOADED), F.coalesce("count", F.lit(0)))
-    return files.join(counts, list(FILE_KEY), "left").select(
+    row_count = F.when(has_status(Status.LOADED), F.coalesce("stored", F.lit(0)))
+    return _with_measures(files, records, F.count("*").alias("stored")).select(
         *FILE_KEY,
         "file_path",
-        "suffix",
-        "status",
-        "reason",
+        suffix_of("file_path").alias("suffix"),
+        *SHEET_COLUMNS,
+        *verdict(uploads),
+        "columns",
         row_count.alias("row_count"),
         "column_count",
     )

@@ -12,11 +12,21 @@ from pyspark.sql import types as T
 
 from tillroll.frames import columns
 from tillroll.operators.roles import Roles
+from tillroll.sinks.batches import commit, last_committed, partition_of, read_through
+from tillroll.sinks.tables import write_table
 from tillroll.sources.audits import verdict
 from tillroll.sources.fields import ColumnType, typed_fields
-from tillroll.sources.layout import FILE_KEY, Kind, Status, has_column, has_status, is_kind
+from tillroll.sources.layout import (
+    FILE_KEY,
+    Kind,
+    Status,
+    has_column,
+    has_status,
+    is_kind,
+    is_quarantined,
+)
 from tillroll.sources.uploads import Uploads
-from tillroll.storage import child, claim
+from tillroll.storage import child, matching_paths
 
 # The columns that outlets usually send.
 USUAL_ROLES = Roles(segments=("region", "channel"))
@@ -41,7 +51,7 @@ _SPARK_TYPES = {
 
 @dataclass(frozen=True)
 class Load:
-    """Reads the tables that ``ingest`` or a stream has written below ``output_dir``."""
+    """Reads the tables that ``ingest``, ``ingest_new`` or a stream wrote below ``output_dir``."""
 
     spark: SparkSession
     output_dir: str
@@ -58,7 +68,7 @@ class Load:
 
     @property
     def quarantine(self) -> DataFrame:
-        """The records that have more fields than their header, as written."""
+        """The records that do not fit their header, as written."""
         return self._table(_QUARANTINE).select(*_RECORD_KEY, "_quarantined.*")
 
     @property
@@ -76,7 +86,11 @@ class Load:
 
     def _table(self, name: str) -> DataFrame:
         fields = [*transaction_schema(self.roles), *T.StructType.fromDDL(_DETAIL_SCHEMA)]
-        stored = self.spark.read.schema(T.StructType(fields)).parquet(self.path)
+        if matching_paths(self.spark, child(self.path, partition_of(1))):
+            last = last_committed(self.spark, self.path)
+            stored = read_through(self.spark, self.path, T.StructType(fields), last)
+        else:
+            stored = self.spark.read.schema(T.StructType(fields)).parquet(self.path)
         return stored.where(F.col(TABLE) == name)
 
 
@@ -86,20 +100,35 @@ def ingest(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Loa
     Columns are matched by normalized name and are null where a file lacks them. Repeated records
     and re-uploads all stay. No bad file or record stops the job.
     """
-    writer = tag_rows(uploads, roles).write.option("partitionOverwriteMode", "static")
-    path = claim(uploads.spark, output_dir, LOAD_FOLDER)
-    writer.parquet(path, mode="overwrite", partitionBy=TABLE)
+    write_table(tag_rows(uploads, roles), output_dir, LOAD_FOLDER, partition_by=TABLE)
     return Load(uploads.spark, output_dir, roles)
 
 
+def ingest_new(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> int:
+    """Append the uploads that the ``Load`` has not logged yet, and return how many those were.
+
+    Their rows and their log are committed together, so a rerun after any failure loads each once.
+    """
+    spark, load = uploads.spark, Load(uploads.spark, output_dir, roles)
+    if matching_paths(spark, child(load.path, f"{TABLE}=*")):
+        raise FileExistsError(f"Refusing to append to {load.path}, which another job wrote")
+    batch = last_committed(spark, load.path) + 1
+    if batch > 1:
+        uploads = uploads.other_than(load.uploads)
+    if new_uploads := uploads.keys().count():
+        write_table(tag_rows(uploads, roles), load.path, partition_of(batch), partition_by=TABLE)
+        commit(spark, load.path, batch)
+    return new_uploads
+
+
 def tag_rows(uploads: Uploads, roles: Roles) -> DataFrame:
     """The rows of all three tables of a ``Load``, told apart by ``TABLE``."""
-    is_file, is_over_long = is_kind(Kind.FILE), is_kind(Kind.TOO_MANY_FIELDS)
-    table = F.when(is_file, _UPLOADS).when(is_over_long, _QUARANTINE).otherwise(_TRANSACTIONS)
+    is_file, is_misfit = is_kind(Kind.FILE), is_quarantined()
+    table = F.when(is_file, _UPLOADS).when(is_misfit, _QUARANTINE).otherwise(_TRANSACTIONS)
     quarantined = F.struct("file_path", F.col("kind").alias("problem"), "record")
     upload = F.struct("file_path", "uploaded_at", *verdict(uploads, roles), "columns")
     details = [
-        F.when(is_over_long, quarantined).alias("_quarantined"),
+        F.when(is_misfit, quarantined).alias("_quarantined"),
         F.when(is_file, upload).alias("_upload"),
         table.alias(TABLE),
     ]

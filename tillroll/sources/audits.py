@@ -41,9 +41,9 @@ def verdict(uploads: Uploads, roles: Roles | None = None) -> list[Column]:
             UNSUPPORTED_FORMAT_MESSAGE, suffix_of("file_path"), supported
         ),
         Status.UNREADABLE: "The content is damaged or is not of the format that the suffix names",
-        Status.TOO_LARGE: "The file is too large to be read whole; load it as CSV in a batch job",
+        Status.HIDDEN: "Spark cannot read a name that begins with '_' or '.'; rename it",
         Status.EMPTY: "The file has no header",
-        Status.MISSING_SHEET: f"The workbook has no sheet named {uploads.sheet!r}",
+        Status.MISSING_SHEET: f"The workbook has no sheet {uploads.sheet!r}",
     }
     if roles:
         roles = roles.normalized()
@@ -110,6 +110,7 @@ def record_problems(records: DataFrame, roles: Roles) -> DataFrame:
     texts = {}
     problems = [
         problem(Kind.TOO_MANY_FIELDS, is_kind(Kind.TOO_MANY_FIELDS), no_value),
+        problem(Kind.RUNAWAY_QUOTE, is_kind(Kind.RUNAWAY_QUOTE), no_value),
         problem(TOO_FEW_FIELDS, F.expr("size(fields) < column_count"), no_value),
     ]
     for name, (column_name, parse) in checked.items():

@@ -15,7 +15,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 def count_scan_tasks(scan: DataFrame) -> int:
-    """How many tasks will read a source. A stream counts as none, since its batches may be tiny."""
+    """How many tasks will read a source. That is unknown for a stream, which counts as none."""
     return 0 if scan.isStreaming else scan.rdd.getNumPartitions()
 
 
@@ -25,11 +25,11 @@ def balanced_pieces(
     """Turn uploads into pieces of work, each with a ``chunk_no``, that load all tasks alike.
 
     An input that is small for the cluster is ``cut`` and shuffled in full, which costs little next
-    to parsing it unevenly. In a larger one, files stay ``whole`` where they are read; a second scan
-    picks out those that would hold up a task, and only their chunks are shuffled.
+    to parsing it unevenly. In a larger one or a stream, files stay ``whole`` where they are read; a
+    second scan picks out those that would hold up a task, and only their chunks are shuffled.
     """
     tasks, keys = _task_count(uploads.sparkSession, scan_tasks), ("file_id", "chunk_no")
-    if not _fills_cluster(uploads.sparkSession, scan_tasks):
+    if not _stays_in_place(uploads, scan_tasks):
         return cut(uploads).repartition(tasks, *keys)
     stragglers = uploads.where(f"file_size > {straggler_bytes}")
     others = uploads.where(f"file_size <= {straggler_bytes} OR file_size IS NULL")
@@ -38,13 +38,14 @@ def balanced_pieces(
 
 def balanced_files(uploads: DataFrame, scan_tasks: int) -> DataFrame:
     """Like ``balanced_pieces``, for work that needs each file whole."""
-    if _fills_cluster(uploads.sparkSession, scan_tasks):
+    if _stays_in_place(uploads, scan_tasks):
         return uploads
     return uploads.repartition(_task_count(uploads.sparkSession, scan_tasks), "file_id")
 
 
-def _fills_cluster(spark: SparkSession, scan_tasks: int) -> bool:
-    return scan_tasks >= spark.sparkContext.defaultParallelism * _BUSY_TASKS_PER_CORE
+def _stays_in_place(uploads: DataFrame, scan_tasks: int) -> bool:
+    cores = uploads.sparkSession.sparkContext.defaultParallelism
+    return uploads.isStreaming or scan_tasks >= cores * _BUSY_TASKS_PER_CORE
 
 
 def _task_count(spark: SparkSession, scan_tasks: int) -> int:

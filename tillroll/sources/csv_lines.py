@@ -1,17 +1,21 @@
 """Read CSV files that are too long for one task, without losing quoted line breaks.
 
 Spark splits a text file into blocks, but a block cannot know whether it begins inside a quoted
-field. So each block is followed under both assumptions, a pass over one summary row per block tells
-which is true, and the few lines that share a record are then joined.
+field. So the task that reads a block follows it under both assumptions, and a pass over one summary
+row per block tells which is true. Only the few lines that share a record are grouped.
 
 A line or a block acts on the quoting state like a function, given by its two outcomes: ``_ends_0``
 if it begins outside quotes, and ``_ends_1`` if it begins inside. Each is 1 for "ends inside".
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,11 +25,16 @@ from tillroll.sources.layout import FILE_COLUMNS, IDENTITY, Status, has_status
 from tillroll.sources.selection import FileSelection
 from tillroll.storage import checkpoint, stage
 
-# A quote that is never closed makes the rest of a file one record, which no task could hold.
+# A quote that is never closed makes the rest of a file one record, which no task could hold. A
+# record that swallows whole blocks of more than this is quarantined by its first line instead.
 MAX_RECORD_BYTES = 256 * 2**20
 
 _BLOCK = ["file_id", "block"]
 _STATES = (0, 1)
+_FOLLOWED = ("_begins_0", "_begins_1", "_records_0", "_records_1")
+
+# Tasks carry this code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -60,11 +69,12 @@ class LongCsvFiles:
         headed_blocks = stage(blocks.join(files.where(has_status(Status.LOADED)), "file_id"))
         data = _assemble(tracked, headed_blocks, FILE_COLUMNS).where("record_no > 0")
         file_rows = files.withColumn("record_no", F.lit(0).cast("long"))
-        return files, union_all([file_rows, data.withColumn("fields", split_fields("record"))])
+        fields = F.when(~F.col("runs_away"), split_fields("record"))
+        return files, union_all([file_rows, data.withColumn("fields", fields).drop("runs_away")])
 
 
-def _state_before(in_order: WindowSpec, initial: int) -> Column:
-    """The state in which each row begins, if the first row begins in ``initial``.
+def _state_before(in_order: WindowSpec) -> Column:
+    """The state in which each row begins, if the first row begins outside quotes.
 
     A row either keeps the state, flips it, or sets it whatever it was. So the state is the one that
     was last set, flipped once for every flip since.
@@ -72,30 +82,59 @@ def _state_before(in_order: WindowSpec, initial: int) -> Column:
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     flips = F.count_if(F.expr("_ends_0 > _ends_1")).over(earlier)
     set_here = F.when(F.expr("_ends_0 = _ends_1"), F.col("_ends_0") + flips)
-    last_set = F.coalesce(F.last(set_here, ignorenulls=True).over(earlier), F.lit(initial))
+    last_set = F.coalesce(F.last(set_here, ignorenulls=True).over(earlier), F.lit(0))
     return ((last_set + flips) % 2).cast("int")
 
 
 def _follow_blocks(lines: DataFrame) -> DataFrame:
     """Per line and assumed start of its block: its own start, and the records begun so far."""
+
+    def follow(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        """Sees only flags, in the order of reading. A window would shuffle and sort the lines."""
+        current = None
+        for batch in batches:
+            file_id, block, ends_0, ends_1, has_text = (values.to_numpy() for values in batch)
+            followed = {name: np.zeros(len(block), np.int64) for name in _FOLLOWED}
+            cuts = np.flatnonzero((file_id[1:] != file_id[:-1]) | (block[1:] != block[:-1])) + 1
+            for rows in np.split(np.arange(len(block)), cuts):
+                if current != (file_id[rows[0]], block[rows[0]]):
+                    current = file_id[rows[0]], block[rows[0]]
+                    carried = {state: (state, 0) for state in _STATES}
+                for assumed, (state, records) in carried.items():
+                    states = _line_states(state, ends_0[rows], ends_1[rows])
+                    begun = records + np.cumsum(has_text[rows] * (states[:-1] == 0))
+                    followed[f"_begins_{assumed}"][rows] = states[:-1]
+                    followed[f"_records_{assumed}"][rows] = begun
+                    carried[assumed] = states[-1], begun[-1]
+            yield pa.record_batch(followed).to_struct_array()
+
     line = F.col("line")
-    in_order = Window.partitionBy(_BLOCK).orderBy("line_id")
     outcomes = {
+        "line_id": F.monotonically_increasing_id(),
         "_ends_0": ends_inside_quotes(line).cast("int"),
         "_ends_1": ends_inside_quotes(F.concat(F.lit('"'), line)).cast("int"),
     }
-    begins = {f"_begins_{state}": _state_before(in_order, state) for state in _STATES}
-    has_text = ~line.isin("", "\r")
-    begun = {
-        f"_records_{state}": F.count_if(has_text & (F.col(f"_begins_{state}") == 0)).over(in_order)
-        for state in _STATES
-    }
-    as_read = lines.withColumn("line_id", F.monotonically_increasing_id())
-    return as_read.withColumns(outcomes).withColumns(begins).withColumns(begun)
+    schema = ", ".join(f"{name} long" for name in _FOLLOWED)
+    flags = ("_ends_0", "_ends_1", (~line.isin("", "\r")).cast("int"))
+    followed = F.arrow_udf(follow, schema).asNondeterministic()(*_BLOCK, *flags)
+    flagged = lines.withColumns(outcomes)
+    return flagged.withColumn("_followed", followed).select(*flagged.columns, "_followed.*")
+
+
+def _line_states(initial: int, ends_0: np.ndarray, ends_1: np.ndarray) -> np.ndarray:
+    """Like ``_state_before`` for consecutive lines, followed by the state after the last."""
+    ends_0, ends_1 = np.append(initial, ends_0), np.append(initial, ends_1)
+    flips = np.cumsum(ends_0 > ends_1)
+    last_set = np.maximum.accumulate(np.where(ends_0 == ends_1, np.arange(len(flips)), 0))
+    return (ends_0[last_set] + flips - flips[last_set]) % 2
 
 
 def _resolve_blocks(tracked: DataFrame) -> DataFrame:
-    """Per block: the state in which it really begins, and the records that begin before it."""
+    """Per block: the state in which it really begins, and the records that begin before it.
+
+    ``_runaway_in`` and ``_runaway_out`` number the record that reaches into it or out of it, but
+    only if that record is too long to assemble.
+    """
     outcomes = [
         F.expr(f"max_by(if(_begins_{state} = 0, _ends_0, _ends_1), line_id) AS _ends_{state}")
         for state in _STATES
@@ -108,17 +147,22 @@ def _resolve_blocks(tracked: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("file_id").orderBy("block")
     own_records = F.expr("if(_begins = 0, _records_0, _records_1)")
-    records_before = (F.sum(own_records).over(in_order) - own_records).alias("_records_before")
-    inside_one_record = F.when(own_records == 0, F.col("_bytes")).otherwise(0)
-    return blocks.withColumn("_begins", _state_before(in_order, 0)).select(
-        *_BLOCK, "_begins", records_before, "_is_text", inside_one_record.alias("_spanned_bytes")
+    is_spanned = own_records == 0
+    same_record = Window.partitionBy("file_id", "_records_before")
+    too_long = F.sum(F.when(is_spanned, F.col("_bytes"))).over(same_record) > MAX_RECORD_BYTES
+    return (
+        blocks.withColumn("_begins", _state_before(in_order))
+        .withColumn("_records_before", F.sum(own_records).over(in_order) - own_records)
+        .withColumn("_runaway_in", F.when(too_long, F.col("_records_before") - 1))
+        .withColumn("_runaway_out", F.lead("_runaway_in").over(in_order))
+        .select(*_BLOCK, "_begins", "_records_before", "_is_text", "_runaway_in", "_runaway_out")
     )
 
 
 def _assemble(tracked: DataFrame, blocks: DataFrame, per_file: Sequence[str]) -> DataFrame:
     """Turn the lines of ``blocks`` into numbered records, beside the ``per_file`` columns.
 
-    Only lines that share a record are grouped.
+    Only lines that share a record are grouped. Of one that ``runs_away``, the first line is kept.
     """
     numbered = tracked.join(blocks, _BLOCK).selectExpr(
         *per_file,
@@ -127,13 +171,15 @@ def _assemble(tracked: DataFrame, blocks: DataFrame, per_file: Sequence[str]) ->
         "_records_before + if(_begins = 0, _records_0, _records_1) - 1 AS record_no",
         "if(_begins = 0, _begins_0, _begins_1) = 1 AS continues",
         "if(continues, _ends_1, _ends_0) = 1 AS breaks_off",
+        "(continues OR breaks_off) AND (record_no <=> _runaway_in OR record_no <=> _runaway_out)"
+        " AS runs_away",
         r"if(breaks_off OR NOT endswith(line, '\r'), line, left(line, length(line) - 1)) AS record",
     )
     whole = numbered.where("NOT continues AND NOT breaks_off AND record != ''")
     parts = F.sort_array(F.collect_list(F.struct("block", "line_id", "record")))
     joined = (
-        numbered.where("continues OR breaks_off")
-        .groupBy(*per_file, "record_no")
+        numbered.where("if(continues, NOT runs_away, breaks_off)")
+        .groupBy(*per_file, "record_no", "runs_away")
         .agg(F.array_join(parts["record"], "\n").alias("record"))
     )
     return whole.select(joined.columns).union(joined)
@@ -142,18 +188,14 @@ def _assemble(tracked: DataFrame, blocks: DataFrame, per_file: Sequence[str]) ->
 def _describe(listing: DataFrame, blocks: DataFrame, tracked: DataFrame) -> DataFrame:
     """The files frame.
 
-    A file is unreadable if it is not UTF-8, if one record swallows whole blocks of more than
-    ``MAX_RECORD_BYTES``, or if it changed after it was listed and so has no blocks.
+    A file is unreadable if it is not UTF-8, if its header runs away, or if it changed after it was
+    listed and so has no blocks.
     """
-    readable = (
-        blocks.groupBy("file_id", "_records_before")
-        .agg(F.expr(f"bool_and(_is_text) AND sum(_spanned_bytes) <= {MAX_RECORD_BYTES} AS sound"))
-        .groupBy("file_id")
-        .agg(F.bool_and("sound").alias("_readable"))
-    )
+    readable = blocks.groupBy("file_id").agg(F.bool_and("_is_text").alias("_readable"))
     files = listing.join(readable, "file_id", "left")
     first_blocks = blocks.where("_records_before <= 1")
     first_blocks = broadcast_if_small(first_blocks, first_blocks.count())
     headers = _assemble(tracked, first_blocks, ["file_id"]).where("record_no = 0")
-    header_record = "if(_readable, coalesce(record, ''), NULL) AS header_record"
-    return with_header(files.join(headers, "file_id", "left").selectExpr(*IDENTITY, header_record))
+    header_record = "if(_readable AND runs_away IS NOT TRUE, coalesce(record, ''), NULL)"
+    headed = files.join(headers, "file_id", "left")
+    return with_header(headed.selectExpr(*IDENTITY, f"{header_record} AS header_record"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.frames import compiled_piecewise, sql_text
 from tillroll.functions import parsing
 from tillroll.functions.headers import name_sounds_like_date
-from tillroll.sources.layout import FILE_KEY, Kind, column_names, is_kind
+from tillroll.sources.layout import FILE_KEY, column_names, is_quarantined
 
 
 class ColumnType(StrEnum):
@@ -83,7 +83,7 @@ def record_cells(records: DataFrame) -> DataFrame:
     Each file's own row is kept too, so that a file without data still shows its columns.
     """
     names = F.posexplode(column_names()).alias("index", "name")
-    cells = records.where(~is_kind(Kind.TOO_MANY_FIELDS)).select("*", names)
+    cells = records.where(~is_quarantined()).select("*", names)
     return cells.selectExpr(
         *FILE_KEY,
         "name AS column_name",

@@ -4,24 +4,24 @@ Everything but a file's body derives from Spark's ``_metadata`` column. Filters
 file listing, so each reader opens only its own files.
 """
 
-from dataclasses import replace
-
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.frames import union_all
 from tillroll.functions.parsing import epoch_to_timestamp
 from tillroll.sources.balancing import count_scan_tasks
 from tillroll.sources.csv_lines import LongCsvFiles
 from tillroll.sources.layout import CSV, IDENTITY, SUPPORTED_FORMATS, Status, format_among
-from tillroll.sources.uploads import Uploads
-from tillroll.storage import checkpoint, listed_files, require_path
+from tillroll.sources.uploads import Scan, Uploads
+from tillroll.storage import checkpoint, hidden_entries, listed_files, require_path
 
 FOLDER_SOURCE = "folder"
 
 # A longer CSV file is read in blocks rather than as one value.
 WHOLE_CSV_BYTES = 64 * 2**20
-# Spark cannot hold more in one value. Only a workbook or a streamed file has to fit in one.
-MAX_BODY_BYTES = 2_000_000_000
+# A longer workbook is not held as one value either. An executor opens it by its URL, with pyarrow.
+WHOLE_WORKBOOK_BYTES = 2**30
 
 _FILE_ID = """
     xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)
@@ -32,41 +32,41 @@ def uploads_in_folder(
     spark: SparkSession,
     path: str,
     source: str = FOLDER_SOURCE,
-    sheet: str | None = None,
+    sheet: str | int = 0,
     whole_csv_bytes: int = WHOLE_CSV_BYTES,
 ) -> Uploads:
     """Read a file, a glob pattern, or a folder with all its subfolders.
 
     A file's ``file_id`` is a hash of its path, size and modification time, so a file that is
-    overwritten becomes a new upload. As everywhere in Spark, names that begin with ``_`` or ``.``
-    are hidden. Raises ``FileNotFoundError`` if the path names nothing.
+    overwritten becomes a new upload. Spark cannot read names that begin with ``_`` or ``.``, so
+    these get the status ``hidden``. Raises ``FileNotFoundError`` if the path names nothing.
     """
     require_path(spark, path)
     found = spark.read.load(str(path), format="binaryFile", recursiveFileLookup=True)
-    uploads = uploads_in_files(found, source, sheet)
-    bodies = uploads.bodies
-    is_csv = format_among([CSV], F.col("file_path")) == CSV
-    is_long = is_csv & (F.col("file_size") > whole_csv_bytes)
-    with_content, long_files = bodies.agg(F.count("*"), F.count_if(is_long)).first()
-
-    whole, long_csv = bodies.where(~is_long), []
+    access = map(F.expr, ["content AS file_body", "_metadata.file_path AS file_url"])
+    files = found.select(*_described(source), *access)
+    is_csv, size = F.col("file_format") == CSV, F.col("file_size")
+    is_long, is_huge = is_csv & (size > whole_csv_bytes), ~is_csv & (size > WHOLE_WORKBOOK_BYTES)
+    with_content, long_files, huge_files = files.agg(
+        F.count("*"), F.count_if(is_long), F.count_if(is_huge)
+    ).first()
+
+    bodies = [files.where(~is_long & ~is_huge).drop("file_url")]
+    if huge_files:
+        bodies.append(files.where(is_huge).drop("file_body"))
     urls, listed = listed_files(found)
     if listed > with_content:
-        whole = whole.unionByName(_zero_length_files(urls, bodies, source))
+        # Spark lists files of length zero but never scans them. They still belong in the load log.
+        unscanned = _unopened(urls, source).join(files, "file_path", "left_anti")
+        bodies.append(checkpoint(unscanned))
+    if hidden := hidden_entries(spark, path):
+        skipped = _unopened(spark.createDataFrame(pa.table({"url": hidden})), source)
+        bodies.append(skipped.withColumn("file_format", F.lit(Status.HIDDEN)))
+    long_csv = []
     if long_files:
         lines = _lines(spark, path, longer_than=whole_csv_bytes)
-        long_csv.append(LongCsvFiles(bodies.where(is_long).select(*IDENTITY), lines))
-    return replace(uploads, bodies=whole, long_csv=long_csv)
-
-
-def uploads_in_files(
-    found: DataFrame, source: str = FOLDER_SOURCE, sheet: str | None = None
-) -> Uploads:
-    """Read the rows of Spark's ``binaryFile`` source, batch or streaming, each as a whole file."""
-    files = found.select(*_described(source), F.col("content").alias("file_body"))
-    too_large = F.when(F.col("file_size") > MAX_BODY_BYTES, Status.TOO_LARGE)
-    bodies = files.withColumn("file_format", too_large.otherwise(F.col("file_format")))
-    return Uploads(bodies, (source,), count_scan_tasks(found), sheet=sheet)
+        long_csv.append(LongCsvFiles(files.where(is_long).select(*IDENTITY), lines))
+    return Uploads([Scan(source, union_all(bodies), count_scan_tasks(found))], sheet, long_csv)
 
 
 def _lines(spark: SparkSession, path: str, longer_than: int) -> DataFrame:
@@ -92,11 +92,10 @@ def _described(source: str) -> list[Column]:
     ]
 
 
-def _zero_length_files(urls: DataFrame, with_content: DataFrame, source: str) -> DataFrame:
-    """Spark lists files of length zero but never scans them. They still belong in the load log."""
+def _unopened(urls: DataFrame, source: str) -> DataFrame:
+    """Uploads without content, for files of which only the ``url`` is known."""
     listing = urls.selectExpr(
         """struct(regexp_replace(url, '^file:/+', 'file:/') AS file_path, 0L AS file_size,
                   timestamp(NULL) AS file_modification_time) AS _metadata"""
     )
-    files = listing.select(*_described(source), F.lit(b"").alias("file_body"))
-    return checkpoint(files.join(with_content.select("file_path"), "file_path", "left_anti"))
+    return listing.select(*_described(source), F.lit(b"").alias("file_body"))

@@ -8,6 +8,8 @@ A *files* frame has one row per upload:
     header                  the header as written, null unless the file loaded
     columns                 the normalized names, joined by commas
     column_count            how many those are
+    sheet_position          workbooks only: the sheet's place in tab order, from 0
+    sheet_name              workbooks only
 
 A *records* frame repeats those columns for each record of the upload, and adds:
 
@@ -18,7 +20,8 @@ A *records* frame repeats those columns for each record of the upload, and adds:
     record                  CSV only: the record as written
 
 Each upload, even a rejected one, also has a row with ``record_no`` 0 that stands for the file
-itself. That lets one pass yield both the data and the log of what happened to each file.
+itself. That lets one pass yield both the data and the log of what happened to each file. When all
+sheets of a workbook are read, each sheet counts as an upload in this respect.
 """
 
 import re
@@ -36,6 +39,10 @@ XLSX = ".xlsx"
 SUPPORTED_FORMATS = (CSV, XLSX)
 UNSUPPORTED_FORMAT_MESSAGE = "Unsupported file format '%s'. Supported formats: %s"
 
+# Selects every sheet. No sheet can have this name.
+ALL_SHEETS = "*"
+SHEET_COLUMNS = ("sheet_position", "sheet_name")
+
 FILE_KEY = ("file_source", "file_id")
 IDENTITY = (*FILE_KEY, "file_path", "uploaded_at")
 IDENTITY_SCHEMA = "file_source string, file_id bigint, file_path string, uploaded_at timestamp_ntz"
@@ -48,6 +55,7 @@ class Kind(StrEnum):
     FILE = "file"
     DATA = "data"
     TOO_MANY_FIELDS = "too_many_fields"
+    RUNAWAY_QUOTE = "runaway_quote"
 
 
 class Status(StrEnum):
@@ -57,7 +65,7 @@ class Status(StrEnum):
     EMPTY = "empty"
     UNREADABLE = "unreadable"
     UNSUPPORTED = "unsupported"
-    TOO_LARGE = "too_large"
+    HIDDEN = "hidden"
     MISSING_SHEET = "missing_sheet"
     MISSING_REVENUE = "missing_revenue"
 
@@ -67,6 +75,11 @@ def is_kind(kind: Kind) -> Column:
     return F.col("kind") == kind
 
 
+def is_quarantined() -> Column:
+    """Selects the records that cannot be loaded."""
+    return ~F.col("kind").isin(Kind.FILE, Kind.DATA)
+
+
 def has_status(*statuses: Status) -> Column:
     """Selects uploads by what became of them."""
     return F.col("status").isin(*statuses)

@@ -4,13 +4,14 @@ import logging
 from collections.abc import Collection, Mapping
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.frames import column, compiled_piecewise
 from tillroll.functions.headers import normalize_names
 from tillroll.operators.cleaning import coerce_dates, normalize_headers
+from tillroll.sinks.tables import write_table
 from tillroll.sources.fields import (
     ColumnType,
     infer_types,
@@ -27,6 +28,7 @@ from tillroll.sources.layout import (
     Status,
     has_status,
     is_kind,
+    is_quarantined,
 )
 from tillroll.sources.uploads import Uploads, uploads_in_table
 from tillroll.storage import is_file, require_path, stage
@@ -34,13 +36,14 @@ from tillroll.storage import is_file, require_path, stage
 PARQUET = ".parquet"
 _NO_HEADER_MESSAGE = "Found no file with a header at %s"
 
-# More distinct names than this mean that files lack a header, not that the table is so wide.
-MAX_COLUMNS = 1_000
+# Where Spark's CSV source puts a record with too few or too many fields. No header has this name.
+_MISFIT = "_misfit"
+_END_MARK = "\N{SYMBOL FOR END OF TEXT}"
 
 log = logging.getLogger(__name__)
 
 
-def open_source(spark: SparkSession, path: str, sheet: str | None = None) -> DataFrame | Uploads:
+def open_source(spark: SparkSession, path: str, sheet: str | int = 0) -> DataFrame | Uploads:
     """Open a path as what it holds: a Parquet table of rows, or uploads.
 
     Uploads are CSV files and workbooks, loose or in a Parquet table with a ``file_body`` column.
@@ -61,7 +64,7 @@ def open_source(spark: SparkSession, path: str, sheet: str | None = None) -> Dat
     return uploads_in_table(table, sheet=sheet) if "file_body" in table.columns else table
 
 
-def open_uploads(spark: SparkSession, path: str, sheet: str | None = None) -> Uploads:
+def open_uploads(spark: SparkSession, path: str, sheet: str | int = 0) -> Uploads:
     """Like ``open_source``, for jobs that work on whole files."""
     source = open_source(spark, path, sheet)
     if isinstance(source, DataFrame):
@@ -73,32 +76,38 @@ def load_data(
     spark: SparkSession,
     path: str,
     *,
-    sheet: str | None = None,
+    sheet: str | int = 0,
     types: Mapping[str, str] | None = None,
     not_dates: Collection[str] = (),
+    quarantine_dir: str | None = None,
     csv_options: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Load CSV files, workbooks or Parquet, with normalized names and converted dates.
 
     Files are matched by column name, and each column's type is inferred from all of its values.
-    Files of other formats in a folder are passed over, but one that cannot be read raises
-    ``ValueError``. To log such files and carry on, use ``load_folder`` or ``ingest``.
+    Over-long records, and files in a folder that are hidden or of other formats, are left out with
+    a warning. A file that cannot be read raises ``ValueError``; to log such files and carry on, use
+    ``load_folder`` or ``ingest``.
 
     Args:
-        sheet: The workbook sheet to read, instead of the first.
+        sheet: The workbook sheet to read: its name, its position from 0, or ``ALL_SHEETS``.
         types: A ``ColumnType`` by normalized name, instead of the one inferred from CSV or cells.
         not_dates: Columns that only sound like dates.
+        quarantine_dir: A folder in which to save the records that are left out, as ``quarantine``.
         csv_options: Options of Spark's CSV source, such as ``sep``. They select ``load_csv``.
     """
     if csv_options:
-        return load_csv(spark, path, types=types, not_dates=not_dates, **csv_options)
+        settings = {"types": types, "not_dates": not_dates, "quarantine_dir": quarantine_dir}
+        return load_csv(spark, path, **settings, **csv_options)
     source = open_source(spark, path, sheet)
     if isinstance(source, DataFrame):
         return coerce_dates(normalize_headers(source), exclude=not_dates)
 
     # Checking, inferring and reading are three passes, so the files are parsed only once.
-    records = stage(source.records().drop("header", "record"))
-    _check_losses(records)
+    if_quarantined = F.when(is_quarantined(), F.col("record"))
+    records = stage(source.records().drop("header").withColumn("record", if_quarantined))
+    _check_files(records)
+    _set_aside(records.where(is_quarantined()).select("file_path", "record"), quarantine_dir)
     if not (inferred := _inferred(record_cells(records), not_dates)):
         raise ValueError(_NO_HEADER_MESSAGE % path)
     return typed_fields(records.where(is_kind(Kind.DATA)), inferred | dict(types or {}))
@@ -110,17 +119,22 @@ def load_csv(
     *,
     types: Mapping[str, str] | None = None,
     not_dates: Collection[str] = (),
+    quarantine_dir: str | None = None,
     **options: object,
 ) -> DataFrame:
     """Load CSV files that share one header through Spark's own CSV source.
 
-    This is the cheapest way to read a very large export: files split without a shuffle, and naming
-    every column in ``types`` saves the inference scan. In return, columns are matched by position,
-    surplus fields are cut off, and line breaks inside quotes need ``multiLine=True``, which makes
-    one task read each file.
+    This is the cheapest way to read a very large export: files split without a shuffle or a copy,
+    and naming every column in ``types`` saves the inference scan. Columns are matched by position.
+    Over-long records are left out as in ``load_data``. If any line leaves a quote open, each file
+    is read by a single task, because only then does Spark honour line breaks inside quotes.
     """
     require_path(spark, path)
-    options = {"escape": '"', **options}
+    options = {"escape": '"', **{name.lower(): value for name, value in options.items()}}
+    quote = str(options.get("quote", '"'))
+    if str(options.get("multiline")).lower() != "true" and _leaves_quote_open(spark, path, quote):
+        log.warning("Found unbalanced quotes; reading each file of %s in one piece", path)
+        options["multiline"] = True
     first_record = spark.read.options(**options).csv(str(path), header=False).first()
     if first_record is None:
         raise ValueError(_NO_HEADER_MESSAGE % path)
@@ -128,9 +142,15 @@ def load_csv(
     names = normalize_names(header)
     # Spark refuses a file whose header differs, provided that the header can serve as a schema.
     checkable = all(header) and len({cell.lower() for cell in header}) == len(header)
-    fields = [T.StructField(name, T.StringType()) for name in (header if checkable else names)]
-    reader = spark.read.option("enforceSchema", not checkable).options(**options)
-    text = reader.csv(str(path), T.StructType(fields), header=True).toDF(*names)
+    schema = _text_schema([*(header if checkable else names), _MISFIT])
+    # Spark notices a wrong number of fields only if it parses all of them.
+    checks = {"columnNameOfCorruptRecord": _MISFIT, "columnPruning": False}
+    reader = spark.read.option("enforceSchema", not checkable).options(**options, **checks)
+    scan = reader.csv(str(path), schema, header=True).select("*", "_metadata.file_path")
+    records, over_long = scan.toDF(*names, _MISFIT, "_file"), _is_over_long(names, options)
+    misfits = records.where(over_long).selectExpr("_file AS file_path", f"{_MISFIT} AS record")
+    _set_aside(misfits, quarantine_dir)
+    text = records.where(~over_long).select(names)
 
     column_types = dict(types or {})
     if undeclared := [name for name in names if name not in column_types]:
@@ -144,23 +164,43 @@ def _holds_only_parquet(spark: SparkSession, path: str) -> bool:
     return bool(files.agg(F.bool_and(F.col("path").endswith(PARQUET))).first()[0])
 
 
-def _check_losses(records: DataFrame) -> None:
-    failed = has_status(Status.UNREADABLE, Status.TOO_LARGE, Status.MISSING_SHEET)
-    failure = F.when(failed, F.concat_ws(": ", "file_path", "status"))
-    example, over_long = (
-        records.where(~is_kind(Kind.DATA))
-        .agg(F.min(failure), F.count_if(is_kind(Kind.TOO_MANY_FIELDS)))
-        .first()
-    )
-    if example:
-        raise ValueError(f"Cannot load {example}")
-    if over_long:
-        log.warning("Left out %d records that have more fields than their header", over_long)
+def _text_schema(names: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def _leaves_quote_open(spark: SparkSession, path: str, quote: str) -> bool:
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(quote)))
+    return not spark.read.text(str(path)).where(quotes % 2 == 1).isEmpty()
+
+
+def _is_over_long(names: list[str], options: Mapping[str, object]) -> Column:
+    """A misfit is only short if a mark that is appended as one more field lands in a column."""
+    separator = options.get("sep", options.get("delimiter", ","))
+    marked = F.concat(F.btrim(_MISFIT, F.lit("\r\n")), F.lit(f"{separator}{_END_MARK}"))
+    schema = ", ".join(f"field_{index} string" for index in range(len(names)))
+    fields = F.from_csv(marked, schema, {name: str(value) for name, value in options.items()})
+    is_short = column(names[-1]).isNull() & fields.cast("string").contains(_END_MARK)
+    return F.col(_MISFIT).isNotNull() & ~is_short
+
+
+def _set_aside(records: DataFrame, quarantine_dir: str | None) -> None:
+    if quarantine_dir:
+        records = write_table(records, quarantine_dir, "quarantine")
+    if count := records.count():
+        log.warning("Left out %d records that do not fit their header", count)
+
+
+def _check_files(records: DataFrame) -> None:
+    not_loaded = records.where(is_kind(Kind.FILE) & ~has_status(Status.LOADED, Status.EMPTY))
+    by_status = not_loaded.groupBy("status").agg(F.count("*"), F.min("file_path"))
+    for status, count, example in by_status.collect():
+        if status in (Status.UNREADABLE, Status.MISSING_SHEET):
+            raise ValueError(f"Cannot load {example}: {status}")
+        log.warning("Passed over %d %s files, such as %s", count, status, example)
 
 
 def _inferred(cells: DataFrame, not_dates: Collection[str]) -> dict[str, str]:
-    profile = infer_types(cells, not_dates=not_dates)
-    found = profile.orderBy("position", "column_name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"More than {MAX_COLUMNS} different columns; use load_folder instead.")
+    found = infer_types(cells, not_dates=not_dates).collect()
+    found.sort(key=lambda row: (row.position, row.column_name))
     return {row.column_name: row.inferred_type for row in found}

@@ -28,46 +28,57 @@ WORKBOOK_UPLOAD_SCHEMA = _TABLE_SCHEMA.format("binary")
 
 
 @dataclass(frozen=True)
-class Uploads:
-    """A set of files, and how to read them.
+class Scan:
+    """The files of one folder or table.
 
     Attributes:
+        source: Their value of ``file_source``.
         bodies: The ``IDENTITY`` columns, ``file_size``, ``file_body`` and ``file_format``. The
             format is the file's suffix, or else the ``Status`` that keeps it from being read.
-        sources: The values of ``file_source``.
-        scan_tasks: How many tasks read ``bodies``; of several sources, the smallest.
+        tasks: How many tasks read ``bodies``.
         formats: The suffixes that are read.
-        sheet: The exact name of the workbook sheet to read, or None for the first tab.
-        long_csv: Further CSV files, too long to be held in ``bodies``.
     """
 
+    source: str
     bodies: DataFrame
-    sources: Sequence[str]
-    scan_tasks: int
+    tasks: int
     formats: Sequence[str] = SUPPORTED_FORMATS
-    sheet: str | None = None
+
+
+@dataclass(frozen=True)
+class Uploads:
+    """A set of files, and how to read them.
+
+    Attributes:
+        scans: The sources. Each is balanced on its own, so a small one never narrows a large one.
+        sheet: The workbook sheet to read: its exact name, its position from 0, or ``ALL_SHEETS``.
+        long_csv: Further CSV files, too long to be held as bodies.
+    """
+
+    scans: Sequence[Scan]
+    sheet: str | int = 0
     long_csv: Sequence[LongCsvFiles] = ()
 
     @property
     def spark(self) -> SparkSession:
-        return self.bodies.sparkSession
+        return self.scans[0].bodies.sparkSession
+
+    @property
+    def formats(self) -> list[str]:
+        return sorted({suffix for scan in self.scans for suffix in scan.formats})
 
     def files(self) -> DataFrame:
         """One row per upload with its status and header; see ``layout``."""
         parts = [long.files() for long in self.long_csv]
-        if XLSX in self.formats:
-            parts.append(workbooks.read_files(self._of_format(XLSX), self.scan_tasks, self.sheet))
-        if CSV in self.formats:
-            parts.append(csv_text.read_files(self._of_format(CSV)))
+        parts += [workbooks.read_files(*found, self.sheet) for found in self._of_format(XLSX)]
+        parts += [csv_text.read_files(bodies) for bodies, _ in self._of_format(CSV)]
         return union_all([*parts, self._unread()])
 
     def records(self) -> DataFrame:
         """One row per upload and one per record below its header; see ``layout``."""
         parts = [long.records() for long in self.long_csv]
-        if XLSX in self.formats:
-            parts.append(workbooks.read_records(self._of_format(XLSX), self.scan_tasks, self.sheet))
-        if CSV in self.formats:
-            parts.append(csv_text.read_records(self._of_format(CSV), self.scan_tasks))
+        parts += [workbooks.read_records(*found, self.sheet) for found in self._of_format(XLSX)]
+        parts += [csv_text.read_records(*found) for found in self._of_format(CSV)]
         unread = self._unread().selectExpr(
             "*",
             "0L AS record_no",
@@ -76,6 +87,7 @@ class Uploads:
         )
         kind = (
             F.when(F.expr("record_no = 0"), Kind.FILE)
+            .when(F.expr("fields IS NULL"), Kind.RUNAWAY_QUOTE)
             .when(F.expr("size(fields) > column_count"), Kind.TOO_MANY_FIELDS)
             .otherwise(Kind.DATA)
         )
@@ -83,7 +95,7 @@ class Uploads:
 
     def keys(self) -> DataFrame:
         """The ``FILE_KEY`` of every upload. No file is opened."""
-        parts = [self.bodies, *(long.listing for long in self.long_csv)]
+        parts = [*(scan.bodies for scan in self.scans), *(long.listing for long in self.long_csv)]
         return union_all(part.select(*FILE_KEY) for part in parts)
 
     def where(self, condition: str) -> "Uploads":
@@ -95,39 +107,42 @@ class Uploads:
         wanted = FileSelection(keys)
         return self._narrowed(lambda files: wanted.match(wanted.prune(files)))
 
+    def other_than(self, known: DataFrame) -> "Uploads":
+        """The uploads whose ``FILE_KEY`` is not in ``known``. Runs Spark jobs when called."""
+        return self.only(self.keys().join(known, list(FILE_KEY), "left_anti"))
+
     def union(self, other: "Uploads") -> "Uploads":
         """The uploads of two sources, to be read in one pass."""
-        if set(self.sources) & set(other.sources):
+        if {scan.source for scan in self.scans} & {scan.source for scan in other.scans}:
             raise ValueError("Sources need different names, because their file ids may overlap")
         if self.sheet != other.sheet:
             raise ValueError("Uploads that are read together must name the same sheet")
-        as_bytes = F.col("file_body").cast("binary")
-        return Uploads(
-            union_all(part.bodies.withColumn("file_body", as_bytes) for part in (self, other)),
-            sources=(*self.sources, *other.sources),
-            scan_tasks=min(self.scan_tasks, other.scan_tasks),
-            formats=tuple(dict.fromkeys([*self.formats, *other.formats])),
-            sheet=self.sheet,
-            long_csv=(*self.long_csv, *other.long_csv),
-        )
+        return Uploads([*self.scans, *other.scans], self.sheet, [*self.long_csv, *other.long_csv])
 
     def _narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> "Uploads":
+        scans = [replace(scan, bodies=narrow(scan.bodies)) for scan in self.scans]
         long_csv = [replace(long, listing=narrow(long.listing)) for long in self.long_csv]
-        return replace(self, bodies=narrow(self.bodies), long_csv=long_csv)
+        return replace(self, scans=scans, long_csv=long_csv)
 
-    def _of_format(self, suffix: str) -> DataFrame:
-        return self.bodies.where(F.col("file_format") == suffix)
+    def _of_format(self, suffix: str) -> list[tuple[DataFrame, int]]:
+        """For each source that may have such files, their bodies and the tasks that read them."""
+        scans = [scan for scan in self.scans if suffix in scan.formats]
+        return [(scan.bodies.where(F.col("file_format") == suffix), scan.tasks) for scan in scans]
 
     def _unread(self) -> DataFrame:
-        others = self.bodies.where(~F.col("file_format").isin(*self.formats))
-        return others.selectExpr(*IDENTITY, "file_format AS status")
+        file_format = F.col("file_format")
+        others = (scan.bodies.where(~file_format.isin(*scan.formats)) for scan in self.scans)
+        no_sheet = ("int(NULL) AS sheet_position", "string(NULL) AS sheet_name")
+        return union_all(
+            files.selectExpr(*IDENTITY, "file_format AS status", *no_sheet) for files in others
+        )
 
 
 def uploads_in_table(
     table: DataFrame,
     source: str = "table",
     formats: Sequence[str] | None = None,
-    sheet: str | None = None,
+    sheet: str | int = 0,
 ) -> Uploads:
     """Read a batch or streaming table of ``CSV_UPLOAD_SCHEMA`` or ``WORKBOOK_UPLOAD_SCHEMA``.
 
@@ -155,4 +170,4 @@ def uploads_in_table(
         file_format.alias("file_format"),
         "file_body",
     )
-    return Uploads(bodies, (source,), count_scan_tasks(table), tuple(formats), sheet)
+    return Uploads([Scan(source, bodies, count_scan_tasks(table), tuple(formats))], sheet)

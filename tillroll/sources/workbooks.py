@@ -1,10 +1,11 @@
-"""Read one sheet of each of many workbooks.
+"""Read one sheet or all sheets of each of many workbooks.
 
 A zip member cannot be read from the middle, so one task has to inflate a large workbook. But it
 only cuts the sheet into chunks of rows; the decoding, which is most of the work, is spread over the
 cluster. A small workbook is a single piece of work.
 """
 
+import io
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -12,6 +13,7 @@ from itertools import batched, chain, islice
 from xml.parsers import expat
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ from pyspark.sql.types import StructType
 from tillroll.sources import layout, xlsx
 from tillroll.sources.balancing import balanced_files, balanced_pieces
 from tillroll.sources.layout import (
+    ALL_SHEETS,
     FILE_COLUMNS,
     IDENTITY,
     IDENTITY_SCHEMA,
+    SHEET_COLUMNS,
     Status,
     with_column_names,
 )
@@ -34,7 +38,8 @@ STRAGGLER_BYTES = 2 * 2**20
 
 _CHUNKS_PER_BATCH = 64
 _FILE_ROW = {"record_no": 0}
-_FILE_SCHEMA = f"{IDENTITY_SCHEMA}, status string, header array<string>"
+_FILE_SCHEMA = f"""
+    {IDENTITY_SCHEMA}, sheet_position int, sheet_name string, status string, header array<string>"""
 _PIECE_SCHEMA = f"""{_FILE_SCHEMA}, file_body binary, chunk_no int, chunk struct<
     xml binary, previous_row bigint, strings map<string, string>, date_styles array<string>,
     from_1904 boolean>"""
@@ -46,92 +51,107 @@ for _module in (sys.modules[__name__], layout, xlsx):
     cloudpickle.register_pickle_by_value(_module)
 
 
-def read_files(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
+def read_files(uploads: DataFrame, scan_tasks: int, sheet: str | int) -> DataFrame:
     """The files frame of workbook uploads."""
     balanced = balanced_files(uploads, scan_tasks)
     return with_column_names(_flat_map(balanced, partial(_describe, sheet=sheet), _FILE_SCHEMA))
 
 
-def read_records(uploads: DataFrame, scan_tasks: int, sheet: str | None) -> DataFrame:
+def read_records(uploads: DataFrame, scan_tasks: int, sheet: str | int) -> DataFrame:
     """The records frame of workbook uploads. Cells to the right of the header are left out."""
     cut = partial(_flat_map, expand=partial(_cut, sheet=sheet), ddl=_PIECE_SCHEMA)
     pieces = balanced_pieces(uploads, scan_tasks, cut, _whole, STRAGGLER_BYTES)
     decoded = _flat_map(pieces, partial(_decode, sheet=sheet), _DECODED_SCHEMA)
-    records = with_column_names(decoded).select(*FILE_COLUMNS, F.inline("rows"))
-    return records.withColumn("fields", F.expr("slice(fields, 1, column_count)"))
+    return with_column_names(decoded).select(*FILE_COLUMNS, *SHEET_COLUMNS, F.inline("rows"))
 
 
 def _whole(uploads: DataFrame) -> DataFrame:
-    return uploads.selectExpr(*IDENTITY, "file_body", "0 AS chunk_no")
+    return uploads.drop("file_size", "file_format").withColumn("chunk_no", F.lit(0))
 
 
-def _describe(upload: dict, sheet: str | None) -> list[dict]:
-    file, _ = _check(upload, sheet)
-    return [file]
+def _describe(upload: dict, sheet: str | int) -> Iterator[dict]:
+    return (file for file, _ in _read_sheets(upload, sheet, _checked_chunks))
 
 
-def _cut(upload: dict, sheet: str | None) -> Iterable[dict]:
+def _cut(upload: dict, sheet: str | int) -> Iterator[dict]:
     """Cut a large workbook into chunks. A small one passes unopened, and so without a status."""
-    if len(upload["file_body"] or b"") <= CUT_BYTES:
-        return [{**upload, "chunk_no": 0}]
-    file, chunks = _check(upload, sheet)
-    return ({**file, "chunk_no": number, "chunk": chunk} for number, chunk in enumerate(chunks))
+    if not upload.get("file_url") and len(upload["file_body"] or b"") <= CUT_BYTES:
+        yield {**upload, "chunk_no": 0}
+        return
+    for file, chunks in _read_sheets(upload, sheet, _checked_chunks):
+        for number, chunk in enumerate(chunks or [None]):
+            yield {**file, "chunk_no": number, "chunk": chunk}
 
 
-def _decode(piece: dict, sheet: str | None) -> list[dict]:
+def _decode(piece: dict, sheet: str | int) -> Iterator[dict]:
     """Decode the rows of a piece, with the file's own row in place of the header."""
     if piece["status"] is None:
-        return _decode_whole(piece, sheet)
-    rows = list(xlsx.decode_rows(piece["chunk"])) if piece["chunk"] else []
-    return [{**piece, "rows": [_FILE_ROW, *rows[1:]] if piece["chunk_no"] == 0 else rows}]
-
-
-def _decode_whole(upload: dict, sheet: str | None) -> list[dict]:
-    try:
-        chunks = xlsx.Sheet(upload["file_body"], sheet).chunks()
-        decoded = [rows for chunk in chunks if (rows := list(xlsx.decode_rows(chunk)))]
-    except Exception as error:
-        return [{**_failed(upload, error), "rows": [_FILE_ROW]}]
-    (header, *first_rows), *other_chunks = decoded or [[None]]
-    file = _opened(upload, header)
-    return [{**file, "rows": rows} for rows in [[_FILE_ROW, *first_rows], *other_chunks]]
-
-
-def _check(upload: dict, sheet: str | None) -> tuple[dict, Iterable[xlsx.Chunk | None]]:
-    """Describe a file, and offer its chunks from the one with the header on; or else one None.
-
-    The whole sheet is checked, though not decoded, so that a damaged file yields no rows at all.
+        for file, decoded in _read_sheets(piece, sheet, _decoded_chunks):
+            first, *others = decoded or [[]]
+            yield from ({**file, "rows": rows} for rows in [[_FILE_ROW, *first[1:]], *others])
+        return
+    rows = list(xlsx.decode_rows(piece["chunk"], len(piece["header"]))) if piece["chunk"] else []
+    yield {**piece, "rows": [_FILE_ROW, *rows[1:]] if piece["chunk_no"] == 0 else rows}
+
+
+def _read_sheets(upload: dict, sheet: str | int, read: Callable) -> Iterator[tuple[dict, Iterable]]:
+    """Describe each chosen sheet, beside what ``read`` makes of it; or else the file's failure."""
+    file = {name: upload[name] for name in IDENTITY}
+    with _content(upload) as content:
+        book = _unless_damaged(xlsx.Workbook, content)
+        tabs = enumerate(book.sheet_names if book else [])
+        chosen = [(at, name) for at, name in tabs if sheet in (ALL_SHEETS, at, name)]
+        if not chosen:
+            yield {**file, "status": Status.MISSING_SHEET if book else Status.UNREADABLE}, []
+        for position, name in chosen:
+            outcome = _unless_damaged(read, book, position)
+            header, chunks = outcome or (None, [])
+            status = Status.LOADED if header else Status.EMPTY if outcome else Status.UNREADABLE
+            tab = {"sheet_position": position, "sheet_name": name}
+            yield {**file, **tab, "status": status, "header": header}, chunks
+
+
+def _content(upload: dict) -> io.BytesIO | pa.NativeFile:
+    """The body, or the file itself if a folder gave its ``file_url`` because of its size."""
+    if url := upload.get("file_url"):
+        file_system, path = fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+        return file_system.open_input_file(path)
+    return io.BytesIO(upload["file_body"])
+
+
+def _decoded_chunks(book: xlsx.Workbook, position: int) -> tuple[list | None, list[list[dict]]]:
+    """The header of a small sheet, and the rows of each chunk that has any."""
+    header, decoded = None, []
+    for chunk in book.chunks(position):
+        if rows := list(xlsx.decode_rows(chunk, header and len(header))):
+            header = header or rows[0]["fields"]
+            decoded.append(rows)
+    return header, decoded
+
+
+def _checked_chunks(book: xlsx.Workbook, position: int) -> tuple[list | None, Iterable[xlsx.Chunk]]:
+    """The header of a sheet, and its chunks from the one with the header on.
+
+    The whole sheet is checked, though not decoded, so that a damaged one yields no rows at all.
     """
-    try:
-        opened = xlsx.Sheet(upload["file_body"], sheet)
-        for xml in islice(opened.fragments(), 1, None):
-            expat.ParserCreate(namespace_separator=" ").Parse(xml, True)
-        chunks = opened.chunks()
-        for chunk in chunks:
-            if header := next(xlsx.decode_rows(chunk), None):
-                return _opened(upload, header), chain([chunk], chunks)
-    except Exception as error:
-        return _failed(upload, error), [None]
-    return _opened(upload, None), [None]
-
-
-def _opened(upload: dict, header: dict | None) -> dict:
-    if header is None:
-        return _identified(upload, status=Status.EMPTY)
-    return _identified(upload, status=Status.LOADED, header=header["fields"])
+    for xml in islice(book.fragments(position), 1, None):
+        expat.ParserCreate(namespace_separator=" ").Parse(xml, True)
+    chunks = book.chunks(position)
+    for chunk in chunks:
+        if header := next(xlsx.decode_rows(chunk), None):
+            return header["fields"], chain([chunk], chunks)
+    return None, []
 
 
-def _failed(upload: dict, error: Exception) -> dict:
+def _unless_damaged(read: Callable, *arguments: object) -> object | None:
     # Decoding reads nothing but the file's own bytes, so any error short of exhausted memory is the
     # file's fault. Zip, zlib and XML raise too many different kinds to list.
-    if isinstance(error, MemoryError):
-        raise error
-    lacks_sheet = isinstance(error, xlsx.MissingSheetError)
-    return _identified(upload, status=Status.MISSING_SHEET if lacks_sheet else Status.UNREADABLE)
-
-
-def _identified(upload: dict, **values: object) -> dict:
-    return {name: upload[name] for name in IDENTITY} | values
+    try:
+        return read(*arguments)
+    except MemoryError:
+        raise
+    except Exception:
+        return None
 
 
 def _flat_map(df: DataFrame, expand: Callable[[dict], Iterable[dict]], ddl: str) -> DataFrame:

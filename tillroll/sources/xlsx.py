@@ -1,17 +1,16 @@
 """Get the stored cell values out of an ``.xlsx`` archive, which Spark cannot unzip by itself.
 
-This is the only data handling that runs in Python on the executors. It stops at text: names, null
-tokens, numbers and dates are left to the same Spark expressions that CSV files go through.
+This runs in Python on the executors, and stops at text: names, null tokens, numbers and dates are
+left to the same Spark expressions that CSV files go through.
 """
 
-import io
 import math
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from typing import TypedDict
+from typing import BinaryIO, TypedDict
 from xml.etree.ElementTree import Element, fromstring
 
 CHUNK_BYTES = 128 * 1024
@@ -26,10 +25,6 @@ _FEW_STRINGS = 500
 _MAX_COLUMNS = 16_384
 
 
-class MissingSheetError(Exception):
-    """The workbook is sound but has no sheet of the requested name."""
-
-
 class Chunk(TypedDict):
     """A run of rows as a document of its own, with all that it takes to decode them."""
 
@@ -40,17 +35,19 @@ class Chunk(TypedDict):
     from_1904: bool
 
 
-class Sheet:
-    """The named sheet of a workbook, or else the first in tab order."""
+class Workbook:
+    """An open workbook. Its sheets are addressed by their position in ``sheet_names``."""
 
-    def __init__(self, body: bytes, name: str | None):
-        self._archive = zipfile.ZipFile(io.BytesIO(body))
+    def __init__(self, file: BinaryIO):
+        self._archive = zipfile.ZipFile(file)
         book_part = self._linked_parts("")["officeDocument"]
         book, parts = self._parse(book_part), self._linked_parts(book_part)
-        tabs = [tab for tab in book.findall("{*}sheets/*") if name in (None, tab.get("name"))]
-        if not tabs:
-            raise MissingSheetError(name)
-        (self._part,) = (parts[link] for key, link in tabs[0].items() if key.endswith("}id"))
+        tabs = book.findall("{*}sheets/*")
+        self.sheet_names = [tab.get("name") for tab in tabs]
+        self._sheet_parts = [
+            next((parts.get(link) for key, link in tab.items() if key.endswith("}id")), None)
+            for tab in tabs
+        ]
 
         def optional(kind: str) -> Element:
             present = parts.get(kind) in self._archive.namelist()
@@ -61,9 +58,9 @@ class Sheet:
         settings = book.findall("{*}workbookPr")
         self._from_1904 = any(tag.get("date1904") in ("1", "true") for tag in settings)
 
-    def fragments(self) -> Iterator[bytes]:
-        """Stream the sheet as XML documents of about ``CHUNK_BYTES``, cut between rows."""
-        sheet = self._archive.open(self._part)
+    def fragments(self, position: int) -> Iterator[bytes]:
+        """Stream a sheet as XML documents of about ``CHUNK_BYTES``, cut between rows."""
+        sheet = self._archive.open(self._sheet_parts[position])
         pending = sheet.read(CHUNK_BYTES)
         if start := _DATA_START.search(pending):
             opening, prefix = pending[: start.end()], start[1]
@@ -77,10 +74,10 @@ class Sheet:
                 pending += more
         yield pending + sheet.read()
 
-    def chunks(self) -> Iterator[Chunk]:
+    def chunks(self, position: int) -> Iterator[Chunk]:
         """Stream the ``fragments``, each ready to be decoded on any machine."""
         row_no, previous_xml = 0, b""
-        for xml in self.fragments():
+        for xml in self.fragments(position):
             row_no = _last_row_number(previous_xml, row_no)
             yield Chunk(
                 xml=xml,
@@ -111,8 +108,11 @@ class Sheet:
         return fromstring(self._archive.read(part))
 
 
-def decode_rows(chunk: Chunk) -> Iterator[dict]:
-    """Yield ``record_no``, ``fields`` and ``times`` for each row in which a cell has content."""
+def decode_rows(chunk: Chunk, width: int | None = None) -> Iterator[dict]:
+    """Yield ``record_no``, ``fields`` and ``times`` for each row in which a cell has content.
+
+    Rows are cut to ``width`` cells, by default to the width of the first, which is then the header.
+    """
     root = fromstring(chunk["xml"])
     namespace = root.tag[: root.tag.find("}") + 1]
     cell_tag, value_tag, inline_tag = namespace + "c", namespace + "v", namespace + "is"
@@ -138,7 +138,9 @@ def decode_rows(chunk: Chunk) -> Iterator[dict]:
                 if kind == "n" and cell.get("s", "0") in date_styles:
                     times[index] = _serial_time(stored, chunk["from_1904"])
         if fields:
-            yield {"record_no": row_no, "fields": _dense(fields), "times": _dense(times)}
+            width = width or max(fields) + 1
+            cells = {"fields": _dense(fields, width), "times": _dense(times, width)}
+            yield {"record_no": row_no, **cells}
 
 
 def _last_row_number(xml: bytes, row_no: int) -> int:
@@ -182,5 +184,5 @@ def _column_index(letters: str) -> int | None:
     return number - 1 if 0 < number <= _MAX_COLUMNS else None
 
 
-def _dense(cells: dict) -> list:
-    return [cells.get(index) for index in range(max(cells, default=-1) + 1)]
+def _dense(cells: dict, width: int) -> list:
+    return [cells.get(index) for index in range(min(max(cells, default=-1) + 1, width))]

@@ -1,10 +1,16 @@
 """Watch a folder and append each new upload's rows to the transaction table exactly once.
 
-The stream parses uploads just as the batch job does and fills the same three tables. It keeps no
-state and needs no watermark, so no upload is ever too late. One file sink commits each micro-batch
-to all three tables at once, and a batch that is replayed after a failure is not committed twice.
+Uploads are parsed just as in the batch job and fill the same three tables. There is no state and no
+watermark, so no upload is ever too late.
+
+An upload table is read by Structured Streaming, whose file sink commits each micro-batch to all
+three tables at once. A drop folder of loose files is polled instead. Spark's file source knows a
+file by its path alone, so it would miss one that is sent again, and it cannot read one in blocks.
 """
 
+import time
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.amounts import to_cents, total
 from tillroll.functions.labels import month_label
 from tillroll.operators.roles import RoleColumns, Roles
-from tillroll.plans.ingest import LOAD_FOLDER, TABLE, USUAL_ROLES, Load, tag_rows
-from tillroll.sources.folders import uploads_in_files
+from tillroll.plans.ingest import LOAD_FOLDER, TABLE, USUAL_ROLES, Load, ingest_new, tag_rows
+from tillroll.sources.folders import uploads_in_folder
 from tillroll.sources.uploads import CSV_UPLOAD_SCHEMA, Uploads, uploads_in_table
 from tillroll.storage import child, matching_paths, require_path
 
@@ -21,65 +27,64 @@ FILES_PER_BATCH = 1_000
 PROGRESS_FOLDER = "stream_progress"
 UNDATED = "undated"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def watch_table(
     spark: SparkSession,
     path: str,
     *,
     schema: str = CSV_UPLOAD_SCHEMA,
-    sheet: str | None = None,
+    sheet: str | int = 0,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> Uploads:
     """Stream the Parquet files that arrive in the folder of an upload table."""
-    return uploads_in_table(_watch(spark, path, "parquet", schema, files_per_batch), sheet=sheet)
-
-
-def watch_folder(
-    spark: SparkSession,
-    path: str,
-    *,
-    sheet: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-) -> Uploads:
-    """Stream the CSV files and workbooks that are moved into a drop folder.
-
-    Each path is read once, so a file that is sent again needs a new name. Spark never delivers a
-    file of length zero, and one above ``MAX_BODY_BYTES`` is only logged.
-    """
-    found = _watch(spark, path, "binaryFile", _BINARY_FILE_SCHEMA, files_per_batch)
-    return uploads_in_files(found, sheet=sheet)
-
-
-def _watch(
-    spark: SparkSession, path: str, file_format: str, schema: str, files_per_batch: int
-) -> DataFrame:
     require_path(spark, path)
-    return spark.readStream.load(
+    table = spark.readStream.load(
         str(path),
-        file_format,
+        "parquet",
         schema,
         recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
         # By default, Spark ignores a file whose timestamp is a week older than the newest one's.
         maxFileAge="36500d",
     )
+    return uploads_in_table(table, sheet=sheet)
+
+
+def watch_folder(
+    spark: SparkSession,
+    path: str,
+    output_dir: str,
+    roles: Roles = USUAL_ROLES,
+    *,
+    sheet: str | int = 0,
+    every: float | None = None,
+) -> Iterator[int]:
+    """Append what arrives in a drop folder to the ``Load`` in ``output_dir``.
+
+    Yields the number of new uploads after each look: once, or endlessly with ``every`` seconds in
+    between. A file is new if its path, size or modification time is, so one that is sent again
+    counts again. Senders should move finished files in, rather than write them in place.
+    """
+    while True:
+        yield ingest_new(uploads_in_folder(spark, path, sheet=sheet), output_dir, roles)
+        if every is None:
+            return
+        time.sleep(every)
 
 
 def start_ingest(
-    uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES, every: str | None = None
+    uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES, every: float | None = None
 ) -> StreamingQuery:
-    """Start appending to the ``Load`` in ``output_dir``, from the progress saved there.
+    """Append a ``watch_table`` stream to the ``Load`` in ``output_dir``, from its saved progress.
 
-    With ``every``, such as ``"1 minute"``, the stream keeps running. Without, it ends once it has
+    With ``every`` seconds between batches, the stream keeps running. Without, it ends once it has
     loaded what is there now.
     """
     table, progress = child(output_dir, LOAD_FOLDER), child(output_dir, PROGRESS_FOLDER)
     if matching_paths(uploads.spark, table) and not matching_paths(uploads.spark, progress):
         # The sink would take the new batches for ones that it already has, and skip them.
         raise FileExistsError(f"Refusing to append to {table} without its saved progress")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     writer = tag_rows(uploads, roles).writeStream.trigger(**trigger)
     return writer.start(table, "parquet", partitionBy=TABLE, checkpointLocation=progress)
 
