@@ -12,11 +12,9 @@ import pytest
 from tests.brute_force import Figures, as_floats
 from tests.builders import ROW_SCHEMA, at, awkward_rows, table, uploads, workbook, write_files
 from tests.compare import assert_rows, rows_of
-from tillroll import Roles, compute_metrics, report_each_upload, run_report
+from tillroll import Roles, chart_each_upload, report_each_upload, run_report
 from tillroll.operators import ranking
 from tillroll.operators.charts import revenue_line
-from tillroll.operators.report import report_documents, report_records
-from tillroll.sinks.reports import write_report
 
 
 def saved_documents(output_dir: Path) -> list[dict]:
@@ -64,8 +62,16 @@ def test_report_document(output_dir):
 
 def test_chart_tables(spark, output_dir):
     def chart(name: str, *columns: str) -> list[tuple]:
-        return rows_of(spark.read.parquet(str(output_dir / name)).select(*columns or "*"))
+        stored = spark.read.parquet(str(output_dir / name))
+        return rows_of(stored.select(*columns) if columns else stored.drop(*caption))
 
+    caption = ("title", "x_axis", "y_axis")
+    captions = {
+        "revenue_trend": ("Monthly Revenue Trend", "Month", "Revenue ($)"),
+        "growth_rates": ("Month-over-Month Revenue Growth (%)", "Month", "Growth (%)"),
+        "top_products": ("Top Products by Revenue", "Revenue ($)", None),
+    }
+    assert {name: chart(name, *caption)[0] for name in captions} == captions
     assert chart("revenue_trend")[-2:] == [
         (date(2025, 4, 30), 50, "$50"),
         (date(2025, 5, 31), -25, "$-25"),
@@ -148,7 +154,7 @@ def test_input_without_revenue_is_refused(spark, tmp_path):
     assert empty.charts == []
 
 
-def test_a_long_segment_continues_in_further_documents(spark, tmp_path, monkeypatch, set_conf):
+def test_a_segment_can_be_saved_as_a_table(spark, tmp_path, monkeypatch, set_conf):
     monkeypatch.setattr(ranking, "WINDOW_ROWS", 50)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
     rng = random.Random(6)
@@ -163,15 +169,56 @@ def test_a_long_segment_continues_in_further_documents(spark, tmp_path, monkeypa
         for _ in range(2000)
     ]
     orders = table(spark, ROW_SCHEMA, [as_floats(tuple(row.values())) for row in rows])
+    saved = run_report(spark, orders, str(tmp_path), charts=False, segment_tables=["Region"])
+
+    assert_rows(saved.records(), Figures(rows).report(("region",)))
+    (report,) = saved_documents(tmp_path)
+    assert saved.as_dict() == report
+    regions = spark.read.parquet(report["segment_region"])
+    assert regions.count() == len(Figures(rows).ranked("region"))
+
+
+def test_a_report_is_one_complete_document_at_any_size(spark, tmp_path):
+    many = "region,revenue\n" + "".join(f"r{number},1\n" for number in range(10_050))
+    mistyped_year = "date,revenue\n0202-01-05,1\n2024-01-05,1\n"
+    report_each_upload(uploads(spark, {"a.csv": many, "b.csv": mistyped_year}), str(tmp_path))
+    wide, long = sorted(saved_documents(tmp_path), key=lambda report: report["file_path"])
+    assert len(wide["segment_region"]) == 10_050 and len(long["monthly_trend"]) == 21_865
+    assert set(wide) == {*long, "segment_region"}
+
     roles = Roles(segments=["region"])
-    pages = report_documents(compute_metrics(orders, roles), page_rows=100)
-    stored = write_report(pages, str(tmp_path))
-
-    assert_rows(report_records(stored, roles), Figures(rows).report(("region",)))
-    documents = sorted(saved_documents(tmp_path), key=lambda document: document["page_offset"])
-    assert [document["page_offset"] for document in documents] == [0, 100, 200]
-    assert [document["summary"] is None for document in documents] == [False, True, True]
-    assert max(len(document["segment_region"]) for document in documents) == 100
+    saved = run_report(spark, uploads(spark, {"a.csv": many}), str(tmp_path), roles, charts=False)
+    shares = [record["revenue_share_pct"] for record in saved.as_dict()["segment_region"]]
+    assert len(shares) == 10_050 and sum(shares) == pytest.approx(100)
+
+
+def test_each_upload_gets_the_charts_that_its_columns_allow(spark, tmp_path):
+    files = {
+        "full.csv": "date,product,region,revenue\n2025-01-05,b,N,4\n2025-04-05,a,N,-2.005\n",
+        "bare.csv": "revenue\n1\n",
+        "other.csv": "takings\n1\n",
+    }
+    chart_each_upload(uploads(spark, {"earlier.csv": "channel,revenue\nweb,1\n"}), str(tmp_path))
+    charts = chart_each_upload(uploads(spark, files), str(tmp_path))
+    assert_rows(
+        charts.points.select("chart", "position", "label", "value"),
+        [
+            ("revenue_trend", 1, "2025-01", 4.0),
+            ("revenue_trend", 2, "2025-02", 0.0),
+            ("revenue_trend", 3, "2025-03", 0.0),
+            ("revenue_trend", 4, "2025-04", -2.01),
+            ("growth_rates", 1, "2025-02", -100.0),
+            ("growth_rates", 2, "2025-04", -math.inf),
+            ("top_products", 1, "a", -2.01),
+            ("top_products", 2, "b", 4.0),
+            ("segment_region", 1, "N", 2.0),
+        ],
+    )
+    assert dict(rows_of(charts.index.select("file_path", "charts"))) == {
+        "full.csv": ["revenue_trend", "growth_rates", "top_products", "segment_region"],
+        "bare.csv": [],
+    }
+    assert rows_of(charts.skipped.select("file_path")) == [("other.csv",)]
 
 
 def test_each_upload_gets_exactly_one_report(spark, tmp_path):

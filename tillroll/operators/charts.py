@@ -1,14 +1,26 @@
 """The table behind each chart: ordered, labelled and ready for any plotting or BI tool."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.frames import column
+from tillroll.frames import column, columns, union_all
 from tillroll.functions.amounts import to_cents
 from tillroll.functions.labels import dollar_label, month_label, percent_label
 from tillroll.operators.metrics import MONTHLY_TREND, TOP_PRODUCTS, Metrics, segment_section
+from tillroll.operators.ranking import POSITION
+from tillroll.operators.roles import Roles
 from tillroll.operators.trends import growth_rates
 
+REVENUE_TREND = "revenue_trend"
+GROWTH_RATES = "growth_rates"
+
+# The title, the x axis and the y axis of the charts that do not depend on a segment.
+_CAPTIONS = {
+    REVENUE_TREND: ("Monthly Revenue Trend", "Month", "Revenue ($)"),
+    GROWTH_RATES: ("Month-over-Month Revenue Growth (%)", "Month", "Growth (%)"),
+    TOP_PRODUCTS: ("Top Products by Revenue", "Revenue ($)", None),
+}
+
 
 def revenue_line(trend: DataFrame, month: str = "date") -> DataFrame:
     """One point per month of a ``monthly_trend``, oldest first."""
@@ -16,6 +28,7 @@ def revenue_line(trend: DataFrame, month: str = "date") -> DataFrame:
         column(month).alias("month_end"),
         "total_revenue",
         dollar_label("total_revenue").alias("revenue_label"),
+        *_caption(*_CAPTIONS[REVENUE_TREND]),
     ).orderBy("month_end")
 
 
@@ -29,6 +42,7 @@ def growth_bars(growth: DataFrame, month: str = "date") -> DataFrame:
             month_label(column(month)).alias("month"),
             rate,
             F.when(rate < 0, "down").otherwise("up").alias("direction"),
+            *_caption(*_CAPTIONS[GROWTH_RATES]),
         )
     )
 
@@ -41,32 +55,84 @@ def product_bars(top: DataFrame, product: str = "product") -> DataFrame:
         column(product).alias("product"),
         "total_revenue",
         dollar_label("total_revenue").alias("revenue_label"),
+        *_caption(*_CAPTIONS[TOP_PRODUCTS]),
     ).orderBy("position")
 
 
 def segment_slices(segments: DataFrame, segment: str) -> DataFrame:
     """One slice per row of a ``segment_analysis``, in the same order."""
-    subject = " ".join(segment.split("_")).title()
     return segments.select(
         column(segment).alias("segment"),
         "total_revenue",
         "revenue_share_pct",
         percent_label(F.col("revenue_share_pct")).alias("share_label"),
-        F.lit(f"Revenue by {subject}").alias("title"),
+        *_segment_caption(segment),
     )
 
 
 def chart_tables(metrics: Metrics) -> dict[str, DataFrame]:
     """The charts that one report has data for, by name and in the order in which it lists them."""
     if metrics.by:
-        raise ValueError("Charts show a single report; compute the metrics without `by`.")
+        raise ValueError("These charts show a single report; use chart_points with `by`.")
     roles, charts = metrics.roles, {}
     if metrics.key_counts[MONTHLY_TREND]:
         trend = metrics.monthly_trend
-        charts["revenue_trend"] = revenue_line(trend, roles.date)
-        charts["growth_rates"] = growth_bars(growth_rates(trend, month=roles.date), roles.date)
+        charts[REVENUE_TREND] = revenue_line(trend, roles.date)
+        charts[GROWTH_RATES] = growth_bars(growth_rates(trend, month=roles.date), roles.date)
     if metrics.key_counts[TOP_PRODUCTS]:
-        charts["top_products"] = product_bars(metrics.top_products, roles.product)
+        charts[TOP_PRODUCTS] = product_bars(metrics.top_products, roles.product)
     for name in roles.segments:
         charts[segment_section(name)] = segment_slices(metrics.segment(name), name)
     return charts
+
+
+def required_columns(roles: Roles) -> dict[str, str]:
+    """Every chart, in order, with the column that it needs beside the revenue."""
+    fixed = {REVENUE_TREND: roles.date, GROWTH_RATES: roles.date, TOP_PRODUCTS: roles.product}
+    return fixed | {segment_section(name): name for name in roles.segments}
+
+
+def chart_points(metrics: Metrics) -> DataFrame:
+    """All charts of any number of reports in one table, with a row for each point.
+
+    A row has the ``by`` columns, the ``chart``, its ``position`` in drawing order, the title and
+    axis names, a ``label`` and a ``value``. Totals are rounded to cents, and growth compares those.
+    """
+    by, roles = columns(metrics.by), metrics.roles
+    rank, cents, month = F.col(POSITION), to_cents("total_revenue"), month_label(column(roles.date))
+
+    def points(
+        chart: str, rows: DataFrame, label: Column, position: Column = rank, value: Column = cents
+    ) -> DataFrame:
+        fixed = _CAPTIONS.get(chart)
+        return rows.select(
+            *by,
+            F.lit(chart).alias("chart"),
+            position.cast("int").alias("position"),
+            *(_caption(*fixed) if fixed else _segment_caption(required_columns(roles)[chart])),
+            label.cast("string").alias("label"),
+            value.alias("value"),
+        )
+
+    trend, report = metrics.sections[MONTHLY_TREND], Window.partitionBy(*by)
+    growth = growth_rates(trend.withColumn("total_revenue", cents), month=roles.date, by=metrics.by)
+    rate = F.col("mom_growth_pct")
+    forwards, backwards = (F.row_number().over(report.orderBy(key)) for key in (rank, rank.desc()))
+    sections = {name: segment_section(name) for name in roles.segments}
+    return union_all(
+        [
+            points(REVENUE_TREND, trend, month),
+            points(GROWTH_RATES, growth.where(rate.isNotNull()), month, forwards, rate),
+            points(TOP_PRODUCTS, metrics.sections[TOP_PRODUCTS], column(roles.product), backwards),
+            *(points(key, metrics.sections[key], column(name)) for name, key in sections.items()),
+        ]
+    )
+
+
+def _caption(title: str, x_axis: str | None = None, y_axis: str | None = None) -> list[Column]:
+    texts = {"title": title, "x_axis": x_axis, "y_axis": y_axis}
+    return [F.lit(text).cast("string").alias(name) for name, text in texts.items()]
+
+
+def _segment_caption(segment: str) -> list[Column]:
+    return _caption(f"Revenue by {' '.join(segment.split('_')).title()}")

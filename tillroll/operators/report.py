@@ -1,29 +1,22 @@
 """Nest the metrics into report documents, and flatten such documents again.
 
-A report is normally one document. A segment can have more values than one row should hold, though,
-so it continues in further documents of ``PAGE_ROWS`` values each. Only then do documents carry
-``page_offset``, the number of values that precede theirs.
+A report is one document, whatever its size. A segment with more values than anyone would read in a
+document, such as every customer, can be saved as a table instead, to which the document points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.frames import columns, quoted, sql_text, union_all
-from tillroll.operators.metrics import (
-    MONTHLY_TREND,
-    TOP_PRODUCTS,
-    Metrics,
-    segment_section,
-)
+from tillroll.operators.metrics import MONTHLY_TREND, TOP_PRODUCTS, Metrics, segment_section
 from tillroll.operators.ranking import POSITION
 from tillroll.operators.roles import Roles
 
 SUMMARY = "summary"
-PAGE_OFFSET = "page_offset"
-PAGE_ROWS = 10_000
+RANK = "revenue_rank"
 
 # Each measure of a flattened report, with its type and the names that it has in the sections.
 _RECORD_MEASURES = {
@@ -38,36 +31,29 @@ _RECORD_MEASURES = {
 
 
 def report_documents(
-    metrics: Metrics, charts: Sequence[str] = (), page_rows: int = PAGE_ROWS
+    metrics: Metrics, charts: Sequence[str] = (), table_paths: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """One row per document: a ``summary``, a sorted array per section, and the ``charts`` paths.
+    """One row per report: a ``summary``, a sorted array per section, and the ``charts`` paths.
 
-    A section without rows is an empty array. Months are ISO text, and numbers that JSON cannot
-    express are null.
+    A section without rows is an empty array, and one in ``table_paths`` is that path. Months are
+    ISO text, and numbers that JSON cannot express are null.
     """
-    by = metrics.by
-    long_segments = {
-        section
-        for section in map(segment_section, metrics.roles.segments)
-        if metrics.key_counts[section] > page_rows
-    }
-    page_start = f"({POSITION} - 1) DIV {page_rows} * {page_rows}"
+    by, table_paths = metrics.by, table_paths or {}
     tables = {SUMMARY: metrics.summary.withColumn(POSITION, F.lit(1)), **metrics.sections}
     records = union_all(
         table.selectExpr(
-            *columns(by),
-            f"{page_start if name in long_segments else 0} AS {PAGE_OFFSET}",
-            f"struct({POSITION}, {_as_record(table, by)} AS record) AS {quoted(name)}",
+            *columns(by), f"struct({POSITION}, {_as_record(table, by)} AS record) AS {quoted(name)}"
         )
         for name, table in tables.items()
+        if name not in table_paths
     )
     nested = {name: f"sort_array(collect_list({quoted(name)})).record" for name in tables}
     nested[SUMMARY] = f"get({nested[SUMMARY]}, 0)"
-    documents = records.groupBy(*columns(by), PAGE_OFFSET).agg(
+    nested.update({name: sql_text(path) for name, path in table_paths.items()})
+    return records.groupBy(*columns(by)).agg(
         *(F.expr(f"{section} AS {quoted(name)}") for name, section in nested.items()),
         F.lit(list(charts)).cast("array<string>").alias("charts"),
     )
-    return documents if long_segments else documents.drop(PAGE_OFFSET)
 
 
 def _as_record(table: DataFrame, by: Sequence[str]) -> str:
@@ -86,25 +72,31 @@ def report_records(documents: DataFrame, roles: Roles, by: Sequence[str] = ()) -
 
     Measures that a section does not show are null.
     """
-    offset = PAGE_OFFSET if PAGE_OFFSET in documents.columns else "0"
     labels = {SUMMARY: "period", TOP_PRODUCTS: roles.product, MONTHLY_TREND: roles.date}
-    segment_labels = {segment_section(name): name for name in roles.segments}
+    labels.update({segment_section(name): name for name in roles.segments})
     documents = documents.withColumn(SUMMARY, F.expr(f"array_compact(array({SUMMARY}))"))
     sections = [
-        _flatten_section(documents.schema[name], label, offset if name in segment_labels else "0")
-        for name, label in (labels | segment_labels).items()
-        if name in documents.columns
+        _flatten_section(field, labels[field.name], "1L")
+        for field in documents.schema
+        if field.name in labels and isinstance(field.dataType, T.ArrayType)
     ]
     records = f"inline(flatten(array_compact(array({', '.join(sections)}))))"
     return documents.selectExpr(*columns(by), records)
 
 
-def _flatten_section(section: T.StructField, label: str, offset: str) -> str:
+def table_records(table: DataFrame, segment: str) -> DataFrame:
+    """The rows of ``report_records`` for a segment that was saved as a table with its ``RANK``."""
+    section = segment_section(segment)
+    rows = table.selectExpr(RANK, f"array({_as_record(table, [RANK])}) AS {quoted(section)}")
+    return rows.selectExpr(f"inline({_flatten_section(rows.schema[section], segment, RANK)})")
+
+
+def _flatten_section(section: T.StructField, label: str, first_position: str) -> str:
     shown = set(section.dataType.elementType.names) - {label}
     measures = []
     for name, (data_type, sources) in _RECORD_MEASURES.items():
         value = next((f"record.{source}" for source in sources if source in shown), "NULL")
         measures.append(f"CAST({value} AS {data_type}) AS {name}")
     return f"""transform({quoted(section.name)}, (record, index) -> struct(
-        {sql_text(section.name)} AS section, {offset} + index + 1L AS position,
+        {sql_text(section.name)} AS section, {first_position} + index AS position,
         string(record.{quoted(label)}) AS label, {", ".join(measures)}))"""

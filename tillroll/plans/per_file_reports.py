@@ -1,10 +1,10 @@
-"""Give every upload a report of its own, all in one job.
+"""Give every upload a report or charts of its own, all in one job.
 
 The uploads are not processed one by one. They are the ``by`` groups of the ordinary metrics, so a
 million small files and one enormous file spread over the cluster alike.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from tillroll.frames import column, run_concurrently, union_all
 from tillroll.functions.amounts import to_cents
 from tillroll.functions.labels import period_label
+from tillroll.operators.charts import chart_points, required_columns
 from tillroll.operators.metrics import TOP_PRODUCTS, Metrics, compute_metrics, segment_section
 from tillroll.operators.ranking import POSITION
 from tillroll.operators.report import report_documents
 from tillroll.operators.roles import Roles
 from tillroll.operators.trends import months_apart
-from tillroll.plans.ingest import USUAL_ROLES, ingest
+from tillroll.plans.ingest import USUAL_ROLES, Load, ingest
 from tillroll.sinks.reports import write_report
 from tillroll.sinks.tables import write_table
 from tillroll.sources.layout import FILE_KEY, has_column
 from tillroll.sources.uploads import Uploads
+from tillroll.storage import checkpoint
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,21 @@ class FileReports:
     skipped: DataFrame
 
 
+@dataclass(frozen=True)
+class FileCharts:
+    """Reads what ``chart_each_upload`` wrote.
+
+    Attributes:
+        points: The ``chart_points`` of all accepted uploads, stored in a partition per chart.
+        index: Each accepted upload with the names of its ``charts``, in order.
+        skipped: The other uploads, with the reason.
+    """
+
+    points: DataFrame
+    index: DataFrame
+    skipped: DataFrame
+
+
 def report_each_upload(
     uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES
 ) -> FileReports:
@@ -47,12 +64,11 @@ def report_each_upload(
     An upload without products or dates gets empty lists, and one without a segment column gets no
     key for it. All output is replaced, so a rerun leaves exactly one report per upload.
     """
-    roles = roles.normalized()
-    load = ingest(uploads, output_dir, roles)
-    accepted = load.accepted
-    # A row of nulls changes no figure, but gives an upload without rows its report.
-    rows = union_all([load.transactions, accepted.select(*FILE_KEY)])
-    metrics = compute_metrics(rows, roles, by=FILE_KEY)
+    load = ingest(uploads, output_dir, roles.normalized())
+    metrics, accepted = _metrics_per_upload(load), load.accepted
+    # Both outputs show the best sellers, so they are ranked once.
+    ranked = {TOP_PRODUCTS: checkpoint(metrics.sections[TOP_PRODUCTS])}
+    metrics = replace(metrics, sections={**metrics.sections, **ranked})
     writes = [
         lambda: write_report(_documents(metrics, accepted), output_dir, omit_null_sections=True),
         lambda: write_table(_index(metrics), output_dir, "report_index"),
@@ -60,6 +76,31 @@ def report_each_upload(
     return FileReports(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
 
 
+def chart_each_upload(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> FileCharts:
+    """Export the charts of each upload that has the revenue column, replacing earlier ones.
+
+    An upload gets only the charts for which it has the date, product or segment column.
+    """
+    load = ingest(uploads, output_dir, roles.normalized())
+    points = chart_points(_metrics_per_upload(load))
+    needs = required_columns(load.roles)
+    names = [F.when(has_column(name), chart) for chart, name in needs.items()]
+    index = load.accepted.select(
+        *FILE_KEY, "file_path", F.array_compact(F.array(*names)).alias("charts")
+    )
+    writes = [
+        lambda: write_table(points, output_dir, "chart_points", partition_by="chart"),
+        lambda: write_table(index, output_dir, "chart_index"),
+    ]
+    return FileCharts(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
+
+
+def _metrics_per_upload(load: Load) -> Metrics:
+    # A row of nulls changes no figure, but gives an upload without rows its own.
+    rows = union_all([load.transactions, load.accepted.select(*FILE_KEY)])
+    return compute_metrics(rows, load.roles, by=FILE_KEY)
+
+
 def _documents(metrics: Metrics, accepted: DataFrame) -> DataFrame:
     uploads = accepted.select(*FILE_KEY, "file_path", "columns")
     only_if_sent = {

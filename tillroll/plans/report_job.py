@@ -1,19 +1,23 @@
-"""The main job: load transactions, compute the metrics, export the chart tables and save the report."""
+"""The main job: load transactions, compute the metrics, export the charts and save the report."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.frames import union_all
+from tillroll.functions.headers import normalize_name
 from tillroll.operators.charts import chart_tables
 from tillroll.operators.cleaning import clear_null_tokens, coerce_dates, normalize_headers
-from tillroll.operators.metrics import compute_metrics
-from tillroll.operators.report import SUMMARY, report_documents, report_records
+from tillroll.operators.metrics import compute_metrics, segment_section
+from tillroll.operators.ranking import POSITION
+from tillroll.operators.report import RANK, report_documents, report_records, table_records
 from tillroll.operators.roles import Roles
 from tillroll.plans.ingest import Load, ingest
 from tillroll.sinks.reports import REPORT_FOLDER, write_report
-from tillroll.sinks.tables import export_charts
+from tillroll.sinks.tables import export_charts, write_table
 from tillroll.sources.layout import Status, has_column, has_status
 from tillroll.sources.loader import open_source
 from tillroll.sources.uploads import Uploads
@@ -33,6 +37,7 @@ class SavedReport:
         documents: Reads that folder.
         roles: The normalized roles, which are also the field names in the report.
         charts: The paths of the chart tables.
+        segment_tables: Reads the table of each segment that was saved as one.
         load: The transactions, quarantine and upload log, if the input was uploads.
     """
 
@@ -40,15 +45,17 @@ class SavedReport:
     documents: DataFrame
     roles: Roles
     charts: list[str]
+    segment_tables: Mapping[str, DataFrame]
     load: Load | None
 
     def as_dict(self) -> dict:
-        """The saved report, without the continuations of very long segments."""
-        return self.documents.where(F.col(SUMMARY).isNotNull()).first().asDict(recursive=True)
+        """The whole saved document."""
+        return self.documents.first().asDict(recursive=True)
 
     def records(self) -> DataFrame:
-        """The saved report as one row per record."""
-        return report_records(self.documents, self.roles)
+        """The saved report as one row per record, those of its segment tables included."""
+        tables = [table_records(table, name) for name, table in self.segment_tables.items()]
+        return union_all([report_records(self.documents, self.roles), *tables])
 
 
 def run_report(
@@ -58,7 +65,8 @@ def run_report(
     roles: Roles = Roles(),
     *,
     charts: bool = True,
-    sheet: str | None = None,
+    segment_tables: Sequence[str] = (),
+    sheet: str | int = 0,
     exported_text: bool = False,
     allow_empty: bool = False,
 ) -> SavedReport:
@@ -70,7 +78,9 @@ def run_report(
     Args:
         source: A path for ``open_source``, or what that returns.
         charts: Whether to export the chart tables.
-        sheet: The sheet to read from the workbooks at a path, instead of the first.
+        segment_tables: Segments whose values grow with the data, such as customers. Each is saved
+            whole as a ranked Parquet table, and the document gives its path instead of its rows.
+        sheet: The name or the position, from 0, of the sheet to read from the workbooks at a path.
         exported_text: For a table of rows: its text still holds null tokens such as ``N/A``.
         allow_empty: Save an empty report if no upload can be used, instead of raising.
 
@@ -78,7 +88,7 @@ def run_report(
         FileNotFoundError: The path does not exist.
         ValueError: The format is not supported, or nothing has the revenue column.
     """
-    roles = roles.normalized()
+    roles = replace(roles, segments=[*roles.segments, *segment_tables]).normalized()
     if not isinstance(source, (Uploads, DataFrame)):
         require_outside(spark, output_dir, source)
         source = open_source(spark, source, sheet)
@@ -92,9 +102,15 @@ def run_report(
     if skipped := [name for name in roles.segments if name not in metrics.roles.segments]:
         log.warning("Skipping segments that the input lacks: %s", ", ".join(skipped))
     chart_paths = export_charts(chart_tables(metrics), output_dir) if charts else []
-    documents = write_report(report_documents(metrics, chart_paths), output_dir)
+    tables, table_paths = {}, {}
+    for name in set(map(normalize_name, segment_tables)).intersection(metrics.roles.segments):
+        section = segment_section(name)
+        ranked = metrics.sections[section].withColumnRenamed(POSITION, RANK)
+        tables[name] = write_table(ranked, output_dir, f"ranked_{name}")
+        table_paths[section] = child(output_dir, f"ranked_{name}")
+    documents = write_report(report_documents(metrics, chart_paths, table_paths), output_dir)
     path = child(output_dir, REPORT_FOLDER)
-    return SavedReport(path, documents, metrics.roles, chart_paths, load)
+    return SavedReport(path, documents, metrics.roles, chart_paths, tables, load)
 
 
 def _cleaned(table: DataFrame, roles: Roles, exported_text: bool) -> DataFrame:
