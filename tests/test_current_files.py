@@ -1,11 +1,14 @@
 """Replacing files that are sent again, across batches, orders and failures."""
 
+from dataclasses import replace
+
 import pytest
 
-from tests.builders import at, table, write_files
-from tests.compare import assert_rows
-from tillroll import CurrentFilesTable, uploads_in_folder, uploads_in_table
+from tests.builders import as_if_huge, at, table, write_files
+from tests.compare import assert_rows, rows_of
+from tillroll import CurrentFilesTable, Uploads, uploads_in_folder, uploads_in_table
 from tillroll.plans import current_files
+from tillroll.sinks.tables import write_table
 from tillroll.sources.uploads import CSV_UPLOAD_SCHEMA
 
 VERSIONS = {
@@ -42,8 +45,8 @@ def assert_complete(spark, folder):
     reopened = CurrentFilesTable(spark, str(folder))
     assert_rows(reopened.summary(), SUMMARY)
     assert_rows(reopened.register.select("file_id"), [(file_id,) for file_id in VERSIONS])
-    on_disk = spark.read.parquet(str(folder / "transactions")).select("file_id", "revenue")
-    assert_rows(on_disk, [(5, 5.0), (2, 2.0), (2, None), (7, 7.0), (10, 10.0)])
+    rows = reopened.transactions.select("file_id", "revenue")
+    assert_rows(rows, [(5, 5.0), (2, 2.0), (2, None), (7, 7.0), (10, 10.0)])
 
 
 @pytest.mark.parametrize("batches", [1, 3])
@@ -69,20 +72,46 @@ def test_order_of_arrival_does_not_matter(spark, tmp_path, delivery, deliveries,
     assert_complete(spark, tmp_path)
 
 
-def test_restart_after_a_failure_just_before_the_commit(spark, tmp_path, delivery, monkeypatch):
-    def fail(*_):
-        raise OSError("failure made up for this test")
-
+def test_a_failure_after_any_write_loses_nothing(spark, tmp_path, delivery, monkeypatch):
     current = CurrentFilesTable(spark, str(tmp_path))
     current.load(delivery([1, 2, 3, 4]))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(current_files, "create_marker", fail)
-        current.load(delivery([5, 6, 7]))
+    before = rows_of(current.transactions)
+    for last_written in ("register", "obsolete", "transactions"):
+
+        def write_then_fail(rows, folder, name, failing=last_written):
+            stored = write_table(rows, folder, name)
+            if folder.endswith(failing):
+                raise OSError("failure made up for this test")
+            return stored
+
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(current_files, "write_table", write_then_fail)
+            current.load(delivery([5, 6, 7]))
+        assert_rows(current.transactions, before)
     assert current.register.count() == 4
     assert current.load(delivery(VERSIONS)) == 6
     assert_complete(spark, tmp_path)
 
 
+def test_data_files_are_never_rewritten(spark, tmp_path, delivery):
+    def data_files():
+        return {path: path.stat().st_mtime_ns for path in tmp_path.glob("transactions/*/*.parquet")}
+
+    current = CurrentFilesTable(spark, str(tmp_path))
+    current.load(delivery([10]))
+    unrelated = data_files()
+    (scan,) = as_if_huge(delivery([1, 2, 3, 4])).scans
+    current.load(Uploads([replace(scan, bodies=scan.bodies.coalesce(1))]))
+    earlier = data_files()
+    current.load(delivery(VERSIONS))
+    retired = [tmp_path / "transactions" / row.path for row in current.compact().collect()]
+    assert earlier.items() <= data_files().items()
+    assert len(retired) == 1 and retired[0] not in unrelated
+    assert_complete(spark, tmp_path)
+    retired[0].unlink()
+    assert current.transactions.count() == 5
+
+
 @pytest.mark.parametrize("whole_csv_bytes", [1000, 0], ids=["whole", "blocks"])
 def test_a_file_overwritten_in_a_drop_folder_replaces_its_rows(spark, tmp_path, whole_csv_bytes):
     current = CurrentFilesTable(spark, str(tmp_path / "table"))

@@ -1,34 +1,33 @@
 """An incrementally loaded transaction table in which a file sent again replaces its old version.
 
-    transactions/_batch=N   the rows of the current versions that batch N brought
+    transactions/_batch=N   the rows that batch N brought
     register/_batch=N       every upload that batch N saw, accepted or not
+    obsolete/_batch=N       the versions that batch N superseded, or the data files it compacted
 
-A batch counts once its register folder has a commit marker, which is written last. Until then its
-uploads are still new, and loading them again repeats each step with the same effect. Plain Parquet
-has no snapshots, so between an interrupted load and its rerun the replaced files may be missing.
+Nothing is ever rewritten. Readers leave out what is obsolete, and a batch counts only once its
+register folder has the commit marker, so a failure at any step leaves the table as it was.
 """
 
-import re
 from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.frames import broadcast_if_small, run_concurrently
+from tillroll.frames import broadcast_if_small, columns
 from tillroll.functions.amounts import to_cents, total
 from tillroll.operators.roles import RoleColumns, Roles
 from tillroll.plans.ingest import USUAL_ROLES, transaction_schema, transactions_of
+from tillroll.sinks.batches import BATCH, commit, last_committed, partition_of, read_through
 from tillroll.sinks.tables import write_table
 from tillroll.sources.audits import verdict
 from tillroll.sources.layout import FILE_KEY, IDENTITY, IDENTITY_SCHEMA, Status, has_status
 from tillroll.sources.uploads import Uploads
-from tillroll.storage import checkpoint, child, create_marker, matching_paths
+from tillroll.storage import child
 
-_BATCH = "_batch"
-_COMMIT_MARKER = "_COMMITTED"
+_DATA_FILE = "_data_file"
+_OBSOLETE_SCHEMA = f"file_source string, file_id bigint, {_DATA_FILE} string"
 _REGISTER_SCHEMA = f"{IDENTITY_SCHEMA}, status string, reason string"
 
 
@@ -44,16 +43,20 @@ class CurrentFilesTable:
         self._roles = roles.normalized()
         self._rows_path = child(folder, "transactions")
         self._register_path = child(folder, "register")
+        self._obsolete_path = child(folder, "obsolete")
 
     @property
     def transactions(self) -> DataFrame:
-        """The stored rows."""
-        return self._committed(self._rows_path, transaction_schema(self._roles))
+        """The rows of the current versions, as of the latest commit."""
+        stored, obsolete = self._snapshot()
+        current = stored.join(obsolete, list(FILE_KEY), "left_anti")
+        return current.select(*columns(transaction_schema(self._roles).names))
 
     @property
     def register(self) -> DataFrame:
         """Every upload seen so far, with its ``Status``."""
-        return self._committed(self._register_path, StructType.fromDDL(_REGISTER_SCHEMA))
+        schema = StructType.fromDDL(_REGISTER_SCHEMA)
+        return read_through(self._spark, self._register_path, schema, self._last_batch())
 
     def load(self, uploads: Uploads, batches: int = 1) -> int:
         """Load the uploads that are not in the register yet, and return how many those were.
@@ -64,7 +67,7 @@ class CurrentFilesTable:
         if batches < 1:
             raise ValueError(f"There must be at least one batch, not {batches}")
         if self._last_batch():
-            uploads = uploads.only(uploads.keys().join(self.register, list(FILE_KEY), "left_anti"))
+            uploads = uploads.other_than(self.register)
         quantiles = F.percentile_approx("file_id", [n / batches for n in range(1, batches + 1)])
         new_uploads, range_ends = uploads.keys().agg(F.count("*"), quantiles).first()
         if new_uploads:
@@ -72,6 +75,22 @@ class CurrentFilesTable:
                 self._load_batch(uploads.where(in_range))
         return new_uploads
 
+    def compact(self) -> DataFrame:
+        """Copy the current rows out of the data files that also hold superseded ones.
+
+        Returns the paths of those files below ``transactions``. No later reader needs them, so the
+        table's owner may delete them. All other data files stay in use as they are.
+        """
+        batch, (stored, obsolete) = self._last_batch() + 1, self._snapshot()
+        stale = stored.join(obsolete, list(FILE_KEY), "left_semi").select(_DATA_FILE).distinct()
+        retired = write_table(stale, self._obsolete_path, partition_of(batch))
+        theirs = stored.join(broadcast_if_small(retired, retired.count()), _DATA_FILE, "left_semi")
+        survivors = theirs.join(obsolete, list(FILE_KEY), "left_anti").drop(_DATA_FILE, BATCH)
+        write_table(survivors, self._rows_path, partition_of(batch))
+        write_table(self.register.drop(BATCH).limit(0), self._register_path, partition_of(batch))
+        commit(self._spark, self._register_path, batch)
+        return retired.toDF("path")
+
     def summary(self) -> DataFrame:
         """Per file path: its current version, its number of versions, and what is stored for it."""
         rows = self.transactions
@@ -94,56 +113,40 @@ class CurrentFilesTable:
 
     def _load_batch(self, uploads: Uploads) -> None:
         batch, register = self._last_batch() + 1, self.register
-        partition = f"{_BATCH}={batch}"
         seen = uploads.files().select(*IDENTITY, *verdict(uploads, self._roles))
-        arrivals = write_table(seen, self._register_path, partition)
-        register = register.unionByName(arrivals.withColumn(_BATCH, F.lit(batch)))
-
-        # Only superseded versions are tracked. They are few, even when a batch is huge.
-        superseded = checkpoint(_superseded_by(batch, register))
-        count, their_batches = superseded.agg(F.count("*"), F.collect_set(_BATCH)).first()
-        their_keys = broadcast_if_small(superseded.select(*FILE_KEY), count)
-
-        def still_current(frame: DataFrame) -> DataFrame:
-            return frame.join(their_keys, list(FILE_KEY), "left_anti")
-
-        new_rows = still_current(transactions_of(uploads, self._roles))
-        steps = [partial(write_table, new_rows, self._rows_path, partition)]
-        if stale := set(their_batches) - {batch}:
-            kept = still_current(self.transactions.where(F.col(_BATCH).isin(stale)))
-            steps.append(partial(self._rewrite, stale, kept))
-        run_concurrently(self._spark, steps)
-        create_marker(self._spark, child(self._register_path, partition, _COMMIT_MARKER))
-
-    def _rewrite(self, batches: set[int], rows: DataFrame) -> None:
-        """Replace the partitions of ``batches``, and no others, by ``rows``."""
-        emptied = batches - set(rows.agg(F.collect_set(_BATCH)).first()[0])
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._rows_path, mode="overwrite", partitionBy=_BATCH)
-        # A dynamic overwrite leaves a partition alone if it has no rows for it.
-        for batch in emptied:
-            write_table(rows.drop(_BATCH).limit(0), self._rows_path, f"{_BATCH}={batch}")
+        arrivals = write_table(seen, self._register_path, partition_of(batch))
+        register = register.unionByName(arrivals.withColumn(BATCH, F.lit(batch)))
+
+        versions = _superseded_by(batch, register).select(*FILE_KEY)
+        superseded = write_table(versions, self._obsolete_path, partition_of(batch))
+        new_rows = transactions_of(uploads, self._roles).join(
+            broadcast_if_small(superseded, superseded.count()), list(FILE_KEY), "left_anti"
+        )
+        write_table(new_rows, self._rows_path, partition_of(batch))
+        commit(self._spark, self._register_path, batch)
 
     def _last_batch(self) -> int:
-        markers = matching_paths(self._spark, child(self._register_path, "*", _COMMIT_MARKER))
-        return max((int(re.findall(rf"{_BATCH}=(\d+)", path)[-1]) for path in markers), default=0)
+        return last_committed(self._spark, self._register_path)
 
-    def _committed(self, path: str, schema: StructType) -> DataFrame:
-        schema = schema.add(_BATCH, "integer")
-        if last := self._last_batch():
-            return self._spark.read.schema(schema).parquet(path).where(F.col(_BATCH) <= last)
-        return self._spark.read.schema(schema).parquet()
+    def _snapshot(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the data files in use, and all that is obsolete, as of the same commit."""
+        spark, last = self._spark, self._last_batch()
+        gone = read_through(spark, self._obsolete_path, StructType.fromDDL(_OBSOLETE_SCHEMA), last)
+        obsolete = broadcast_if_small(gone, gone.count())
+        rows = read_through(spark, self._rows_path, transaction_schema(self._roles), last)
+        located = rows.withColumn(_DATA_FILE, F.substring_index("_metadata.file_path", "/", -2))
+        return located.join(obsolete, _DATA_FILE, "left_anti"), obsolete
 
 
 def _version() -> Column:
     """Orders the versions of a path, and remembers where each is stored."""
-    return F.struct("uploaded_at", "file_id", "file_source", _BATCH)
+    return F.struct("uploaded_at", "file_id", "file_source", BATCH)
 
 
 def _superseded_by(batch: int, register: DataFrame) -> DataFrame:
     """The versions that were current before ``batch``, or arrive in it, and are not current now."""
     accepted = register.where(has_status(Status.LOADED)).withColumn("version", _version())
-    is_earlier = F.col(_BATCH) < batch
+    is_earlier = F.col(BATCH) < batch
     latest = accepted.groupBy("file_path").agg(
         F.max("version").alias("current"),
         F.max(F.when(is_earlier, F.col("version"))).alias("previous"),
