@@ -52,7 +52,7 @@ class File:
         return rows
 
 
-def read_table(sf_dir: str, source: str, sheet: str | None = None) -> list[File]:
+def read_table(sf_dir: str, source: str, sheet: str | int = 0) -> list[File]:
     files = []
     for upload in pq.read_table(f"{sf_dir}/{source}_uploads.parquet").to_pylist():
         _, dot, ending = upload["file_path"].split("/")[-1].rpartition(".")
@@ -69,12 +69,27 @@ def read_table(sf_dir: str, source: str, sheet: str | None = None) -> list[File]
     return files
 
 
+def read_sheets(sf_dir: str) -> list[tuple[int, str, File]]:
+    """The position, name and content of every sheet of every readable workbook."""
+    sheets = []
+    for upload in pq.read_table(f"{sf_dir}/workbook_uploads.parquet").to_pylist():
+        body = upload["file_body"]
+        if upload["file_path"].lower().endswith(".xlsx") and zipfile.is_zipfile(io.BytesIO(body)):
+            book = minidom.parse(zipfile.ZipFile(io.BytesIO(body)).open("xl/workbook.xml"))
+            for position, tab in enumerate(book.getElementsByTagName("sheet")):
+                records = sheet_records(body, position)
+                header = names(records[0][1]) if records else []
+                file = File("workbook", upload["file_id"], ".xlsx", "loaded", header, records[1:])
+                sheets.append((position, tab.getAttribute("name"), file))
+    return sheets
+
+
 def csv_records(text: str) -> list[tuple[int, list[str]]]:
     reader = csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""))
     return list(enumerate(fields for fields in reader if fields))
 
 
-def sheet_records(body: bytes, sheet: str | None) -> list[tuple[int, list]]:
+def sheet_records(body: bytes, sheet: str | int) -> list[tuple[int, list]]:
     archive = zipfile.ZipFile(io.BytesIO(body))
 
     def tags(member: str, name: str) -> list:
@@ -86,7 +101,8 @@ def sheet_records(body: bytes, sheet: str | None) -> list[tuple[int, list]]:
         found = node.getElementsByTagName(name)
         return "".join(part.data for tag in found for part in tag.childNodes)
 
-    tabs = [t for t in tags("workbook.xml", "sheet") if sheet in (None, t.getAttribute("name"))]
+    all_tabs = enumerate(tags("workbook.xml", "sheet"))
+    tabs = [tab for position, tab in all_tabs if sheet in (position, tab.getAttribute("name"))]
     if not tabs:
         return []
     links = {t.getAttribute("Id"): t for t in tags("_rels/workbook.xml.rels", "Relationship")}

@@ -1,9 +1,14 @@
 """Every ready-made query against DuckDB, or against plain Python where SQL cannot follow."""
 
+import math
+from itertools import pairwise
+from pathlib import Path
+
 import pytest
 
 from tests import brute_force
 from tests.brute_force import Figures, as_floats, cents
+from tests.builders import at, table
 from tests.compare import assert_matches_sql, assert_rows
 from tillroll.queries import (
     exports,
@@ -29,6 +34,7 @@ SQL = {
     ledger.chart_trend: ledger_sql.REVENUE_LINE,
     ledger.cumulative_revenue: ledger_sql.CUMULATIVE_REVENUE,
     ledger.kpi_summary: ledger_sql.KPI_SUMMARY,
+    ledger.ledger_restatement_job: ledger_sql.RESTATED_TOTALS,
     ledger.median_order_value: ledger_sql.MEDIAN_ORDER_VALUE,
     ledger.metrics_bundle: ledger_sql.STACKED_METRICS,
     ledger.mom_growth: ledger_sql.MOM_GROWTH,
@@ -113,3 +119,66 @@ def test_per_file_figures(spark, sf_dir, all_files):
     accepted = [file for file in all_files if file.accepted]
     expected = [(file.source, file.file_id, *headline(Figures(file.rows))) for file in accepted]
     assert_rows(uploads.per_file_report_job(spark, sf_dir), expected)
+
+
+def test_contents_of_all_sheets(spark, sf_dir):
+    def contents(file: brute_force.File) -> tuple:
+        figures, dates = Figures(file.rows), [row["date"] for row in file.rows if row["date"]]
+        counts = len(file.rows), figures.orders, cents(figures.total)
+        return ",".join(file.names), *counts, min(dates, default=None), max(dates, default=None)
+
+    sheets = brute_force.read_sheets(sf_dir)
+    expected = [(file.file_id, position, name, *contents(file)) for position, name, file in sheets]
+    assert_rows(uploads.workbook_all_sheets_load(spark, sf_dir), expected)
+
+
+def test_chart_points_of_each_upload(spark, sf_dir, all_files):
+    def charts(figures: Figures) -> dict[str, list]:
+        def ranked(key: str) -> list[tuple[str, float]]:
+            return [(label, cents(group.total)) for label, group in figures.ranked(key)]
+
+        months = [(month[:-3], cents(group.total)) for month, group in figures.months()]
+        return {
+            "revenue_trend": months,
+            "growth_rates": [
+                (month, (now / before - 1) * 100 if before else math.copysign(math.inf, now))
+                for (_, before), (month, now) in pairwise(months)
+                if before or now
+            ],
+            "top_products": ranked("product")[:10][::-1],
+            "segment_region": ranked("region"),
+            "segment_channel": ranked("channel"),
+        }
+
+    expected = [
+        (file.source, file.file_id, chart, position, *point)
+        for file in all_files
+        if file.accepted
+        for chart, points in charts(Figures(file.rows)).items()
+        for position, point in enumerate(points, start=1)
+    ]
+    assert_rows(uploads.upload_chart_job(spark, sf_dir).drop("title", "x_axis", "y_axis"), expected)
+
+
+def test_products_without_revenue_stay_and_the_null_product_goes(spark, tmp_path):
+    day = at("2025-01-31")
+    rows = [(day, "A", 1.0), (day, "A", 4.0), (day, "A", None), (day, "B", None), (day, None, 9.0)]
+    stored = table(spark, "order_date timestamp_ntz, product string, revenue double", rows)
+    stored.write.parquet(str(tmp_path / "sales_ledger.parquet"))
+    assert_rows(ledger.product_medians(spark, str(tmp_path)), [("A", 2.5), ("B", None)])
+    assert_rows(
+        ledger.product_monthly_trend(spark, str(tmp_path)),
+        [("A", day.date(), 5.0, 2, 2.5), ("B", day.date(), 0.0, 0, None)],
+    )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [ledger.report_job, ledger.ledger_restatement_job, exports.custom_roles_report_job],
+    ids=lambda query: query.__name__,
+)
+def test_tables_with_nulls_and_repeated_keys(spark, sf_dir, query):
+    odd_dir = Path(sf_dir).with_name("odd")
+    if not odd_dir.exists():
+        pytest.skip("The data folder has no odd tables")
+    assert_matches_sql(query(spark, str(odd_dir)), SQL[query], str(odd_dir))

@@ -11,16 +11,19 @@ from tillroll.operators.trends import growth_rates, monthly_trend
 from tillroll.plans.current_files import CurrentFilesTable
 from tillroll.plans.folder_load import load_folder
 from tillroll.plans.ingest import Load, ingest
-from tillroll.plans.per_file_reports import report_each_upload
+from tillroll.plans.per_file_reports import chart_each_upload, report_each_upload
 from tillroll.plans.report_job import SavedReport, run_report
+from tillroll.plans.restatement import restate_ledger
 from tillroll.session import get_session
 from tillroll.sources.folders import uploads_in_folder
+from tillroll.sources.layout import ALL_SHEETS
 from tillroll.sources.loader import load_csv, load_data
 from tillroll.sources.uploads import Uploads, uploads_in_table
 
 __version__ = "0.1.0"
 
 __all__ = [
+    "ALL_SHEETS",
     "CurrentFilesTable",
     "Load",
     "Metrics",
@@ -29,6 +32,7 @@ __all__ = [
     "Uploads",
     "basic_kpis",
     "bind_roles",
+    "chart_each_upload",
     "clear_null_tokens",
     "coerce_dates",
     "compute_metrics",
@@ -46,6 +50,7 @@ __all__ = [
     "product_rollup",
     "rank_segments",
     "report_each_upload",
+    "restate_ledger",
     "run_report",
     "segment_analysis",
     "summarize",

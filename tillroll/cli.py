@@ -12,16 +12,20 @@ from tillroll.plans.audit import audit_uploads
 from tillroll.plans.current_files import CurrentFilesTable
 from tillroll.plans.folder_load import load_folder
 from tillroll.plans.ingest import USUAL_ROLES, Load, ingest
-from tillroll.plans.per_file_reports import report_each_upload
+from tillroll.plans.per_file_reports import chart_each_upload, report_each_upload
 from tillroll.plans.report_job import DEFAULT_OUTPUT_DIR, run_report
+from tillroll.plans.restatement import restate_ledger
 from tillroll.session import get_session
-from tillroll.sources.loader import open_uploads
+from tillroll.sources.layout import ALL_SHEETS
+from tillroll.sources.loader import load_data, open_uploads
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import require_outside
 from tillroll.streaming.ingest import start_ingest, watch_folder, watch_table
 
 Job = Callable[[SparkSession, argparse.Namespace], dict]
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job and print a short account of it as JSON."""
@@ -45,6 +49,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> dict:
         options.output,
         _roles(options),
         charts=options.charts,
+        segment_tables=options.segment_tables,
         sheet=options.sheet,
         exported_text=options.exported_text,
     )
@@ -57,6 +62,20 @@ def _report_each(spark: SparkSession, options: argparse.Namespace) -> dict:
     return {"reports": reports.index.count(), "skipped": _count_by(reports.skipped, "status")}
 
 
+def _chart_each(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Save the points of each upload's charts."""
+    charts = chart_each_upload(_uploads(spark, options), options.output, _roles(options))
+    return {"charted": charts.index.count(), "skipped": _count_by(charts.skipped, "status")}
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> dict:
+    """Apply corrections and voids to a ledger, and compare its totals before and after."""
+    paths = options.input, options.corrections
+    ledger, corrections = (load_data(spark, path, sheet=options.sheet) for path in paths)
+    restated = restate_ledger(ledger, corrections, options.output, _roles(options).normalized())
+    return {"transactions": restated.ledger.count(), "unmatched": restated.unmatched.count()}
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Load uploads into a typed transaction table, a quarantine and a log."""
     load = ingest(_uploads(spark, options), options.output, _roles(options))
@@ -72,14 +91,21 @@ def _load_folder(spark: SparkSession, options: argparse.Namespace) -> dict:
 def _sync(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Add new uploads to a table that keeps only the latest version of each path."""
     table = CurrentFilesTable(spark, options.output, _roles(options))
-    return {"new_uploads": table.load(_uploads(spark, options), options.batches)}
+    outcome = {"new_uploads": table.load(_uploads(spark, options), options.batches)}
+    if options.compact:
+        outcome["retired_data_files"] = table.compact().count()
+    return outcome
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> dict:
     """Watch a folder and append each new upload exactly once."""
-    watch = watch_table if options.table else watch_folder
-    uploads, roles = watch(spark, options.input, sheet=options.sheet), _roles(options)
-    start_ingest(uploads, options.output, roles, options.every).awaitTermination()
+    roles, inbox, sheet, every = _roles(options), options.input, options.sheet, options.every
+    if options.table:
+        uploads = watch_table(spark, inbox, sheet=sheet)
+        start_ingest(uploads, options.output, roles, every).awaitTermination()
+    else:
+        for count in watch_folder(spark, inbox, options.output, roles, sheet=sheet, every=every):
+            log.info("Loaded %d new uploads", count)
     return {"uploads": _count_by(Load(spark, options.output, roles).uploads, "status")}
 
 
@@ -113,7 +139,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         sub.add_argument("input", help="a file, folder, glob pattern or Parquet table")
         sub.add_argument("-o", "--output", default=DEFAULT_OUTPUT_DIR, help="folder to write below")
-        sub.add_argument("--sheet", help="workbook sheet to read instead of the first")
+        sub.add_argument("--sheet", default=0, help="workbook sheet to read instead of the first")
+        sub.add_argument("--sheet-position", dest="sheet", type=int, help="the same, from 0")
         if roles:
             for role in ("revenue", "quantity", "date", "product"):
                 sub.add_argument(f"--{role}", default=getattr(roles, role), metavar="COLUMN")
@@ -128,13 +155,21 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument(
         "--exported-text", action="store_true", help="a Parquet table still holds null tokens"
     )
+    report.add_argument(
+        "--segment-tables", nargs="*", default=(), metavar="COLUMN", help="save these as tables"
+    )
     command("report-each", _report_each)
+    command("chart-each", _chart_each)
+    command("restate", _restate).add_argument("corrections", help="the table of corrections")
     command("ingest", _ingest)
     sync = command("sync", _sync)
     sync.add_argument("--batches", type=int, default=1, help="commit in this many steps")
+    sync.add_argument("--compact", action="store_true", help="then retire superseded rows")
     stream = command("stream", _stream)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running")
     stream.add_argument("--table", action="store_true", help="watch a table of CSV uploads")
-    for sub in (command("audit", _audit), command("load-folder", _load_folder, roles=None)):
+    folder = command("load-folder", _load_folder, roles=None)
+    folder.add_argument("--all-sheets", dest="sheet", action="store_const", const=ALL_SHEETS)
+    for sub in (command("audit", _audit), folder):
         sub.add_argument("--not-dates", nargs="*", default=(), metavar="COLUMN")
     return parser

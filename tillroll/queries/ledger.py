@@ -12,12 +12,14 @@ from tillroll.operators.metrics import MONTHLY_TREND, TOP_PRODUCTS, compute_metr
 from tillroll.operators.report import report_documents, report_records
 from tillroll.operators.roles import Roles
 from tillroll.plans.report_job import run_report
+from tillroll.plans.restatement import restate_ledger
 from tillroll.queries.tables import read_table, report_listing, table_path
 from tillroll.sinks.reports import write_report
 from tillroll.sinks.tables import export_charts
 from tillroll.storage import new_work_folder
 
 LEDGER = "sales_ledger"
+CORRECTIONS = "ledger_corrections"
 ROLES = Roles(date="order_date", segments=("region", "channel"))
 
 
@@ -25,6 +27,10 @@ def _ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, LEDGER)
 
 
+def _with_product(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _ledger(spark, sf_dir).where(F.col(ROLES.product).isNotNull())
+
+
 def _basic_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kpis.basic_kpis(_ledger(spark, sf_dir), ROLES)
 
@@ -75,8 +81,8 @@ def median_order_value(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def product_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The exact median order value of each product, from best sellers to one-offs."""
-    return median.median_order_value(_ledger(spark, sf_dir), ROLES, by=["product"])
+    """The exact median order value of each product, null if it has no revenue."""
+    return median.median_order_value(_with_product(spark, sf_dir), ROLES, by=["product"])
 
 
 def kpi_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def product_monthly_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each product's own monthly trend, with a zero for the months in which it did not sell."""
-    return trends.monthly_trend(_ledger(spark, sf_dir), ROLES, by=["product"])
+    return trends.monthly_trend(_with_product(spark, sf_dir), ROLES, by=["product"])
 
 
 def _growth(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -220,7 +226,13 @@ def store_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the whole report job with charts, by region, channel and customer."""
-    by_customer = Roles(date=ROLES.date, segments=(*ROLES.segments, "customer_id"))
-    output_dir = new_work_folder(spark, "ledger-report")
-    return report_listing(run_report(spark, table_path(sf_dir, LEDGER), output_dir, by_customer))
+    """Run the whole report job with charts, by region and channel, and rank every customer."""
+    source, output_dir = table_path(sf_dir, LEDGER), new_work_folder(spark, "ledger-report")
+    report = run_report(spark, source, output_dir, ROLES, segment_tables=["customer_id"])
+    return report_listing(report)
+
+
+def ledger_restatement_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the corrected ledger, and compare its totals with those before, redeliveries aside."""
+    corrections, folder = read_table(spark, sf_dir, CORRECTIONS), new_work_folder(spark, "restated")
+    return restate_ledger(_ledger(spark, sf_dir), corrections, folder, ROLES).changes

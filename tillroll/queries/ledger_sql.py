@@ -4,6 +4,7 @@ from tillroll.queries.report_sql import (
     KPIS,
     MONTHS,
     SUMMARY,
+    cents,
     exact,
     groups,
     growth_percent,
@@ -58,7 +59,7 @@ KPI_SUMMARY = f"{_ALL} SELECT * EXCLUDE (report_key) FROM ({SUMMARY})"
 STORE_KPI_SUMMARY = f"{_PER_STORE} SELECT * RENAME (report_key AS store_id) FROM ({SUMMARY})"
 
 PRODUCT_MEDIANS = f"""{_PER_PRODUCT}
-    SELECT report_key AS product, median_order_value FROM ({KPIS}) WHERE num_transactions > 0"""
+    SELECT report_key AS product, median_order_value FROM ({KPIS}) WHERE report_key IS NOT NULL"""
 
 PRODUCT_ROLLUP = f"{_ALL} SELECT label AS product, {_ROLLUP} FROM ({groups('product')})"
 TOP_PRODUCTS = f"{PRODUCT_ROLLUP} WHERE position <= 10"
@@ -70,7 +71,8 @@ STORE_TOP_PRODUCTS = f"""{_PER_STORE}
 MONTHLY_TREND = f"{_ALL} SELECT month_end AS order_date, {_ROLLUP} FROM ({MONTHS})"
 
 PRODUCT_MONTHLY_TREND = f"""{_PER_PRODUCT}
-    SELECT report_key AS product, month_end AS order_date, {_ROLLUP} FROM ({MONTHS})"""
+    SELECT report_key AS product, month_end AS order_date, {_ROLLUP} FROM ({MONTHS})
+    WHERE report_key IS NOT NULL"""
 
 MOM_GROWTH = f"{_ALL} SELECT month_end AS order_date, {_ROLLUP}, mom_growth_pct FROM ({_GROWTH})"
 
@@ -94,21 +96,27 @@ MULTI_SEGMENT = _ALL + " UNION ALL ".join(
     for name in ("region", "channel", "store_id", "rep_id")
 )
 
-REVENUE_LINE = f"{_ALL} SELECT month_end, total_revenue, {_DOLLARS} FROM ({MONTHS})"
+REVENUE_LINE = f"""{_ALL}
+    SELECT month_end, total_revenue, {_DOLLARS},
+           'Monthly Revenue Trend' AS title, 'Month' AS x_axis, 'Revenue ($)' AS y_axis
+    FROM ({MONTHS})"""
 
 GROWTH_BARS = f"""{_ALL}
     SELECT strftime(month_end, '%Y-%m') AS month, mom_growth_pct,
-           if(mom_growth_pct >= 0, 'up', 'down') AS direction
+           if(mom_growth_pct >= 0, 'up', 'down') AS direction,
+           'Month-over-Month Revenue Growth (%)' AS title, 'Month' AS x_axis, 'Growth (%)' AS y_axis
     FROM ({_GROWTH}) WHERE mom_growth_pct IS NOT NULL"""
 
 PRODUCT_BARS = f"""{_ALL}
     SELECT (count(*) OVER () - position + 1)::INT AS position, label AS product, total_revenue,
-           {_DOLLARS}
+           {_DOLLARS},
+           'Top Products by Revenue' AS title, 'Revenue ($)' AS x_axis, NULL::VARCHAR AS y_axis
     FROM ({groups("product")}) AS ranked WHERE ranked.position <= 10"""
 
 REGION_SLICES = f"""{_ALL}
     SELECT label AS segment, total_revenue, revenue_share_pct,
-           printf('%.1f%%', revenue_share_pct) AS share_label, 'Revenue by Region' AS title
+           printf('%.1f%%', revenue_share_pct) AS share_label, 'Revenue by Region' AS title,
+           NULL::VARCHAR AS x_axis, NULL::VARCHAR AS y_axis
     FROM ({groups("region")})"""
 
 CHART_SIZES = f"""{_ALL}
@@ -129,3 +137,30 @@ REPORT_WITH_CUSTOMERS = _ALL + report_records(["region", "channel", "customer_id
 STORE_REPORTS = _PER_STORE + report_records(
     ["region", "channel"], keys="report_key AS store_id,", position_type="BIGINT"
 )
+
+_STATED = f"txn_id, order_date, product, region, channel, {exact('revenue')} AS revenue"
+
+RESTATED_TOTALS = f"""
+    WITH original AS (SELECT DISTINCT {_STATED} FROM sales_ledger),
+    latest AS (
+        SELECT {_STATED}, is_void FROM ledger_corrections
+        QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY changed_at DESC, change_id DESC) = 1
+    ), states AS (
+        SELECT *, false AS restated FROM original
+        UNION ALL SELECT *, true FROM original ANTI JOIN latest USING (txn_id)
+        UNION ALL SELECT * EXCLUDE (is_void), true FROM latest SEMI JOIN original USING (txn_id)
+        WHERE NOT is_void
+    ), labelled AS (
+        SELECT unnest(['summary', 'month', 'product', 'region', 'channel']) AS section,
+               unnest(['all', strftime(order_date, '%Y-%m'), product, region, channel]) AS label,
+               if(restated, NULL, revenue) AS earlier, if(restated, revenue, NULL) AS later
+        FROM states
+        UNION ALL SELECT 'month', strftime(unnest(generate_series(
+            date_trunc('month', min(order_date)), max(order_date), INTERVAL 1 MONTH)), '%Y-%m'),
+            NULL, NULL
+        FROM states
+    )
+    SELECT section, label, count(earlier) AS orders_before, count(later) AS orders_after,
+           {cents("coalesce(sum(earlier), 0)")} AS revenue_before,
+           {cents("coalesce(sum(later), 0)")} AS revenue_after
+    FROM labelled WHERE label IS NOT NULL GROUP BY ALL"""

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.roles import Roles
 from tillroll.plans.current_files import CurrentFilesTable
-from tillroll.plans.folder_load import load_folder
+from tillroll.plans.folder_load import describe_contents, load_folder
 from tillroll.plans.ingest import ingest
-from tillroll.plans.per_file_reports import report_each_upload
+from tillroll.plans.per_file_reports import chart_each_upload, report_each_upload
 from tillroll.plans.report_job import run_report
 from tillroll.queries.tables import NOT_DATES, read_table, report_listing, table_path
 from tillroll.sinks.tables import write_table
 from tillroll.sources import audits
 from tillroll.sources.fields import infer_types, record_cells
-from tillroll.sources.layout import SUPPORTED_FORMATS
+from tillroll.sources.layout import ALL_SHEETS, SUPPORTED_FORMATS
 from tillroll.sources.uploads import Uploads, uploads_in_table
 from tillroll.storage import new_work_folder
 
@@ -23,12 +23,17 @@ CSV_UPLOADS = "csv_uploads"
 WORKBOOK_UPLOADS = "workbook_uploads"
 ROLES = Roles("Revenue", "Quantity", "Date", "Product", segments=("Region", "Channel"))
 RETURNS_SHEET = "Returns"
+NUMBERS = ("quantity", "revenue", "lifetime_value")
 
 
 def _csv_uploads(spark: SparkSession, sf_dir: str) -> Uploads:
     return uploads_in_table(read_table(spark, sf_dir, CSV_UPLOADS), "csv")
 
 
+def _workbook_uploads(spark: SparkSession, sf_dir: str, sheet: str | int) -> Uploads:
+    return uploads_in_table(read_table(spark, sf_dir, WORKBOOK_UPLOADS), "workbook", sheet=sheet)
+
+
 def _all_uploads(spark: SparkSession, sf_dir: str, formats: Sequence[str] | None = None) -> Uploads:
     texts = uploads_in_table(read_table(spark, sf_dir, CSV_UPLOADS), "csv", formats)
     workbooks = uploads_in_table(read_table(spark, sf_dir, WORKBOOK_UPLOADS), "workbook", formats)
@@ -76,7 +81,7 @@ def csv_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the first sheet of all workbooks into one typed table."""
-    return _ingest_sheet(spark, sf_dir, sheet=None)
+    return _ingest_sheet(spark, sf_dir, sheet=0)
 
 
 def workbook_named_sheet_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,8 +89,8 @@ def workbook_named_sheet_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _ingest_sheet(spark, sf_dir, RETURNS_SHEET)
 
 
-def _ingest_sheet(spark: SparkSession, sf_dir: str, sheet: str | None) -> DataFrame:
-    uploads = uploads_in_table(read_table(spark, sf_dir, WORKBOOK_UPLOADS), "workbook", sheet=sheet)
+def _ingest_sheet(spark: SparkSession, sf_dir: str, sheet: str | int) -> DataFrame:
+    uploads = _workbook_uploads(spark, sf_dir, sheet)
     rows = ingest(uploads, new_work_folder(spark, "workbook-ingest"), ROLES).transactions
     numbered = rows.drop("file_source").withColumnRenamed("record_no", "sheet_row")
     return numbered.withColumn("sheet_row", F.col("sheet_row").cast("int"))
@@ -93,13 +98,27 @@ def _ingest_sheet(spark: SparkSession, sf_dir: str, sheet: str | None) -> DataFr
 
 def mixed_folder_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load both tables as one drop folder, by suffix, and tell what became of each file."""
-    load = load_folder(
-        _all_uploads(spark, sf_dir, SUPPORTED_FORMATS),
-        new_work_folder(spark, "folder-load"),
-        numbers=("quantity", "revenue", "lifetime_value"),
-        not_dates=NOT_DATES,
+    uploads, folder = _all_uploads(spark, sf_dir, SUPPORTED_FORMATS), new_work_folder(spark, "load")
+    return load_folder(uploads, folder, numbers=NUMBERS, not_dates=NOT_DATES).log.selectExpr(
+        "file_source AS source", "file_id", "suffix", "status", "row_count", "column_count"
+    )
+
+
+def workbook_all_sheets_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load every sheet of every workbook into one table, and tell what each sheet holds."""
+    uploads, folder = _workbook_uploads(spark, sf_dir, ALL_SHEETS), new_work_folder(spark, "sheets")
+    load = load_folder(uploads, folder, numbers=NUMBERS, not_dates=NOT_DATES)
+    return describe_contents(load).selectExpr(
+        "file_id",
+        "sheet_position",
+        "sheet_name",
+        "coalesce(columns, '') AS column_names",
+        "row_count",
+        "num_orders",
+        "total_revenue",
+        "first_date",
+        "last_date",
     )
-    return load.log.withColumnRenamed("file_source", "source").drop("file_path", "reason")
 
 
 def replace_reuploaded_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -130,3 +149,10 @@ def per_file_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     output_dir = new_work_folder(spark, "file-reports")
     reports = report_each_upload(_all_uploads(spark, sf_dir), output_dir, ROLES)
     return reports.index.withColumnRenamed("file_source", "source")
+
+
+def upload_chart_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the charts of each CSV file and workbook, and read all their points back."""
+    output_dir = new_work_folder(spark, "file-charts")
+    charts = chart_each_upload(_all_uploads(spark, sf_dir), output_dir, ROLES)
+    return charts.points.withColumnRenamed("file_source", "source")
