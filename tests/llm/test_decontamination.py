@@ -69,9 +69,7 @@ def test_every_placement_of_three_substitutions_is_found(spark):
 def test_a_saturated_filter_still_equals_brute_force(spark):
     chance = random.Random(0)
     texts, items = ([" ".join(chance.choices("ab", k=20)) for _ in range(n)] for n in (60, 5))
-    expected = [
-        (n, m) for n, text in enumerate(texts) for m, item in enumerate(items) if overlaps(text, item)
-    ]
+    expected = [(n, m) for n in range(60) for m in range(5) if overlaps(texts[n], items[m])]
     assert 10 < len(expected) < 200
     docs, benchmark = documents(spark, enumerate(texts)), benchmark_of(spark, enumerate(items))
     found = find_overlaps(docs, benchmark, filter_cells=1)

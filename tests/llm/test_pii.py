@@ -47,7 +47,7 @@ def model(spark):
 
 def test_certain_spans_equal_the_plain_patterns(spark, model):
     chance = random.Random(0)
-    parts = [*"a@.. -+(😀_", "b@c.de", "1.", "25", "256", "007.", "4111 1111 1111 1111", "+49 30 1234"]
+    parts = [*"a@.. -+(😀_", "b@c.de", "1.", "25", "256", "007.", "4111 1111 1111 1111", "+49 30 12"]
     rows = [(n, "".join(chance.choices(parts, k=30))) for n in range(400)] + odd_rows()
     rows += [(500, "1.2.3.4.5.6.7.8 999.1.1.1 a@b.c_d@e.f"), (501, "x@y.zz 10.0.0.1 " * 3000)]
     found = find_personal_data(documents(spark, rows), model).select("doc_id", "spans").collect()

@@ -84,7 +84,10 @@ def test_benchmark_overlaps(spark, sf_dir, leaked):
 
 @pytest.mark.parametrize(
     "query, label, folds, fold, accuracy",
-    [(queries.quality_scores, "quality", 4, 2, 0.98), (queries.toxicity_scores, "toxic", 5, 0, 0.94)],
+    [
+        (queries.quality_scores, "quality", 4, 2, 0.98),
+        (queries.toxicity_scores, "toxic", 5, 0, 0.94),
+    ],
 )
 def test_held_out_accuracy(spark, sf_dir, rows, query, label, folds, fold, accuracy):
     found = {row.doc_id: row for row in query(spark, sf_dir).collect()}

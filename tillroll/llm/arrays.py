@@ -2,7 +2,7 @@
 
 
 def let(name: str, value: str, body: str) -> str:
-    """Evaluate ``value`` once, however often ``body`` and the lambdas inside it mention ``name``."""
+    """Evaluate ``value`` once, however often ``body`` and its lambdas mention ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -74,15 +74,14 @@ def _grow(
     residual, curvature = residuals.sum(), curvatures.sum()
     best_score, best = score(residual, curvature) + _MIN_GAIN, None
     for feature, values in enumerate(rows.T if depth and len(rows) else []):
-        below = np.cumsum(np.bincount(values, residuals))
-        curvature_below = np.cumsum(np.bincount(values, curvatures))
-        scores = score(below, curvature_below) + score(residual - below, curvature - curvature_below)
+        below = [np.cumsum(np.bincount(values, weights)) for weights in (residuals, curvatures)]
+        scores = score(*below) + score(residual - below[0], curvature - below[1])
         if scores.max() > best_score:
             best_score, best = scores.max(), (feature, int(scores.argmax()))
     if best is None:
         return round(float(_LEARNING_RATE * residual / (curvature + _LEAF_PENALTY)), 4)
     low = rows[:, best[0]] <= best[1]
-    sides = (_grow(rows[side], residuals[side], curvatures[side], depth - 1) for side in (low, ~low))
+    sides = (_grow(rows[at], residuals[at], curvatures[at], depth - 1) for at in (low, ~low))
     return Split(*best, *sides)
 
 

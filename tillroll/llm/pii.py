@@ -94,7 +94,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
         'kind', span.kind, 'start', span.start, 'end', span.end, 'certain', span.certain,
         'probability', {probability}))"""
     limits = ", ".join(f"'{kind}', {value!r}d" for kind, value in model.thresholds.items())
-    accepted = f"filter(spans, span -> span.certain OR span.probability >= map({limits})[span.kind])"
+    accepted = f"filter(spans, s -> s.certain OR s.probability >= map({limits})[s.kind])"
     found = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
     for step in (candidates("text"), scored, accepted, _ORDERED, _OUTERMOST):
         found = found.selectExpr("doc_id", "text", f"{step} AS spans")
