@@ -37,10 +37,11 @@ def test_report(run, tmp_path):
 @pytest.mark.parametrize(
     ("arguments", "outcome"),
     [
-        ("ingest --revenue Net", UPLOADS),
+        ("ingest --revenue Net --sheet-position 1", UPLOADS),
         ("stream --revenue Net", UPLOADS),
-        ("load-folder", UPLOADS),
-        ("sync --revenue Net", {"new_uploads": 2}),
+        ("load-folder --all-sheets", UPLOADS),
+        ("sync --revenue Net --compact", {"new_uploads": 2, "retired_data_files": 0}),
+        ("chart-each --revenue Net", {"charted": 1, "skipped": {"unsupported": 1}}),
         ("audit --revenue Net", {"problems": {"bad_revenue": 1}}),
         ("report-each --revenue Net", {"reports": 1, "skipped": {"unsupported": 1}}),
     ],
@@ -49,6 +50,13 @@ def test_other_jobs(run, arguments, outcome):
     assert run(*arguments.split()) == outcome
 
 
+def test_restate(spark, sf_dir, tmp_path, capsys):
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("sales_ledger", "ledger_corrections")]
+    main(["restate", *tables, "--date", "Order Date", "-o", str(tmp_path)])
+    stored = spark.read.parquet(str(tmp_path / "ledger"))
+    assert json.loads(capsys.readouterr().out)["transactions"] == stored.count() > 0
+
+
 def test_bad_input_ends_with_a_message(run, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("report")

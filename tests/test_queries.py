@@ -83,7 +83,7 @@ def test_query_matches_its_sql(spark, sf_dir, query):
 
 @pytest.mark.parametrize(
     ("query", "sheet"),
-    [(uploads.workbook_ingest, None), (uploads.workbook_named_sheet_ingest, "Returns")],
+    [(uploads.workbook_ingest, 0), (uploads.workbook_named_sheet_ingest, "Returns")],
 )
 def test_workbook_rows(spark, sf_dir, query, sheet):
     files = [file for file in brute_force.read_table(sf_dir, "workbook", sheet) if file.accepted]

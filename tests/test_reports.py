@@ -133,7 +133,8 @@ def test_null_tokens_apply_to_exported_text_only_and_a_rerun_replaces_the_report
 
 
 def test_infinite_figures_are_saved_as_null(spark, tmp_path):
-    orders = table(spark, "area string, revenue double", [("a", 5.0), ("b", -5.0), (None, math.inf)])
+    rows = [("a", 5.0), ("b", -5.0), (None, math.inf)]
+    orders = table(spark, "area string, revenue double", rows)
     run_report(spark, orders, str(tmp_path), Roles(segments=["area"]), charts=False)
     (report,) = saved_documents(tmp_path)
     assert report["summary"]["total_revenue"] is report["summary"]["revenue_std"] is None

@@ -1,4 +1,4 @@
-"""Aggregate transactions by several keys in one scan, and keep the result for all that is built on it."""
+"""Aggregate transactions by several keys in one scan, and keep the result for later use."""
 
 from collections.abc import Mapping, Sequence
 

@@ -12,7 +12,7 @@ from tillroll.queries.report_sql import (
 )
 
 
-def _transactions(report_key: str = "0") -> str:
+def _transactions(report_key: str) -> str:
     return f"""
     WITH transactions AS (
         SELECT {report_key} AS report_key, order_date AS sold_at,
@@ -29,7 +29,7 @@ def _exclusions(name: str) -> str:
     FROM transactions"""
 
 
-_ALL, _PER_STORE, _PER_PRODUCT = _transactions(), _transactions("store_id"), _transactions("product")
+_ALL, _PER_STORE, _PER_PRODUCT = map(_transactions, ("0", "store_id", "product"))
 _ROLLUP = "total_revenue, num_orders, avg_revenue"
 _SEGMENT = """
     total_revenue, num_orders, avg_revenue AS avg_order_value, revenue_std, revenue_share_pct"""
