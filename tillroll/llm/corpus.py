@@ -47,9 +47,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     otherwise decide the model.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col(label).cast("double").isin(0, 1))
+    # Thinning comes first, or every partition would send its own ``max_rows`` to one place.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(usable.count(), 1)))
     picked = (
         usable.select("doc_id", F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "label")
+        .where(draw < 2 * max_rows)
+        .orderBy(draw, "doc_id", "label")
         .limit(max_rows)
     )
     examples = docs.select("doc_id", "text").join(broadcast_if_small(picked, max_rows), "doc_id")
