@@ -70,7 +70,8 @@ def find_overlaps(
 
     Words are runs of letters and digits, in any case. An item shorter than an overlap must occur
     whole. One shorter than every mask, or null, is too unspecific and matches nothing. Repeated
-    rows of either table are reported once.
+    rows of either table are reported once, and null ids as they are. Texts are searched whole,
+    other columns are ignored, and an empty table on either side gives no rows.
     """
     items = benchmark.select("item_id", _padded_words(rule, 1).alias("words"))
     item_seeds = stage(

@@ -61,6 +61,8 @@ def plan_mix(
     Weights of a source that is listed twice add up. A source without a positive weight or without
     words is left out. If the caps do not allow the whole budget, all sources stop at their cap.
     Null and empty texts have size 0 and are drawn like any other; equal rows share their draw.
+    A null source is a source, and even a very long text is taken whole or not at all. Other columns
+    play no part, and no rows give an empty mix.
     """
     if budget_share < 0 or max_epochs < 0:
         raise ValueError("Neither the budget nor the maximum number of epochs can be negative")

@@ -55,6 +55,9 @@ def apply_quality_rules(
     rules, so copies count once. Sources with fewer than ``min_peers`` of those are pooled within
     their language, and pools that are still too small across languages. Where even that leaves too
     few, the distance is null and the base rules alone decide.
+
+    A null language or source is a value of its own. Every row gets a result, also if its id is null
+    or repeated, from its whole text. Other columns are ignored, and no rows give no rows.
     """
     if not 0.5 <= support < 1:
         raise ValueError(f"The support must be at least 0.5 and below 1: {support}")

@@ -88,6 +88,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     and its ``probability``. Spans are ordered by start, longest first. Certain ones always stay,
     and any other is left out if an earlier one contains it. In the redacted text, a tag such as
     ``[EMAIL]`` stands for each run of overlapping spans. A null text becomes empty.
+
+    Every row gets a result, also if its id is null or repeated, from its whole text. Of equal spans
+    the likelier one stays. Other columns are ignored, and no rows give no rows.
     """
     probability = f"IF(span.certain, 1d, {model.trees.probability_sql('span.features')})"
     scored = f"""transform(spans, span -> named_struct(

@@ -91,5 +91,9 @@ def fit_quality_model(
 def keep_good_documents(
     docs: DataFrame, model: QualityModel, threshold: float = QUALITY_THRESHOLD
 ) -> DataFrame:
-    """The rows of ``docs`` whose text scores ``threshold`` or more. Equal texts fare alike."""
+    """The rows of ``docs`` whose whole text scores ``threshold`` or more, with all their columns.
+
+    Nothing but the text counts, so repeated rows fare alike, and a null text like an empty one. No
+    rows give no rows.
+    """
     return docs.where(model.score(docs["text"]) >= threshold)

@@ -64,7 +64,8 @@ def shard_documents(
     The latest map in ``map_folder`` is edited until shards differ by at most ``tolerance`` of their
     mean bytes or no move helps, and saved as a new version if that changed it. ``n_slots`` applies
     to the first version only. Rows that are equal in id and text get consecutive positions in one
-    shard. Null ids and texts hash like any other value.
+    shard. Null ids and texts hash like any other value, and a text longer than a shard's share
+    stays whole. Existing columns stay, except those two. No rows give no rows and an even map.
     """
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"The number of shards must be between 1 and {n_slots}: {n_shards}")

@@ -56,6 +56,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Fingerprints link if at most ``radius`` bits differ, so all texts without words form one group.
     A group's representative has its smallest id, which is the ``component_id``. Null ids come last
     and equal ones are ordered by the hash of their text; rows equal in both are treated alike.
+    Texts count whole, other columns are ignored, and no rows give no rows.
     """
     printed = stage(fingerprints(docs, shingle_words))
     precedence = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY)
@@ -82,7 +83,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep exactly one row of each group, even if its representative's row is repeated."""
+    """Keep one row of each of the ``near_duplicate_groups``, with all its columns.
+
+    If the representative's id and text are repeated, any one of those rows stays.
+    """
     keys = stage(
         near_duplicate_groups(docs, shingle_words, radius)
         .groupBy(*KEY, "represents")

@@ -39,6 +39,9 @@ def remove_repeats(
     Every word in a window that also starts elsewhere is removed, from all its occurrences, those
     in the same document or in repeated rows included. The rest are joined by single spaces. A text
     shorter than a window loses nothing, and a null text becomes empty.
+
+    Every row gets a result, also if its id is null or repeated, from its whole text. Other columns
+    are ignored, and no rows give no rows.
     """
     intervals = repeated_intervals(docs, window, shard_passages)
     return _with_intervals(keyed(docs), intervals, "left").mapInArrow(

@@ -40,7 +40,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is toxic. Null and empty texts get the bias alone."""
+        """The probability that a text is toxic, from all of it and from no other column.
+
+        Equal texts score alike, and null and empty ones get the bias alone.
+        """
         return score_texts(self.probabilities, text)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
