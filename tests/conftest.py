@@ -34,7 +34,10 @@ def set_conf(spark):
 
     yield change
     for key, value in previous.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")

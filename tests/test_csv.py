@@ -31,6 +31,12 @@ def scrambled_files(count: int, longest: int) -> dict[str, str]:
     }
 
 
+def cut_into_blocks(set_conf, files: dict[str, str], block_bytes: int) -> None:
+    """Ask for a number of splits, since a tiny split size would also shred every staged table."""
+    set_conf("spark.sql.files.openCostInBytes", 0)
+    set_conf("spark.sql.files.minPartitionNum", len("".join(files.values())) // block_bytes)
+
+
 def test_dialect(spark):
     text = (
         '\N{BYTE ORDER MARK}\r\n"a\nb",c\r\n\n'
@@ -64,23 +70,24 @@ def test_scrambled_text_splits_as_in_plain_python(spark, monkeypatch, cut_bytes)
 
 
 def test_long_files_split_into_blocks_anywhere(spark, tmp_path, set_conf):
-    set_conf("spark.sql.files.maxPartitionBytes", 97)
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     files = scrambled_files(12, 1200) | {
         "spans_blocks.csv": 'a,"b\nc"\n1,"' + "no quotes, many lines\n\n" * 40 + '"\n2,x\n',
         "late_header.csv": "\N{BYTE ORDER MARK}" + "\r\n" * 200 + "a,b\r\n1,2\r\n",
         "blank.csv": "\n" * 300,
     }
+    cut_into_blocks(set_conf, files, 97)
     source = uploads_in_folder(spark, write_files(tmp_path, files), whole_csv_bytes=0)
     assert source.scans[0].bodies.isEmpty()
+    assert source.long_csv[0].lines.rdd.getNumPartitions() > 50
     assert read(source) == {name: brute_force.csv_records(text) for name, text in files.items()}
 
 
 def test_a_runaway_quote_costs_only_its_own_record(spark, tmp_path, set_conf, monkeypatch):
-    set_conf("spark.sql.files.maxPartitionBytes", 100)
     monkeypatch.setattr("tillroll.sources.csv_lines.MAX_RECORD_BYTES", 300)
     good, runaway = "1234\n" * 50, '"x\n' + "1234\n" * 200
     files = {"open.csv": f"a\n{good}{runaway}", "closed.csv": f'a\n{runaway}"\n"y\nz"\n{good}'}
+    cut_into_blocks(set_conf, files, 100)
     source = uploads_in_folder(spark, write_files(tmp_path / "in", files), whole_csv_bytes=0)
     load = ingest(source, str(tmp_path), Roles(revenue="a"))
     assert_rows(load.transactions.groupBy("a").count(), [(1234.0, 100), (None, 1)])

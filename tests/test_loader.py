@@ -126,9 +126,10 @@ def test_amounts_are_never_altered_by_odd_records(spark, tmp_path, caplog, load,
     assert {row.record.strip() for row in quarantine} == {"B,2,1,204.50", "D,4,,9", "E,5,6,"}
 
 
-def test_files_that_are_passed_over_are_named(spark, tmp_path, caplog):
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_files_that_are_passed_over_are_named(spark, tmp_path, caplog, pattern):
     files = {"a.csv": "a\n1\n", "_jan.csv": "a\n2\n", "old.xls": "legacy", "_SUCCESS": ""}
-    assert rows_of(load_data(spark, write_files(tmp_path, files))) == [(1,)]
+    assert rows_of(load_data(spark, write_files(tmp_path, files) + pattern)) == [(1,)]
     assert f"1 hidden files, such as file:{tmp_path}/_jan.csv" in caplog.text
     assert f"1 unsupported files, such as file:{tmp_path}/old.xls" in caplog.text
 

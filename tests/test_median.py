@@ -43,6 +43,7 @@ def test_median_of_each_group(spark, monkeypatch, set_conf, broadcast_rows):
     df = table(spark, "sample string, revenue double", [*rows, ("no revenue", None)])
     expected = {name: statistics.median(values) for name, values in SAMPLES.items()}
     medians = dict(rows_of(median_order_value(df, by=["sample"])))
+    assert medians.pop("no revenue") is None
     assert medians == pytest.approx(expected, rel=4e-16, abs=0)
 
 

@@ -115,7 +115,8 @@ def ingest_new(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) ->
     batch = last_committed(spark, load.path) + 1
     if batch > 1:
         uploads = uploads.other_than(load.uploads)
-    if new_uploads := uploads.keys().count():
+    new_uploads = uploads.keys().count()
+    if new_uploads or batch == 1:
         write_table(tag_rows(uploads, roles), load.path, partition_of(batch), partition_by=TABLE)
         commit(spark, load.path, batch)
     return new_uploads

@@ -127,11 +127,12 @@ def hidden_entries(spark: SparkSession, pattern: str) -> list[str]:
     """
     file_system, root = _resolve(spark, pattern)
 
-    def matches(glob: str) -> Sequence:
-        return file_system.globStatus(root.suffix(glob)) or []
+    def matches(glob: str, *name_filter: object) -> Sequence:
+        return file_system.globStatus(root.suffix(glob), *name_filter) or []
 
     # A folder that the caller names is read whatever its name.
-    found = [status for status in matches("") if status.isFile()]
+    named = matches("", getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")("[_.]*"))
+    found = [status for status in named if status.isFile()]
     level = ""
     while len(matches(f"{level}/*")):
         found += matches(f"{level}/[_.]*")
