@@ -4,6 +4,7 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -23,16 +24,18 @@ def tokenizer_path(name="byte_bpe_50k.json"):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_cutting_into_words_changes_no_id(name):
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encoder = Encoder(tokenizer.to_str(), end_id=2)
+    pieces = st.sampled_from(PIECES) | st.sampled_from([" a", "\n"]) | st.text(max_size=2)
 
     @settings(deadline=None, max_examples=500, suppress_health_check=list(HealthCheck))
-    @given(st.lists(st.sampled_from(PIECES) | st.just(" a") | st.text(max_size=2)).map("".join))
-    def check(text):
-        ids, lengths = encoder.encode([text])
-        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [2]
-        assert lengths.tolist() == [len(ids)]
+    @given(st.lists(st.lists(pieces).map("".join), min_size=1, max_size=3))
+    def check(texts):
+        ids, lengths = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids + [2] for text in texts]
+        assert ids.tolist() == sum(expected, [])
+        assert lengths.tolist() == list(map(len, expected))
 
     check()
 
@@ -40,10 +43,9 @@ def test_remembering_words_changes_no_id(name):
 @pytest.mark.parametrize(
     "encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
-def test_round_trip_and_layout(spark, set_conf, tmp_path, encoding, stored_as):
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_round_trip_and_layout(spark, tmp_path, encoding, stored_as):
     rows = [(n * 37 % 600, prose(n)) for n in range(600)] + odd_rows()
-    sizes = {"row_group_bytes": 20_000, "page_bytes": 4_000}
+    sizes = {"text_bytes_per_file": 16 * 2**18, "row_group_bytes": 20_000, "page_bytes": 4_000}
     write_tokens(documents(spark, rows), str(tmp_path), tokenizer_path(), 2, encoding, **sizes)
 
     stored = read_tokens(spark, str(tmp_path))

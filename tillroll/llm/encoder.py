@@ -1,82 +1,106 @@
 """Run a tokenizer inside a task, on each distinct word only once where that changes nothing."""
 
 import re
+import string
 from array import array
-from collections.abc import Callable
+from collections.abc import Iterable
+from operator import attrgetter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-# Words remembered at most, which takes about 80 MB.
-_CACHED_WORDS = 500_000
+from tillroll.llm.text import dense_ids, offsets_of
 
-_SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
-_SPACE_BEFORE_BLANK = re.compile(r" (?!\S)")
-# Latin letters up to the end or up to an ASCII character that is not one: always one pre-token.
-_LATIN_RUN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ɏ]++(?![^\x00-\x7F])")
+# Latin letters after an optional space: always one pre-token, so it can go straight to the merges.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
+# The first bytes of all characters that may count as white space.
+_MAYBE_BLANK = b"\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+
+# Pieces that are remembered from one call to the next, which takes about 60 MB.
+_KNOWN_PIECES = 1_500_000
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, and ``end_id`` after each.
 
-    A byte-level BPE tokenizer never merges across the space that precedes a word, so the ids of a
-    text are those of its words, and these can be remembered. Other tokenizers get whole texts.
+    A byte-level BPE tokenizer never merges across the start or the end of a word. So texts are cut
+    there, and only the pieces not seen before are encoded. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._merge = self._tokenizer.model.tokenize
-        self._end = _packed([end_id])
-        self._alphabet = _byte_alphabet()
-        self._words = _Memo(self._encode_word)
-        self._fragments = _Memo(self._encode_whole)
-        wordwise = _splits_at_spaces(self._tokenizer)
-        self._encode_text = self._encode_by_word if wordwise else self._encode_whole
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self._end_id = end_id
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = _packed([])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        encoded = [self._encode_text(text) + self._end for text in texts]
-        lengths = np.array([len(ids) // 4 for ids in encoded], np.int64)
-        return np.frombuffer(b"".join(encoded), np.int32), lengths
-
-    def _encode_whole(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _encode_by_word(self, text: str) -> bytes:
-        irregular = _SPACE_BEFORE_BLANK.search(text)
-        first, *words = _SPACE_BEFORE_WORD.split(text) if irregular else text.split(" ")
-        return self._fragments[first] + b"".join(map(self._words.__getitem__, words))
-
-    def _encode_word(self, word: str) -> bytes:
-        """The ids of a word and the space before it."""
-        letters = _LATIN_RUN.match(word)
-        if not letters:
-            return self._encode_whole(" " + word)
-        if letters.end() < len(word):
-            return self._words[letters[0]] + self._fragments[word[letters.end() :]]
-        spelled = f" {word}".encode().decode("latin-1").translate(self._alphabet)
-        return _packed([token.id for token in self._merge(spelled)])
-
-
-class _Memo(dict):
-    """Remembers the results for short strings, and starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        self._compute = compute
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        value = self._compute(key)
-        if len(key) <= 64:
-            self[key] = value
-        return value
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+        texts = texts.fill_null("")
+        if _merges_within_words(self._tokenizer):
+            pieces, first_pieces = self._cut(texts)
+            coded = pieces.dictionary_encode()
+            packed = self._recall(coded.dictionary).take(coded.indices)
+        else:
+            packed, first_pieces = self._encode_whole(texts), np.arange(len(texts) + 1)
+        _, offsets, data = packed.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[first_pieces] // 4
+        ids = np.frombuffer(data, np.int32, bounds[-1])
+        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts, and the number of the first of each text and of the end."""
+        bounds = offsets_of(pc.binary_length(texts).to_numpy())
+        joined = b"".join(texts.cast(pa.large_binary()).to_pylist())
+
+        def among(values: bytes) -> np.ndarray:
+            return np.frombuffer(joined.translate(bytes(n in values for n in range(256))), bool)
+
+        starts = np.zeros(len(joined) + 1, bool)
+        # The last blank before a word opens a piece. Unless it is a space, it also closes it.
+        before_word = ~among(_MAYBE_BLANK)[1:]
+        before_word[bounds[(bounds > 0) & (bounds < len(joined))] - 1] = False
+        starts[:-2] = among(b" \n")[:-1] & before_word
+        starts[1:-1] |= among(b"\n")[:-1] & before_word
+        after_letter = among(string.ascii_letters.encode())[:-1]
+        starts[1:-1] |= after_letter & among(string.punctuation.encode())[1:]
+        # An added token stays whole, and joined to the blanks before it, which it does not shorten.
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            for match in re.finditer(re.escape(token.content.encode()), joined):
+                starts[max(match.start() - 1, 0) : match.end()] = False
+        starts[bounds] = True
+
+        cuts = np.flatnonzero(starts)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(joined)
+        return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), cuts.searchsorted(bounds)
+
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces. The earliest seen, mostly common ones, are kept."""
+        places = dense_ids(pa.concat_arrays([self._known, distinct]))[len(self._known) :]
+        new = distinct.filter(places >= len(self._known))
+        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(new)])
+        self._known = pa.concat_arrays([self._known, new])[:_KNOWN_PIECES]
+        self._known_ids = ids[:_KNOWN_PIECES]
+        return ids.take(places)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merged = map(self._tokenizer.model.tokenize, _in_byte_alphabet(pieces.filter(is_plain)))
+        id_of = attrgetter("id")
+        plain = _packed(map(id_of, tokens) for tokens in merged)
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, self._encode_whole(pieces.filter(~is_plain))]).take(places)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encode = self._tokenizer.encode
+        return _packed(encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
+
+
+def _merges_within_words(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
@@ -84,20 +108,25 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and tokenizer.normalizer is None
         and isinstance(tokenizer.model, models.BPE)
         and not tokenizer.model.dropout
-        and all(
-            re.fullmatch(r"<\S+>", token.content)
-            and not (token.lstrip or token.rstrip or token.single_word)
-            for token in tokenizer.get_added_tokens_decoder().values()
-        )
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
     )
 
 
-def _byte_alphabet() -> str:
-    """The character that stands for each byte: itself if printable, else the next from U+0100."""
-    characters = set(pre_tokenizers.ByteLevel.alphabet())
-    stand_ins = iter(sorted(character for character in characters if ord(character) > 0xFF))
-    return "".join(chr(byte) if chr(byte) in characters else next(stand_ins) for byte in range(256))
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+def _in_byte_alphabet(words: pa.Array) -> list[str]:
+    """Spell each byte as the model does: as itself if printable, else by the next from U+0100."""
+    points = sorted(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    stand_ins = (point for point in points if point > 0xFF)
+    alphabet = np.array([n if n in points else next(stand_ins) for n in range(256)], "<u2")
+    terminated = b"\n".join([*words.cast(pa.large_binary()).to_numpy(zero_copy_only=False), b""])
+    spelled = alphabet[np.frombuffer(terminated, np.uint8)].tobytes().decode("utf-16-le")
+    return spelled.split(chr(alphabet[ord("\n")]))[:-1]
+
+
+def _packed(rows: Iterable[Iterable[int]]) -> pa.Array:
+    """Each row of ids as the bytes of its 32-bit integers, which Arrow gathers fastest."""
+    ids, bounds = array("i"), array("q", [0])
+    for row in rows:
+        ids.extend(row)
+        bounds.append(len(ids))
+    buffers = [None, pa.py_buffer(4 * np.asarray(bounds)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)

@@ -63,10 +63,10 @@ def dense_ids(values: pa.Array | np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into pieces of about ``SLICE_BYTES`` of ``text``."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows into pieces of about ``size`` bytes of ``text``."""
     for batch in batches:
-        for start, end in _slice_bounds(batch["text"]):
+        for start, end in _slice_bounds(batch["text"], size):
             yield batch.slice(start, end - start)
 
 
@@ -76,14 +76,14 @@ def score_texts(score: Callable[[pa.Array], np.ndarray], text: Column) -> Column
     @F.arrow_udf("double")
     def scores(texts: pa.Array) -> pa.Array:
         result = np.empty(len(texts))
-        for start, end in _slice_bounds(texts):
+        for start, end in _slice_bounds(texts, SLICE_BYTES):
             result[start:end] = score(texts[start:end])
         return pa.array(result)
 
     return scores(text)
 
 
-def _slice_bounds(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def _slice_bounds(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // size, prepend=-1)).tolist()
     return zip(starts, [*starts[1:], len(texts)])

@@ -6,11 +6,11 @@ before it. Row groups and pages are kept small and indexed, so a reader that wan
 skips the other pages, and one that wants only ids and lengths never touches the token column.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ ENCODINGS = {
     "delta": {"parquet.enable.dictionary#ids.list.element": "false"},
 }
 
+# Text that is encoded at once. The more it is, the fewer of its words are distinct.
+_ENCODED_BYTES = 12 << 20
+# No file is made smaller than asked for by more than this factor.
+_MAX_FAN_OUT = 32
+
 _TOKENS_SCHEMA = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 _MANIFEST_SCHEMA = "part int, first_id long, last_id long, documents long, tokens long, start long"
 
@@ -36,6 +41,7 @@ def write_tokens(
     tokenizer_path: str,
     end_id: int,
     encoding: str = "dictionary",
+    text_bytes_per_file: int = 64 << 20,
     row_group_bytes: int = 16 << 20,
     page_bytes: int = 256 << 10,
 ) -> None:
@@ -43,7 +49,8 @@ def write_tokens(
 
     ``tokenizer_path`` names a file of the ``tokenizers`` library, which only the submitting machine
     needs. A null or empty text is the end id alone. Null ids come first, and rows with equal ids
-    are ordered by a hash of their text. There is a file for each shuffle partition.
+    are ordered by a hash of their text. A small corpus gets smaller files, to use all cores.
+    No text is truncated, other columns are ignored, and no rows give an empty token folder.
     """
     if encoding not in ENCODINGS:
         raise ValueError(f"Unknown encoding {encoding!r}; choose one of {', '.join(ENCODINGS)}")
@@ -52,8 +59,8 @@ def write_tokens(
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, written = Encoder(definition, end_id), 0
-        for batch in slices(batches):
-            ids, lengths = encoder.encode(batch["text"].fill_null("").to_pylist())
+        for batch in slices(batches, _ENCODED_BYTES):
+            ids, lengths = encoder.encode(batch["text"])
             offsets = offsets_of(lengths)
             yield pa.record_batch(
                 {
@@ -66,11 +73,15 @@ def write_tokens(
             )
             written += len(ids)
 
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    full_files = text_bytes / text_bytes_per_file
+    cores = spark.sparkContext.defaultParallelism
+    n_files = math.ceil(max(full_files, min(cores, _MAX_FAN_OUT * full_files)))
     # Texts are sorted rather than tokens, since choosing the ranges computes its input twice.
     order = ["doc_id", F.xxhash64("text")]
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange(*order)
+        .repartitionByRange(n_files, *order)
         .sortWithinPartitions(*order)
         .withColumn("part", F.spark_partition_id())
     )
