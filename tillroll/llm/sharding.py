@@ -2,7 +2,7 @@
 
 A record's slot is a hash and never changes. What changes is a small map from slots to shards, kept
 in numbered versions: when the corpus drifts or the number of shards changes, a few slots are moved
-and all other records stay where they are. Only one total per slot reaches the Spark driver.
+and all other records stay where they are. Only totals per slot are ever collected.
 """
 
 import heapq
