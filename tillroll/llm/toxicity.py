@@ -27,6 +27,8 @@ NGRAM_LENGTHS = (4, 5, 6)
 
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
+# Text whose n-grams are counted at once. Unlike in scoring, all of them have to be sorted.
+_COUNTED_BYTES = 1 << 16
 # An odd multiplier, 2**32 over the golden ratio, which spreads a hash into its high bits.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -95,7 +97,7 @@ def _ngram_evidence(examples: DataFrame, n_clean: int, n_toxic: int) -> DataFram
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, _BUCKETS), np.int32)
-        for batch in slices(batches):
+        for batch in slices(batches, _COUNTED_BYTES):
             owner, bucket = _present_ngrams(batch["text"])
             cells = batch["label"].to_numpy()[owner] * _BUCKETS + bucket
             np.add.at(seen.reshape(-1), cells, np.int32(1))
@@ -111,7 +113,10 @@ def _ngram_evidence(examples: DataFrame, n_clean: int, n_toxic: int) -> DataFram
         total * (toxic * n_clean - clean * n_toxic) ** 2,
         (clean + toxic) * (total - clean - toxic) * n_clean * n_toxic,
     )
-    return counts.groupBy("bucket").agg(ratio.alias("ratio"), evidence.alias("evidence"))
+    # Each task has combined its counts already, so a second table of them before the shuffle would
+    # only take memory.
+    buckets = counts.repartition("bucket").groupBy("bucket")
+    return buckets.agg(ratio.alias("ratio"), evidence.alias("evidence"))
 
 
 def _scaled_features(examples: DataFrame, buckets: np.ndarray, scale: np.ndarray) -> DataFrame:
