@@ -101,6 +101,23 @@ def test_classifier_sorts_unseen_texts(spark):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
+def test_a_line_said_twice_is_not_spam(spark):
+    def spam(seed):
+        return "\n".join([" ".join(words_of(prose(seed, 12)))] * (8 + seed % 20))
+
+    def with_refrain(seed):
+        refrain = " ".join(words_of(prose(seed, 12)))
+        return "\n".join([refrain, prose(seed + 1, 30), refrain])
+
+    rows = [(n, spam(n) if n % 4 == 0 else prose(n, 20 + n)) for n in range(200)]
+    marks = table(spark, [(n, int(n % 4 > 0)) for n in range(200)], doc_id="int64", quality="int32")
+    model = fit_quality_model(documents(spark, rows), marks)
+
+    unseen = [(n, spam(n) if n % 2 else with_refrain(n)) for n in range(300, 340)]
+    kept = keep_good_documents(documents(spark, unseen), model)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(300, 340, 2)])
+
+
 @pytest.mark.parametrize("marks, expected", [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_the_score_is_the_prior(spark, marks, expected):
     docs = documents(spark, [(n, prose(n)) for n, _ in marks])

@@ -37,6 +37,10 @@ FEATURES = (
 # Ratios are taken as if each text had this many more ordinary words, which calms short texts.
 _PRIOR_WORDS = 10
 _ORDINARY_WORD_LENGTH = 5
+# Repetition comes in whole lines, and one line said twice can be most of a short text. Its shares
+# are therefore taken as if each text had a further page without any.
+_PAGE_LINES = 20
+_PAGE_WORDS = 200
 
 
 def document_statistics(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -76,8 +80,8 @@ def transform(counts: Mapping[str, np.ndarray]) -> np.ndarray:
         "symbols": np.sqrt(counts["n_symbols"] / chars),
         "punctuation": counts["n_punctuation"] / chars,
         "capitals": counts["n_capital_words"] / words,
-        "repetition": counts["n_repeat_words"] / words,
-        "duplicate_lines": counts["n_dup_lines"] / (counts["n_lines"] + 1),
+        "repetition": counts["n_repeat_words"] / (counts["n_words"] + _PAGE_WORDS),
+        "duplicate_lines": counts["n_dup_lines"] / (counts["n_lines"] + _PAGE_LINES),
         "diversity": np.log(counts["n_distinct_words"] + _PRIOR_WORDS) / np.log(words),
     }
     return np.column_stack([features[name] for name in FEATURES])
