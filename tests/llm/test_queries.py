@@ -9,12 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, odd_rows, words_of
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import plain_fingerprint
 from tests.llm.test_substrings import plain_removal
-from tillroll.llm import queries
+from tillroll.llm import queries, queries_sql
 from tillroll.storage import stage
 
 
@@ -56,7 +56,9 @@ def test_fingerprints(spark, sf_dir, rows):
 
 def test_repeated_substrings(spark, sf_dir, rows):
     expected = [(*counts, sha256(kept)) for *counts, kept in plain_removal(rows, 35)]
-    assert_rows(queries.repeated_substrings(spark, sf_dir), expected)
+    found = queries.repeated_substrings(spark, sf_dir)
+    assert_rows(found, expected)
+    assert_matches_sql(found, queries_sql.WORDS_OUTSIDE_REPEATS, sf_dir)
 
 
 def test_source_mix(spark, sf_dir, rows):
