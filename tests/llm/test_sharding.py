@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose
-from tillroll.llm.sharding import load_slot_map, rebalance, shard_documents, write_shards
+from tillroll.llm.sharding import _Lanes, load_slot_map, rebalance, shard_documents, write_shards
 
 
 def assert_gapless(found):
@@ -62,3 +62,19 @@ def test_every_row_is_written_once(spark, tmp_path, rows):
     found = spark.read.schema(sharded.schema).parquet(str(tmp_path / "shards")).collect()
     assert_rows([row[:4] for row in found], rows)
     assert_gapless(found)
+
+
+def test_positions_stay_gapless_when_slots_are_cut_by_bytes(spark, tmp_path):
+    docs = documents(spark, [(n, f"text {n} " * 20) for n in range(400)] + odd_rows())
+    found = shard_documents(docs, 3, str(tmp_path), n_slots=8, lane_bytes=1).collect()
+    assert len(found) == docs.count()
+    for shard in range(3):
+        positions = sorted(row.position for row in found if row.shard == shard)
+        assert positions == list(range(len(positions)))
+
+
+def test_lanes_of_a_hundred_terabytes_are_small_and_bounded_in_number():
+    slot_bytes = [33 * 10**12] + [67 * 10**12 // 4095] * 4095
+    lanes = _Lanes([size // 2000 for size in slot_bytes], slot_bytes, 256 << 20)
+    assert max(size / count for size, count in zip(slot_bytes, lanes.counts)) < 400e6
+    assert sum(lanes.counts) < 275_000

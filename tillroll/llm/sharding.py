@@ -2,7 +2,7 @@
 
 A record's slot is a hash and never changes. What changes is a small map from slots to shards, kept
 in numbered versions: when the corpus drifts or the number of shards changes, a few slots are moved
-and all other records stay where they are. Only totals per slot are ever collected.
+and all other records stay where they are. Only a bounded number of totals is ever collected.
 """
 
 import heapq
@@ -18,7 +18,11 @@ from tillroll.llm.corpus import literal
 from tillroll.storage import child, matching_paths, stage
 
 N_SLOTS = 4096
+# Text that is sorted together to number its rows.
+LANE_BYTES = 256 << 20
 
+# Lanes that a corpus gets for its size. Beyond 64 TiB they grow longer, not more numerous.
+_MAX_SIZED_LANES = 1 << 18
 _MAP_SCHEMA = "version int, n_shards int, shard_of_slot array<int>, spread_texts array<long>"
 
 
@@ -57,15 +61,22 @@ def load_slot_map(spark: SparkSession, folder: str, version: int | None = None)
 
 
 def shard_documents(
-    docs: DataFrame, n_shards: int, map_folder: str, n_slots: int = N_SLOTS, tolerance: float = 0.01
+    docs: DataFrame,
+    n_shards: int,
+    map_folder: str,
+    n_slots: int = N_SLOTS,
+    tolerance: float = 0.01,
+    lane_bytes: int = LANE_BYTES,
 ) -> DataFrame:
     """Add to each row its ``shard`` and its ``position`` there, which is gapless from 0.
 
     The latest map in ``map_folder`` is edited until shards differ by at most ``tolerance`` of their
     mean bytes or no move helps, and saved as a new version if that changed it. ``n_slots`` applies
-    to the first version only. Rows that are equal in id and text get consecutive positions in one
-    shard. Null ids and texts hash like any other value, and a text longer than a shard's share
-    stays whole. Existing columns stay, except those two. No rows give no rows and an even map.
+    to the first version only. Rows are numbered in parallel, in lanes of about ``lane_bytes``.
+
+    Rows that are equal in id and text get consecutive positions in one shard. Null ids and texts
+    hash like any other value, and a text longer than a shard's share stays whole. Existing columns
+    stay, except those two. No rows give no rows and an even map.
     """
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"The number of shards must be between 1 and {n_slots}: {n_shards}")
@@ -88,7 +99,7 @@ def shard_documents(
         latest = max((int(path.rpartition("v")[2]) for path in started), default=0)
         replace(edited, version=latest + 1).save(spark, map_folder)
 
-    lanes = _Lanes(slot_rows)
+    lanes = _Lanes(slot_rows, slot_bytes, lane_bytes)
     lane_of_record = lanes.lane(slot_of_record, records["doc_id"], records["text_hash"])
     _, lane_rows = _totals(records, lane_of_record, sum(lanes.counts))
     slot = edited.slot(docs["doc_id"], text_hash)
@@ -141,14 +152,19 @@ def rebalance(
 
 
 class _Lanes:
-    """Cuts slots into lanes of about the mean slot's rows, so that no window sorts a hot slot.
+    """Cuts slots into lanes, so that no window sorts a hot slot or a slot of a huge corpus.
 
-    There are at most twice as many lanes as slots.
+    A lane has about the mean slot's rows and ``lane_bytes`` at most. There are no more lanes than
+    twice the slots plus ``_MAX_SIZED_LANES``.
     """
 
-    def __init__(self, slot_rows: Sequence[int]):
-        mean = max(1.0, sum(slot_rows) / len(slot_rows))
-        self.counts = [max(1, math.floor(rows / mean)) for rows in slot_rows]
+    def __init__(self, slot_rows: Sequence[int], slot_bytes: Sequence[int], lane_bytes: int):
+        most_rows = max(1.0, sum(slot_rows) / len(slot_rows))
+        most_bytes = max(1.0, lane_bytes, sum(slot_bytes) / _MAX_SIZED_LANES)
+        self.counts = [
+            max(1, math.floor(rows / most_rows), math.ceil(size / most_bytes))
+            for rows, size in zip(slot_rows, slot_bytes)
+        ]
 
     def lane(self, slot: Column, doc_id: Column, text_hash: Column) -> Column:
         within = F.pmod(_record_hash(doc_id, text_hash), _lookup(self.counts, slot))
