@@ -1,8 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes ratios.
 
-This follows Wang and Manning (2012). A feature says whether a text has a hashed n-gram anywhere,
-so a few insults weigh as much in a long text as in a short one. Its value is the logarithm of how
-much more often toxic texts have that n-gram than others.
+This follows Wang and Manning (2012). A hashed n-gram that a text has n times counts log2(1 + n), so
+a few insults weigh as much in a long text as in a short one, and no single text decides the model.
+That count is scaled by the logarithm of how much more common the n-gram is in toxic texts. Only
+n-grams that are more common there are used, so the model learns nothing of what looks harmless.
 """
 
 import math
@@ -29,6 +30,8 @@ _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 # Text whose n-grams are counted at once. Unlike in scoring, all of them have to be sorted.
 _COUNTED_BYTES = 1 << 16
+# Damped counts are summed as whole multiples of this, so that their order does not matter.
+_COUNT_UNIT = 1 / 16
 # An odd multiplier, 2**32 over the golden ratio, which spreads a hash into its high bits.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
@@ -50,8 +53,8 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The scores of some texts, inside a task."""
-        owner, feature = _present_features(texts, self.buckets)
-        log_odds = self.bias + np.bincount(owner, self.weights[feature], len(texts))
+        owner, feature, counts = _feature_counts(texts, self.buckets)
+        log_odds = self.bias + np.bincount(owner, counts * self.weights[feature], len(texts))
         return np.exp(-np.logaddexp(0, -log_odds))
 
 
@@ -61,12 +64,12 @@ def fit_toxicity_model(
     label: str = "toxic",
     max_examples: int = 50_000,
     max_features: int = 20_000,
-    min_evidence: float = 20.0,
-    penalty: float = 3.0,
+    min_evidence: float = 30.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Fit on the distinct texts behind at most ``max_examples`` of the labels (1: toxic, 0: not).
 
-    The model keeps the ``max_features`` n-grams that depend most on the label, by a chi-squared
+    The model keeps the ``max_features`` n-grams that point most to toxicity, by a chi-squared
     statistic of ``min_evidence`` or more. ``penalty`` weighs the squared coefficients against the
     summed loss. Null labels are ignored. Without both classes or any such n-gram, every text gets
     the smoothed share of toxic examples, which is below the threshold if there are none.
@@ -76,10 +79,8 @@ def fit_toxicity_model(
     n_clean, n_toxic = sizes.get(0, 0), sizes.get(1, 0)
     ratios = []
     if n_clean and n_toxic:
-        evidence = _ngram_evidence(examples, n_clean, n_toxic)
-        strongest = evidence.where(F.col("evidence") >= min_evidence).orderBy(
-            F.desc("evidence"), "bucket"
-        )
+        evidence = _ngram_evidence(examples).where(F.col("evidence") >= min_evidence)
+        strongest = evidence.where("ratio > 0").orderBy(F.desc("evidence"), "bucket")
         ratios = sorted(strongest.limit(max_features).select("bucket", "ratio").collect())
     if not ratios:
         return ToxicityModel(np.empty(0, int), np.empty(0), math.log((n_toxic + 1) / (n_clean + 2)))
@@ -92,44 +93,43 @@ def fit_toxicity_model(
     return ToxicityModel(buckets, scale * fitted.coefficients.toArray(), fitted.intercept)
 
 
-def _ngram_evidence(examples: DataFrame, n_clean: int, n_toxic: int) -> DataFrame:
+def _ngram_evidence(examples: DataFrame) -> DataFrame:
     """Each ``bucket`` with its log-count ``ratio`` and chi-squared ``evidence``."""
 
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, _BUCKETS), np.int32)
         for batch in slices(batches, _COUNTED_BYTES):
-            owner, bucket = _present_ngrams(batch["text"])
+            owner, bucket, counts = _ngram_counts(batch["text"])
             cells = batch["label"].to_numpy()[owner] * _BUCKETS + bucket
-            np.add.at(seen.reshape(-1), cells, np.int32(1))
+            np.add.at(seen.reshape(-1), cells, np.rint(counts / _COUNT_UNIT).astype(np.int32))
         used = np.flatnonzero(seen.any(axis=0))
         yield pa.record_batch({"bucket": used, "clean": seen[0, used], "toxic": seen[1, used]})
 
-    counts = examples.mapInArrow(count_texts, "bucket long, clean int, toxic int")
-    clean, toxic = F.sum("clean").cast("double"), F.sum("toxic").cast("double")
-    total = n_clean + n_toxic
-    # Two imagined texts, divided like the classes, pull a rare n-gram's ratio towards zero.
-    ratio = F.log((toxic / n_toxic + 2 / total) / (clean / n_clean + 2 / total))
-    evidence = F.try_divide(
-        total * (toxic * n_clean - clean * n_toxic) ** 2,
-        (clean + toxic) * (total - clean - toxic) * n_clean * n_toxic,
-    )
+    partial = examples.mapInArrow(count_texts, "bucket long, clean int, toxic int")
+    sums = [(F.sum(name) * _COUNT_UNIT).alias(name) for name in ("clean", "toxic")]
     # Each task has combined its counts already, so a second table of them before the shuffle would
     # only take memory.
-    buckets = counts.repartition("bucket").groupBy("bucket")
-    return buckets.agg(ratio.alias("ratio"), evidence.alias("evidence"))
+    totals = stage(partial.repartition("bucket").groupBy("bucket").agg(*sums))
+    clean, toxic = F.col("clean"), F.col("toxic")
+    share = totals.agg((F.sum(toxic) + 1) / (F.sum(clean + toxic) + 2)).first()[0] or 0.5
+    # Two imagined sightings, divided like the classes, pull a rare n-gram's ratio towards zero.
+    ratio = F.log((toxic / share + 2) / (clean / (1 - share) + 2))
+    expected = (clean + toxic) * share
+    evidence = (toxic - expected) ** 2 / (expected * (1 - share))
+    return totals.select("bucket", ratio.alias("ratio"), evidence.alias("evidence"))
 
 
 def _scaled_features(examples: DataFrame, buckets: np.ndarray, scale: np.ndarray) -> DataFrame:
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            owner, feature = _present_features(batch["text"], buckets)
+            owner, feature, counts = _feature_counts(batch["text"], buckets)
             offsets = offsets_of(np.bincount(owner, minlength=len(batch)))
             # The fields in which Spark stores a sparse vector.
             fields = {
                 "type": np.zeros(len(batch), np.int8),
                 "size": np.full(len(batch), len(buckets), np.int32),
                 "indices": pa.ListArray.from_arrays(offsets, feature.astype(np.int32)),
-                "values": pa.ListArray.from_arrays(offsets, scale[feature]),
+                "values": pa.ListArray.from_arrays(offsets, counts * scale[feature]),
             }
             vectors = pa.record_batch(fields).to_struct_array()
             yield pa.record_batch({"label": batch["label"], "features": vectors})
@@ -138,18 +138,16 @@ def _scaled_features(examples: DataFrame, buckets: np.ndarray, scale: np.ndarray
     return examples.mapInArrow(vectorize, schema)
 
 
-def _present_features(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a text's number and the position in ``buckets`` of an n-gram that it has."""
+def _feature_counts(texts: pa.Array, buckets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like ``_ngram_counts``, for ``buckets`` only and with each one's position among them."""
     wanted = np.zeros(_BUCKETS, bool)
     wanted[buckets] = True
-    owner, bucket = _present_ngrams(texts, wanted)
-    return owner, np.searchsorted(buckets, bucket)
+    owner, bucket, counts = _ngram_counts(texts, wanted)
+    return owner, np.searchsorted(buckets, bucket), counts
 
 
-def _present_ngrams(
-    texts: pa.Array, wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct, sorted pairs of a text's number and the bucket of one of its n-grams.
+def _ngram_counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sorted triples of a text's number, the bucket of one of its n-grams and its damped count.
 
     Texts are lower-cased and padded, and ASCII characters other than letters and digits read as
     spaces, so that a word looks the same wherever it stands.
@@ -168,6 +166,5 @@ def _present_ngrams(
             at = np.arange(len(bucket)) if wanted is None else np.flatnonzero(wanted[bucket])
             at = at[owner[at] == owner[at + length - 1]]
             pairs.append(owner[at].astype(np.int64) << _BUCKET_BITS | bucket[at])
-    ordered = np.sort(np.concatenate(pairs))
-    distinct = ordered[np.diff(ordered, prepend=-1) > 0]
-    return distinct >> _BUCKET_BITS, distinct & (_BUCKETS - 1)
+    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    return distinct >> _BUCKET_BITS, distinct & (_BUCKETS - 1), np.log2(1 + counts)
