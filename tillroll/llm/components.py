@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import sized
+from tillroll.llm.skew import join_skewed
 from tillroll.storage import stage
 
 
@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has the columns ``left`` and ``right``. Each pass merges every node into its first
     neighbour under a fresh random order, which shrinks even a chain by a constant factor (Bögeholz,
-    Brand and Todor, 2020). A hub is only ever aggregated or joined, both of which Spark can split.
+    Brand and Todor, 2020). A hub's links are combined before a shuffle and salted in a join.
     """
     edges = _distinct_edges(links)
     merges = []
@@ -21,19 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(4, left, left, left, right, right, left, right, right)")
         order = F.struct(F.xxhash64(F.lit(len(merges)), "neighbour"), "neighbour")
         first = F.min_by("neighbour", order).alias("leader")
-        merge = sized(stage(ends.toDF("node", "neighbour").groupBy("node").agg(first)))
+        merge = stage(ends.toDF("node", "neighbour").groupBy("node").agg(first))
         merges.append(merge)
         for end in ("left", "right"):
-            edges = edges.join(merge.toDF(end, "leader"), end).drop(end)
-            edges = edges.withColumnRenamed("leader", end)
+            edges = join_skewed(edges, merge.toDF(end, "leader"), [end], ["left", "right"])
+            edges = edges.drop(end).withColumnRenamed("leader", end)
         edges = _distinct_edges(edges)
 
-    leaders = merges[0] if merges else edges.toDF("node", "leader")
-    for merge in merges[1:]:
-        leaders = leaders.join(merge.toDF("leader", "next"), "leader", "left").select(
-            "node", F.coalesce("next", "leader").alias("leader")
-        )
-    return stage(leaders)
+    # Going back from the last pass, each join is only as large as the graph was at that pass.
+    leaders = merges.pop() if merges else edges.toDF("node", "leader")
+    for merge in reversed(merges):
+        joined = join_skewed(merge, leaders.toDF("leader", "final"), ["leader"], ["node"], "left")
+        leaders = stage(joined.select("node", F.coalesce("final", "leader").alias("leader")))
+    return leaders
 
 
 def spanning_links(links: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Identify documents, and bring decisions and labels back to them without moving their texts."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,6 +64,11 @@ def literal(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def lookup(values: Sequence[int], index: Column) -> Column:
+    """The entry of a constant list at each row's ``index``."""
+    return F.get(literal(values, "array<long>"), index)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files when it ends, not at some later collection.

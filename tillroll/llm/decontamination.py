@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import KEY, keyed, without
+from tillroll.llm.skew import join_skewed
 from tillroll.storage import stage
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
@@ -21,6 +22,9 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # up to a few million words; larger ones only let more seeds through to the join.
 FILTER_CELLS = 1 << 19
 
+# A seed with the words around it weighs about as much as this many narrow rows.
+_SEED_ROWS = 6
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -89,9 +93,8 @@ def find_overlaps(
     texts = keyed(docs).select(*KEY, _padded_words(rule, 0).alias("words"))
     passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
     doc_seeds = _seeds(texts, rule).join(F.broadcast(seed_filter), passes, "left_semi")
-    hits = doc_seeds.select(*KEY, "seed", "at", _surroundings(rule).alias("doc_words")).join(
-        item_seeds, "seed"
-    )
+    probes = doc_seeds.select(*KEY, "seed", "at", _surroundings(rule).alias("doc_words"))
+    hits = join_skewed(probes, item_seeds, ["seed"], [*KEY, "at"], row_weight=_SEED_ROWS)
     alignments = _verified(hits, rule).groupBy(
         *KEY, "item_id", (F.col("at") - F.col("item_at")).alias("shift")
     )

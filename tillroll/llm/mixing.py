@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.frames import join_on_keys
 from tillroll.llm.corpus import sized
+from tillroll.llm.skew import join_skewed
 from tillroll.llm.text import word_count
 from tillroll.storage import stage
 
@@ -44,7 +45,7 @@ class Mix:
         return joined.select(F.inline(F.array_repeat(F.struct(docs["*"]), copies.cast("int"))))
 
     def _with_copies(self, docs: DataFrame) -> tuple[DataFrame, Column]:
-        joined = docs.join(self.sources, docs["source"].eqNullSafe(self.sources["source"]))
+        joined = join_skewed(docs, self.sources, ["source"], ["doc_id", "text"])
         once_more = _draw(docs, self.seed) < self.sources["cutoff"]
         return joined, self.sources["epochs"] + once_more.cast("long")
 
@@ -84,7 +85,7 @@ def plan_mix(
     planned = targets.join(cutoffs, F.expr("source <=> cut_source"), "left").select(
         "source", "source_size", "target", "epochs", F.coalesce("cutoff", F.lit(0)).alias("cutoff")
     )
-    return Mix(sized(stage(planned)), seed)
+    return Mix(stage(planned), seed)
 
 
 def _draw(docs: DataFrame, seed: int) -> Column:

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.frames import broadcast_if_small, join_on_keys
-from tillroll.llm.corpus import sized
+from tillroll.frames import join_on_keys
 from tillroll.llm.gaussian import chi2_cdf, chi2_quantile, mean_and_covariance, moment_sums
+from tillroll.llm.skew import join_skewed
 from tillroll.llm.statistics import COUNTS, document_statistics
 from tillroll.storage import stage
 
@@ -70,16 +70,13 @@ def apply_quality_rules(
         )
     )
     vectors = stage(measured.select("lang", "source", "base_failed", *VECTOR).distinct())
-    groups = sized(stage(_peer_groups(vectors, min_peers)))
+    groups = stage(_peer_groups(vectors, min_peers))
+    passing = join_skewed(vectors.where(~F.col("base_failed")), groups, ["lang", "source"], VECTOR)
+    estimates = robust_estimates(passing.select("peers", *VECTOR), support, min_peers, max_steps)
 
-    def with_peers(rows: DataFrame) -> DataFrame:
-        return join_on_keys(rows, groups, ["lang", "source"])
-
-    passing = with_peers(vectors.where(~F.col("base_failed"))).select("peers", *VECTOR)
-    estimates = robust_estimates(passing, support, min_peers, max_steps)
-    scored = with_peers(measured).join(
-        broadcast_if_small(estimates, _ESTIMATE_ROWS * estimates.count()), "peers", "left"
-    )
+    by_document = ["doc_id", *VECTOR]
+    grouped = join_skewed(measured, groups, ["lang", "source"], by_document)
+    scored = join_skewed(grouped, estimates, ["peers"], by_document, "left", _ESTIMATE_ROWS)
     far = F.coalesce(_squared_distance() > chi2_quantile(confidence, _SIZE), F.lit(False))
     return scored.select(
         "doc_id",
@@ -104,11 +101,10 @@ def robust_estimates(
         return _next_estimate(bins, support, consistency)
 
     estimates = stage(_starting_points(vectors, min_peers))
-    weight = _ESTIMATE_ROWS * estimates.count()
     distance_bin = F.floor(_BINS_PER_LOG * F.log1p(_squared_distance())).alias("bin")
     for _ in range(max_steps):
         bins = (
-            vectors.join(broadcast_if_small(estimates, weight), "peers")
+            join_skewed(vectors, estimates, ["peers"], VECTOR, row_weight=_ESTIMATE_ROWS)
             .groupBy("peers", "start", "log_det", distance_bin)
             .agg(moment_sums(VECTOR).alias("moments"))
         )

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import literal
+from tillroll.llm.corpus import literal, lookup
 from tillroll.storage import child, matching_paths, stage
 
 N_SLOTS = 4096
@@ -105,8 +105,8 @@ def shard_documents(
     slot = edited.slot(docs["doc_id"], text_hash)
     lane = lanes.lane(slot, docs["doc_id"], text_hash)
     rank = F.row_number().over(Window.partitionBy(lane).orderBy(docs["doc_id"], text_hash))
-    first = _lookup(lanes.first_positions(lane_rows, edited), lane)
-    shard = _lookup(edited.shard_of_slot, slot).cast("int")
+    first = lookup(lanes.first_positions(lane_rows, edited), lane)
+    shard = lookup(edited.shard_of_slot, slot).cast("int")
     return docs.withColumns({"shard": shard, "position": first + rank - 1})
 
 
@@ -167,8 +167,8 @@ class _Lanes:
         ]
 
     def lane(self, slot: Column, doc_id: Column, text_hash: Column) -> Column:
-        within = F.pmod(_record_hash(doc_id, text_hash), _lookup(self.counts, slot))
-        return (_lookup([0, *accumulate(self.counts)], slot) + within).cast("int")
+        within = F.pmod(_record_hash(doc_id, text_hash), lookup(self.counts, slot))
+        return (lookup([0, *accumulate(self.counts)], slot) + within).cast("int")
 
     def first_positions(self, lane_rows: Sequence[int], slot_map: SlotMap) -> list[int]:
         filled, firsts = [0] * slot_map.n_shards, []
@@ -209,7 +209,3 @@ def _place(slots: list[int], weights: Sequence[int], members: list[set[int]]) ->
 
 def _record_hash(doc_id: Column, text_hash: Column) -> Column:
     return F.xxhash64(doc_id.cast("long"), text_hash)
-
-
-def _lookup(values: Sequence[int], index: Column) -> Column:
-    return F.get(literal(values, "array<long>"), index)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, spanning_links
 from tillroll.llm.corpus import KEY, KEY_SCHEMA, keyed, same_document, sized, without
+from tillroll.llm.skew import join_skewed
 from tillroll.llm.text import slices
 from tillroll.storage import stage
 
@@ -72,9 +73,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
         .select("fingerprint", "first", F.coalesce("leader", "fingerprint").alias("leader"))
     )
     firsts = stage(grouped.groupBy("leader").agg(F.min("first").alias("first")))
-    membership = stage(grouped.drop("first").join(sized(firsts), "leader").drop("leader"))
+    members = join_skewed(grouped.drop("first"), firsts, ["leader"], ["fingerprint"])
+    membership = stage(members.drop("leader"))
     first = F.coalesce("first", precedence)
-    return printed.join(sized(membership), "fingerprint", "left").select(
+    return join_skewed(printed, membership, ["fingerprint"], KEY, "left").select(
         *KEY,
         "fingerprint",
         first["doc_id"].alias("component_id"),

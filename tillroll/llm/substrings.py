@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.frames import broadcast_if_small
-from tillroll.llm.corpus import KEY, KEY_SCHEMA, keyed, same_document, shuffles_released, sized
+from tillroll.llm.corpus import KEY, KEY_SCHEMA, keyed, same_document, shuffles_released
 from tillroll.llm.fm_index import FMIndex
+from tillroll.llm.skew import join_skewed
 from tillroll.llm.text import Words, covered, dense_ids, offsets_of, slices
 from tillroll.storage import stage
 
@@ -75,8 +76,8 @@ def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     )
     sightings = runs.groupBy("anchor").agg(F.sum("seen").alias("seen"))
     recurring = stage(sightings.where("seen > 1").select("anchor"))
-    candidates = stage(runs.join(sized(recurring), "anchor", "left_semi").drop("seen"))
-    passages = _with_intervals(docs, candidates, "inner").mapInArrow(
+    candidates = join_skewed(runs, recurring, ["anchor"], [*KEY, "start"], "left_semi")
+    passages = _with_intervals(docs, stage(candidates.drop("seen")), "inner").mapInArrow(
         _extract, f"{KEY_SCHEMA}, offset long, anchor long, text string"
     )
     return passages.withColumns({"digest": _digest(), "copies": F.lit(1)})
@@ -90,13 +91,14 @@ def _repeats_within(passages: DataFrame, window: int, shard_passages: int) -> Da
     """
     distinct = _distinct(passages)
     sizes = distinct.groupBy("anchor").count()
-    crowded = sized(stage(sizes.where(F.col("count") > shard_passages).select("anchor")))
-    matches = _search(distinct.join(crowded, "anchor", "left_anti"), window, shard_passages)
+    crowded = stage(sizes.where(F.col("count") > shard_passages).select("anchor"))
     if not crowded.count():
-        return matches
+        return _search(distinct, window, shard_passages)
 
+    roomy = join_skewed(distinct, crowded, ["anchor"], ["text"], "left_anti")
+    matches = _search(roomy, window, shard_passages)
     windows = stage(
-        distinct.join(crowded, "anchor", "left_semi")
+        join_skewed(distinct, crowded, ["anchor"], ["text"], "left_semi")
         .select(_digest().alias("whole"), "copies", F.split("text", " ").alias("words"))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
         .withColumn("text", F.array_join(F.slice("words", F.col("offset") + 1, window), " "))
@@ -123,7 +125,7 @@ def _search(distinct: DataFrame, window: int, shard_passages: int) -> DataFrame:
 
 def _located(pieces: DataFrame, matches: DataFrame, *owner: str) -> DataFrame:
     """Move matches from the positions in a piece to those in everything that contains it."""
-    return pieces.join(sized(matches), "digest").selectExpr(
+    return join_skewed(pieces, matches, ["digest"], [*owner, "offset"]).selectExpr(
         *owner, "offset + start AS start", "offset + end AS end"
     )
 
