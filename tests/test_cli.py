@@ -25,13 +25,13 @@ def run(spark, tmp_path, capsys):
 def test_report(run, tmp_path):
     roles = "--revenue Net --date Day --segments Area".split()
     outcome = run("report", *roles, "--no-charts")
-    assert outcome["report"] == str(tmp_path / "out/sales_report")
+    assert outcome["report"] == str(tmp_path / "out/run-000001/sales_report")
     assert outcome["summary"]["period"] == "2025-01-02 to 2025-01-03"
     assert outcome["charts"] == []
     day_first = run("report", *roles, "--date-formats", "d/M/yy")
     assert day_first["summary"]["period"] == "2025-02-01 to 2025-03-01"
     charts = ["revenue_trend", "growth_rates", "segment_area"]
-    assert day_first["charts"] == [str(tmp_path / "out" / name) for name in charts]
+    assert day_first["charts"] == [str(tmp_path / "out/run-000002" / name) for name in charts]
 
 
 @pytest.mark.parametrize(
@@ -53,7 +53,7 @@ def test_other_jobs(run, arguments, outcome):
 def test_restate(spark, sf_dir, tmp_path, capsys):
     tables = [f"{sf_dir}/{name}.parquet" for name in ("sales_ledger", "ledger_corrections")]
     main(["restate", *tables, "--date", "Order Date", "-o", str(tmp_path)])
-    stored = spark.read.parquet(str(tmp_path / "ledger"))
+    stored = spark.read.parquet(str(tmp_path / "run-000001/ledger"))
     assert json.loads(capsys.readouterr().out)["transactions"] == stored.count() > 0
 
 

@@ -6,6 +6,7 @@ from tests.builders import at, uploads, workbook, write_files
 from tests.compare import assert_rows, rows_of
 from tillroll import ALL_SHEETS, Roles, ingest, load_folder, uploads_in_folder
 from tillroll.plans.folder_load import describe_contents
+from tillroll.plans.ingest import write_load
 
 
 def test_one_pass_fills_transactions_quarantine_and_log(spark, tmp_path):
@@ -39,7 +40,8 @@ def test_one_pass_fills_transactions_quarantine_and_log(spark, tmp_path):
 def test_a_folder_that_no_job_wrote_is_never_replaced(spark, tmp_path):
     inbox = write_files(tmp_path / "load", {"a.csv": "revenue\n1\n"})
     with pytest.raises(FileExistsError, match="Refusing to replace"):
-        ingest(uploads_in_folder(spark, inbox), str(tmp_path))
+        write_load(uploads_in_folder(spark, inbox), str(tmp_path), Roles())
+    assert ingest(uploads_in_folder(spark, inbox), str(tmp_path)).transactions.count() == 1
     assert (tmp_path / "load/a.csv").exists()
 
 

@@ -122,7 +122,7 @@ def test_amounts_are_never_altered_by_odd_records(spark, tmp_path, caplog, load,
     assert_rows(df, [(name, 1, 5), ("C", 3, None)])
     assert df.count() == 2 and df.selectExpr("sum(revenue)").first()[0] == 5
     assert "Left out 3 records" in caplog.text
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine")).collect()
+    quarantine = spark.read.parquet(str(tmp_path / "run-000001/quarantine")).collect()
     assert {row.record.strip() for row in quarantine} == {"B,2,1,204.50", "D,4,,9", "E,5,6,"}
 
 

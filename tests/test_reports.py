@@ -21,7 +21,8 @@ def saved_documents(output_dir: Path) -> list[dict]:
     def refuse(constant: str) -> None:
         raise AssertionError(f"{constant} is not JSON")
 
-    lines = [line for part in output_dir.glob("sales_report/*.json") for line in part.open("rb")]
+    run = max(output_dir.glob("run-*/_FINISHED")).parent
+    lines = [line for part in run.glob("sales_report/*.json") for line in part.open("rb")]
     return [json.loads(line, parse_constant=refuse) for line in lines]
 
 
@@ -57,12 +58,12 @@ def test_report_document(output_dir):
         "revenue_share_pct": 0.0,
     }
     charts = ["revenue_trend", "growth_rates", "top_products", "segment_home_region"]
-    assert report["charts"] == [str(output_dir / name) for name in charts]
+    assert report["charts"] == [str(output_dir / "run-000001" / name) for name in charts]
 
 
 def test_chart_tables(spark, output_dir):
     def chart(name: str, *columns: str) -> list[tuple]:
-        stored = spark.read.parquet(str(output_dir / name))
+        stored = spark.read.parquet(str(output_dir / "run-000001" / name))
         return rows_of(stored.select(*columns) if columns else stored.drop(*caption))
 
     caption = ("title", "x_axis", "y_axis")
@@ -112,8 +113,8 @@ def test_folder_with_own_column_names_and_no_charts(spark, tmp_path, caplog):
     assert report["top_products"][0]["item"] == "pan"
     assert "segment_area" in report and "segment_tier" not in report
     assert report["charts"] == []
-    visible = {path.name for path in tmp_path.glob("[!.]*")}
-    assert visible == {"in", "keep.txt", "load", "sales_report"}
+    assert {path.name for path in tmp_path.iterdir()} == {"in", "keep.txt", "run-000001"}
+    assert {path.name for path in tmp_path.glob("run-*/[!._]*")} == {"load", "sales_report"}
     assert saved.load.quarantine.count() == saved.load.rejected.count() == 1
     assert "Skipping segments that the input lacks: tier" in caplog.text
     assert "Skipped 1 of 3 uploads" in caplog.text

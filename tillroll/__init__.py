@@ -15,6 +15,7 @@ from tillroll.plans.per_file_reports import chart_each_upload, report_each_uploa
 from tillroll.plans.report_job import SavedReport, run_report
 from tillroll.plans.restatement import restate_ledger
 from tillroll.session import get_session
+from tillroll.sinks.runs import latest_run
 from tillroll.sources.folders import uploads_in_folder
 from tillroll.sources.layout import ALL_SHEETS
 from tillroll.sources.loader import load_csv, load_data
@@ -40,6 +41,7 @@ __all__ = [
     "growth_rates",
     "ingest",
     "kpis",
+    "latest_run",
     "load_csv",
     "load_data",
     "load_folder",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillroll.frames import run_concurrently
 from tillroll.operators.roles import Roles
 from tillroll.plans.ingest import USUAL_ROLES
+from tillroll.sinks.runs import new_run
 from tillroll.sinks.tables import write_table
 from tillroll.sources.audits import check_roles, header_mapping, record_problems, type_drift
 from tillroll.sources.fields import infer_types, record_cells
@@ -31,7 +32,7 @@ class Audit:
 def audit_uploads(
     uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES, not_dates: Collection[str] = ()
 ) -> Audit:
-    """Run every check over one parse of the uploads, replacing earlier findings."""
+    """Run every check over one parse of the uploads, as a new run below ``output_dir``."""
     records = stage(uploads.records())
     files = records.where(is_kind(Kind.FILE))
     findings = {
@@ -40,7 +41,8 @@ def audit_uploads(
         "problems": record_problems(records, roles),
         "column_types": infer_types(record_cells(records), FILE_KEY, not_dates),
     }
-    writes = [partial(write_table, table, output_dir, name) for name, table in findings.items()]
-    stored = dict(zip(findings, run_concurrently(uploads.spark, writes)))
-    drift = write_table(type_drift(stored["column_types"]), output_dir, "type_drift")
+    with new_run(uploads.spark, output_dir) as run:
+        writes = [partial(write_table, table, run, name) for name, table in findings.items()]
+        stored = dict(zip(findings, run_concurrently(uploads.spark, writes)))
+        drift = write_table(type_drift(stored["column_types"]), run, "type_drift")
     return Audit(**stored, type_drift=drift)

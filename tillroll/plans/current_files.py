@@ -19,7 +19,7 @@ from tillroll.frames import broadcast_if_small, columns
 from tillroll.functions.amounts import to_cents, total
 from tillroll.operators.roles import RoleColumns, Roles
 from tillroll.plans.ingest import USUAL_ROLES, transaction_schema, transactions_of
-from tillroll.sinks.batches import BATCH, commit, last_committed, partition_of, read_through
+from tillroll.sinks.batches import BATCH, commit, committed, next_batch, partition_of, read_batches
 from tillroll.sinks.tables import write_table
 from tillroll.sources.audits import verdict
 from tillroll.sources.layout import FILE_KEY, IDENTITY, IDENTITY_SCHEMA, Status, has_status
@@ -56,7 +56,7 @@ class CurrentFilesTable:
     def register(self) -> DataFrame:
         """Every upload seen so far, with its ``Status``."""
         schema = StructType.fromDDL(_REGISTER_SCHEMA)
-        return read_through(self._spark, self._register_path, schema, self._last_batch())
+        return read_batches(self._spark, self._register_path, schema, self._committed())
 
     def load(self, uploads: Uploads, batches: int = 1) -> int:
         """Load the uploads that are not in the register yet, and return how many those were.
@@ -66,7 +66,7 @@ class CurrentFilesTable:
         """
         if batches < 1:
             raise ValueError(f"There must be at least one batch, not {batches}")
-        if self._last_batch():
+        if self._committed():
             uploads = uploads.other_than(self.register)
         quantiles = F.percentile_approx("file_id", [n / batches for n in range(1, batches + 1)])
         new_uploads, range_ends = uploads.keys().agg(F.count("*"), quantiles).first()
@@ -81,7 +81,7 @@ class CurrentFilesTable:
         Returns the paths of those files below ``transactions``. No later reader needs them, so the
         table's owner may delete them. All other data files stay in use as they are.
         """
-        batch, (stored, obsolete) = self._last_batch() + 1, self._snapshot()
+        batch, (stored, obsolete) = self._next_batch(), self._snapshot()
         stale = stored.join(obsolete, list(FILE_KEY), "left_semi").select(_DATA_FILE).distinct()
         retired = write_table(stale, self._obsolete_path, partition_of(batch))
         theirs = stored.join(broadcast_if_small(retired, retired.count()), _DATA_FILE, "left_semi")
@@ -112,7 +112,7 @@ class CurrentFilesTable:
         return joined.select("file_path", "file_id", "versions", *or_zero)
 
     def _load_batch(self, uploads: Uploads) -> None:
-        batch, register = self._last_batch() + 1, self.register
+        batch, register = self._next_batch(), self.register
         seen = uploads.files().select(*IDENTITY, *verdict(uploads, self._roles))
         arrivals = write_table(seen, self._register_path, partition_of(batch))
         register = register.unionByName(arrivals.withColumn(BATCH, F.lit(batch)))
@@ -125,15 +125,18 @@ class CurrentFilesTable:
         write_table(new_rows, self._rows_path, partition_of(batch))
         commit(self._spark, self._register_path, batch)
 
-    def _last_batch(self) -> int:
-        return last_committed(self._spark, self._register_path)
+    def _committed(self) -> set[int]:
+        return committed(self._spark, self._register_path)
+
+    def _next_batch(self) -> int:
+        return next_batch(self._spark, self._register_path, self._obsolete_path, self._rows_path)
 
     def _snapshot(self) -> tuple[DataFrame, DataFrame]:
         """The rows of the data files in use, and all that is obsolete, as of the same commit."""
-        spark, last = self._spark, self._last_batch()
-        gone = read_through(spark, self._obsolete_path, StructType.fromDDL(_OBSOLETE_SCHEMA), last)
+        spark, done = self._spark, self._committed()
+        gone = read_batches(spark, self._obsolete_path, StructType.fromDDL(_OBSOLETE_SCHEMA), done)
         obsolete = broadcast_if_small(gone, gone.count())
-        rows = read_through(spark, self._rows_path, transaction_schema(self._roles), last)
+        rows = read_batches(spark, self._rows_path, transaction_schema(self._roles), done)
         located = rows.withColumn(_DATA_FILE, F.substring_index("_metadata.file_path", "/", -2))
         return located.join(obsolete, _DATA_FILE, "left_anti"), obsolete
 

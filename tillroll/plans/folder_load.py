@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.amounts import to_cents, total
 from tillroll.functions.headers import sounds_like_date
 from tillroll.operators.roles import RoleColumns, Roles
+from tillroll.sinks.runs import new_run
 from tillroll.sinks.tables import write_table
 from tillroll.sources.audits import verdict
 from tillroll.sources.fields import ColumnType, typed_fields
@@ -50,7 +51,7 @@ def load_folder(
     numbers: Collection[str] = ("quantity", "revenue"),
     not_dates: Collection[str] = (),
 ) -> FolderLoad:
-    """Load every readable upload, with or without revenue, replacing any earlier load.
+    """Load every readable upload, with or without revenue, as a new run below ``output_dir``.
 
     Types follow from names, so that one odd file cannot change the table's schema: ``numbers`` are
     doubles, names that sound like dates and are not among ``not_dates`` are timestamps, and the
@@ -69,8 +70,9 @@ def load_folder(
     types = {name: type_of(name) for name in _names_by_frequency(files)}
     keep = [F.col(name).alias(f"_{name}") for name in (*_SHEET_KEY, "file_path", "record_no")]
     rows = typed_fields(parsed.where(is_kind(Kind.DATA)), types, keep)
-    records = write_table(rows, output_dir, "records")
-    return FolderLoad(records, write_table(_log(uploads, files, records), output_dir, "load_log"))
+    with new_run(uploads.spark, output_dir) as run:
+        records = write_table(rows, run, "records")
+        return FolderLoad(records, write_table(_log(uploads, files, records), run, "load_log"))
 
 
 def describe_contents(load: FolderLoad, roles: Roles = Roles()) -> DataFrame:

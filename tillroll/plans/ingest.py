@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from tillroll.frames import columns
 from tillroll.operators.roles import Roles
-from tillroll.sinks.batches import commit, last_committed, partition_of, read_through
+from tillroll.sinks.batches import commit, committed, next_batch, partition_of, read_batches
+from tillroll.sinks.runs import new_run
 from tillroll.sinks.tables import write_table
 from tillroll.sources.audits import verdict
 from tillroll.sources.fields import ColumnType, typed_fields
@@ -51,7 +52,7 @@ _SPARK_TYPES = {
 
 @dataclass(frozen=True)
 class Load:
-    """Reads the tables that ``ingest``, ``ingest_new`` or a stream wrote below ``output_dir``."""
+    """Reads the tables of a run of ``ingest``, or those that ``ingest_new`` or a stream fills."""
 
     spark: SparkSession
     output_dir: str
@@ -86,22 +87,28 @@ class Load:
 
     def _table(self, name: str) -> DataFrame:
         fields = [*transaction_schema(self.roles), *T.StructType.fromDDL(_DETAIL_SCHEMA)]
-        if matching_paths(self.spark, child(self.path, partition_of(1))):
-            last = last_committed(self.spark, self.path)
-            stored = read_through(self.spark, self.path, T.StructType(fields), last)
+        if next_batch(self.spark, self.path) > 1:
+            batches = committed(self.spark, self.path)
+            stored = read_batches(self.spark, self.path, T.StructType(fields), batches)
         else:
             stored = self.spark.read.schema(T.StructType(fields)).parquet(self.path)
         return stored.where(F.col(TABLE) == name)
 
 
 def ingest(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> Load:
-    """Load every upload that has the revenue column, replacing any earlier load.
+    """Load every upload that has the revenue column, as a new run below ``output_dir``.
 
     Columns are matched by normalized name and are null where a file lacks them. Repeated records
     and re-uploads all stay. No bad file or record stops the job.
     """
-    write_table(tag_rows(uploads, roles), output_dir, LOAD_FOLDER, partition_by=TABLE)
-    return Load(uploads.spark, output_dir, roles)
+    with new_run(uploads.spark, output_dir) as run:
+        return write_load(uploads, run, roles)
+
+
+def write_load(uploads: Uploads, folder: str, roles: Roles) -> Load:
+    """Do what ``ingest`` does, as one step of the run in ``folder``."""
+    write_table(tag_rows(uploads, roles), folder, LOAD_FOLDER, partition_by=TABLE)
+    return Load(uploads.spark, folder, roles)
 
 
 def ingest_new(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> int:
@@ -112,11 +119,11 @@ def ingest_new(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) ->
     spark, load = uploads.spark, Load(uploads.spark, output_dir, roles)
     if matching_paths(spark, child(load.path, f"{TABLE}=*")):
         raise FileExistsError(f"Refusing to append to {load.path}, which another job wrote")
-    batch = last_committed(spark, load.path) + 1
-    if batch > 1:
+    batch, is_first = next_batch(spark, load.path), not committed(spark, load.path)
+    if not is_first:
         uploads = uploads.other_than(load.uploads)
     new_uploads = uploads.keys().count()
-    if new_uploads or batch == 1:
+    if new_uploads or is_first:
         write_table(tag_rows(uploads, roles), load.path, partition_of(batch), partition_by=TABLE)
         commit(spark, load.path, batch)
     return new_uploads

@@ -18,8 +18,9 @@ from tillroll.operators.ranking import POSITION
 from tillroll.operators.report import report_documents
 from tillroll.operators.roles import Roles
 from tillroll.operators.trends import months_apart
-from tillroll.plans.ingest import USUAL_ROLES, Load, ingest
+from tillroll.plans.ingest import USUAL_ROLES, Load, write_load
 from tillroll.sinks.reports import write_report
+from tillroll.sinks.runs import new_run
 from tillroll.sinks.tables import write_table
 from tillroll.sources.layout import FILE_KEY, has_column
 from tillroll.sources.uploads import Uploads
@@ -62,37 +63,39 @@ def report_each_upload(
     """Report on each upload that has the revenue column, even if it has no rows.
 
     An upload without products or dates gets empty lists, and one without a segment column gets no
-    key for it. All output is replaced, so a rerun leaves exactly one report per upload.
+    key for it. Each run below ``output_dir`` has exactly one report per upload.
     """
-    load = ingest(uploads, output_dir, roles.normalized())
-    metrics, accepted = _metrics_per_upload(load), load.accepted
-    # Both outputs show the best sellers, so they are ranked once.
-    ranked = {TOP_PRODUCTS: checkpoint(metrics.sections[TOP_PRODUCTS])}
-    metrics = replace(metrics, sections={**metrics.sections, **ranked})
-    writes = [
-        lambda: write_report(_documents(metrics, accepted), output_dir, omit_null_sections=True),
-        lambda: write_table(_index(metrics), output_dir, "report_index"),
-    ]
-    return FileReports(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
+    with new_run(uploads.spark, output_dir) as run:
+        load = write_load(uploads, run, roles.normalized())
+        metrics, accepted = _metrics_per_upload(load), load.accepted
+        # Both outputs show the best sellers, so they are ranked once.
+        ranked = {TOP_PRODUCTS: checkpoint(metrics.sections[TOP_PRODUCTS])}
+        metrics = replace(metrics, sections={**metrics.sections, **ranked})
+        writes = [
+            lambda: write_report(_documents(metrics, accepted), run, omit_null_sections=True),
+            lambda: write_table(_index(metrics), run, "report_index"),
+        ]
+        return FileReports(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
 
 
 def chart_each_upload(uploads: Uploads, output_dir: str, roles: Roles = USUAL_ROLES) -> FileCharts:
-    """Export the charts of each upload that has the revenue column, replacing earlier ones.
+    """Export the charts of each upload that has the revenue column, as a new run.
 
     An upload gets only the charts for which it has the date, product or segment column.
     """
-    load = ingest(uploads, output_dir, roles.normalized())
-    points = chart_points(_metrics_per_upload(load))
-    needs = required_columns(load.roles)
-    names = [F.when(has_column(name), chart) for chart, name in needs.items()]
-    index = load.accepted.select(
-        *FILE_KEY, "file_path", F.array_compact(F.array(*names)).alias("charts")
-    )
-    writes = [
-        lambda: write_table(points, output_dir, "chart_points", partition_by="chart"),
-        lambda: write_table(index, output_dir, "chart_index"),
-    ]
-    return FileCharts(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
+    with new_run(uploads.spark, output_dir) as run:
+        load = write_load(uploads, run, roles.normalized())
+        points = chart_points(_metrics_per_upload(load))
+        needs = required_columns(load.roles)
+        names = [F.when(has_column(name), chart) for chart, name in needs.items()]
+        index = load.accepted.select(
+            *FILE_KEY, "file_path", F.array_compact(F.array(*names)).alias("charts")
+        )
+        writes = [
+            lambda: write_table(points, run, "chart_points", partition_by="chart"),
+            lambda: write_table(index, run, "chart_index"),
+        ]
+        return FileCharts(*run_concurrently(uploads.spark, writes), skipped=load.rejected)
 
 
 def _metrics_per_upload(load: Load) -> Metrics:

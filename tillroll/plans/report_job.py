@@ -11,12 +11,13 @@ from tillroll.frames import union_all
 from tillroll.functions.headers import normalize_name
 from tillroll.operators.charts import chart_tables
 from tillroll.operators.cleaning import clear_null_tokens, coerce_dates, normalize_headers
-from tillroll.operators.metrics import compute_metrics, segment_section
+from tillroll.operators.metrics import Metrics, compute_metrics, segment_section
 from tillroll.operators.ranking import POSITION
 from tillroll.operators.report import RANK, report_documents, report_records, table_records
 from tillroll.operators.roles import Roles
-from tillroll.plans.ingest import Load, ingest
+from tillroll.plans.ingest import Load, write_load
 from tillroll.sinks.reports import REPORT_FOLDER, write_report
+from tillroll.sinks.runs import new_run
 from tillroll.sinks.tables import export_charts, write_table
 from tillroll.sources.layout import Status, has_column, has_status
 from tillroll.sources.loader import open_source
@@ -70,7 +71,7 @@ def run_report(
     exported_text: bool = False,
     allow_empty: bool = False,
 ) -> SavedReport:
-    """Report on transactions and save the result below ``output_dir``, replacing an earlier report.
+    """Report on transactions and save the result as the new ``latest_run`` below ``output_dir``.
 
     Headers and role names are normalized alike, and the date column is converted whatever its
     name. Uploads that cannot be used are logged and skipped, as are missing segments.
@@ -92,24 +93,30 @@ def run_report(
     if not isinstance(source, (Uploads, DataFrame)):
         require_outside(spark, output_dir, source)
         source = open_source(spark, source, sheet)
-    if isinstance(source, Uploads):
-        load = ingest(source, output_dir, roles)
-        transactions = _columns_that_were_sent(load, allow_empty)
-    else:
-        load, transactions = None, _cleaned(source, roles, exported_text)
-
-    metrics = compute_metrics(transactions, roles)
-    if skipped := [name for name in roles.segments if name not in metrics.roles.segments]:
-        log.warning("Skipping segments that the input lacks: %s", ", ".join(skipped))
-    chart_paths = export_charts(chart_tables(metrics), output_dir) if charts else []
+    with new_run(spark, output_dir) as run:
+        if isinstance(source, Uploads):
+            load = write_load(source, run, roles)
+            transactions = _columns_that_were_sent(load, allow_empty)
+        else:
+            load, transactions = None, _cleaned(source, roles, exported_text)
+        metrics = compute_metrics(transactions, roles)
+        if skipped := [name for name in roles.segments if name not in metrics.roles.segments]:
+            log.warning("Skipping segments that the input lacks: %s", ", ".join(skipped))
+        return _save(metrics, run, charts, segment_tables, load)
+
+
+def _save(
+    metrics: Metrics, run: str, charts: bool, segment_tables: Sequence[str], load: Load | None
+) -> SavedReport:
+    chart_paths = export_charts(chart_tables(metrics), run) if charts else []
     tables, table_paths = {}, {}
     for name in set(map(normalize_name, segment_tables)).intersection(metrics.roles.segments):
         section = segment_section(name)
         ranked = metrics.sections[section].withColumnRenamed(POSITION, RANK)
-        tables[name] = write_table(ranked, output_dir, f"ranked_{name}")
-        table_paths[section] = child(output_dir, f"ranked_{name}")
-    documents = write_report(report_documents(metrics, chart_paths, table_paths), output_dir)
-    path = child(output_dir, REPORT_FOLDER)
+        tables[name] = write_table(ranked, run, f"ranked_{name}")
+        table_paths[section] = child(run, f"ranked_{name}")
+    documents = write_report(report_documents(metrics, chart_paths, table_paths), run)
+    path = child(run, REPORT_FOLDER)
     return SavedReport(path, documents, metrics.roles, chart_paths, tables, load)
 
 

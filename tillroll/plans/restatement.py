@@ -10,6 +10,7 @@ from tillroll.frames import column, columns, run_concurrently, union_all
 from tillroll.functions.amounts import null_if_nan, to_cents, total
 from tillroll.functions.labels import month_label
 from tillroll.operators.roles import RoleColumns, Roles
+from tillroll.sinks.runs import new_run
 from tillroll.sinks.tables import write_table
 from tillroll.storage import checkpoint
 
@@ -42,19 +43,21 @@ def restate_ledger(
 ) -> Restatement:
     """Write the result of ``apply_corrections`` and compare it with the ledger as it was.
 
-    Earlier output is replaced. Rows of the ledger with the same ``key`` are copies and count once.
+    The output is a new run below ``output_dir``, so the ledger may be that of an earlier run. Rows
+    of the ledger with the same ``key`` are copies and count once.
     """
     before = ledger.dropDuplicates([key])
     totals_before = _totals(before, roles, "before")
     unmatched = corrections.dropDuplicates(["change_id"]).join(before, key, "left_anti")
-    steps = [
-        partial(write_table, apply_corrections(before, corrections, key), output_dir, "ledger"),
-        partial(write_table, unmatched, output_dir, "unmatched_corrections"),
-        partial(checkpoint, totals_before),
-    ]
-    after, unmatched, totals_before = run_concurrently(ledger.sparkSession, steps)
-    totals = totals_before.union(checkpoint(_totals(after, roles, "after")))
-    return Restatement(after, unmatched, write_table(_side_by_side(totals), output_dir, "changes"))
+    with new_run(ledger.sparkSession, output_dir) as run:
+        steps = [
+            partial(write_table, apply_corrections(before, corrections, key), run, "ledger"),
+            partial(write_table, unmatched, run, "unmatched_corrections"),
+            partial(checkpoint, totals_before),
+        ]
+        after, unmatched, totals_before = run_concurrently(ledger.sparkSession, steps)
+        totals = totals_before.union(checkpoint(_totals(after, roles, "after")))
+        return Restatement(after, unmatched, write_table(_side_by_side(totals), run, "changes"))
 
 
 def apply_corrections(ledger: DataFrame, corrections: DataFrame, key: str = "txn_id") -> DataFrame:

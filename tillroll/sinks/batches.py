@@ -1,25 +1,30 @@
-"""Tables that grow by numbered batches, each in a partition that never changes once committed.
+"""Tables that grow by numbered batches, each in a partition that never changes once written.
 
 A batch counts from the moment its marker exists, which is written last. A job that dies before that
-leaves a partition that no reader sees, and that the next job replaces. One job at a time may write.
+leaves a partition that no reader sees, and the next job takes a new number. One job at a time may
+write.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.storage import child, create_marker, matching_paths
+from tillroll.storage import child, create_marker, folder_numbers
 
 BATCH = "_batch"
 
+_PREFIX = f"{BATCH}="
 _COMMIT_MARKER = "_COMMITTED"
 
 
 def partition_of(batch: int) -> str:
     """The name of a batch's folder."""
-    return f"{BATCH}={batch}"
+    return f"{_PREFIX}{batch}"
+
+
+def next_batch(spark: SparkSession, *paths: str) -> int:
+    """A number above that of every batch, committed or not, of the tables at ``paths``."""
+    return 1 + max((n for path in paths for n in folder_numbers(spark, path, _PREFIX)), default=0)
 
 
 def commit(spark: SparkSession, path: str, batch: int) -> None:
@@ -27,13 +32,15 @@ def commit(spark: SparkSession, path: str, batch: int) -> None:
     create_marker(spark, child(path, partition_of(batch), _COMMIT_MARKER))
 
 
-def last_committed(spark: SparkSession, path: str) -> int:
-    """The number of the latest batch that counts, or 0."""
-    markers = matching_paths(spark, child(path, f"{BATCH}=*", _COMMIT_MARKER))
-    return max((int(re.findall(rf"{BATCH}=(\d+)", marker)[-1]) for marker in markers), default=0)
+def committed(spark: SparkSession, path: str) -> set[int]:
+    """The numbers of the batches that count."""
+    return folder_numbers(spark, path, _PREFIX, _COMMIT_MARKER)
 
 
-def read_through(spark: SparkSession, path: str, schema: StructType, last: int) -> DataFrame:
-    """The rows of the batches up to ``last``, with the number of each in ``BATCH``."""
+def read_batches(spark: SparkSession, path: str, schema: StructType, wanted: set[int]) -> DataFrame:
+    """The rows of the ``wanted`` batches, with the number of each in ``BATCH``."""
     reader = spark.read.schema(StructType([*schema]).add(BATCH, "integer"))
-    return reader.parquet(path).where(F.col(BATCH) <= last) if last else reader.parquet()
+    if not wanted:
+        return reader.parquet()
+    gaps = sorted(set(range(1, max(wanted))) - wanted)
+    return reader.parquet(path).where((F.col(BATCH) <= max(wanted)) & ~F.col(BATCH).isin(gaps))

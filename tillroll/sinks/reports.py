@@ -5,21 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.frames import column
-from tillroll.storage import claim
+from tillroll.storage import unused_path
 
 REPORT_FOLDER = "sales_report"
 
 
 def write_report(documents: DataFrame, folder: str, omit_null_sections: bool = False) -> DataFrame:
-    """Replace ``sales_report`` in ``folder`` and return a reader of what was stored.
+    """Write a new ``sales_report`` in ``folder`` and return a reader of what was stored.
 
     Nulls are spelled out. With ``omit_null_sections``, a document has no key for a section that is
     null as a whole, which tells "this file has no such column" from "no values".
     """
-    path, schema = claim(documents.sparkSession, folder, REPORT_FOLDER), documents.schema
+    path, schema = unused_path(documents.sparkSession, folder, REPORT_FOLDER), documents.schema
     if omit_null_sections:
         # The writer's option to omit nulls applies at every depth, but not inside a variant.
         nested = [f.name for f in schema if isinstance(f.dataType, (T.ArrayType, T.StructType))]
         documents = documents.withColumns({n: F.to_variant_object(column(n)) for n in nested})
-    documents.write.mode("overwrite").json(path, ignoreNullFields=omit_null_sections)
+    documents.write.json(path, ignoreNullFields=omit_null_sections)
     return documents.sparkSession.read.json(path, schema, mode="FAILFAST")

@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame
 
 from tillroll.frames import columns, run_concurrently
 from tillroll.functions.headers import normalize_names
-from tillroll.storage import child, claim
+from tillroll.storage import child, unused_path
 
 
 def write_table(
     df: DataFrame, folder: str, name: str, partition_by: str | None = None
 ) -> DataFrame:
-    """Replace the whole table ``name`` in ``folder`` and return a reader of what was stored."""
-    path = claim(df.sparkSession, folder, name)
-    writer = df.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Write the new table ``name`` in ``folder`` and return a reader of what was stored."""
+    path = unused_path(df.sparkSession, folder, name)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns(df.columns))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tillroll.frames import column, compiled_piecewise
 from tillroll.functions.headers import normalize_names
 from tillroll.operators.cleaning import coerce_dates, normalize_headers
+from tillroll.sinks.runs import new_run
 from tillroll.sinks.tables import write_table
 from tillroll.sources.fields import (
     ColumnType,
@@ -93,7 +94,7 @@ def load_data(
         sheet: The workbook sheet to read: its name, its position from 0, or ``ALL_SHEETS``.
         types: A ``ColumnType`` by normalized name, instead of the one inferred from CSV or cells.
         not_dates: Columns that only sound like dates.
-        quarantine_dir: A folder in which to save the records that are left out, as ``quarantine``.
+        quarantine_dir: Where to save the records that are left out, as ``quarantine`` of a new run.
         csv_options: Options of Spark's CSV source, such as ``sep``. They select ``load_csv``.
     """
     if csv_options:
@@ -186,7 +187,8 @@ def _is_over_long(names: list[str], options: Mapping[str, object]) -> Column:
 
 def _set_aside(records: DataFrame, quarantine_dir: str | None) -> None:
     if quarantine_dir:
-        records = write_table(records, quarantine_dir, "quarantine")
+        with new_run(records.sparkSession, quarantine_dir) as run:
+            records = write_table(records, run, "quarantine")
     if count := records.count():
         log.warning("Left out %d records that do not fit their header", count)
 

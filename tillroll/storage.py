@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 _HIDDEN_NAME = re.compile(r"/(?!_SUCCESS$|_temporary$|[^/]*\.crc$)[_.][^/]*$")
 
 
@@ -62,21 +63,23 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def claim(spark: SparkSession, folder: str, name: str) -> str:
-    """Return the path of an output that a job may replace.
-
-    The first claim leaves a hidden marker beside it. Anything of that name without the marker is
-    someone else's, and raises ``FileExistsError`` rather than being overwritten.
-    """
-    location, marker = child(folder, name), child(folder, f".{name}.tillroll")
-    if not is_file(spark, marker):
-        file_system, path = _resolve(spark, location)
-        if file_system.exists(path):
-            raise FileExistsError(f"Refusing to replace {location}, which tillroll did not write")
-        create_marker(spark, marker)
+def unused_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Return the path of a new output. Raises ``FileExistsError`` if something is there already."""
+    location = child(folder, name)
+    file_system, path = _resolve(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(f"Refusing to replace {location}")
     return location
 
 
+def folder_numbers(spark: SparkSession, parent: str, prefix: str, *marker: str) -> set[int]:
+    """The numbers after ``prefix`` in the names of subfolders, or of those that hold ``marker``."""
+    literal_parent = _GLOB_SYNTAX.sub(r"\\\g<0>", str(parent))
+    found = matching_paths(spark, child(literal_parent, f"{prefix}*", *marker))
+    endings = (path.split("/")[-1 - len(marker)].removeprefix(prefix) for path in found)
+    return {int(ending) for ending in endings if ending.isdecimal()}
+
+
 def require_outside(spark: SparkSession, output_dir: str, input_path: str) -> None:
     """Raise ``ValueError`` if a job would find its own output among its input."""
 
