@@ -1,12 +1,17 @@
 """The typed transaction table and the wide table of a mixed folder."""
 
+from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, uploads, workbook, write_files
 from tests.compare import assert_rows, rows_of
-from tillroll import ALL_SHEETS, Roles, ingest, load_folder, uploads_in_folder
+from tillroll import ALL_SHEETS, Roles, ingest, latest_run, load_folder, uploads_in_folder
 from tillroll.plans.folder_load import describe_contents
 from tillroll.plans.ingest import write_load
+from tillroll.sources.layout import SUPPORTED_FORMATS
 
 
 def test_one_pass_fills_transactions_quarantine_and_log(spark, tmp_path):
@@ -125,6 +130,37 @@ def test_every_name_gets_a_typed_column(spark, tmp_path):
     )
 
 
+def test_records_do_not_pay_for_the_rare_names_of_other_files(spark, tmp_path):
+    files = {f"plain{n}.csv": "Date,Revenue\n" + "2025-01-02,5\n" * 500 for n in range(10)}
+    files |= {f"odd{n}.csv": f"Revenue,Note {n:03}\n{n},text {n}\n" for n in range(300)}
+    files["both.csv"] = "Note 000,Zero Date\nfirst,3/4/2025\n"
+    files["header.csv"] = "Unfilled\n"
+    files = {path: text.encode() for path, text in files.items()}
+    files["book.xlsx"] = workbook({"S": [["Ship Date", "Quantity"], [at("2025-05-06"), 7]]})
+    load = load_folder(uploads(spark, files, formats=SUPPORTED_FORMATS), str(tmp_path))
+
+    expected = [{"date": at("2025-01-02"), "revenue": 5.0}] * 5000
+    expected += [{"revenue": float(n), f"note_{n:03}": f"text {n}"} for n in range(300)]
+    expected += [{"note_000": "first", "zero_date": at("2025-03-04")}]
+    expected += [{"ship_date": at("2025-05-06"), "quantity": 7.0}]
+
+    def filled(rows):
+        return Counter(
+            frozenset(cell for cell in row.items() if cell[0][0] != "_" and cell[1] is not None)
+            for row in rows
+        )
+
+    folder = Path(latest_run(spark, str(tmp_path)), "records")
+    for table in (load.records.toArrow(), pq.read_table(folder)):
+        assert table.num_columns == 5 + 306
+        assert filled(table.to_pylist()) == filled(expected)
+    assert spark.read.parquet(str(folder)).schema == load.records.schema
+    assert sum(file.row_count for file in load.log.collect()) == len(expected)
+
+    stored = map(pq.read_metadata, folder.glob("*.parquet"))
+    assert sum(part.num_rows * part.num_columns for part in stored) < 20 * len(expected)
+
+
 def test_all_sheets_are_loaded_and_described(spark, tmp_path):
     data = [["Date", "Revenue"], [at("2025-03-04"), 1.5], ["1/2/25", "NA"]]
     body = workbook({"Cover": [["Note"], ["hello"]], " Blank": [], "Data": data})

@@ -1,18 +1,22 @@
 """Load a drop folder of mixed files into one wide table, keeping every column of every file."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillroll.frames import broadcast_if_small, compiled_piecewise
 from tillroll.functions.amounts import to_cents, total
 from tillroll.functions.headers import sounds_like_date
 from tillroll.operators.roles import RoleColumns, Roles
 from tillroll.sinks.runs import new_run
-from tillroll.sinks.tables import write_table
+from tillroll.sinks.tables import write_sparse_table, write_table
 from tillroll.sources.audits import verdict
-from tillroll.sources.fields import ColumnType, typed_fields
+from tillroll.sources.fields import ColumnType, field_index, fields_as, typed_fields
 from tillroll.sources.layout import (
     FILE_KEY,
     SHEET_COLUMNS,
@@ -26,7 +30,16 @@ from tillroll.sources.layout import (
 from tillroll.sources.uploads import Uploads
 from tillroll.storage import stage
 
+# A name is rare if a smaller share of the files has it. Rare ones are written this many at a time.
+COMMON_SHARE = 0.01
+NAMES_PER_GROUP = 64
+
 _SHEET_KEY = (*FILE_KEY, "sheet_position")
+_STORED_AS = {
+    ColumnType.DOUBLE: T.DoubleType(),
+    ColumnType.TIMESTAMP: T.TimestampNTZType(),
+    ColumnType.STRING: T.StringType(),
+}
 
 
 @dataclass(frozen=True)
@@ -56,6 +69,9 @@ def load_folder(
     Types follow from names, so that one odd file cannot change the table's schema: ``numbers`` are
     doubles, names that sound like dates and are not among ``not_dates`` are timestamps, and the
     rest is text. Every name gets a column, the most common first.
+
+    More files bring more names, nearly all of them rare. So files with rare names are converted and
+    stored apart, and no record pays for the whole width of the table.
     """
     # The files are parsed once. Names and log then read only the partition of the files' own rows.
     parsed = stage(uploads.records().drop("header", "record"), partition_by="kind")
@@ -67,11 +83,15 @@ def load_folder(
         is_date = sounds_like_date(name) and name not in not_dates
         return ColumnType.TIMESTAMP if is_date else ColumnType.STRING
 
-    types = {name: type_of(name) for name in _names_by_frequency(files)}
+    data, counts = parsed.where(is_kind(Kind.DATA)), _files_per_name(files)
+    types = {name: type_of(name) for name in counts}
     keep = [F.col(name).alias(f"_{name}") for name in (*_SHEET_KEY, "file_path", "record_no")]
-    rows = typed_fields(parsed.where(is_kind(Kind.DATA)), types, keep)
+    named = [T.StructField(name, _STORED_AS[types[name]]) for name in types]
+    schema = T.StructType([*data.select(keep).schema, *named])
+    least = COMMON_SHARE * files.count() if len(counts) > NAMES_PER_GROUP else 0
+    parts = _typed_groups(data, files, types, sum(n >= least for n in counts.values()), keep)
     with new_run(uploads.spark, output_dir) as run:
-        records = write_table(rows, run, "records")
+        records = write_sparse_table(uploads.spark, parts, schema, run, "records")
         return FolderLoad(records, write_table(_log(uploads, files, records), run, "load_log"))
 
 
@@ -92,9 +112,59 @@ def describe_contents(load: FolderLoad, roles: Roles = Roles()) -> DataFrame:
     return contents.fillna(0, ["row_count", "num_orders", "total_revenue"])
 
 
-def _names_by_frequency(files: DataFrame) -> list[str]:
+def _files_per_name(files: DataFrame) -> dict[str, int]:
+    """How many files or sheets have each column name, the most common first."""
     counts = files.select(F.explode(column_names()).alias("name")).groupBy("name").count()
-    return [name for name, _ in sorted(counts.collect(), key=lambda row: (-row[1], row[0]))]
+    return dict(sorted(counts.collect(), key=lambda row: (-row[1], row[0])))
+
+
+def _typed_groups(
+    data: DataFrame,
+    files: DataFrame,
+    types: Mapping[str, ColumnType],
+    n_common: int,
+    keep: Sequence[Column],
+) -> Iterator[DataFrame]:
+    """Split records into groups, each with the columns that its own files have.
+
+    Files with only the first ``n_common`` names form one group; the others go by their rarest name.
+    """
+    names = list(types)
+    if n_common == len(names):
+        yield typed_fields(data, types, keep)
+        return
+
+    headers = stage(_rare_headers(files, names, n_common))
+    (n_fields,) = headers.agg(F.sum(F.size("ranks"))).first()
+    groups = broadcast_if_small(headers.drop("ranks"), n_fields)
+    common = {name: types[name] for name in names[:n_common]}
+    yield typed_fields(data.join(groups, "columns", "left_anti"), common, keep)
+
+    # Converting by position takes one set of parsers for all names. A group then only picks values.
+    converted = [fields_as(column_type).alias(f"as_{column_type}") for column_type in _STORED_AS]
+    rare = data.join(groups, "columns").select(*keep, "columns", *converted, "group")
+    traces, rare = rare.columns[: len(keep)], stage(rare, partition_by="group")
+    names_in = defaultdict(list)
+    for group, rank in sorted(headers.select("group", F.explode("ranks")).distinct().collect()):
+        names_in[group].append(names[rank])
+    for group, own in names_in.items():
+        values = {name: F.get(f"as_{types[name]}", field_index(name)) for name in own}
+        yield rare.where(F.col("group") == group).select(*traces, *compiled_piecewise(values))
+
+
+def _rare_headers(files: DataFrame, names: Sequence[str], n_common: int) -> DataFrame:
+    """Each ``columns`` that has a rare name, with its ``ranks`` in ``names`` and its ``group``."""
+    ranks = files.sparkSession.createDataFrame(pa.table({"name": names, "rank": range(len(names))}))
+    return (
+        files.select("columns")
+        .distinct()
+        .withColumn("name", F.explode(column_names()))
+        .join(broadcast_if_small(ranks, len(names)), "name")
+        .groupBy("columns")
+        .agg(F.collect_list("rank").alias("ranks"))
+        .withColumn("group", F.floor((F.array_max("ranks") - n_common) / NAMES_PER_GROUP))
+        .where(F.col("group") >= 0)
+    )
 
 
 def _with_measures(files: DataFrame, records: DataFrame, *measures: Column) -> DataFrame:

@@ -1,13 +1,17 @@
 """Write Parquet tables."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.frames import columns, run_concurrently
 from tillroll.functions.headers import normalize_names
-from tillroll.storage import child, unused_path
+from tillroll.storage import child, copy_only_part, scratch_folder, unused_path
+
+# Readers take a table's columns from its first file, and this name sorts before Spark's "part-".
+_SCHEMA_FILE = "all-columns.parquet"
 
 
 def write_table(
@@ -19,6 +23,23 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*columns(df.columns))
 
 
+def write_sparse_table(
+    spark: SparkSession, parts: Iterable[DataFrame], schema: StructType, folder: str, name: str
+) -> DataFrame:
+    """Like ``write_table``, for ``parts`` that each have some of the columns of ``schema``.
+
+    A part's files hold only its own columns, and the others read as null. One more file, without
+    rows, names them all.
+    """
+    path = unused_path(spark, folder, name)
+    for part in parts:
+        part.write.parquet(path, mode="append")
+    reader, no_rows = spark.read.schema(schema), scratch_folder(spark, "schema")
+    reader.parquet(path).limit(0).write.parquet(no_rows, mode="append")
+    copy_only_part(spark, no_rows, child(path, _SCHEMA_FILE))
+    return reader.parquet(path)
+
+
 def export_charts(charts: Mapping[str, DataFrame], folder: str) -> list[str]:
     """Write ``chart_tables`` side by side and return their paths in the same order."""
     if not charts:

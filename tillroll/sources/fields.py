@@ -72,6 +72,17 @@ def typed_fields(
     return texts.select(*keep, *compiled_piecewise(values))
 
 
+def fields_as(column_type: str) -> Column:
+    """All of a record's ``fields``, each read as ``typed_fields`` reads a column of that type."""
+
+    def read(text: Column, index: Column) -> Column:
+        if column_type == ColumnType.TIMESTAMP:
+            return F.coalesce(F.get("times", index), parsing.parse_timestamp(text))
+        return parse_as(text, column_type)
+
+    return F.transform("fields", read)
+
+
 def field_index(name: str) -> Column:
     """Where a column lies in a record's ``fields``; -1 if the file lacks it."""
     return F.expr(f"find_in_set({sql_text(name)}, columns) - 1")

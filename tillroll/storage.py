@@ -150,6 +150,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def copy_only_part(spark: SparkSession, table: str, location: str) -> None:
+    """Copy the one data file of a tiny table, failing if ``location`` is already there."""
+    source_system, folder = _resolve(spark, table)
+    paths = (status.getPath() for status in source_system.listStatus(folder))
+    (part,) = (path for path in paths if path.getName().startswith("part-"))
+    file_system, path = _resolve(spark, location)
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(source_system, part, file_system, path, False, False, file_system.getConf())
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
