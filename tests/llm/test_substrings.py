@@ -1,7 +1,9 @@
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -9,6 +11,7 @@ from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tillroll.llm.fm_index import FMIndex
 from tillroll.llm.substrings import remove_repeats
+from tillroll.storage import shared_folder
 
 
 def plain_removal(rows, window):
@@ -69,5 +72,35 @@ def test_crowded_anchors_and_many_shards_change_nothing(spark):
     assert_rows(found, plain_removal(rows, 8))
 
 
+def shuffled_rows(plan):
+    """The rows that the exchanges of an executed plan have written."""
+    written = plan.metrics().get("shuffleRecordsWritten")
+    children = (plan.children().apply(index) for index in range(plan.children().size()))
+    return (written.get().value() if written.isDefined() else 0) + sum(map(shuffled_rows, children))
+
+
+def test_texts_without_repeats_stay_in_place_and_no_passages_stay_on_disk(
+    spark, set_conf, monkeypatch
+):
+    monkeypatch.setattr("tillroll.frames.BROADCAST_ROWS", -1)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    set_conf("spark.sql.adaptive.enabled", "false")
+    rows = [(n, prose(n % 195)) for n in range(200)]
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(scratch.rglob("*.parquet"))
+
+    found = remove_repeats(documents(spark, rows))
+    assert sorted(map(tuple, found.collect())) == list(plain_removal(rows, 35))
+    assert 10 <= shuffled_rows(found._jdf.queryExecution().executedPlan()) < 40
+    left = set(scratch.rglob("*.parquet")) - earlier
+    assert left and not any({"text", "seen"} & set(pq.read_schema(file).names) for file in left)
+
+
+def test_a_saturated_filter_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.bloom.MAX_CELLS", 1)
+    rows = [(n, prose(n % 150)) for n in range(200)]
+    assert_rows(remove_repeats(documents(spark, rows)), plain_removal(rows, 35))
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []

@@ -25,23 +25,40 @@ def join_skewed(
 
     Null keys match each other, and ``how`` is ``inner`` or one of the left joins. The table is
     broadcast if its count allows it, where each of its rows weighs ``row_weight`` narrow ones.
-    Otherwise the join is salted: crowded cells of ``rows`` are cut into parts by a hash of the
-    columns ``spread_by``, and each part meets its own copy of the table's rows for that cell.
-    The copies add at most about half to the table, and a retried task deals its rows alike.
+    Otherwise this is ``join_salted``.
     """
-    same_keys = [rows[key].eqNullSafe(table[key]) for key in keys]
-    if is_small(row_weight * table.count()):
-        joined = rows.join(F.broadcast(table), same_keys, how)
-    else:
-        parts = _parts_of_cells(rows, keys)
-        salts = F.sequence(F.lit(0), lookup(parts, _cell(table, keys)) - 1)
-        copies = table.withColumn("salt", F.explode(salts))
-        spread = F.xxhash64(*(rows[name] for name in spread_by))
-        same_part = F.pmod(spread, lookup(parts, _cell(rows, keys))) == copies["salt"]
-        joined = rows.join(copies, [*same_keys, same_part], how).drop(copies["salt"])
+    if not is_small(row_weight * table.count()):
+        return join_salted(rows, table, keys, spread_by, how)
+    joined = rows.join(F.broadcast(table), _same_keys(rows, table, keys), how)
     return joined.drop(*(table[key] for key in keys))
 
 
+def join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """``join_skewed`` without a broadcast, for a ``table`` that grows with the corpus.
+
+    Crowded cells of ``rows`` are cut into parts by a hash of the columns ``spread_by``, and each
+    part meets its own copy of the table's rows for that cell. The copies add at most about half to
+    the table, and a retried task deals its rows alike.
+    """
+    parts = _parts_of_cells(rows, keys)
+    salts = F.sequence(F.lit(0), lookup(parts, _cell(table, keys)) - 1)
+    copies = table.withColumn("salt", F.explode(salts))
+    spread = F.xxhash64(*(rows[name] for name in spread_by))
+    same_part = F.pmod(spread, lookup(parts, _cell(rows, keys))) == copies["salt"]
+    joined = rows.join(copies, [*_same_keys(rows, table, keys), same_part], how)
+    return joined.drop(copies["salt"]).drop(*(table[key] for key in keys))
+
+
+def _same_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> list[Column]:
+    return [rows[key].eqNullSafe(table[key]) for key in keys]
+
+
 def _cell(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*(rows[key] for key in keys)), F.lit(_CELLS)).cast("int")
 

@@ -16,12 +16,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.frames import broadcast_if_small
+from tillroll.llm.bloom import split_by_presence
 from tillroll.llm.corpus import KEY, KEY_SCHEMA, keyed, same_document, shuffles_released
 from tillroll.llm.fm_index import FMIndex
-from tillroll.llm.skew import join_skewed
+from tillroll.llm.skew import join_salted, join_skewed
 from tillroll.llm.text import Words, covered, dense_ids, offsets_of, slices
-from tillroll.storage import stage
+from tillroll.storage import stage, staged
 
 WINDOW_WORDS = 35
 
@@ -45,7 +45,11 @@ def remove_repeats(
     are ignored, and no rows give no rows.
     """
     intervals = repeated_intervals(docs, window, shard_passages)
-    return _with_intervals(keyed(docs), intervals, "left").mapInArrow(
+    with shuffles_released(docs.sparkSession):
+        listed = _listed(intervals)
+    touched, untouched = split_by_presence(keyed(docs), listed, KEY)
+    marked = _with_intervals(touched, listed, "left")
+    return marked.unionByName(untouched, allowMissingColumns=True).mapInArrow(
         _cut_out, "doc_id long, n_words long, n_removed long, text string"
     )
 
@@ -59,9 +63,12 @@ def repeated_intervals(
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word: {window}")
-    with shuffles_released(docs.sparkSession):
-        passages = stage(_candidate_passages(keyed(docs), window))
-        matches = stage(_repeats_within(passages, window, shard_passages))
+    with (
+        shuffles_released(docs.sparkSession),
+        staged(_candidate_passages(keyed(docs), window)) as passages,
+    ):
+        with staged(_distinct(passages)) as distinct:
+            matches = stage(_repeats_within(distinct, window, shard_passages))
         return stage(_located(passages, matches, *KEY))
 
 
@@ -71,25 +78,25 @@ def _candidate_passages(docs: DataFrame, window: int) -> DataFrame:
     def find_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_anchored_runs(batch, window) for batch in slices(batches))
 
-    runs = stage(
-        docs.mapInArrow(find_anchors, f"{KEY_SCHEMA}, start long, end long, anchor long, seen long")
-    )
-    sightings = runs.groupBy("anchor").agg(F.sum("seen").alias("seen"))
-    recurring = stage(sightings.where("seen > 1").select("anchor"))
-    candidates = join_skewed(runs, recurring, ["anchor"], [*KEY, "start"], "left_semi")
-    passages = _with_intervals(docs, stage(candidates.drop("seen")), "inner").mapInArrow(
+    schema = f"{KEY_SCHEMA}, start long, end long, anchor long, seen long"
+    with staged(docs.mapInArrow(find_anchors, schema)) as runs:
+        sightings = runs.groupBy("anchor").agg(F.sum("seen").alias("seen"))
+        recurring = stage(sightings.where("seen > 1").select("anchor"))
+        likely, _ = split_by_presence(runs.drop("seen"), recurring, ["anchor"])
+        listed = _listed(join_salted(likely, recurring, ["anchor"], [*KEY, "start"], "left_semi"))
+    touched, _ = split_by_presence(docs, listed, KEY)
+    passages = _with_intervals(touched, listed, "inner").mapInArrow(
         _extract, f"{KEY_SCHEMA}, offset long, anchor long, text string"
     )
     return passages.withColumns({"digest": _digest(), "copies": F.lit(1)})
 
 
-def _repeats_within(passages: DataFrame, window: int, shard_passages: int) -> DataFrame:
+def _repeats_within(distinct: DataFrame, window: int, shard_passages: int) -> DataFrame:
     """The ``start`` and ``end`` of the repeated stretches in the passage with each ``digest``.
 
     Copies of a passage are indexed once. An anchor that still has more passages than fit a shard,
     such as a common line in ever different surroundings, has them dealt out window by window.
     """
-    distinct = _distinct(passages)
     sizes = distinct.groupBy("anchor").count()
     crowded = stage(sizes.where(F.col("count") > shard_passages).select("anchor"))
     if not crowded.count():
@@ -105,12 +112,12 @@ def _repeats_within(passages: DataFrame, window: int, shard_passages: int) -> Da
         .withColumns({"anchor": F.xxhash64("text"), "digest": _digest()})
         .drop("words")
     )
-    window_matches = stage(_search(_distinct(windows), window, shard_passages))
+    window_matches = stage(_search(stage(_distinct(windows)), window, shard_passages))
     return matches.union(_located(windows, window_matches, "whole"))
 
 
 def _distinct(passages: DataFrame) -> DataFrame:
-    return stage(passages.groupBy("anchor", "text").agg(F.sum("copies").alias("copies")))
+    return passages.groupBy("anchor", "text").agg(F.sum("copies").alias("copies"))
 
 
 def _search(distinct: DataFrame, window: int, shard_passages: int) -> DataFrame:
@@ -125,16 +132,18 @@ def _search(distinct: DataFrame, window: int, shard_passages: int) -> DataFrame:
 
 def _located(pieces: DataFrame, matches: DataFrame, *owner: str) -> DataFrame:
     """Move matches from the positions in a piece to those in everything that contains it."""
-    return join_skewed(pieces, matches, ["digest"], [*owner, "offset"]).selectExpr(
+    return join_salted(pieces, matches, ["digest"], [*owner, "offset"]).selectExpr(
         *owner, "offset + start AS start", "offset + end AS end"
     )
 
 
-def _with_intervals(docs: DataFrame, intervals: DataFrame, how: str) -> DataFrame:
-    """Give each text the list of its rows in a staged table, which its own length bounds."""
+def _listed(intervals: DataFrame) -> DataFrame:
+    """Stage one list of ``intervals`` for each document, which its own length bounds."""
     fields = [name for name in intervals.columns if name not in KEY]
-    listed = stage(intervals.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("intervals")))
-    listed = broadcast_if_small(listed, intervals.count())
+    return stage(intervals.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("intervals")))
+
+
+def _with_intervals(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return docs.join(listed, same_document(docs, listed), how).select(docs["*"], "intervals")
 
 

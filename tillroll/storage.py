@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,6 +50,19 @@ def stage(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stage``, for a large table that is deleted as soon as the block ends."""
+    spark = df.sparkSession
+    location = scratch_folder(spark, "staged")
+    try:
+        df.write.parquet(location, mode="append")
+        yield spark.read.schema(df.schema).parquet(location)
+    finally:
+        file_system, path = _resolve(spark, location)
+        file_system.delete(path, True)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a ``new_work_folder`` that is deleted when the application ends."""
     location = new_work_folder(spark, purpose)
